@@ -22,9 +22,14 @@ SERVICE_COLUMNS = (*(service.lower() for service in SERVICES), "total_events", *
 SESSION_COLUMNS = ("total_watch_sec", "avg_session_sec", "num_sessions", "zapping_sessions")
 EXPLORE_COLUMNS = ("explore_events", "play_vod_cnt")
 ZAPPING_COLUMNS = ("iptv_sessions", "zapping_ratio")
-FEATURE_COLUMNS = (
-    "userid", *SERVICE_COLUMNS, *SESSION_COLUMNS, "device_type", "days", *EXPLORE_COLUMNS, *ZAPPING_COLUMNS
-)
+
+FEATURES_DDL = """
+    userid string, vod bigint, iptv bigint, timeshift bigint, system bigint, other bigint, total_events bigint,
+    vod_ratio double, iptv_ratio double, ts_ratio double, total_watch_sec double, avg_session_sec double,
+    num_sessions bigint, zapping_sessions bigint, device_type string, days int, explore_events bigint,
+    play_vod_cnt bigint, iptv_sessions bigint, zapping_ratio double
+"""
+FEATURE_COLUMNS = tuple(field.split()[0] for field in FEATURES_DDL.split(","))
 
 
 def user_service_counts(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -78,13 +83,13 @@ def funnel_from_activity(activity: DataFrame, funnel: Funnel) -> DataFrame:
     return activity.where(used_service).select("userid", *(step.column for step in funnel.steps))
 
 
-def features_from_activity(activity: DataFrame, users: DataFrame) -> DataFrame:
-    """`user_features`, taken from `user_activity`."""
+def features_from_activity(activity: DataFrame, users: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`user_features`, taken from `user_activity` and followed by its columns in ``keep``."""
     # Events without an address come from many boxes: their service mix stands, but they are nobody's habits.
     anonymous = F.col("userid").isNull()
     habits = (*SESSION_COLUMNS, *EXPLORE_COLUMNS, *ZAPPING_COLUMNS)
     activity = activity.withColumns({name: F.when(anonymous, 0).otherwise(F.col(name)) for name in habits})
-    return salted_join(users, activity, ["userid"], "right").select(*FEATURE_COLUMNS)
+    return salted_join(users, activity, ["userid"], "right").select(*FEATURE_COLUMNS, *keep)
 
 
 def user_features(log: DataFrame, users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.functions.clock import date_of
-from viewtrail.functions.labels import tenure_band
+from viewtrail.functions.labels import service_of, tenure_band
+from viewtrail.operators.relational import present
 from viewtrail.rules import DEFAULT_RULES, Rules
 
+PARTIAL_USAGE_DDL = "service string, userid string, event_count bigint, play_sec double"
+TOTAL_USAGE_DDL = "service string, event_count bigint, user_count bigint, play_sec double"
+
 
 def total_playing_time() -> Column:
     """The aggregate of reported play time; negative and implausible values count as they are."""
@@ -51,3 +55,25 @@ def active_days(log: DataFrame) -> DataFrame:
 def content_diversity(log: DataFrame) -> DataFrame:
     """The number of different items on each user's events, whether or not they were played."""
     return log.groupBy("userid").agg(F.count_distinct("itemid").alias("unique_items_watched"))
+
+
+def partial_usage(log: DataFrame, period: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Events and play time per ``period``, service and user, for the events that have a time.
+
+    Distinct users cannot be added up across deliveries, but these partial results can be pooled.
+    """
+    return (
+        present(log, "sessiontimestamp")
+        .groupBy(period, service_of(rules).alias("service"), "userid")
+        .agg(F.count("*").alias("event_count"), F.sum("realtimeplaying").alias("play_sec"))
+    )
+
+
+def total_usage(new: DataFrame, earlier: DataFrame, period: str) -> DataFrame:
+    """Events, users and play time per service in the periods of ``new``, over two sets of `partial_usage`."""
+    partials = new.unionByName(earlier.join(new.select(period).distinct(), period, "left_semi"))
+    return partials.groupBy(period, "service").agg(
+        F.sum("event_count").alias("event_count"),
+        F.count_distinct("userid").alias("user_count"),
+        F.sum("play_sec").alias("play_sec"),
+    )

@@ -28,6 +28,15 @@ USERS = StructType().add("userid", StringType()).add("device_type", StringType()
 
 ENRICHED = StructType([*USERS, *LOG[1:]])
 
+QUARANTINE = (
+    StructType()
+    .add("file_name", StringType())
+    .add("line_no", LongType())
+    .add("record_no", IntegerType())
+    .add("reason", StringType())
+    .add("line", StringType())
+)
+
 # Events often share a second, so every remaining column breaks ties: only true copies compare equal,
 # and results never depend on the order in which rows are stored.
 EVENT_ORDER = ("sessiontimestamp", "millis", "logid", "appname", "event", "itemid", "realtimeplaying")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from viewtrail import schemas
-from viewtrail.sources.files import join_path
+from viewtrail.sources.files import exists, join_path
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,10 @@ class Lake:
         """Where the dataset ``name`` lies."""
         return join_path(self.root, name)
 
+    def is_streamed(self, name: str) -> bool:
+        """Whether a stream writes the dataset. Spark then reads only the files that the stream committed."""
+        return exists(self.spark, join_path(self.path(name), "_spark_metadata"))
+
     def write(
         self, frame: DataFrame, name: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
     ) -> None:
