@@ -143,6 +143,13 @@ def with_next(log: DataFrame, *fields: str, keys: Sequence[str] = ("userid",)) -
     return rows.unionByName(timelines.spare_copies.withColumn("next", F.struct(*fields)))
 
 
+def with_place(rows: DataFrame, score: str, name: str) -> DataFrame:
+    """Add ``place`` from 1, by descending ``score`` and then the unique ``name``, in parallel."""
+    order = ["_behind", name, *(column for column in rows.columns if column != name)]
+    one_timeline = rows.withColumns({"_all": F.lit(0), "_behind": -F.col(score)})
+    return Timelines.of(one_timeline, ["_all"], order).numbered("place").rows.select(*rows.columns, "place")
+
+
 def _locate(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
     """Number each row's slice by a binary search in ``_cuts``.
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtrail import schemas
 from viewtrail.operators.relational import union_all
 from viewtrail.sources.warehouse import Warehouse
 
@@ -49,6 +50,13 @@ SUMMARY_KEYS = {
 }
 
 
+def dataset_rows(**datasets: DataFrame) -> DataFrame:
+    """The rows of lake datasets under their names in ``dataset``; columns that one lacks are null."""
+    return union_all(
+        rows.to(schemas.ENRICHED).select(F.lit(name).alias("dataset"), "*") for name, rows in datasets.items()
+    )
+
+
 def behavior_checksums(warehouse: Warehouse) -> DataFrame:
     """The rows, distinct users and control sum of each behaviour table."""
     return union_all(
