@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tests run many tiny jobs, for which the JVM's optimising compiler is only a cost.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -51,6 +53,12 @@ def empty_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_folder", "odd_folder", "empty_folder"])
+def folder(request):
+    """Each kind of input in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def large_scale_plans(spark):
     """Make small inputs take the paths of large ones: hot keys are split and Spark broadcasts nothing."""

@@ -52,6 +52,23 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def write_landing(landing, folder, names=None):
+    """Put the raw tables of ``folder`` into ``landing`` as text files; ``names`` picks among the log files."""
+    content = {"user_info.txt": [line for _, line in read_rows(folder, "registry_lines")]}
+    for name, _, line in read_rows(folder, "log_lines"):
+        if names is None or name in names:
+            content.setdefault(name, []).append(line)
+    Path(landing).mkdir(parents=True, exist_ok=True)
+    for name, lines in content.items():
+        (Path(landing) / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(landing)
+
+
+def stored_files(folder):
+    """All files under ``folder`` with their modification times, to tell whether any was rewritten."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def rows_of(result):
     """The rows of a DataFrame, an Arrow table or a list, as tuples."""
     if isinstance(result, list):
@@ -144,6 +161,15 @@ def delivered_rows(folder):
     return clean_by_hand(line for name, _, line in read_rows(folder, "log_lines") if name.startswith("log"))
 
 
+def audiences_by_hand(folder, name):
+    """The users of each item among the log rows with the event ``name``."""
+    audiences = {}
+    for user, _, _, event_name, item, *_ in read_rows(folder, "lake_log"):
+        if event_name == name and user is not None and item is not None:
+            audiences.setdefault(item, set()).add(user)
+    return audiences
+
+
 def _as_text(value):
     return None if value is None else str(value).lower() if isinstance(value, bool) else str(value)
 

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -15,11 +14,6 @@ from viewtrail.queries import cleaning as queries
 from viewtrail.sources.tables import Tables
 
 
-@pytest.fixture(params=["sample_folder", "odd_folder", "empty_folder"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def numbered(lines):
     return [("log", number, line) for number, line in enumerate(lines)]
 

@@ -16,8 +16,11 @@ from viewtrail.sources.files import join_path
 CONCURRENT_ACTIONS = 6
 
 _SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs dozens of queries with common stages, more than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtrail.sources.files import join_path
@@ -18,6 +18,21 @@ def scan_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return _named_lines(spark.read.options(**_LOG_FILES).text(folder))
 
 
+def scan_numbered_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`scan_log_files` with each line's ``line_no`` in its file, from 1, at the price of a second scan.
+
+    A large file is read in blocks by many tasks. Lines are numbered within their block, and then moved
+    up by the line counts of the blocks before it, so no file has to pass through one task.
+    """
+    text = spark.read.options(**_LOG_FILES).text(folder)
+    position = F.monotonically_increasing_id().alias("position")
+    lines = _named_lines(text, F.col("_metadata.file_block_start").alias("block"), position)
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = lines.groupBy("file_name", "block").agg((lines_so_far - F.max("position")).alias("shift"))
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    return lines.join(blocks, ["file_name", "block"]).select("file_name", line_no, "line")
+
+
 def watch_log_files(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """`scan_log_files` as a stream. ``options``, such as ``maxFilesPerTrigger``, go to the file source."""
     return _named_lines(spark.readStream.options(**_LOG_FILES, **file_stream_options(options)).text(folder))
@@ -33,7 +48,7 @@ def file_stream_options(options: dict[str, str | int]) -> dict[str, str | int]:
     return {"maxFileAge": "36500d", **options}
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def _named_lines(text: DataFrame, *more: Column) -> DataFrame:
     # Spark reports names as they stand in a URI, where a plus sign is itself and not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("file_name"), F.col("value").alias("line"))
+    return text.select(name.alias("file_name"), F.col("value").alias("line"), *more)
