@@ -85,7 +85,7 @@ def test_shared_viewers_add_up_over_blocks_and_shards(spark, odd_folder, monkeyp
     audiences = audiences_by_hand(odd_folder, "PlayVOD")
     shared = [(a, b, len(audiences[a] & audiences[b])) for a, b in combinations(sorted(audiences), 2)]
     viewers = coviewing.title_viewers(Tables(spark, odd_folder).log)
-    tiled = coviewing.shared_viewers(viewers, 2, titles_per_block=5, plays_per_tile=30)
+    tiled = coviewing.shared_viewers(viewers, 2, titles_per_block=5, plays_per_shard=30)
     assert_same_rows(tiled, [row for row in shared if row[2] >= 2])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.odd_tables import odd_log
-from tests.support import assert_same_rows, event, frame_of, read_rows, spark_settings, write_landing
+from tests.support import assert_same_rows, event, final_plan, frame_of, read_rows, spark_settings, write_landing
 from viewtrail import FolderWarehouse, JdbcWarehouse, Lake, schemas, session
 from viewtrail.functions.clock import DAY
 from viewtrail.sources import files, landing
@@ -62,10 +62,17 @@ def test_the_lake_returns_what_was_written_and_honours_save_modes(spark, tmp_pat
     assert_same_rows(Lake(spark, str(tmp_path)).log(), rows * 2)
 
 
-def test_a_partitioned_dataset_reads_like_a_flat_one(spark, tmp_path):
-    rows, lake = odd_log(sittings=40), Lake(spark, str(tmp_path))
-    lake.write(frame_of(spark, rows).withColumn("year", F.year("sessiontimestamp")), "log", partition_by=["year"])
+@pytest.mark.parametrize("first_write", [Lake.write, Lake.write_events])
+def test_flat_and_weekly_logs_read_alike_and_take_appends(spark, tmp_path, first_write):
+    rows, lake = [event("u", "e", at) for at in (None, 0, DAY, 40 * DAY)], Lake(spark, str(tmp_path))
+    first_write(lake, frame_of(spark, rows[:1]), "log")
+    days = Days.of(frame_of(spark, rows[:2]), "sessiontimestamp")
+    assert_same_rows(lake.log_around(days), rows[:1])
+
+    lake.write_events(frame_of(spark, rows[1:]), "log", "append")
     assert_same_rows(lake.log(), rows)
+    assert_same_rows(lake.log_around(days), rows[:2])
+    assert ("PartitionFilters: []" in final_plan(lake.log_around(days))) == (first_write is Lake.write)
 
 
 def test_a_warehouse_honours_save_modes(spark, warehouse):

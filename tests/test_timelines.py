@@ -30,7 +30,7 @@ def by_user():
 
 def assert_next_is_plain_lead(log):
     expected = log.withColumn("next", F.lead(F.struct("event", "sessiontimestamp")).over(by_user()))
-    columns = [*log.columns, "next.*", F.col("next").isNull()]
+    columns = [*log.columns, "next.*"]
     assert_same_rows(with_next(log, "event", "sessiontimestamp").select(columns), expected.select(columns))
 
 

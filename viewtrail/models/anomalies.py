@@ -42,7 +42,7 @@ def unusual_boxes(
     ``top_signal`` names the largest excess, with its value and the typical one. From ``threshold`` on,
     ``suspicion`` says whether the address seems shared, faulty or automated.
     """
-    signals = _signals(rules)
+    signals = _signals(rules, _has_plausible_date(log))
     devices = users.groupBy("userid").agg(F.count_distinct("device_type").alias("device_types"))
     boxes = checkpointed(
         with_next(present(log, "userid"), *EVENT_ORDER)
@@ -83,7 +83,15 @@ def unusual_boxes(
     )
 
 
-def _signals(rules: Rules) -> dict[str, Signal]:
+def _has_plausible_date(log: DataFrame) -> Column:
+    """Whether an event lies within a year of the period that holds the bulk of the log."""
+    day = F.unix_date(clock.date_of("sessiontimestamp"))
+    daily = log.groupBy(day.alias("day")).count()
+    first, last = daily.agg(F.percentile("day", [0.05, 0.95], F.col("count"))).first()[0] or (0, 0)
+    return day.between(first - 365, last + 365)
+
+
+def _signals(rules: Rules, has_plausible_date: Column) -> dict[str, Signal]:
     time, played = F.col("sessiontimestamp"), F.col("realtimeplaying")
     gap = clock.seconds_between(time, "next.sessiontimestamp")
     is_copy = F.col("next") == F.struct(*EVENT_ORDER)
@@ -102,13 +110,13 @@ def _signals(rules: Rules) -> dict[str, Signal]:
     steadiness = F.exp(-F.stddev_pop(log_pause)) * F.count(log_pause) / (F.count(log_pause) + _PRIOR_CASES)
     closed_stay = (F.col("event") == "StartChannel") & (F.col("next.event") == "StopChannel")
     return {
-        "hours_per_day": Signal(active_slots(clock.HOUR) / days, "shared", 1.0),
+        "hours_per_day": Signal(active_slots(clock.HOUR) / days, "shared", 0.5),
         "log_events_per_day": Signal(F.log(F.count("*") / days), "shared", 0.3),
         "crossed_channel_share": Signal(share(F.col("itemid") != F.col("next.itemid"), closed_stay), "shared", 0.03),
         "repeated_share": Signal(share(is_copy), "faulty", 0.03),
         "frozen_clock_share": Signal(share((gap == 0) & ~is_copy), "faulty", 0.08),
         "untimed_share": Signal(share(time.isNull()), "faulty", 0.03),
-        "clock_jumps": Signal(F.count_if(gap > 3650 * clock.DAY).cast("double"), "faulty", 0.15),
+        "wrong_date_share": Signal(share(~has_plausible_date), "faulty", 0.03),
         "bad_play_time_share": Signal(share((played < 0) | (played > clock.DAY), played != 0), "faulty", 0.03),
         "unknown_event_share": Signal(share(service_of(rules) == OTHER), "faulty", 0.08),
         "steady_pace": Signal(F.zeroifnull(steadiness), "automated", 0.05),

@@ -45,5 +45,6 @@ def _assign(viewers: DataFrame, clusters: int, seed: int) -> DataFrame:
     if viewers.isEmpty():
         return viewers.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(viewers)
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id")
+    # The block solver fails if there are fewer distinct points than clusters.
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="cluster_id")
     return kmeans.fit(points).transform(points)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtrail.functions import clock
 from viewtrail.operators.durations import duration_stats
 from viewtrail.operators.events import completed_sessions, item_steps, item_users
-from viewtrail.operators.relational import present, share_within
+from viewtrail.operators.relational import present, share_within, small_frame
 from viewtrail.rules import DEFAULT_RULES, Rules
 from viewtrail.session import cached, checkpointed
 
@@ -116,4 +116,4 @@ def channel_bundle_reach(log: DataFrame, size: int = 10) -> DataFrame:
             reached += gain
             package.append((len(package) + 1, itemid, gain, reached, reached / everyone))
     schema = "place int, itemid string, new_users bigint, reached_users bigint, reach double"
-    return log.sparkSession.createDataFrame(package, schema)
+    return small_frame(log.sparkSession, package, schema)

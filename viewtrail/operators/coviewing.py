@@ -8,6 +8,7 @@ matrix, and Spark adds up the shards. A task's input and output are bounded, and
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import ceil
 
 import numpy as np
@@ -22,7 +23,8 @@ from viewtrail.operators.skew import salted_join
 from viewtrail.session import checkpointed, shuffle_partitions
 
 TITLES_PER_BLOCK = 1024
-PLAYS_PER_TILE = 2_000_000
+PLAYS_PER_SHARD = 4_000_000
+_MIN_BLOCKS = 4
 _USERS_PER_PRODUCT = 4096
 
 
@@ -37,63 +39,28 @@ def audience_sizes(viewers: DataFrame) -> DataFrame:
 
 
 def shared_viewers(
-    viewers: DataFrame,
-    at_least: int,
-    titles_per_block: int = TITLES_PER_BLOCK,
-    plays_per_tile: int = PLAYS_PER_TILE,
+    viewers: DataFrame, at_least: int, titles_per_block: int = TITLES_PER_BLOCK, plays_per_shard: int = PLAYS_PER_SHARD
 ) -> DataFrame:
     """``item_a < item_b`` and ``shared_users`` for the titles that share ``at_least`` so many viewers."""
     plays, titles = viewers.agg(F.count("*"), F.approx_count_distinct("itemid")).first()
-    blocks = max(1, ceil(titles / titles_per_block))
-    # A tile gets two blocks, and one block may hold a title that everybody has played.
-    shards = max(1, ceil(plays * min(1, 2 / blocks + 1 / 3) / plays_per_tile))
-    # A shard's count is final only if there is no other shard.
-    tile_minimum = at_least if shards == 1 else 1
-    users_per_product = _USERS_PER_PRODUCT
-
-    # Local, so that it travels with the task and executors need not install this package.
-    def multiply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        _, first_block, second_block = (part.as_py() for part in key)
-        user = tile["userid"].combine_chunks().dictionary_encode().indices.to_numpy()
-        block = tile["block"].to_numpy()
-
-        def side(number: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-            items = tile["itemid"].combine_chunks().filter(block == number).dictionary_encode()
-            return user[block == number], items.indices.to_numpy(), items.dictionary
-
-        def matrix(rows: np.ndarray, columns: np.ndarray, names: pa.Array, start: int, end: int) -> np.ndarray:
-            inside = (rows >= start) & (rows < end)
-            dense = np.zeros((end - start, len(names)), np.float32)
-            dense[rows[inside] - start, columns[inside]] = 1
-            return dense
-
-        left, right = side(first_block), side(second_block)
-        counts = np.zeros((len(left[2]), len(right[2])), np.int64)
-        for start in range(0, user.max() + 1, users_per_product):
-            end = min(start + users_per_product, user.max() + 1)
-            counts += (matrix(*left, start, end).T @ matrix(*right, start, end)).astype(np.int64)
-        if first_block == second_block:
-            counts = np.triu(counts, 1)
-        a, b = np.nonzero(counts >= tile_minimum)
-        return pa.table({"one": left[2].take(a), "other": right[2].take(b), "users": counts[a, b]})
+    blocks = max(_MIN_BLOCKS, ceil(titles / titles_per_block))
+    shards = max(1, ceil(plays / plays_per_shard))
+    block_pairs = blocks * (blocks + 1) // 2
 
-    tile_key = ["shard", "first_block", "second_block"]
+    # A tile is one shard's share of two blocks; a play goes to each tile that its own block is part of.
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    tile = F.pmod(F.hash("userid"), F.lit(shards)) * block_pairs + (high * (high + 1) / 2).cast("int") + low
     tiles = (
-        viewers.withColumn("block", F.pmod(F.xxhash64("itemid"), F.lit(blocks)))
+        viewers.withColumn("block", F.pmod(F.hash("itemid"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .select(
-            "userid",
-            "itemid",
-            "block",
-            F.pmod(F.xxhash64("userid"), F.lit(shards)).alias("shard"),
-            F.least("block", "partner").alias("first_block"),
-            F.greatest("block", "partner").alias("second_block"),
-        )
-        # Tiles are small in bytes but heavy in work, so adaptive execution must not merge their tasks.
-        .repartition(min(shuffle_partitions(viewers.sparkSession), shards * blocks * blocks), *tile_key)
+        .withColumn("tile", tile)
+        # Tiles are small in bytes but heavy in work, so they are dealt out evenly and never merged.
+        .repartitionById(min(shuffle_partitions(viewers.sparkSession), shards * block_pairs), "tile")
     )
+    # A shard's count is final, and can be held to the minimum, only if there is no other shard.
+    multiply = _tile_product(at_least if shards == 1 else 1, _USERS_PER_PRODUCT)
     return (
-        tiles.groupBy(*tile_key)
+        tiles.groupBy("tile")
         .applyInArrow(multiply, "one string, other string, users long")
         .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
         .agg(F.sum("users").alias("shared_users"))
@@ -177,3 +144,29 @@ def frequent_title_sets(
         F.col("count").alias("user_count"),
         F.try_divide("count", F.lit(everyone)).alias("support"),
     )
+
+
+def _tile_product(at_least: int, users_per_product: int) -> Callable[[pa.Table], pa.Table]:
+    """The task that counts one tile. As a closure it travels whole, so executors need not install this package."""
+
+    def multiply(tile: pa.Table) -> pa.Table:
+        users = tile["userid"].combine_chunks().dictionary_encode().indices.to_numpy()
+        group, row = np.divmod(users, users_per_product)
+        block, partner = tile["block"].to_numpy(), tile["partner"].to_numpy()
+        sides = [np.flatnonzero(block <= partner), np.flatnonzero(block >= partner)]
+        titles = [tile["itemid"].combine_chunks().take(plays).dictionary_encode() for plays in sides]
+
+        def matrix(side: int, number: int) -> np.ndarray:
+            inside = group[sides[side]] == number
+            dense = np.zeros((row.max() + 1, len(titles[side].dictionary)), np.float32)
+            dense[row[sides[side]][inside], titles[side].indices.to_numpy()[inside]] = 1
+            return dense
+
+        counts = sum((matrix(0, number).T @ matrix(1, number)).astype(np.int64) for number in range(group.max() + 1))
+        if block[0] == partner[0]:
+            counts = np.triu(counts, 1)
+        a, b = np.nonzero(counts >= at_least)
+        columns = [titles[0].dictionary.take(a), titles[1].dictionary.take(b), counts[a, b]]
+        return pa.table(columns, names=["one", "other", "users"])
+
+    return multiply

@@ -9,22 +9,22 @@ few inner products that choose the combination are fetched.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from viewtrail.operators.relational import small_frame
 from viewtrail.session import checkpointed
 
 # A system this small, such as one over event names, has at most 40,000 terms and is solved directly.
 MAX_DIRECT_UNKNOWNS = 200
-STEPS_PER_CYCLE = 8
+STEPS_PER_CYCLE = 10
 MAX_CYCLES = 500
 
 
 def solve_fixed_point(
     terms: DataFrame,
     constants: DataFrame,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     max_direct_unknowns: int = MAX_DIRECT_UNKNOWNS,
 ) -> DataFrame:
     """``node`` and ``value``, where each value is its constant plus the weighted values of its sources.
@@ -45,7 +45,7 @@ def _solve_directly(terms: DataFrame, unknowns: list[Row]) -> DataFrame:
     for term in terms.collect():
         matrix[index[term.node], index[term.source]] -= term.weight
     values = np.linalg.solve(matrix, np.array([row.constant for row in unknowns]))
-    return terms.sparkSession.createDataFrame(pa.table({"node": pa.array(index, pa.string()), "value": values}))
+    return small_frame(terms.sparkSession, list(zip(index, values)), "node string, value double")
 
 
 def _solve_by_iteration(terms: DataFrame, constants: DataFrame, tolerance: float) -> DataFrame:
@@ -60,7 +60,8 @@ def _solve_by_iteration(terms: DataFrame, constants: DataFrame, tolerance: float
         for known in range(1, len(residuals)):
             carried = [f"sum(own * {name}) AS {name}" for name in ["value", *residuals[:known]]]
             advanced = f"sum(weight * {residuals[known - 1]}) AS {residuals[known]}"
-            sources = matrix.join(state.withColumnRenamed("node", "source"), "source")
+            # The state is partitioned by node already, so a hash join costs no stage of its own.
+            sources = matrix.join(state.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
             state = sources.groupBy("node").agg(*map(F.expr, [*carried, advanced]))
         state = checkpointed(state)
 

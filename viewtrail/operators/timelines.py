@@ -71,15 +71,11 @@ class Timelines:
         return F.struct(*self.order)
 
     def following(self, *fields: str) -> Timelines:
-        """Add the struct ``next`` with these order columns of the following row; null on the last row."""
+        """Add the struct ``next`` with these order columns of the following row; nulls on the last row."""
         in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-        following = F.lead(F.struct(*fields)).over(in_slice)
-        if self.hot_keys is None:
-            return replace(self, rows=self.rows.withColumn("next", following))
-        cut = F.col(_NEXT_CUT)
-        beyond = F.when(cut.isNotNull(), F.struct(*(cut[name].alias(name) for name in fields)))
-        rows = self.rows.withColumn("next", beyond).withColumn("next", F.coalesce(following, "next"))
-        return replace(self, rows=rows)
+        lead = "lead({0})" if self.hot_keys is None else f"lead({{0}}, 1, {_NEXT_CUT}.{{0}})"
+        following = F.struct(*(F.expr(lead.format(name)).over(in_slice).alias(name) for name in fields))
+        return replace(self, rows=self.rows.withColumn("next", following))
 
     def latest(self, **conditions: Column) -> Timelines:
         """Add, per condition, the position of the last row up to this one that meets it."""

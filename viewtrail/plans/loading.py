@@ -24,10 +24,9 @@ def build_lake(landing_folder: str, lake: Lake) -> None:
     """
     log = cleaning.clean_log(landing.scan_log_files(lake.spark, landing_folder))
     users = cleaning.clean_users(landing.scan_registry_lines(lake.spark, landing_folder))
-    run_concurrently(
-        lake.spark, [lambda: lake.write(log, lake.log_name), lambda: lake.write(users, lake.users_name)]
-    )
-    lake.write(cleaning.enrich_log(lake.log(), lake.users()), lake.enriched_name)
+    writes = [lambda: lake.write_events(log, lake.log_name), lambda: lake.write(users, lake.users_name)]
+    run_concurrently(lake.spark, writes)
+    lake.write_events(cleaning.enrich_log(lake.log(), lake.users()), lake.enriched_name)
 
 
 def quarantine_log_records(lines: DataFrame, lake: Lake) -> None:
@@ -52,9 +51,8 @@ def merge_resent_events(lines: DataFrame, lake: Lake) -> None:
     if lake.is_streamed(lake.log_name):
         raise ValueError(f"{lake.path(lake.log_name)} is fed by a stream; its readers would miss merged rows")
     with cached(cleaning.clean_log(lines).distinct()) as incoming:
-        stored = lake.log().where(Days.of(incoming, "sessiontimestamp").may_touch("sessiontimestamp"))
-        new_events = quality.unseen_rows(incoming, stored)
-        lake.write(new_events.withColumn("origin", F.lit("inserted")), lake.log_name, mode="append")
+        new_events = quality.unseen_rows(incoming, lake.log_around(Days.of(incoming, "sessiontimestamp")))
+        lake.write_events(new_events.withColumn("origin", F.lit("inserted")), lake.log_name, mode="append")
 
 
 def log_with_origin(lake: Lake) -> DataFrame:

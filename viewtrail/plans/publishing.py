@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from viewtrail.operators import behavior, events, usage
 from viewtrail.rules import DEFAULT_RULES, IPTV_FUNNEL, VOD_FUNNEL, Rules
-from viewtrail.session import cached, run_concurrently
+from viewtrail.session import checkpointed, run_concurrently
 from viewtrail.sources.lake import Lake
 from viewtrail.sources.warehouse import Warehouse
 
@@ -26,10 +26,8 @@ def publish_behavior(lake: Lake, warehouse: Warehouse, rules: Rules = DEFAULT_RU
         warehouse.write(events.base_svc(log, rules), "dw_base_svc")
 
     def publish_paired() -> None:
-        with (
-            warehouse.written(events.paired_log(log, rules), "dw_paired_log") as paired,
-            cached(behavior.user_activity(paired, rules)) as activity,
-        ):
+        with warehouse.written(events.paired_log(log, rules), "dw_paired_log") as paired:
+            activity = checkpointed(behavior.user_activity(paired, rules))
             _write_all(warehouse, _per_user_tables(activity, users, rules))
 
     run_concurrently(lake.spark, [publish_labelled, publish_paired])

@@ -17,6 +17,10 @@ CONCURRENT_ACTIONS = 6
 
 _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Logs compress so well that a few megabytes are worth splitting over all cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job runs dozens of queries with common stages, more than the default cache of 100 classes holds.

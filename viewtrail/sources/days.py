@@ -1,4 +1,4 @@
-"""The calendar days that new data touches, as a filter that spares reading the rest of a stored table."""
+"""Laying stored rows out by time, and reading back only the days that new data touches."""
 
 from __future__ import annotations
 
@@ -11,9 +11,19 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.clock import date_of, week_start
 
+WEEK = "week"
 MAX_SPANS = 32
 
 
+def clustered_by_week(rows: DataFrame, time: str, *partitions: str) -> DataFrame:
+    """``rows`` with their `WEEK`, ready to be written partitioned by it and any further ``partitions``.
+
+    Spark splits a large week into files of a good size, and gives each stray week from a wrong clock one
+    file instead of one per task. Rows are sorted by ``time``, so readers can skip within a file too.
+    """
+    return rows.withColumn(WEEK, week_start(time)).hint("rebalance", WEEK).sortWithinPartitions(WEEK, *partitions, time)
+
+
 @dataclass(frozen=True)
 class Days:
     """Days counted from 1970, and the Mondays of their weeks; a week of None stands for undated rows."""
@@ -36,6 +46,11 @@ class Days:
         numbers = sorted({row.number for row in found} - {None})
         return cls(tuple(numbers), frozenset(row.week for row in found))
 
+    def in_weeks(self) -> Column:
+        """A filter on the partition column `WEEK` that keeps the weeks of these days."""
+        mondays = [F.lit(week).cast("date") for week in sorted(self.weeks - {None})]
+        return F.col(WEEK).isin(mondays) | (F.col(WEEK).isNull() & F.lit(None in self.weeks))
+
     def spans(self) -> list[tuple[int, int]]:
         """At most `MAX_SPANS` ranges that cover all days; beyond that, the narrowest gaps are bridged."""
         gaps = [(before, after) for before, after in pairwise(self.numbers) if after - before > 1]

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from viewtrail import schemas
-from viewtrail.sources.files import exists, join_path
+from viewtrail.sources.days import WEEK, Days, clustered_by_week
+from viewtrail.sources.files import exists, join_path, list_names
 
 
 @dataclass(frozen=True)
@@ -40,10 +41,24 @@ class Lake:
         """Load exactly the declared columns of the dataset ``name``."""
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
+    def write_events(self, events: DataFrame, name: str, mode: str = "overwrite") -> None:
+        """Store events in one folder per week. What is appended to a flat dataset stays flat."""
+        if mode == "append" and exists(self.spark, self.path(name)) and not self._is_weekly(name):
+            self.write(events, name, mode)
+        else:
+            self.write(clustered_by_week(events, "sessiontimestamp"), name, mode, partition_by=[WEEK])
+
     def log(self) -> DataFrame:
         """The cleaned events."""
         return self.read(self.log_name, schemas.LOG)
 
+    def log_around(self, days: Days) -> DataFrame:
+        """The cleaned events of ``days``, and perhaps a few more."""
+        events = self.spark.read.schema(schemas.LOG).parquet(self.path(self.log_name))
+        if self._is_weekly(self.log_name):
+            events = events.where(days.in_weeks())
+        return events.where(days.may_touch("sessiontimestamp")).select(*schemas.LOG.names)
+
     def users(self) -> DataFrame:
         """The subscriber registry."""
         return self.read(self.users_name, schemas.USERS)
@@ -51,3 +66,6 @@ class Lake:
     def enriched(self) -> DataFrame:
         """The events of registered subscribers, with device type and tenure."""
         return self.read(self.enriched_name, schemas.ENRICHED)
+
+    def _is_weekly(self, name: str) -> bool:
+        return any(entry.startswith(f"{WEEK}=") for entry in list_names(self.spark, self.path(name)))

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewtrail.functions.clock import week_start
 from viewtrail.sources import files
-from viewtrail.sources.days import Days
+from viewtrail.sources.days import WEEK, Days, clustered_by_week
 
 REMOVED = "_removed"
 
@@ -55,8 +54,8 @@ class Journal:
 
     def record(self, rows: DataFrame, label: str) -> None:
         """Store the rows of one batch, in place of whatever an earlier attempt at it left."""
-        placed = rows.select(*self.schema.names, week_start(self.time).alias("week"), F.lit(label).alias("batch"))
-        replace_partitions(placed.sortWithinPartitions("week", "batch", self.time), self.folder, "week", "batch")
+        labelled = rows.select(*self.schema.names, F.lit(label).alias("batch"))
+        replace_partitions(clustered_by_week(labelled, self.time, "batch"), self.folder, WEEK, "batch")
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -68,15 +67,15 @@ class Journal:
         if not weeks:
             return self.read()
         days = Days.of(rows, self.time, margin_days)
-        wanted = {f"week={week or _NULL_PARTITION}" for week in days.weeks}
+        wanted = {f"{WEEK}={week or _NULL_PARTITION}" for week in days.weeks}
         stored = self._scan([week for week in weeks if week in wanted])
         return stored.where((F.col("batch") != label) & days.may_touch(self.time)).select(*self.schema.names)
 
     def _weeks(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.folder) if name.startswith("week=")]
+        return [name for name in files.list_names(self.spark, self.folder) if name.startswith(f"{WEEK}=")]
 
     def _scan(self, weeks: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema]).add("week", "date").add("batch", "string")
+        schema = StructType([*self.schema]).add(WEEK, "date").add("batch", "string")
         return read_partitions(self.spark, self.folder, schema, weeks)
 
 
