@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, audiences_by_hand, read_rows, rows_of
-from viewtrail.operators import coviewing
+from viewtrail.operators import coviewing, fixed_point
 from viewtrail.operators.components import connected_components
-from viewtrail.operators.fixed_point import solve_fixed_point
+from viewtrail.operators.relational import small_frame
 from viewtrail.queries.channels import channel_bundle_reach
 from viewtrail.queries.content import item_rank
 from viewtrail.queries.journeys import play_probability
@@ -58,18 +58,30 @@ def test_play_probability_is_the_limit_of_the_chain(spark, folder):
     assert_same_rows(play_probability(spark, folder), [(e, n, chance[e], length[e]) for e, n in totals.items()])
 
 
-@pytest.mark.parametrize("shape", ["no terms", "ring", "slow to fade"])
-def test_iteration_agrees_with_the_direct_solution(spark, shape):
+@pytest.mark.parametrize(
+    ("limit", "shape"),
+    [
+        ("MAX_DIRECT_UNKNOWNS", "no terms"),
+        ("MAX_DIRECT_UNKNOWNS", "ring"),
+        ("MAX_DIRECT_UNKNOWNS", "slow to fade"),
+        ("MAX_BROADCAST_UNKNOWNS", "no terms"),
+        ("MAX_BROADCAST_UNKNOWNS", "ring"),
+    ],
+)
+def test_the_methods_for_larger_systems_agree_with_the_direct_one(spark, monkeypatch, limit, shape):
     rng, nodes = random.Random(0), [str(n) for n in range(30)]
     terms = {
         "no terms": [],
         "ring": [(a, b, 0.6) for a, b in pairwise([*nodes, "0"])],
         "slow to fade": [(a, b, 0.999 / 6) for a in nodes for b in rng.sample(nodes, 6)],
     }[shape]
-    terms = spark.createDataFrame(terms, "node string, source string, weight double")
-    constants = spark.createDataFrame([(node, rng.random()) for node in nodes], "node string, constant double")
-    iterated = dict(rows_of(solve_fixed_point(terms, constants, max_direct_unknowns=0)))
-    assert iterated == pytest.approx(dict(rows_of(solve_fixed_point(terms, constants))), rel=1e-8)
+    terms = small_frame(spark, terms, "node string, source string, weight double")
+    constants = small_frame(spark, [(node, rng.random()) for node in nodes], "node string, constant double")
+    direct = dict(rows_of(fixed_point.solve_fixed_point(terms, constants)))
+
+    monkeypatch.setattr(fixed_point, limit, 0)
+    monkeypatch.setattr(fixed_point, "_BASIS_SIZE", 16)
+    assert dict(rows_of(fixed_point.solve_fixed_point(terms, constants))) == pytest.approx(direct, rel=1e-8)
 
 
 def test_components_of_a_long_chain_a_star_and_a_clique(spark):

@@ -35,9 +35,8 @@ def title_recommendations(log: DataFrame, cutoff: date, size: int = 10, neighbou
     titles = checkpointed(coviewing.audience_sizes(viewers).withColumn("popularity", popularity))
     users = checkpointed(viewers.groupBy("userid").agg(F.count("*").alias("played")))
 
-    candidates = union_all(
-        [_by_taste(viewers, titles, neighbours), _by_popularity(users, titles, size), viewers.withColumn("seen", F.lit(1))]
-    )
+    seen = viewers.withColumn("seen", F.lit(True))
+    candidates = union_all([_by_taste(viewers, titles, neighbours), _by_popularity(users, titles, size), seen])
     scored = (
         candidates.groupBy("userid", "itemid")
         .agg(F.sum("confidence").alias("votes"), F.max("popularity").alias("popularity"), F.max("seen").alias("seen"))

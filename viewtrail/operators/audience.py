@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.functions.clock import date_of, month_start, week_start
-from viewtrail.functions.labels import SILENT_SEGMENT, service_of, tenure_band
+from viewtrail.functions.labels import SILENT_SEGMENT, first_label, service_of, tenure_band
 from viewtrail.operators import behavior, usage
 from viewtrail.operators.events import attributable, pair_events
 from viewtrail.operators.relational import present
-from viewtrail.rules import DEFAULT_RULES, Rules
+from viewtrail.rules import DEFAULT_RULES, START_EVENTS, Rules
 
 NO_SEGMENT = "none"
 
+# The first and last clock hour of each part of the day.
+DAYPARTS = {"night": (0, 5), "morning": (6, 11), "afternoon": (12, 17), "prime_time": (18, 21), "late": (22, 23)}
+
 _ROLLING_DAYS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 28}
 
 
@@ -145,9 +148,9 @@ def rolling_active_users(log: DataFrame) -> DataFrame:
 
 def retention_cohorts(log: DataFrame) -> DataFrame:
     """For the users first seen in each week, how many are active in each later week."""
-    user_weeks = attributable(log).select("userid", week_start("sessiontimestamp").alias("week")).distinct()
     return (
-        user_weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("userid")))
+        _user_weeks(log)
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("userid")))
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
         .agg(F.count("*").alias("active_users"))
         # All members are active in their first week, so that week's count is the largest.
@@ -156,6 +159,42 @@ def retention_cohorts(log: DataFrame) -> DataFrame:
     )
 
 
+def growth_accounting(log: DataFrame) -> DataFrame:
+    """Why the number of weekly users changes: who is new, stayed, came back, or lapsed since the week before.
+
+    A week appears if it or the week before has users. Its active users are last week's, plus the new and
+    the returning ones, minus the lapsed.
+    """
+    by_week = Window.partitionBy("userid").orderBy("week")
+    since, until = F.datediff("week", F.lag("week").over(by_week)), F.datediff(F.lead("week").over(by_week), "week")
+    arrival = first_label({"new": since.isNull(), "retained": since == 7}, "returning")
+    movements = [
+        F.struct(F.col("week").alias("week_start"), arrival.alias("kind")),
+        F.struct(F.date_add("week", 7).alias("week_start"), F.when(~until.eqNullSafe(7), "lapsed").alias("kind")),
+    ]
+    moved = _user_weeks(log).select(F.array(*movements).alias("movements")).select(F.inline("movements"))
+    kind = F.col("kind")
+    return present(moved, "kind").groupBy("week_start").agg(
+        F.count_if(kind != "lapsed").alias("active_users"),
+        *(F.count_if(kind == name).alias(f"{name}_users") for name in ("new", "retained", "returning", "lapsed")),
+    )
+
+
+def daypart_profiles(log: DataFrame) -> DataFrame:
+    """When each user tunes in: their starts of channels and titles per daypart, and the weekend's share.
+
+    ``main_daypart`` is the one with most starts, the earlier on a tie: the time to reach that user.
+    """
+    hour = F.hour("sessiontimestamp")
+    starts = attributable(log).where(F.col("event").isin(*START_EVENTS))
+    profiles = starts.groupBy("userid").agg(
+        *(F.count_if(hour.between(*hours)).alias(name) for name, hours in DAYPARTS.items()),
+        F.avg((F.weekday("sessiontimestamp") >= 5).cast("int")).alias("weekend_share"),
+    )
+    main = first_label({name: F.col(name) == F.greatest(*DAYPARTS) for name in DAYPARTS})
+    return profiles.withColumn("main_daypart", main)
+
+
 def activity_streaks(log: DataFrame) -> DataFrame:
     """Each user's number of runs of consecutive active days, their longest run and their longest silence."""
     by_date = Window.partitionBy("userid").orderBy("event_date")
@@ -180,3 +219,7 @@ def activity_streaks(log: DataFrame) -> DataFrame:
 
 def _user_days(log: DataFrame) -> DataFrame:
     return attributable(log).select("userid", date_of("sessiontimestamp").alias("event_date")).distinct()
+
+
+def _user_weeks(log: DataFrame) -> DataFrame:
+    return attributable(log).select("userid", week_start("sessiontimestamp").alias("week")).distinct()

@@ -42,6 +42,28 @@ def channel_scorecard(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def channel_loyalty(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How much each channel means to its viewers, and so what dropping it would cost.
+
+    ``favorite_users`` watch no channel longer and ``exclusive_users`` no other at all. ``time_share`` is
+    the part of its viewers' live-TV time that the channel gets.
+    """
+    per_user = Window.partitionBy("userid")
+    watched = (
+        channel_sessions(log, rules)
+        .where(F.col("seconds") > 0)
+        .groupBy("userid", "itemid")
+        .agg(F.sum("seconds").alias("seconds"))
+        .withColumns({"most": F.max("seconds").over(per_user), "total": F.sum("seconds").over(per_user)})
+    )
+    return watched.groupBy("itemid").agg(
+        F.count("*").alias("user_count"),
+        F.count_if(F.col("seconds") == F.col("most")).alias("favorite_users"),
+        F.count_if(F.col("seconds") == F.col("total")).alias("exclusive_users"),
+        (F.sum("seconds") / F.sum("total")).alias("time_share"),
+    )
+
+
 def channel_hourly_audience(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Watch time, viewers and market share of each channel in each clock hour that a session covers."""
     hours = F.sequence(F.floor(F.col("start") / clock.HOUR) * clock.HOUR, F.col("end") - 1, F.lit(clock.HOUR))

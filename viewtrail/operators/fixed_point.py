@@ -1,116 +1,98 @@
 """Solving ``x = constant + A @ x`` for a sparse matrix whose powers fade, as those of random walks do.
 
-Plain iteration needs hundreds of shuffles to converge. Here a few steps at a time are combined by
-reduced rank extrapolation (Sidi, "Vector extrapolation methods with applications to solution of large
-systems of equations and to PageRank computations", 2008). Matrix and vectors stay distributed; only the
-few inner products that choose the combination are fetched.
+The method depends on the number of unknowns, which is checked first:
+
+* a handful, such as the event names, are solved for directly;
+* while the vector is small enough to broadcast, the matrix stays cached on the executors, which multiply
+  by it without a shuffle, and GMRES (Saad and Schultz, 1986) needs a third of plain iteration's products;
+* beyond that the vector is distributed too, and plainly iterated.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.operators.relational import small_frame
-from viewtrail.session import checkpointed
+from viewtrail.session import cached, checkpointed
 
-# A system this small, such as one over event names, has at most 40,000 terms and is solved directly.
 MAX_DIRECT_UNKNOWNS = 200
-STEPS_PER_CYCLE = 10
-MAX_CYCLES = 500
+MAX_BROADCAST_UNKNOWNS = 200_000
+MAX_PRODUCTS = 5_000
+_BASIS_SIZE = 60
 
 
-def solve_fixed_point(
-    terms: DataFrame,
-    constants: DataFrame,
-    tolerance: float = 1e-9,
-    max_direct_unknowns: int = MAX_DIRECT_UNKNOWNS,
-) -> DataFrame:
+def solve_fixed_point(terms: DataFrame, constants: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """``node`` and ``value``, where each value is its constant plus the weighted values of its sources.
 
-    ``constants`` has ``node`` (text) and ``constant`` for every unknown. ``terms`` has one ``weight`` per
-    ``node`` and ``source``. The residual's length ends below ``tolerance`` times that of the constants.
-    """
-    constants = checkpointed(constants)
-    unknowns = constants.take(max_direct_unknowns + 1)
-    if len(unknowns) <= max_direct_unknowns:
-        return _solve_directly(terms, unknowns)
-    return _solve_by_iteration(terms, constants, tolerance)
-
-
-def _solve_directly(terms: DataFrame, unknowns: list[Row]) -> DataFrame:
-    index = {row.node: number for number, row in enumerate(unknowns)}
-    matrix = np.identity(len(index))
-    for term in terms.collect():
-        matrix[index[term.node], index[term.source]] -= term.weight
-    values = np.linalg.solve(matrix, np.array([row.constant for row in unknowns]))
-    return small_frame(terms.sparkSession, list(zip(index, values)), "node string, value double")
-
-
-def _solve_by_iteration(terms: DataFrame, constants: DataFrame, tolerance: float) -> DataFrame:
-    # A weightless term from each node to itself carries its earlier columns through a step.
-    own = constants.select("node", F.col("node").alias("source"), F.lit(0.0).alias("weight"), F.lit(1.0).alias("own"))
-    matrix = checkpointed(terms.withColumn("own", F.lit(0.0)).unionByName(own))
-    state = constants.select("node", F.lit(0.0).alias("value"), F.col("constant").alias("r0"))
-    residuals = [f"r{step}" for step in range(STEPS_PER_CYCLE + 1)]
-
-    goal, best = None, np.inf
-    for _ in range(MAX_CYCLES):
-        for known in range(1, len(residuals)):
-            carried = [f"sum(own * {name}) AS {name}" for name in ["value", *residuals[:known]]]
-            advanced = f"sum(weight * {residuals[known - 1]}) AS {residuals[known]}"
-            # The state is partitioned by node already, so a hash join costs no stage of its own.
-            sources = matrix.join(state.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
-            state = sources.groupBy("node").agg(*map(F.expr, [*carried, advanced]))
-        state = checkpointed(state)
-
-        products = _inner_products(state, residuals)
-        goal = tolerance**2 * products[0, 0] if goal is None else goal
-        taken = _step_weights(products, best)
-        left = _residual_weights(taken)
-        state = state.selectExpr(
-            "node", f"value + {_weighted_sum(taken, residuals)} AS value", f"{_weighted_sum(left, residuals)} AS r0"
-        )
-        remaining = _squared_length(left, products)
-        if remaining <= goal:
-            return state.select("node", "value")
-        best = min(best, remaining)
-    raise ArithmeticError(f"no convergence within {MAX_CYCLES * STEPS_PER_CYCLE} steps")
-
-
-def _inner_products(state: DataFrame, columns: list[str]) -> np.ndarray:
-    rows, cols = np.triu_indices(len(columns))
-    products = np.empty((len(columns), len(columns)))
-    sums = state.selectExpr(*(f"sum({columns[i]} * {columns[j]})" for i, j in zip(rows, cols))).first()
-    products[rows, cols] = products[cols, rows] = sums
-    return products
-
-
-def _step_weights(products: np.ndarray, best: float) -> np.ndarray:
-    """How much of each step to take so as to leave the shortest residual.
-
-    Unless that clearly beats the ``best`` squared length so far, all steps are taken in full. This is
-    plain iteration, which is slow but cannot stall.
+    ``constants`` has ``node`` and ``constant`` for every unknown. ``terms`` has one ``weight`` per ``node``
+    and ``source``. The residual's length ends below ``tolerance`` times that of the solution.
     """
-    steps = len(products) - 1
-    effects = np.eye(steps, steps + 1) - np.eye(steps, steps + 1, 1)
-    normal = effects @ products @ effects.T
-    scale = 1 / np.sqrt(np.maximum(np.diag(normal), np.finfo(float).tiny))
-    scaled = np.linalg.lstsq(normal * scale * scale[:, None], scale * (effects @ products[0]), rcond=1e-14)[0]
-    weights = scale * scaled
-    return weights if _squared_length(_residual_weights(weights), products) < 0.8 * best else np.ones(steps)
-
-
-def _residual_weights(taken: np.ndarray) -> np.ndarray:
-    return -np.diff([1.0, *taken, 0.0])
-
-
-def _squared_length(weights: np.ndarray, products: np.ndarray) -> float:
-    """An upper estimate, since large weights of opposite sign magnify the noise in ``products``."""
-    noise = np.finfo(float).eps * (np.abs(weights) @ np.abs(products) @ np.abs(weights))
-    return abs(weights @ products @ weights) + noise
-
-
-def _weighted_sum(weights: np.ndarray, columns: list[str]) -> str:
-    return " + ".join(f"{float(weight)!r}D * {column}" for weight, column in zip(weights, columns))
+    known = constants.limit(MAX_BROADCAST_UNKNOWNS + 1).toArrow()
+    if known.num_rows > MAX_BROADCAST_UNKNOWNS:
+        return _iterate(terms, constants, tolerance)
+    nodes, constant = known["node"].combine_chunks(), known["constant"].to_numpy()
+    if len(nodes) <= MAX_DIRECT_UNKNOWNS:
+        values = _solve_directly(terms, nodes, constant)
+    else:
+        with cached(terms.repartition("node")) as matrix:
+            values = _gmres(matrix, nodes, constant, tolerance)
+    return terms.sparkSession.createDataFrame(pa.table({"node": nodes, "value": values}))
+
+
+def _solve_directly(terms: DataFrame, nodes: pa.Array, constant: np.ndarray) -> np.ndarray:
+    entries = terms.toArrow()
+    system = np.identity(len(nodes))
+    system[_positions(entries["node"], nodes), _positions(entries["source"], nodes)] -= entries["weight"].to_numpy()
+    return np.linalg.solve(system, constant)
+
+
+def _gmres(matrix: DataFrame, nodes: pa.Array, constant: np.ndarray, tolerance: float) -> np.ndarray:
+    values, residual = np.zeros(len(nodes)), constant
+    for _ in range(MAX_PRODUCTS // _BASIS_SIZE):
+        # Orthonormal directions, and what a unit step along each takes off the residual.
+        directions = effects = np.empty((0, len(nodes)))
+        start, target, candidate = values, residual, residual
+        for _ in range(_BASIS_SIZE):
+            if np.linalg.norm(residual) <= tolerance * np.linalg.norm(values):
+                return values
+            # The second pass removes what the first one leaves behind in floating point.
+            for _ in range(2):
+                candidate = candidate - (directions @ candidate) @ directions
+            direction = candidate / np.linalg.norm(candidate)
+            candidate = direction - _product(matrix, nodes, direction)
+            directions, effects = np.vstack([directions, direction]), np.vstack([effects, candidate])
+            steps = np.linalg.lstsq(effects.T, target, rcond=None)[0]
+            values, residual = start + steps @ directions, target - steps @ effects
+    raise ArithmeticError(f"no convergence within {MAX_PRODUCTS} products")
+
+
+def _product(matrix: DataFrame, nodes: pa.Array, vector: np.ndarray) -> np.ndarray:
+    sources = matrix.sparkSession.createDataFrame(pa.table({"source": nodes, "value": vector}))
+    sums = matrix.join(F.broadcast(sources), "source").groupBy("node").agg(F.expr("sum(weight * value)")).toArrow()
+    return np.bincount(_positions(sums[0], nodes), sums[1].to_numpy(), len(nodes))
+
+
+def _iterate(terms: DataFrame, constants: DataFrame, tolerance: float) -> DataFrame:
+    state = checkpointed(constants.select("node", F.col("constant").alias("value"), F.col("constant").alias("change")))
+    with cached(terms.repartition("source")) as matrix:
+        for _ in range(MAX_PRODUCTS):
+            change, size = state.agg(*(F.sqrt(F.sum(F.col(name) ** 2)) for name in ("change", "value"))).first()
+            if change <= tolerance * size:
+                return state.select("node", "value")
+            passed_on = matrix.join(state.withColumnRenamed("node", "source"), "source").select(
+                "node", F.lit(0.0).alias("value"), (F.col("weight") * F.col("change")).alias("change")
+            )
+            updated = (
+                passed_on.unionByName(state.withColumn("change", F.lit(0.0)))
+                .groupBy("node")
+                .agg((F.sum("value") + F.sum("change")).alias("value"), F.sum("change").alias("change"))
+            )
+            state = checkpointed(updated)
+    raise ArithmeticError(f"no convergence within {MAX_PRODUCTS} products")
+
+
+def _positions(names: pa.ChunkedArray, nodes: pa.Array) -> np.ndarray:
+    return pc.index_in(names, nodes).to_numpy()

@@ -1,4 +1,4 @@
-"""What users do in which order: funnels, searches, transitions, playbacks and favourites."""
+"""What users do in which order: funnels, searches, transitions and favourites."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from viewtrail.functions import clock
 from viewtrail.operators.durations import duration_stats
 from viewtrail.operators.events import attributable
 from viewtrail.operators.relational import present, share_within
-from viewtrail.operators.timelines import SLICE, Timelines, with_next
+from viewtrail.operators.timelines import Timelines, with_next
 
 _USER_ITEM = ("userid", "itemid")
 
@@ -96,34 +96,6 @@ def event_transitions(log: DataFrame) -> DataFrame:
     )
 
 
-def vod_playbacks(log: DataFrame) -> DataFrame:
-    """One row per playback of a title, up to its stop and across pauses, with measured and reported time."""
-    play, pause, stop = (F.col("event") == name for name in ("PlayVOD", "PauseVOD", "StopVOD"))
-    timelines = Timelines.of(present(attributable(log), "itemid").where(play | pause | stop), _USER_ITEM)
-    rows = timelines.upcoming(stop=stop).following(*timelines.order).rows
-
-    interrupted = play & (F.col("next.event") != "PlayVOD")
-    stretch = F.when(interrupted, clock.seconds_between("sessiontimestamp", "next.sessiontimestamp"))
-    is_last_copy = ~F.col("next").eqNullSafe(timelines.position)
-    playbacks = rows.groupBy(*_USER_ITEM, "stop").agg(
-        F.min(SLICE).alias(SLICE),
-        F.col("stop").isNull().alias("unfinished"),
-        F.min(F.when(play, F.col("sessiontimestamp"))).alias("start_ts"),
-        F.count_if(pause & is_last_copy).alias("pause_count"),
-        F.zeroifnull(F.sum(stretch)).cast("double").alias("played_sec"),
-    )
-    numbered = timelines.condensed(present(playbacks, "start_ts"), ["unfinished", "stop"]).numbered("playback_no")
-    return numbered.rows.select(
-        *_USER_ITEM,
-        "playback_no",
-        "start_ts",
-        F.col("stop.sessiontimestamp").alias("end_ts"),
-        "pause_count",
-        "played_sec",
-        F.col("stop.realtimeplaying").alias("reported_sec"),
-    )
-
-
 def current_favorites(log: DataFrame) -> DataFrame:
     """The items on each user's list of favourites, when they were put there, and if they were played since."""
     insert, remove, play = (F.col("event") == name for name in ("InsertFavorite", "RemoveFavorite", "PlayVOD"))

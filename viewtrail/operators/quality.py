@@ -1,4 +1,4 @@
-"""Data quality: rejecting raw records, auditing the export, profiling the log, and spotting resent events."""
+"""Data quality: checks on raw records and deliveries, on the subscriber export, and on the stored log."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from viewtrail import schemas
 from viewtrail.functions import parsing
-from viewtrail.functions.clock import date_of
+from viewtrail.functions.clock import DAY, date_of
 from viewtrail.functions.labels import first_label, service_of
-from viewtrail.operators.cleaning import parse_registry
+from viewtrail.operators.cleaning import clean_log, parse_registry
+from viewtrail.operators.events import attributable, session_columns
 from viewtrail.operators.relational import null_safe_join, present
 from viewtrail.operators.skew import salted_join
+from viewtrail.operators.timelines import with_next
 from viewtrail.rules import DEFAULT_RULES, OTHER, Rules
 
 
@@ -69,32 +71,77 @@ def profile_log_quality(log: DataFrame, users: DataFrame, rules: Rules = DEFAULT
     The log is condensed step by step (row, second, user and day), so the registry meets each user once
     per day rather than once per event.
     """
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
-
-    def totals(*names: str) -> list[Column]:
-        return [F.sum(name).alias(name) for name in names]
-
     distinct_rows = log.groupBy(*schemas.LOG.names).agg(F.count("*").alias("rows"))
     seconds = distinct_rows.groupBy("userid", "sessiontimestamp").agg(
-        *totals("rows"),
+        *_totals("rows"),
         F.sum(F.col("rows") - 1).alias("repeated_rows"),
-        rows_where(service_of(rules) == OTHER).alias("unknown_event_rows"),
-        rows_where(F.col("realtimeplaying") < 0).alias("negative_play_rows"),
+        _rows_where(service_of(rules) == OTHER).alias("unknown_event_rows"),
+        _rows_where(F.col("realtimeplaying") < 0).alias("negative_play_rows"),
     )
     has_user = F.col("userid").isNotNull()
     user_days = seconds.groupBy("userid", date_of("sessiontimestamp").alias("event_date")).agg(
-        *totals("rows", "repeated_rows", "unknown_event_rows", "negative_play_rows"),
-        rows_where(has_user & F.col("sessiontimestamp").isNotNull() & (F.col("rows") > 1)).alias("tied_rows"),
+        *_totals("rows", "repeated_rows", "unknown_event_rows", "negative_play_rows"),
+        _rows_where(has_user & F.col("sessiontimestamp").isNotNull() & (F.col("rows") > 1)).alias("tied_rows"),
     )
     registered = users.select("userid").distinct().withColumn("registered", F.lit(True))
     return user_days.join(registered, "userid", "left").groupBy("event_date").agg(
         F.sum("rows").alias("row_count"),
-        *totals("repeated_rows"),
-        rows_where(~has_user).alias("null_user_rows"),
-        rows_where(has_user & F.col("registered").isNull()).alias("unregistered_rows"),
-        *totals("unknown_event_rows", "negative_play_rows", "tied_rows"),
+        *_totals("repeated_rows"),
+        _rows_where(~has_user).alias("null_user_rows"),
+        _rows_where(has_user & F.col("registered").isNull()).alias("unregistered_rows"),
+        *_totals("unknown_event_rows", "negative_play_rows", "tied_rows"),
+    )
+
+
+def delivery_lateness(lines: DataFrame) -> DataFrame:
+    """Per raw file: its records, the unusable ones, and how long before its delivery day the others happened.
+
+    The day is the first ``yyyyMMdd`` in the file's name; without one, nothing counts as late or early.
+    This shows which collector lags, and how many past days a delivery makes the incremental jobs redo.
+    """
+    named_day = F.regexp_extract("file_name", r"\d{8}", 0)
+    delivered = F.regexp_replace(named_day, r"\A(\d{4})(\d\d)", "$1-$2-").try_cast("date")
+    days = (
+        clean_log(lines, keep=["file_name", "corrupt"])
+        .groupBy("file_name", "corrupt", date_of("sessiontimestamp").alias("event_date"))
+        .agg(F.count("*").alias("rows"))
+        .withColumn("delivery_date", delivered)
+    )
+    days_late = F.datediff("delivery_date", "event_date")
+    return days.groupBy("file_name", "delivery_date").agg(
+        F.sum("rows").alias("row_count"),
+        _rows_where(F.col("corrupt")).alias("unreadable_rows"),
+        _rows_where(~F.col("corrupt") & F.col("event_date").isNull()).alias("untimed_rows"),
+        _rows_where(days_late < 0).alias("future_rows"),
+        _rows_where(days_late.between(1, 7)).alias("late_rows"),
+        _rows_where(days_late > 7).alias("stale_rows"),
+        F.count("event_date").alias("dates_touched"),
+    )
+
+
+def playtime_reconciliation(log: DataFrame, users: DataFrame, tolerance_sec: int = 5) -> DataFrame:
+    """Per device type and service, the measured length of sessions against what their stop events report.
+
+    Usage tables trust reported time and behaviour tables measured time; this shows where the two part.
+    Sessions of over a day are clock faults and left out. An address counts under each of its device types.
+    """
+    paired = with_next(attributable(log), "event", "sessiontimestamp", "realtimeplaying")
+    measured, reported = F.col("session_sec"), F.col("next.realtimeplaying")
+    measures = {
+        "session_count": F.count("*"),
+        "measured_sec": F.sum(measured),
+        "reported_sec": F.sum(reported),
+        "unreported_sessions": F.count_if((reported == 0) & (measured > tolerance_sec)),
+        "misreported_sessions": F.count_if((reported != 0) & (F.abs(reported - measured) > tolerance_sec)),
+    }
+    return (
+        present(paired.withColumns(session_columns()), "service")
+        .where(measured <= DAY)
+        .groupBy("userid", "service")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .join(users.select("userid", "device_type").distinct(), "userid", "left")
+        .groupBy("device_type", "service")
+        .agg(*_totals(*measures))
     )
 
 
@@ -111,3 +158,11 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _is_blank(name: str) -> Column:
     return F.col(name).isNull() | (F.col(name) == "")
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+
+def _totals(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

@@ -16,27 +16,32 @@ from viewtrail.rules import DEFAULT_RULES, SERVICES, Rules
 from viewtrail.schemas import EVENT_ORDER
 
 
-def visit_fragments(log: DataFrame, rules: Rules = DEFAULT_RULES, *more: Column) -> DataFrame:
-    """Parts of visits: ``userid, start_ts, end_ts, event_count, play_sec`` and the aggregates ``more``."""
+def period_fragments(rows: DataFrame, gap_sec: int, start: str, end: str, played: str, *more: Column) -> DataFrame:
+    """``userid, start_ts, end_ts, event_count, play_sec`` and ``more`` of the rows that start in each slot."""
     return (
-        attributable(log)
-        .groupBy("userid", clock.slot_of("sessiontimestamp", rules.visit_gap_sec).alias("slot"))
+        rows.groupBy("userid", clock.slot_of(start, gap_sec).alias("slot"))
         .agg(
-            F.min("sessiontimestamp").alias("start_ts"),
-            F.max("sessiontimestamp").alias("end_ts"),
+            F.min(start).alias("start_ts"),
+            F.max(end).alias("end_ts"),
             F.count("*").alias("event_count"),
-            F.sum("realtimeplaying").alias("play_sec"),
+            F.sum(played).alias("play_sec"),
             *more,
         )
         .drop("slot")
     )
 
 
-def merge_fragments(fragments: DataFrame, rules: Rules = DEFAULT_RULES, *more: Column) -> DataFrame:
+def visit_fragments(log: DataFrame, gap_sec: int, *more: Column) -> DataFrame:
+    """The `period_fragments` of the events that have a user and a time."""
+    time = "sessiontimestamp"
+    return period_fragments(attributable(log), gap_sec, time, time, "realtimeplaying", *more)
+
+
+def merge_fragments(fragments: DataFrame, gap_sec: int, *more: Column) -> DataFrame:
     """Join fragments, which may overlap or be whole visits, into visits numbered by ``visit_no``."""
     in_order = Window.partitionBy("userid").orderBy("start_ts", "end_ts")
     reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_visit = reached.isNull() | (clock.seconds_between(reached, "start_ts") > rules.visit_gap_sec)
+    opens_visit = reached.isNull() | (clock.seconds_between(reached, "start_ts") > gap_sec)
     return (
         fragments.withColumn("opens_visit", opens_visit)
         .withColumn("visit_no", F.count_if("opens_visit").over(in_order))
@@ -57,14 +62,14 @@ def viewing_visits(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     position = F.struct(*EVENT_ORDER[: EVENT_ORDER.index("event") + 1])
     fragments = visit_fragments(
         classify_service(log, rules),
-        rules,
+        rules.visit_gap_sec,
         F.min(position).alias("entry"),
         F.max(position).alias("exit"),
         *(F.count_if(F.col("service") == service).alias(service) for service in services),
     )
     visits = merge_fragments(
         fragments,
-        rules,
+        rules.visit_gap_sec,
         F.min("entry")["event"].alias("entry_event"),
         F.max("exit")["event"].alias("exit_event"),
         first_label({s: F.sum(s) == F.greatest(*map(F.sum, services)) for s in services}).alias("main_service"),

@@ -18,11 +18,13 @@ from viewtrail.operators.cleaning import clean_log, clean_users
 from viewtrail.operators.events import pair_events
 from viewtrail.operators.relational import null_safe_join
 from viewtrail.rules import DEFAULT_RULES, Rules
-from viewtrail.session import cached, run_concurrently, shuffle_partitions
+from viewtrail.session import cached, checkpointed, run_concurrently, shuffle_partitions
 from viewtrail.sources import files
 from viewtrail.sources.lake import Lake
 from viewtrail.sources.stored import Journal, KeyedTable, checked_label, read_partitions, replace_partitions
 
+MAX_BROADCAST_USERS = 5_000_000
+
 _INITIAL = "initial"
 
 
@@ -134,11 +136,8 @@ class BehaviorSegments:
             return
         arrived = f"deliveries/name={delivery}"
         self._own.write(clean_log(lines), arrived)
-        touched = self._own.read(arrived, schemas.LOG).select("userid").distinct()
-        history = self._lake.log().unionByName(self._own.read("deliveries", schemas.LOG))
-        # Spark moves this join down to the scan if the touched users are few enough to broadcast.
-        # Otherwise it stays here, where a dominant address is down to one row.
-        activity = behavior.user_activity(pair_events(history), self._rules)
+        touched = checkpointed(self._own.read(arrived, schemas.LOG).select("userid").distinct())
+        activity = behavior.user_activity(pair_events(self._history_covering(touched)), self._rules)
         activity = null_safe_join(activity, touched, ["userid"], "left_semi")
         self._table.upsert(self._segmented(activity, delivery), label)
 
@@ -152,6 +151,14 @@ class BehaviorSegments:
         previous = F.when(touched, F.col("previous_segment")).otherwise(F.col("segment"))
         return self.read().withColumns({"previous_segment": previous, "touched": touched})
 
+    def _history_covering(self, users: DataFrame) -> DataFrame:
+        history = self._lake.log().unionByName(self._own.read("deliveries", schemas.LOG))
+        if users.count() > MAX_BROADCAST_USERS:
+            # Picking so many users out would take a shuffle as large as that of pairing everyone.
+            return history
+        hashes = F.broadcast(users.select(F.xxhash64("userid").alias("_hash")))
+        return history.join(hashes, F.xxhash64("userid") == F.col("_hash"), "left_semi")
+
     def _segmented(self, activity: DataFrame, delivery: str | None) -> DataFrame:
         before = self.read().select("userid", F.col("segment").alias("previous_segment")).distinct()
         activity = null_safe_join(activity, before, ["userid"], "left")

@@ -137,3 +137,40 @@ SELECT userid, count(*) AS streak_count, max(length)::INT AS longest_days,
        coalesce(max(gap), 0)::INT AS longest_gap_days
 FROM streaks GROUP BY userid
 """
+
+
+def growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's active users split into new, retained and returning ones, beside those who lapsed."""
+    return audience.growth_accounting(Tables(spark, folder).log)
+
+
+GROWTH_ACCOUNTING_SQL = f"""
+WITH weeks AS (SELECT DISTINCT userid, date_trunc('week', day)::DATE AS week_start FROM ({_USER_DAYS_SQL}))
+SELECT week_start, count(is_first) AS active_users, count(*) FILTER (is_first) AS new_users,
+       count(is_first) FILTER (was_active) AS retained_users,
+       count(*) FILTER (NOT is_first AND was_active IS NULL) AS returning_users,
+       count(*) FILTER (is_first IS NULL) AS lapsed_users
+FROM (SELECT *, week_start = min(week_start) OVER (PARTITION BY userid) AS is_first FROM weeks)
+FULL JOIN (SELECT userid, week_start + 7 AS week_start, true AS was_active FROM weeks) USING (userid, week_start)
+GROUP BY week_start
+"""
+
+
+def daypart_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The parts of the day and of the week in which each user tunes in."""
+    return audience.daypart_profiles(Tables(spark, folder).log)
+
+
+DAYPART_PROFILES_SQL = """
+WITH starts AS (
+    SELECT userid, hour(sessiontimestamp) AS hour, isodow(sessiontimestamp) > 5 AS weekend,
+           CASE WHEN hour < 6 THEN 'night' WHEN hour < 12 THEN 'morning' WHEN hour < 18 THEN 'afternoon'
+                WHEN hour < 22 THEN 'prime_time' ELSE 'late' END AS part
+    FROM lake_log WHERE event IN ('StartChannel', 'StartVOD') AND userid IS NOT NULL AND sessiontimestamp IS NOT NULL
+)
+SELECT userid, count(*) FILTER (part = 'night') AS night, count(*) FILTER (part = 'morning') AS morning,
+       count(*) FILTER (part = 'afternoon') AS afternoon, count(*) FILTER (part = 'prime_time') AS prime_time,
+       count(*) FILTER (part = 'late') AS late, avg(weekend::INT) AS weekend_share,
+       first(part ORDER BY in_part DESC, hour) AS main_daypart
+FROM (SELECT *, count(*) OVER (PARTITION BY userid, part) AS in_part FROM starts) GROUP BY userid
+"""

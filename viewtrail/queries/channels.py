@@ -26,6 +26,23 @@ FROM ({_CHANNEL_SESSIONS_SQL}) GROUP BY itemid
 """
 
 
+def channel_loyalty(spark: SparkSession, folder: str) -> DataFrame:
+    """For each channel, the viewers who watch it most or only, and its share of its viewers' time."""
+    return channels.channel_loyalty(Tables(spark, folder).log)
+
+
+CHANNEL_LOYALTY_SQL = f"""
+WITH watched AS (
+    SELECT userid, itemid, sum(seconds) AS seconds FROM ({_CHANNEL_SESSIONS_SQL}) WHERE seconds > 0 GROUP BY ALL
+), viewers AS (
+    SELECT userid, count(*) AS channels, max(seconds) AS most, sum(seconds) AS total FROM watched GROUP BY userid
+)
+SELECT itemid, count(*) AS user_count, count(*) FILTER (seconds = most) AS favorite_users,
+       count(*) FILTER (channels = 1) AS exclusive_users, sum(seconds) / sum(total) AS time_share
+FROM watched JOIN viewers USING (userid) GROUP BY itemid
+"""
+
+
 def channel_hourly_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Hour-by-hour ratings, with each channel session spread over the clock hours it covers."""
     return channels.channel_hourly_audience(Tables(spark, folder).log)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtrail.operators import journeys, visits, walks
+from viewtrail.operators import journeys, playbacks, visits, walks
 from viewtrail.queries.behavior import CLASSIFY_SERVICE_SQL, EVENT_ORDER_SQL
 from viewtrail.sources.tables import Tables
 
@@ -90,7 +90,7 @@ FROM ({EVENT_STEPS_SQL}) WHERE next_event IS NOT NULL GROUP BY event, next_event
 
 def vod_playbacks(spark: SparkSession, folder: str) -> DataFrame:
     """On-demand playbacks rebuilt across pauses, with measured and reported play time."""
-    return journeys.vod_playbacks(Tables(spark, folder).log)
+    return playbacks.vod_playbacks(Tables(spark, folder).log)
 
 
 VOD_PLAYBACKS_SQL = f"""
@@ -110,6 +110,37 @@ SELECT userid, itemid, row_number() OVER (PARTITION BY userid, itemid ORDER BY p
 FROM steps GROUP BY userid, itemid, piece HAVING start_ts IS NOT NULL
 """
 
+_FINISHED_PLAYBACKS_SQL = f"SELECT * FROM ({VOD_PLAYBACKS_SQL}) WHERE end_ts <= start_ts + INTERVAL 1 DAY"
+
+
+def title_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Playbacks, viewers, typical and total time played, and bounce rate of every on-demand title."""
+    return playbacks.title_scorecard(vod_playbacks(spark, folder))
+
+
+TITLE_SCORECARD_SQL = f"""
+SELECT itemid, count(*) AS playback_count, count(DISTINCT userid) AS user_count, median(played_sec) AS median_sec,
+       sum(played_sec) AS played_sec, avg((played_sec < 120)::INT) AS bounce_rate
+FROM ({_FINISHED_PLAYBACKS_SQL}) GROUP BY itemid
+"""
+
+
+def binge_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of three or more on-demand playbacks with at most 15 minutes between them."""
+    return playbacks.binge_runs(vod_playbacks(spark, folder))
+
+
+BINGE_RUNS_SQL = f"""
+WITH watched AS (SELECT * FROM ({_FINISHED_PLAYBACKS_SQL}) WHERE played_sec >= 300),
+openers AS (
+    SELECT DISTINCT userid, start_ts FROM watched w ANTI JOIN watched e
+      ON e.userid = w.userid AND e.start_ts < w.start_ts AND w.start_ts <= e.end_ts + INTERVAL 900 SECOND
+)
+SELECT w.userid, o.start_ts, max(end_ts) AS end_ts, count(*) AS playback_count, sum(played_sec) AS played_sec
+FROM watched w ASOF JOIN openers o ON o.userid = w.userid AND w.start_ts >= o.start_ts
+GROUP BY ALL HAVING count(*) >= 3
+"""
+
 
 def current_favorites(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's present list of favourites, replayed from add and remove events."""

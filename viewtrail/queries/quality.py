@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.operators import faults, quality
+from viewtrail.queries.behavior import EVENT_ORDER_SQL
 from viewtrail.queries.cleaning import KEPT_REGISTRY_LINES_SQL
 from viewtrail.sources.tables import Tables
 
@@ -42,6 +43,34 @@ GROUP BY 1
 """
 
 
+def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """For each raw log file, its unreadable, untimed, late and future-dated records."""
+    return quality.delivery_lateness(Tables(spark, folder).log_lines)
+
+
+def playtime_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured session time against the time that boxes report, per device type and service."""
+    tables = Tables(spark, folder)
+    return quality.playtime_reconciliation(tables.log, tables.users)
+
+
+PLAYTIME_RECONCILIATION_SQL = f"""
+WITH steps AS (
+    SELECT userid, lag(event) OVER w || '>' || event AS step, realtimeplaying AS reported,
+           epoch(sessiontimestamp) - epoch(lag(sessiontimestamp) OVER w) AS measured
+    FROM lake_log WHERE userid IS NOT NULL WINDOW w AS (PARTITION BY userid ORDER BY {EVENT_ORDER_SQL})
+), kinds(step, service) AS (
+    VALUES ('PlayVOD>StopVOD', 'VOD'), ('StartVOD>StopVOD', 'VOD'), ('StartChannel>StopChannel', 'IPTV'),
+           ('StartTimeshift>StopTimeshift', 'Timeshift')
+)
+SELECT device_type, service, count(*) AS session_count, sum(measured) AS measured_sec, sum(reported) AS reported_sec,
+       count(*) FILTER (reported = 0 AND measured > 5) AS unreported_sessions,
+       count(*) FILTER (reported <> 0 AND abs(reported - measured) > 5) AS misreported_sessions
+FROM steps JOIN kinds USING (step) LEFT JOIN (SELECT DISTINCT userid, device_type FROM lake_users) USING (userid)
+WHERE measured <= 86400 GROUP BY ALL
+"""
+
+
 def drm_failure_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The daily failure rate of content-key requests per device type, flagged when it jumps."""
     tables = Tables(spark, folder)

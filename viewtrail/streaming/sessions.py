@@ -29,22 +29,22 @@ class Visits(LiveTable):
         schema = StructType.fromDDL(
             "userid string, start_ts timestamp_ntz, end_ts timestamp_ntz, event_count bigint, play_sec double"
         )
-        self._rules = rules
+        self._gap_sec = rules.visit_gap_sec
         self._table = KeyedTable(spark, self._path("visits"), schema, ["userid", "start_ts"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return attributable(events).select("userid", "sessiontimestamp", "realtimeplaying")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(visit_fragments(batch, self._rules)) as new:
+        with cached(visit_fragments(batch, self._gap_sec)) as new:
             # A fragment lasts at most one gap, and reaches visits up to one gap away.
-            days = Days.of(new, "start_ts", margin=ceil(2 * self._rules.visit_gap_sec / DAY))
+            days = Days.of(new, "start_ts", margin=ceil(2 * self._gap_sec / DAY))
             nearby = (
                 self._table.read()
                 .where(days.may_touch("start_ts", "end_ts"))
                 .join(new.select("userid").distinct(), "userid", "left_semi")
             )
-            merged = merge_fragments(new.unionByName(nearby), self._rules).drop("visit_no")
+            merged = merge_fragments(new.unionByName(nearby), self._gap_sec).drop("visit_no")
             superseded = nearby.withColumn(REMOVED, F.lit(True))
             self._table.upsert(merged.unionByName(superseded, allowMissingColumns=True), label)
 
