@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import spark_settings, write_tables
+from tests.support import LARGE_SCALE_PLANS, spark_settings, write_tables
 from viewtrail import build_session
-from viewtrail.operators.skew import MIN_SLICE_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +60,5 @@ def folder(request):
 
 @pytest.fixture
 def large_scale_plans(spark):
-    """Make small inputs take the paths of large ones: hot keys are split and Spark broadcasts nothing."""
-    with spark_settings(spark, {MIN_SLICE_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with spark_settings(spark, LARGE_SCALE_PLANS):
         yield

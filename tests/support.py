@@ -16,10 +16,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from viewtrail import schemas
 from viewtrail.functions.literals import RECORD_KEYS
+from viewtrail.operators.skew import MIN_SLICE_ROWS_SETTING
 from viewtrail.rules import SERVICE_EVENTS
 
 MONDAY = datetime(2024, 1, 1)
 
+# Small inputs then take the paths of large ones: hot keys are split and Spark broadcasts nothing by itself.
+LARGE_SCALE_PLANS = {MIN_SLICE_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 TABLE_SCHEMAS = {
     "lake_log": schemas.LOG,
     "lake_users": schemas.USERS,

@@ -92,8 +92,7 @@ def test_components_of_a_long_chain_a_star_and_a_clique(spark):
     assert_same_rows(roots, [(node, node // 1000 * 1000) for node in nodes if node % 1000])
 
 
-def test_shared_viewers_add_up_over_blocks_and_shards(spark, odd_folder, monkeypatch):
-    monkeypatch.setattr(coviewing, "_USERS_PER_PRODUCT", 3)
+def test_shared_viewers_add_up_over_blocks_and_shards(spark, odd_folder):
     audiences = audiences_by_hand(odd_folder, "PlayVOD")
     shared = [(a, b, len(audiences[a] & audiences[b])) for a, b in combinations(sorted(audiences), 2)]
     viewers = coviewing.title_viewers(Tables(spark, odd_folder).log)

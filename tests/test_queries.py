@@ -1,10 +1,11 @@
 """Every query that plain SQL can state gives the rows of that SQL."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import LARGE_SCALE_PLANS, assert_matches_sql, spark_settings
 from viewtrail.queries import catalogue
 
 QUERIES = catalogue()
@@ -13,19 +14,24 @@ SQL = {
     for name, query in QUERIES.items()
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
+SETTINGS = {"sample_folder": {}, "odd_folder": LARGE_SCALE_PLANS, "empty_folder": {}}
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_sample_tables(spark, sample_folder, name):
-    assert_matches_sql(QUERIES[name](spark, sample_folder), SQL[name], sample_folder)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The selected comparisons on one input, run side by side because small Spark jobs mostly wait."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
 
-@pytest.mark.usefixtures("large_scale_plans")
-@pytest.mark.parametrize("name", SQL)
-def test_on_odd_rows(spark, odd_folder, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), SQL[name], odd_folder)
+    with spark_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(QUERIES[name](spark, empty_folder), SQL[name], empty_folder)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

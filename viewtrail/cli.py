@@ -48,7 +48,7 @@ _ARGUMENTS = {
     "--delivery": {"required": True, "help": "name of this delivery, such as its date"},
     "--rules": {"type": _read_rules, "default": DEFAULT_RULES, "help": "JSON file that overrides business rules"},
     "--every": {"help": 'keep running at this interval, such as "1 minute"; by default catch up and stop'},
-    "--batch-bytes": {"type": int, "default": 100 * 2**30, "help": "most input per micro-batch; 100 GiB by default"},
+    "--batch-bytes": {"type": int, "default": landing.BATCH_BYTES, "help": "most input that one micro-batch takes"},
     "--enrich": {"action": "store_true", "help": "also feed the enriched dataset, from the lake's users"},
     "--tables": {"required": True, "help": "folder of Parquet input tables"},
     "--output": {"help": "new folder for the result as Parquet; by default its first rows are printed"},

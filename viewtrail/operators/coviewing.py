@@ -1,7 +1,7 @@
 """Titles that are watched by the same people.
 
 Joining plays with themselves would emit every pair of titles for every user, and one shared address has
-played much of the catalogue. The counts are computed as a blocked matrix product instead: users are
+played much of the catalogue. The counts are computed as a blocked sparse product instead: users are
 hashed into shards and titles into blocks, each task multiplies two blocks of one shard's user-by-title
 matrix, and Spark adds up the shards. A task's input and output are bounded, and every user counts.
 """
@@ -24,8 +24,8 @@ from viewtrail.session import checkpointed, shuffle_partitions
 
 TITLES_PER_BLOCK = 1024
 PLAYS_PER_SHARD = 4_000_000
+MAX_BROADCAST_SETS = 500_000
 _MIN_BLOCKS = 4
-_USERS_PER_PRODUCT = 4096
 
 
 def title_viewers(log: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def shared_viewers(
         .repartitionById(min(shuffle_partitions(viewers.sparkSession), shards * block_pairs), "tile")
     )
     # A shard's count is final, and can be held to the minimum, only if there is no other shard.
-    multiply = _tile_product(at_least if shards == 1 else 1, _USERS_PER_PRODUCT)
+    multiply = _tile_product(at_least if shards == 1 else 1)
     return (
         tiles.groupBy("tile")
         .applyInArrow(multiply, "one string, other string, users long")
@@ -117,6 +117,8 @@ def frequent_title_sets(
     needed = max(min_users, ceil(everyone * min_percent / 100))
     pairs = checkpointed(shared_viewers(viewers, needed))
     partners = pairs.groupBy(F.col("item_a").alias("itemid")).agg(F.collect_list("item_b").alias("partners"))
+    if pairs.count() <= MAX_BROADCAST_SETS:
+        partners = F.broadcast(partners)
     paired_titles = pairs.select(F.explode(F.array("item_a", "item_b")).alias("itemid")).distinct()
 
     def grown(sets: DataFrame) -> DataFrame:
@@ -136,8 +138,13 @@ def frequent_title_sets(
     levels = [pairs.select(F.array("item_a", "item_b").alias("itemids"), F.col("shared_users").alias("count"))]
     for _ in range(3, max_size + 1):
         occurrences = grown(narrowed(occurrences))
-        levels.append(checkpointed(occurrences.groupBy("itemids").count().where(F.col("count") >= needed)))
-        occurrences = occurrences.join(levels[-1], "itemids", "left_semi")
+        frequent = checkpointed(occurrences.groupBy("itemids").count().where(F.col("count") >= needed))
+        levels.append(frequent)
+        found = frequent.count()
+        if not found:
+            break
+        stems = F.broadcast(frequent) if found <= MAX_BROADCAST_SETS else frequent
+        occurrences = occurrences.join(stems, "itemids", "left_semi")
     return union_all(levels).select(
         "itemids",
         F.size("itemids").alias("set_size"),
@@ -146,27 +153,27 @@ def frequent_title_sets(
     )
 
 
-def _tile_product(at_least: int, users_per_product: int) -> Callable[[pa.Table], pa.Table]:
+def _tile_product(at_least: int) -> Callable[[pa.Table], pa.Table]:
     """The task that counts one tile. As a closure it travels whole, so executors need not install this package."""
 
+    def sparse_rows(rows: np.ndarray, columns: np.ndarray, height: int) -> pa.ListArray:
+        order = np.argsort(rows)
+        return pa.ListArray.from_arrays(np.searchsorted(rows[order], np.arange(height + 1)), columns[order])
+
     def multiply(tile: pa.Table) -> pa.Table:
         users = tile["userid"].combine_chunks().dictionary_encode().indices.to_numpy()
-        group, row = np.divmod(users, users_per_product)
         block, partner = tile["block"].to_numpy(), tile["partner"].to_numpy()
-        sides = [np.flatnonzero(block <= partner), np.flatnonzero(block >= partner)]
-        titles = [tile["itemid"].combine_chunks().take(plays).dictionary_encode() for plays in sides]
-
-        def matrix(side: int, number: int) -> np.ndarray:
-            inside = group[sides[side]] == number
-            dense = np.zeros((row.max() + 1, len(titles[side].dictionary)), np.float32)
-            dense[row[sides[side]][inside], titles[side].indices.to_numpy()[inside]] = 1
-            return dense
-
-        counts = sum((matrix(0, number).T @ matrix(1, number)).astype(np.int64) for number in range(group.max() + 1))
+        is_left, is_right = block <= partner, block >= partner
+        left, right = (tile["itemid"].combine_chunks().filter(side).dictionary_encode() for side in (is_left, is_right))
+        viewers_of_title = sparse_rows(left.indices.to_numpy(), users[is_left], len(left.dictionary))
+        titles_of_user = sparse_rows(users[is_right], right.indices.to_numpy(), users.max() + 1)
+
+        counts = np.zeros((len(left.dictionary), len(right.dictionary)), np.int64)
+        for row, viewers in zip(counts, viewers_of_title):
+            row += np.bincount(titles_of_user.take(viewers.values).flatten(), minlength=len(row))
         if block[0] == partner[0]:
             counts = np.triu(counts, 1)
         a, b = np.nonzero(counts >= at_least)
-        columns = [titles[0].dictionary.take(a), titles[1].dictionary.take(b), counts[a, b]]
-        return pa.table(columns, names=["one", "other", "users"])
+        return pa.table({"one": left.dictionary.take(a), "other": right.dictionary.take(b), "users": counts[a, b]})
 
     return multiply

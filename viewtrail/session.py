@@ -15,10 +15,14 @@ from viewtrail.sources.files import join_path
 
 CONCURRENT_ACTIONS = 6
 
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Keeps the state of per-user streams off the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Logs compress so well that a few megabytes are worth splitting over all cores.
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression makes building a plan several times slower.
@@ -66,8 +70,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached for the length of a ``with`` block."""
-    frame.persist()
+    """Keep ``frame`` cached for the length of a ``with`` block, in as many partitions as its size calls for."""
+    conf = frame.sparkSession.conf
+    before = conf.get(_COALESCE_CACHES)
+    conf.set(_COALESCE_CACHES, "true")
+    try:
+        frame.persist()
+    finally:
+        conf.set(_COALESCE_CACHES, before)
     try:
         yield frame
     finally:

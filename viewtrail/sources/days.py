@@ -13,15 +13,21 @@ from viewtrail.functions.clock import date_of, week_start
 
 WEEK = "week"
 MAX_SPANS = 32
+_WRITERS_PER_WEEK = 16
 
 
 def clustered_by_week(rows: DataFrame, time: str, *partitions: str) -> DataFrame:
     """``rows`` with their `WEEK`, ready to be written partitioned by it and any further ``partitions``.
 
-    Spark splits a large week into files of a good size, and gives each stray week from a wrong clock one
-    file instead of one per task. Rows are sorted by ``time``, so readers can skip within a file too.
+    Every week is spread over a few writers, and Spark adds more until files have a good size. A stray week
+    from a wrong clock thus gets a few files, not one per task. Within a file, rows are sorted by ``time``.
     """
-    return rows.withColumn(WEEK, week_start(time)).hint("rebalance", WEEK).sortWithinPartitions(WEEK, *partitions, time)
+    return (
+        rows.withColumns({WEEK: week_start(time), "_writer": F.spark_partition_id() % _WRITERS_PER_WEEK})
+        .hint("rebalance", WEEK, "_writer")
+        .drop("_writer")
+        .sortWithinPartitions(WEEK, *partitions, time)
+    )
 
 
 @dataclass(frozen=True)

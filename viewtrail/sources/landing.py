@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewtrail.session import checkpointed
 from viewtrail.sources.files import join_path
 
 LOG_FILE_PREFIX = "log"
 REGISTRY_FILE = "user_info.txt"
+BATCH_BYTES = 100 * 2**30
 
 _LOG_FILES = {"pathGlobFilter": f"{LOG_FILE_PREFIX}*"}
 
@@ -19,14 +21,14 @@ def scan_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_numbered_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`scan_log_files` with each line's ``line_no`` in its file, from 1, at the price of a second scan.
+    """`scan_log_files` with each line's ``line_no`` in its file, from 1, at the price of a scratch copy.
 
     A large file is read in blocks by many tasks. Lines are numbered within their block, and then moved
     up by the line counts of the blocks before it, so no file has to pass through one task.
     """
     text = spark.read.options(**_LOG_FILES).text(folder)
     position = F.monotonically_increasing_id().alias("position")
-    lines = _named_lines(text, F.col("_metadata.file_block_start").alias("block"), position)
+    lines = checkpointed(_named_lines(text, F.col("_metadata.file_block_start").alias("block"), position))
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
     blocks = lines.groupBy("file_name", "block").agg((lines_so_far - F.max("position")).alias("shift"))
     line_no = (F.col("position") + F.col("shift")).alias("line_no")
@@ -44,8 +46,12 @@ def scan_registry_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_stream_options(options: dict[str, str | int]) -> dict[str, str | int]:
-    """File-source options under which no file is too old; Spark would skip those a week behind the rest."""
-    return {"maxFileAge": "36500d", **options}
+    """``options`` on top of defaults that cut a backlog into batches and take no file to be too old.
+
+    Left to itself, Spark skips a file that was last modified a week before the newest one.
+    """
+    limit = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": BATCH_BYTES}
+    return {"maxFileAge": "36500d", **limit, **options}
 
 
 def _named_lines(text: DataFrame, *more: Column) -> DataFrame:
