@@ -49,8 +49,9 @@ def test_jobs_on_a_new_delivery(spark, paths, odd_folder, tmp_path):
         assert not table(lake, folder).read().isEmpty()
 
 
-def test_a_live_table_follows_the_ingested_log(spark, paths, odd_folder, tmp_path):
-    main(["ingest-logs", *paths("landing", "lake")])
+@pytest.mark.parametrize("load", ["ingest-logs", "build-lake"])
+def test_a_live_table_follows_the_log(spark, paths, odd_folder, tmp_path, load):
+    main([load, *paths("landing", "lake")])
     main(["stream", "user-totals", *paths("lake", "table")])
     totals = UserTotals(spark, str(tmp_path / "table")).read()
     assert sum(row.total_events for row in totals.collect()) == len(delivered_rows(odd_folder))

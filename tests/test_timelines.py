@@ -1,5 +1,7 @@
 """Sliced windows and salted joins give what plain ones give, and really do spread a hot key."""
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -48,10 +50,12 @@ def test_odd_rows_pair_alike_however_finely_they_are_cut(spark, partitions):
         assert_next_is_plain_lead(frame_of(spark, odd_log(seed=3)))
 
 
-def test_a_flood_of_several_chunks_keeps_every_copy(spark):
-    log = frame_of(spark, [event("u", "a", 0)] * 25_001 + [event("u", "b", 1)])
+@pytest.mark.parametrize("copies", [25, 81, 82, 1234])
+def test_a_flood_of_several_chunks_keeps_every_copy(spark, monkeypatch, copies):
+    monkeypatch.setattr("viewtrail.operators.timelines._COPIES_PER_CHUNK", 10)
+    log = frame_of(spark, [event("u", "a", 0)] * copies + [event("u", "b", 1)])
     counts = with_next(log, "event").groupBy(F.col("next.event")).count()
-    assert_same_rows(counts, [("a", 25_000), ("b", 1), (None, 1)])
+    assert_same_rows(counts, [("a", copies - 1), ("b", 1), (None, 1)])
 
 
 def test_running_values_cross_the_cuts(spark):
@@ -73,6 +77,16 @@ def test_running_values_cross_the_cuts(spark):
     assert_same_rows(actual.select(columns), expected.select(columns))
 
 
+def test_thousands_of_cuts_are_planned_quickly(spark):
+    log = frame_of(spark, [event("hot", f"e{n % 7}", n) for n in range(5000)])
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        timelines = Timelines.of(log)
+    rows = timelines.latest(before=F.col("event") == "e0").numbered("number").rows
+    started = time.monotonic()
+    assert_same_rows(rows.agg(F.max(SLICE), F.count("before"), F.count_distinct("number")), [(5000, 5000, 5000)])
+    assert time.monotonic() - started < 60
+
+
 def test_places_follow_score_and_then_name(spark):
     rows = [(f"n{n:03}", n % 5) for n in range(600)]
     placed = with_place(spark.createDataFrame(rows, "name string, score long"), "score", "name")

@@ -43,6 +43,7 @@ _ARGUMENTS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--warehouse": {"required": True, "help": "a folder, or a jdbc: address"},
     "--jdbc-class": {"help": "JDBC class to connect with, if the address does not imply it"},
+    "--jdbc-option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "for Spark's JDBC source"},
     "--db-user": {"help": f"database user; the password is read from {PASSWORD_VARIABLE}"},
     "--table": {"required": True, "help": "folder of the table that the job maintains"},
     "--delivery": {"required": True, "help": "name of this delivery, such as its date"},
@@ -55,7 +56,7 @@ _ARGUMENTS = {
     "live_table": {"choices": _LIVE_TABLES},
     "query": {"choices": sorted(catalogue()), "metavar": "query", "help": "one of: %(choices)s"},
 }
-_WAREHOUSE = ("--warehouse", "--jdbc-class", "--db-user")
+_WAREHOUSE = ("--warehouse", "--jdbc-class", "--jdbc-option", "--db-user")
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -174,9 +175,10 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    if args.warehouse.startswith("jdbc:"):
-        return JdbcWarehouse(spark, args.warehouse, args.jdbc_class, args.db_user, os.environ.get(PASSWORD_VARIABLE))
-    return FolderWarehouse(spark, args.warehouse)
+    if not args.warehouse.startswith("jdbc:"):
+        return FolderWarehouse(spark, args.warehouse)
+    password, options = os.environ.get(PASSWORD_VARIABLE), dict(pair.split("=", 1) for pair in args.jdbc_option)
+    return JdbcWarehouse(spark, args.warehouse, args.jdbc_class, args.db_user, password, options=options)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -129,11 +129,13 @@ def channel_bundle_reach(log: DataFrame, size: int = 10) -> DataFrame:
     shuffling them again, and fetches only its winner.
     """
     package, reached = [], 0
-    with cached(item_users(log, "StartChannel").distinct().repartition("userid")) as audiences:
+    by_user = item_users(log, "StartChannel").distinct().repartition("userid").sortWithinPartitions("userid")
+    with cached(by_user) as audiences:
         everyone = audiences.select("userid").distinct().count()
         while len(package) < size and reached < everyone:
-            chosen = audiences.where(F.col("itemid").isin([itemid for _, itemid, *_ in package]))
-            unreached = audiences.join(chosen.hint("shuffle_hash"), "userid", "left_anti")
+            chosen = F.col("itemid").isin([itemid for _, itemid, *_ in package])
+            is_reached = F.bool_or(chosen).over(Window.partitionBy("userid"))
+            unreached = audiences.withColumn("is_reached", is_reached).where(~F.col("is_reached"))
             itemid, gain = unreached.groupBy("itemid").count().orderBy(F.desc("count"), "itemid").first()
             reached += gain
             package.append((len(package) + 1, itemid, gain, reached, reached / everyone))

@@ -51,16 +51,18 @@ class Timelines:
         keys, order = tuple(keys), tuple(name for name in order if name not in keys)
         rows, position = events.select(*keys, *order), F.struct(*order)
 
-        cuts = F.sort_array(F.collect_list(position))
-        floods = F.array_distinct(F.filter(cuts, lambda cut, i: cut == F.get(cuts, i + HOT_SLICES - 1)))
-        hot = sample_hot_keys(rows, keys, cuts.alias("_cuts"), floods.alias("_floods"))
+        hot = sample_hot_keys(rows, keys, F.sort_array(F.collect_list(position)).alias("_cuts"))
         if hot is None:
             return cls(rows.withColumn(SLICE, F.lit(0)), keys, order)
 
-        cut_counts, flood_counts = zip(*hot.select(F.size("_cuts"), F.size("_floods")).collect())
+        # A flood is one row that was sampled as often as it takes to make a key hot.
+        flooded = F.filter("_cuts", lambda cut, index: cut == F.get("_cuts", index + HOT_SLICES - 1))
+        cut_counts, flooded_counts = zip(*hot.select(F.size("_cuts"), F.size(flooded)).collect())
         spare_copies = None
-        if any(flood_counts):
-            rows, spare_copies = _set_copies_aside(rows, hot.select(*keys, F.inline("_floods")))
+        if any(flooded_counts):
+            floods = hot.select(*keys, F.inline(F.array_distinct(flooded)))
+            tasks = min(HOT_SLICES * sum(flooded_counts), shuffle_partitions(rows.sparkSession))
+            rows, spare_copies = _set_copies_aside(rows, floods, tasks)
         rows = null_safe_join(rows, F.broadcast(hot.select(*keys, "_cuts")), keys, "left")
         rows = _locate(rows, position, max(cut_counts))
         return cls(rows, keys, order, hot.select(*keys), spare_copies)
@@ -157,22 +159,29 @@ def _locate(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
         further = F.col(SLICE) + (1 << bit)
         reached = F.get("_cuts", further - 1) <= F.col("_position")
         rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-    return rows.withColumn(_NEXT_CUT, F.get("_cuts", F.col(SLICE))).drop("_cuts", "_position")
+    rows = rows.withColumn(_NEXT_CUT, F.get("_cuts", F.col(SLICE))).drop("_cuts", "_position")
+    # For a join or filter on the slice, Spark would inline the search, tripling its size at every step.
+    # It does not look behind a generator.
+    return rows.withColumn(SLICE, F.explode(F.array(SLICE)))
 
 
-def _set_copies_aside(rows: DataFrame, floods: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _set_copies_aside(rows: DataFrame, floods: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into a part with one copy of each row in ``floods``, and all the other copies."""
     columns = rows.columns
+
+    def copy_numbers(step: int, span: Column | int) -> Column:
+        return F.explode(F.sequence("_copy", F.least("count", F.col("_copy") + span - 1), F.lit(step)))
+
     kept = null_safe_join(rows, F.broadcast(floods), columns, "left_anti").unionByName(floods)
-    chunk_starts = F.sequence(F.lit(2).cast("long"), "count", F.lit(_COPIES_PER_CHUNK))
-    chunk = F.sequence("_from", F.least("count", F.col("_from") + _COPIES_PER_CHUNK - 1))
+    # Copies 2 to `count` are made again in chunks, which the tasks take in turn.
     spare = (
         null_safe_join(rows, F.broadcast(floods), columns, "left_semi")
         .groupBy(*columns)
-        .count()
-        .withColumn("_from", F.explode(chunk_starts))
-        .repartition(shuffle_partitions(rows.sparkSession), "_from")
-        .withColumn("_copy", F.explode(chunk))
+        .agg(F.count("*").alias("count"), F.lit(2).alias("_copy"))
+        .withColumn("_copy", copy_numbers(_COPIES_PER_CHUNK, span=tasks * _COPIES_PER_CHUNK))
+        .repartition(tasks, "_copy")
+        .withColumn("_copy", copy_numbers(tasks * _COPIES_PER_CHUNK, span=F.col("count")))
+        .withColumn("_copy", copy_numbers(1, span=_COPIES_PER_CHUNK))
         .select(*columns)
     )
     return kept, spare

@@ -60,7 +60,7 @@ def dataset_rows(**datasets: DataFrame) -> DataFrame:
 def behavior_checksums(warehouse: Warehouse) -> DataFrame:
     """The rows, distinct users and control sum of each behaviour table."""
     return union_all(
-        warehouse.read(name).agg(
+        warehouse.read(name, split_on=control).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct("userid").alias("user_count"),
