@@ -7,12 +7,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, audiences_by_hand, read_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, audiences_by_hand, read_rows, rows_of
 from viewtrail.operators import coviewing, fixed_point
 from viewtrail.operators.components import connected_components
 from viewtrail.operators.relational import small_frame
 from viewtrail.queries.channels import channel_bundle_reach
-from viewtrail.queries.content import item_rank
+from viewtrail.queries.content import FREQUENT_TITLE_SETS_SQL, frequent_title_sets, item_rank
 from viewtrail.queries.journeys import play_probability
 from viewtrail.sources.tables import Tables
 
@@ -100,6 +100,18 @@ def test_shared_viewers_add_up_over_blocks_and_shards(spark, odd_folder):
     assert_same_rows(tiled, [row for row in shared if row[2] >= 2])
 
 
+def test_an_address_with_a_huge_catalogue_of_its_own_costs_little(spark):
+    own_titles = spark.range(200_000).selectExpr("'shared' AS userid", "string(id) AS itemid")
+    viewers = own_titles.union(small_frame(spark, [("u", "1"), ("u", "2")], "userid string, itemid string"))
+    assert_same_rows(coviewing.similar_titles(viewers), [("1", 1, "2", 2, 1.0), ("2", 1, "1", 2, 1.0)])
+
+
+@pytest.mark.usefixtures("large_scale_plans")
+def test_frequent_sets_need_no_broadcast(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr("viewtrail.operators.skew.MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(frequent_title_sets(spark, odd_folder), FREQUENT_TITLE_SETS_SQL, odd_folder)
+
+
 def test_the_channel_package_is_the_greedy_one(spark, folder):
     audiences, reached, expected = audiences_by_hand(folder, "StartChannel"), set(), []
     everyone = set().union(*audiences.values())

@@ -26,7 +26,7 @@ from tests.support import (
 )
 from viewtrail import FolderWarehouse, JdbcWarehouse, Lake, schemas
 from viewtrail.functions.clock import DAY
-from viewtrail.plans import dashboard, incremental, loading, nightly, reconcile
+from viewtrail.plans import dashboard, incremental, loading, nightly, publishing, reconcile
 from viewtrail.queries import jobs
 from viewtrail.queries.behavior import BEHAVIOR_SEGMENT_SQL, CLASSIFY_SERVICE_SQL
 from viewtrail.queries.cleaning import CLEAN_USERS_SQL, ENRICH_LOG_SQL
@@ -117,6 +117,20 @@ def test_summaries_are_not_created_over_an_existing_one(spark, tmp_path):
     assert stored_files(tmp_path) == before
 
 
+def test_a_failing_summary_fails_the_refresh_and_a_rerun_rebuilds_all(spark, odd_folder, tmp_path, monkeypatch):
+    lake, warehouse = Tables(spark, odd_folder).lake, FolderWarehouse(spark, str(tmp_path))
+    publishing.publish_behavior(lake, warehouse)
+    publishing.publish_usage(lake, warehouse)
+    warehouse.write(spark.range(3), "dw_vod_conv")
+    with monkeypatch.context() as broken, pytest.raises(Stopped):
+        broken.setitem(dashboard.SUMMARIES, "dw_events_by_hour", dashboard.Summary(stop, []))
+        dashboard.refresh_summaries(warehouse)
+    assert not warehouse.exists("dw_user_segment_summary")
+
+    dashboard.refresh_summaries(warehouse)
+    assert_matches_sql(reconcile.summary_values(warehouse), jobs.REFRESH_SUMMARIES_SQL, odd_folder)
+
+
 def reason_by_hand(record, row):
     if record is None:
         return "unreadable"
@@ -215,7 +229,9 @@ def test_segments_survive_a_stop_and_several_deliveries(spark, odd_folder, tmp_p
     with monkeypatch.context() as broken, pytest.raises(Stopped):
         broken.setattr(KeyedTable, "upsert", stop)
         segments.upsert(tables.log_lines.where(is_first), "first")
-    for name, part in [("first", is_first), ("second", ~is_first), ("first", is_first)]:
-        segments.upsert(tables.log_lines.where(part), name)
+    segments.upsert(tables.log_lines.where(is_first), "first")
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_USERS", 0)
+    segments.upsert(tables.log_lines.where(~is_first), "second")
+    segments.upsert(tables.log_lines.where(is_first), "first")
     stored = segments.read().drop("previous_segment", "delivery")
     assert_matches_sql(stored, BEHAVIOR_SEGMENT_SQL, with_delivery(odd_folder, tmp_path / "all"))

@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 from viewtrail.operators.components import connected_components
 from viewtrail.operators.events import item_users
 from viewtrail.operators.relational import top_places, union_all
-from viewtrail.operators.skew import salted_join
+from viewtrail.operators.skew import broadcast_if_small
 from viewtrail.session import checkpointed, shuffle_partitions
 
 TITLES_PER_BLOCK = 1024
 PLAYS_PER_SHARD = 4_000_000
-MAX_BROADCAST_SETS = 500_000
 _MIN_BLOCKS = 4
 
 
@@ -42,7 +41,9 @@ def shared_viewers(
     viewers: DataFrame, at_least: int, titles_per_block: int = TITLES_PER_BLOCK, plays_per_shard: int = PLAYS_PER_SHARD
 ) -> DataFrame:
     """``item_a < item_b`` and ``shared_users`` for the titles that share ``at_least`` so many viewers."""
-    plays, titles = viewers.agg(F.count("*"), F.approx_count_distinct("itemid")).first()
+    # A title with fewer viewers cannot share that many, which rules out the long tail of the catalogue.
+    eligible = checkpointed(audience_sizes(viewers).where(F.col("audience") >= at_least))
+    plays, titles = eligible.agg(F.zeroifnull(F.sum("audience")), F.count("*")).first()
     blocks = max(_MIN_BLOCKS, ceil(titles / titles_per_block))
     shards = max(1, ceil(plays / plays_per_shard))
     block_pairs = blocks * (blocks + 1) // 2
@@ -51,7 +52,8 @@ def shared_viewers(
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     tile = F.pmod(F.hash("userid"), F.lit(shards)) * block_pairs + (high * (high + 1) / 2).cast("int") + low
     tiles = (
-        viewers.withColumn("block", F.pmod(F.hash("itemid"), F.lit(blocks)))
+        viewers.join(broadcast_if_small(eligible, titles), "itemid", "left_semi")
+        .withColumn("block", F.pmod(F.hash("itemid"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumn("tile", tile)
         # Tiles are small in bytes but heavy in work, so they are dealt out evenly and never merged.
@@ -117,9 +119,8 @@ def frequent_title_sets(
     needed = max(min_users, ceil(everyone * min_percent / 100))
     pairs = checkpointed(shared_viewers(viewers, needed))
     partners = pairs.groupBy(F.col("item_a").alias("itemid")).agg(F.collect_list("item_b").alias("partners"))
-    if pairs.count() <= MAX_BROADCAST_SETS:
-        partners = F.broadcast(partners)
     paired_titles = pairs.select(F.explode(F.array("item_a", "item_b")).alias("itemid")).distinct()
+    pair_count = pairs.count()
 
     def grown(sets: DataFrame) -> DataFrame:
         added = sets.withColumn("itemid", F.explode("options"))
@@ -127,10 +128,10 @@ def frequent_title_sets(
 
     def narrowed(sets: DataFrame) -> DataFrame:
         options = F.array_intersect("options", "partners").alias("options")
-        return sets.join(partners, "itemid").select("itemids", options)
+        return sets.join(broadcast_if_small(partners, pair_count), "itemid").select("itemids", options)
 
     baskets = (
-        salted_join(viewers, paired_titles, ["itemid"], "left_semi")
+        viewers.join(broadcast_if_small(paired_titles, 2 * pair_count), "itemid", "left_semi")
         .groupBy("userid")
         .agg(F.array().cast("array<string>").alias("itemids"), F.collect_list("itemid").alias("options"))
     )
@@ -143,8 +144,7 @@ def frequent_title_sets(
         found = frequent.count()
         if not found:
             break
-        stems = F.broadcast(frequent) if found <= MAX_BROADCAST_SETS else frequent
-        occurrences = occurrences.join(stems, "itemids", "left_semi")
+        occurrences = occurrences.join(broadcast_if_small(frequent, found), "itemids", "left_semi")
     return union_all(levels).select(
         "itemids",
         F.size("itemids").alias("set_size"),

@@ -24,7 +24,7 @@ MAX_PRODUCTS = 5_000
 _BASIS_SIZE = 60
 
 
-def solve_fixed_point(terms: DataFrame, constants: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+def solve_fixed_point(terms: DataFrame, constants: DataFrame, tolerance: float = 1e-11) -> DataFrame:
     """``node`` and ``value``, where each value is its constant plus the weighted values of its sources.
 
     ``constants`` has ``node`` and ``constant`` for every unknown. ``terms`` has one ``weight`` per ``node``

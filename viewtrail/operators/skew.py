@@ -24,6 +24,8 @@ MAX_SLICES = 100_000
 # A key is hot if it fills this many slices.
 HOT_SLICES = 4
 
+MAX_BROADCAST_ROWS = 500_000
+
 SLICE_COUNT = "_slice_count"
 
 
@@ -50,6 +52,11 @@ def sample_hot_keys(rows: DataFrame, keys: Sequence[str], *details: Column) -> D
     return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
+def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
+    """``frame``, to be broadcast if its counted ``rows`` are few. Spark cannot tell the size of a checkpoint."""
+    return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else frame
+
+
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``many.join(few, keys, how)`` with each hot key of ``many`` spread over as many tasks as it needs.
 
