@@ -96,7 +96,8 @@ def test_only_the_very_next_event_closes_a_session(spark):
 
 def test_a_tie_for_the_last_place_goes_to_the_smaller_item(spark):
     log = frame_of(spark, [event("u", "x", 0, item, 5) for item in (None, "b", "a")] + [event("u", "x", 0, "z", 9)])
-    assert rows_of(summaries.top_items_by_playtime(log, 3, with_null=True)) == [("z", 9), ("a", 5), ("b", 5)]
+    top = summaries.top_items(summaries.item_totals(log), "total_playing", 3, with_null=True)
+    assert rows_of(top) == [("z", 9), ("a", 5), ("b", 5)]
 
 
 def test_rules_can_be_changed(spark):

@@ -235,3 +235,14 @@ def test_segments_survive_a_stop_and_several_deliveries(spark, odd_folder, tmp_p
     segments.upsert(tables.log_lines.where(is_first), "first")
     stored = segments.read().drop("previous_segment", "delivery")
     assert_matches_sql(stored, BEHAVIOR_SEGMENT_SQL, with_delivery(odd_folder, tmp_path / "all"))
+
+
+def test_segments_refuse_a_delivery_that_the_lake_has_taken_in_too(spark, lake, tmp_path):
+    lake.write(frame_of(spark, [event("u", "e", 0)]), lake.log_name)
+    lake.write(frame_of(spark, [], schemas.USERS), lake.users_name)
+    segments = incremental.BehaviorSegments(lake, str(tmp_path / "segments"))
+    segments.initialize()
+    lines = frame_of(spark, [("log", 1, as_line(event("u", "e", 1)))], schemas.LOG_LINES)
+    loading.merge_resent_events(lines, lake)
+    with pytest.raises(ValueError, match="not initialised from the lake's log"):
+        segments.upsert(lines, "first")

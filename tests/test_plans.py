@@ -4,8 +4,11 @@ import re
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import final_plan, spark_settings
+from viewtrail.operators.quality import unseen_rows
 from viewtrail.queries import catalogue
+from viewtrail.sources.days import Days
+from viewtrail.sources.tables import Tables
 
 QUERIES = catalogue()
 
@@ -28,6 +31,7 @@ def test_raw_lines_are_scanned_and_matched_once(spark, odd_folder):
     [
         ("usage_by_user", "userid:string,realtimeplaying:double", "]"),
         ("vod_conv", "userid:string,event:string", "In(event"),
+        ("top_items_by_playtime", "itemid:string,realtimeplaying:double", "IsNotNull(itemid)"),
         ("top_items_by_userid", "userid:string,itemid:string", "IsNotNull(itemid)"),
     ],
 )
@@ -42,3 +46,12 @@ def test_columns_and_filters_reach_the_scan(spark, odd_folder, name, columns, pu
 def test_range_and_pair_queries_need_no_nested_loop_and_no_single_task(spark, odd_folder, name):
     plan = final_plan(QUERIES[name](spark, odd_folder))
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
+
+
+def test_a_small_delivery_narrows_the_stored_log_before_any_shuffle(spark, odd_folder, sample_folder):
+    incoming = Tables(spark, odd_folder).log
+    stored = Tables(spark, sample_folder).lake.log_around(Days.of(incoming, "sessiontimestamp"))
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = final_plan(unseen_rows(incoming, stored))
+    below_the_hash_join = plan[plan.index("LeftSemi") :]
+    assert "Exchange hashpartitioning" not in below_the_hash_join and "PushedFilters: [Or(" in below_the_hash_join

@@ -75,6 +75,14 @@ def test_flat_and_weekly_logs_read_alike_and_take_appends(spark, tmp_path, first
     assert ("PartitionFilters: []" in final_plan(lake.log_around(days))) == (first_write is Lake.write)
 
 
+def test_overwriting_events_leaves_no_old_week(spark, tmp_path):
+    lake, rows = Lake(spark, str(tmp_path)), [event("u", "e", 0), event("u", "e", 40 * DAY)]
+    with spark_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for row in rows:
+            lake.write_events(frame_of(spark, [row]), "log")
+    assert_same_rows(lake.log(), rows[1:])
+
+
 def test_a_warehouse_honours_save_modes(spark, warehouse):
     rows = [("a", 1), ("", 7), (None, None)]
     table = frame_of(spark, rows, PAIRS)

@@ -148,11 +148,12 @@ def playtime_reconciliation(log: DataFrame, users: DataFrame, tolerance_sec: int
 def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``incoming`` rows that ``stored`` lacks, comparing all columns with null equal to null.
 
-    A hash first narrows the large stored side to likely copies, and the whole rows then decide.
+    A hash narrows the large stored side to likely copies, and the whole rows then decide. Spark applies
+    the hashes during the scan if they are few enough to broadcast, and otherwise collapses copies first.
     """
     fingerprint = F.xxhash64(*incoming.columns)
     arriving = incoming.select(fingerprint.alias("_fingerprint"))
-    likely = stored.join(arriving, fingerprint == F.col("_fingerprint"), "left_semi").distinct()
+    likely = stored.distinct().join(arriving, fingerprint == F.col("_fingerprint"), "left_semi")
     return null_safe_join(incoming, likely, incoming.columns, "left_anti")
 
 

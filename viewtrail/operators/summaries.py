@@ -1,4 +1,4 @@
-"""The small dashboard summaries. Each takes one of the published behaviour or usage tables."""
+"""The small dashboard summaries. Each takes a published table, or an aggregate that two of them share."""
 
 from __future__ import annotations
 
@@ -30,14 +30,21 @@ def hour_service_counts(base_svc: DataFrame) -> DataFrame:
     return base_svc.groupBy("hour", "service").agg(F.count("*").alias("event_count")).orderBy("hour", "service")
 
 
-def events_by(base_svc: DataFrame, period: str) -> DataFrame:
-    """Events with a user, one column per named service, for each value of ``hour`` or ``weekday``."""
-    return base_svc.groupBy(period).agg(*_events_per_service()).orderBy(period)
+def time_profile(base_svc: DataFrame, period: str) -> DataFrame:
+    """Per ``hour`` or ``weekday``: the events with a user of each named service, and the users of any."""
+    has_user = F.col("userid").isNotNull()
+    events = [F.count_if(has_user & (F.col("service") == name)).alias(name.lower()) for name in sorted(NAMED_SERVICES)]
+    return base_svc.groupBy(period).agg(*events, _user_count())
+
+
+def events_by(profile: DataFrame, period: str) -> DataFrame:
+    """The event counts of a `time_profile`, in order. Spark then skips counting the users."""
+    return profile.drop("user_count").orderBy(period)
 
 
-def usage_by(base_svc: DataFrame, period: str) -> DataFrame:
-    """`events_by` for the events that have a time, with the distinct users of all services."""
-    return present(base_svc, period).groupBy(period).agg(*_events_per_service(), _user_count())
+def usage_by(profile: DataFrame, period: str) -> DataFrame:
+    """A `time_profile` without the events that have no time."""
+    return present(profile, period)
 
 
 def user_count_by_month(log: DataFrame) -> DataFrame:
@@ -46,15 +53,17 @@ def user_count_by_month(log: DataFrame) -> DataFrame:
     return log.select("userid", *month).groupBy("year", "month").agg(_user_count()).orderBy("year", "month")
 
 
-def top_items_by_playtime(log: DataFrame, size: int = 10, with_null: bool = False) -> DataFrame:
-    """The items with most reported play time. ``with_null`` lets time without an item compete as one."""
-    rows = log if with_null else present(log, "itemid")
-    return _top_items(rows, "total_playing", F.sum("realtimeplaying"), size)
+def item_totals(log: DataFrame) -> DataFrame:
+    """Each item's reported play time (``total_playing``) and distinct users (``total_user``)."""
+    return log.groupBy("itemid").agg(
+        F.sum("realtimeplaying").alias("total_playing"), F.count_distinct("userid").alias("total_user")
+    )
 
 
-def top_items_by_userid(log: DataFrame, size: int = 10) -> DataFrame:
-    """The items that reached the most users."""
-    return _top_items(present(log, "itemid"), "total_user", F.count_distinct("userid"), size)
+def top_items(totals: DataFrame, measure: str, size: int = 10, with_null: bool = False) -> DataFrame:
+    """The leaders in one measure of `item_totals`. ``with_null`` lets events without an item compete as one."""
+    items = totals if with_null else present(totals, "itemid")
+    return items.select("itemid", measure).orderBy(F.desc(measure), F.asc_nulls_last("itemid")).limit(size)
 
 
 def total_events_by_service(service_counts: DataFrame) -> DataFrame:
@@ -86,23 +95,10 @@ def user_segment_summary(segmented: DataFrame, silent: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("user_count"), "segment")
 
 
-def _events_per_service() -> list[Column]:
-    has_user = F.col("userid").isNotNull()
-    return [
-        F.count_if(has_user & (F.col("service") == service)).alias(service.lower())
-        for service in sorted(NAMED_SERVICES)
-    ]
-
-
 def _user_count() -> Column:
     return F.count_distinct("userid").alias("user_count")
 
 
-def _top_items(rows: DataFrame, name: str, measure: Column, size: int) -> DataFrame:
-    ranked = rows.groupBy("itemid").agg(measure.alias(name)).orderBy(F.desc(name), F.asc_nulls_last("itemid"))
-    return ranked.limit(size)
-
-
 def _half_up(value: Column, places: int) -> Column:
     # The inner step removes the noise of summing in any order, which could tip an exact half.
     return F.round(F.round(value, 12), places)

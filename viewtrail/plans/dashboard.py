@@ -10,15 +10,24 @@ from pyspark.sql import DataFrame
 
 from viewtrail.operators import summaries
 from viewtrail.rules import IPTV_FUNNEL, VOD_FUNNEL
-from viewtrail.session import run_concurrently
+from viewtrail.session import checkpointed, run_concurrently
 from viewtrail.sources.warehouse import Warehouse
 
 
 class Source(NamedTuple):
-    """A published table, and the column by which tasks share reading it from a database."""
+    """A published table, and the column by which tasks share reading it from a database.
+
+    With ``condense`` it stands for an aggregate of that table, computed once for all summaries that use it.
+    """
 
     table: str
     split_on: str
+    condense: Callable[[DataFrame], DataFrame] | None = None
+
+    def open(self, warehouse: Warehouse) -> DataFrame:
+        """The source's rows."""
+        rows = warehouse.read(self.table, self.split_on)
+        return checkpointed(self.condense(rows)) if self.condense else rows
 
 
 class Summary(NamedTuple):
@@ -29,17 +38,20 @@ class Summary(NamedTuple):
 
 
 _EVENTS = Source("dw_base_svc", "hour")
+_HOURS = _EVENTS._replace(condense=partial(summaries.time_profile, period="hour"))
+_WEEKDAYS = _EVENTS._replace(condense=partial(summaries.time_profile, period="weekday"))
+_ITEMS = _EVENTS._replace(condense=summaries.item_totals)
 _SERVICE_COUNTS = Source("dw_user_service_cnt", "total_events")
 
 SUMMARIES = {
     "dw_active_days_summary": Summary(summaries.active_days_summary, [Source("dw_active_days", "active_days")]),
-    "dw_events_by_hour": Summary(partial(summaries.events_by, period="hour"), [_EVENTS]),
-    "dw_usage_by_hour": Summary(partial(summaries.usage_by, period="hour"), [_EVENTS]),
-    "dw_events_by_weekday": Summary(partial(summaries.events_by, period="weekday"), [_EVENTS]),
-    "dw_usage_by_weekday": Summary(partial(summaries.usage_by, period="weekday"), [_EVENTS]),
+    "dw_events_by_hour": Summary(partial(summaries.events_by, period="hour"), [_HOURS]),
+    "dw_usage_by_hour": Summary(partial(summaries.usage_by, period="hour"), [_HOURS]),
+    "dw_events_by_weekday": Summary(partial(summaries.events_by, period="weekday"), [_WEEKDAYS]),
+    "dw_usage_by_weekday": Summary(partial(summaries.usage_by, period="weekday"), [_WEEKDAYS]),
     "dw_user_count_by_month": Summary(summaries.user_count_by_month, [_EVENTS]),
-    "dw_top_items_by_playtime": Summary(summaries.top_items_by_playtime, [_EVENTS]),
-    "dw_top_items_by_userid": Summary(summaries.top_items_by_userid, [_EVENTS]),
+    "dw_top_items_by_playtime": Summary(partial(summaries.top_items, measure="total_playing"), [_ITEMS]),
+    "dw_top_items_by_userid": Summary(partial(summaries.top_items, measure="total_user"), [_ITEMS]),
     "dw_total_events_by_service": Summary(summaries.total_events_by_service, [_SERVICE_COUNTS]),
     "dw_avg_ratio_by_service": Summary(summaries.avg_ratio_by_service, [_SERVICE_COUNTS]),
     "dw_vod_conv": Summary(
@@ -55,7 +67,9 @@ SUMMARIES = {
 
 _FIRST_SUMMARIES = {
     **SUMMARIES,
-    "dw_top_items_by_playtime": Summary(partial(summaries.top_items_by_playtime, with_null=True), [_EVENTS]),
+    "dw_top_items_by_playtime": Summary(
+        partial(summaries.top_items, measure="total_playing", with_null=True), [_ITEMS]
+    ),
     "dw_user_count_by_month": Summary(
         lambda log: summaries.user_count_by_month(log).select("month", "year", "user_count"), [_EVENTS]
     ),
@@ -77,13 +91,14 @@ def create_summaries(warehouse: Warehouse) -> DataFrame:
     if existing:
         raise FileExistsError(f"summaries exist already, refresh them instead: {', '.join(existing)}")
     _build(warehouse, _FIRST_SUMMARIES, "error")
-    return summaries.hour_service_counts(warehouse.read(*_EVENTS))
+    return summaries.hour_service_counts(_EVENTS.open(warehouse))
 
 
 def _build(warehouse: Warehouse, wanted: Mapping[str, Summary], mode: str) -> None:
     # Opening every source first means that a missing one fails the job before anything is written.
-    needed = {source for summary in wanted.values() for source in summary.sources}
-    published = {source: warehouse.read(*source) for source in needed}
+    needed = list({source for summary in wanted.values() for source in summary.sources})
+    opened = run_concurrently(warehouse.spark, [partial(source.open, warehouse) for source in needed])
+    published = dict(zip(needed, opened))
 
     def build(name: str) -> None:
         compute, sources = wanted[name]

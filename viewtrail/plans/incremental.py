@@ -40,8 +40,8 @@ class Registry:
 
     def initialize(self) -> None:
         """Start from the lake's users."""
-        if not self._table.has(_INITIAL):
-            self._table.replace(self._merged(self._lake.users()), _INITIAL)
+        if not self._table.exists():
+            self._table.replace(self._merged(self._lake.users()))
 
     def upsert(self, lines: DataFrame) -> None:
         """Apply the lines of an export. Boxes that it omits are kept, and so is a tenure it lacks."""
@@ -112,7 +112,8 @@ class BehaviorSegments:
     """The feature and segment table over the lake's log and all deliveries since.
 
     A late event can complete or break a session among old ones, so each user of a delivery is computed
-    again from their whole history. Other users' rows are not written.
+    again from their whole history. Other users' rows are not written. Deliveries are kept beside the
+    table, so the lake's log must stay as it was; loading them there too would count them twice.
     """
 
     def __init__(self, lake: Lake, folder: str, rules: Rules = DEFAULT_RULES) -> None:
@@ -125,15 +126,17 @@ class BehaviorSegments:
 
     def initialize(self) -> None:
         """Build the table from the lake."""
-        if not self._table.has(_INITIAL):
+        if not self._table.exists():
             activity = behavior.user_activity(pair_events(self._lake.log()), self._rules)
-            self._table.replace(self._segmented(activity, delivery=None), _INITIAL)
+            self._table.replace(self._segmented(activity, delivery=None), self._log_label())
 
     def upsert(self, lines: DataFrame, delivery: str) -> None:
         """Count in the raw lines of a delivery."""
         label = _delivery_label(delivery)
         if self._table.has(label):
             return
+        if not self._table.has(self._log_label()):
+            raise ValueError("the table was not initialised from the lake's log as it is now")
         arrived = f"deliveries/name={delivery}"
         self._own.write(clean_log(lines), arrived)
         touched = checkpointed(self._own.read(arrived, schemas.LOG).select("userid").distinct())
@@ -151,6 +154,9 @@ class BehaviorSegments:
         previous = F.when(touched, F.col("previous_segment")).otherwise(F.col("segment"))
         return self.read().withColumns({"previous_segment": previous, "touched": touched})
 
+    def _log_label(self) -> str:
+        return f"log-of-{self._lake.log().count()}-rows"
+
     def _history_covering(self, users: DataFrame) -> DataFrame:
         history = self._lake.log().unionByName(self._own.read("deliveries", schemas.LOG))
         if users.count() > MAX_BROADCAST_USERS:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail import schemas
 from viewtrail.operators.relational import union_all
+from viewtrail.session import run_concurrently
 from viewtrail.sources.warehouse import Warehouse
 
 # The column whose sum serves as a checksum of each behaviour table.
@@ -59,40 +61,40 @@ def dataset_rows(**datasets: DataFrame) -> DataFrame:
 
 def behavior_checksums(warehouse: Warehouse) -> DataFrame:
     """The rows, distinct users and control sum of each behaviour table."""
+    tables = run_concurrently(warehouse.spark, [partial(warehouse.read, *table) for table in CONTROL_COLUMNS.items()])
     return union_all(
-        warehouse.read(name, split_on=control).agg(
+        table.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct("userid").alias("user_count"),
             F.zeroifnull(F.sum(control)).cast("double").alias("control_sum"),
         )
-        for name, control in CONTROL_COLUMNS.items()
+        for table, (name, control) in zip(tables, CONTROL_COLUMNS.items())
     )
 
 
 def usage_values(warehouse: Warehouse) -> DataFrame:
     """One row for each value in the usage tables."""
-    values = union_all(
-        _values(warehouse, name, keys).withColumnRenamed(keys[0], "row_key") for name, keys in USAGE_KEYS.items()
-    )
+    values = union_all(rows.withColumnRenamed(keys[0], "row_key") for rows, keys in _values(warehouse, USAGE_KEYS))
     return values.select("table_name", "row_key", "event", "metric", "metric_value")
 
 
 def summary_values(warehouse: Warehouse) -> DataFrame:
     """One row for each value in the dashboard summaries."""
     return union_all(
-        _values(warehouse, name, keys).select("table_name", _as_text(keys).alias("row_key"), "metric", "metric_value")
-        for name, keys in SUMMARY_KEYS.items()
+        rows.select("table_name", _as_text(keys).alias("row_key"), "metric", "metric_value")
+        for rows, keys in _values(warehouse, SUMMARY_KEYS)
     )
 
 
-def _values(warehouse: Warehouse, name: str, keys: Sequence[str]) -> DataFrame:
-    table = warehouse.read(name)
-    measures = [F.col(column).cast("double").alias(column) for column in table.columns if column not in keys]
-    return table.unpivot(list(keys), measures, "metric", "metric_value").withColumn("table_name", F.lit(name))
+def _values(warehouse: Warehouse, table_keys: Mapping[str, list[str]]) -> Iterator[tuple[DataFrame, list[str]]]:
+    tables = run_concurrently(warehouse.spark, [partial(warehouse.read, name) for name in table_keys])
+    for table, (name, keys) in zip(tables, table_keys.items()):
+        measures = [F.col(column).cast("double").alias(column) for column in table.columns if column not in keys]
+        yield table.unpivot(keys, measures, "metric", "metric_value").withColumn("table_name", F.lit(name)), keys
 
 
-def _as_text(keys: Sequence[str]) -> Column:
-    if list(keys) == ["year", "month"]:
+def _as_text(keys: list[str]) -> Column:
+    if keys == ["year", "month"]:
         return F.when(F.col("year").isNotNull(), F.format_string("%04d-%02d", "year", "month"))
     return (F.col(keys[0]) if keys else F.lit(None)).cast("string")

@@ -35,7 +35,7 @@ SELECT hour, service, count(*) AS event_count FROM ({behavior.BASE_SVC_SQL}) GRO
 
 def events_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Events of the four services side by side for each hour of day."""
-    return summaries.events_by(behavior.base_svc(spark, folder), "hour")
+    return summaries.events_by(summaries.time_profile(behavior.base_svc(spark, folder), "hour"), "hour")
 
 
 EVENTS_BY_HOUR_SQL = f"SELECT hour, {_EVENTS_PER_SERVICE_SQL} FROM ({behavior.BASE_SVC_SQL}) GROUP BY ALL"
@@ -43,7 +43,7 @@ EVENTS_BY_HOUR_SQL = f"SELECT hour, {_EVENTS_PER_SERVICE_SQL} FROM ({behavior.BA
 
 def usage_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Events per service and distinct users for each hour of day."""
-    return summaries.usage_by(behavior.base_svc(spark, folder), "hour")
+    return summaries.usage_by(summaries.time_profile(behavior.base_svc(spark, folder), "hour"), "hour")
 
 
 USAGE_BY_HOUR_SQL = f"""
@@ -54,7 +54,7 @@ FROM ({behavior.BASE_SVC_SQL}) WHERE hour IS NOT NULL GROUP BY ALL
 
 def events_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Events of the four services side by side for each day of the week."""
-    return summaries.events_by(behavior.base_svc(spark, folder), "weekday")
+    return summaries.events_by(summaries.time_profile(behavior.base_svc(spark, folder), "weekday"), "weekday")
 
 
 EVENTS_BY_WEEKDAY_SQL = f"""
@@ -64,7 +64,7 @@ SELECT weekday, {_EVENTS_PER_SERVICE_SQL} FROM ({behavior.BASE_SVC_SQL}) GROUP B
 
 def usage_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Events per service and distinct users for each day of the week."""
-    return summaries.usage_by(behavior.base_svc(spark, folder), "weekday")
+    return summaries.usage_by(summaries.time_profile(behavior.base_svc(spark, folder), "weekday"), "weekday")
 
 
 USAGE_BY_WEEKDAY_SQL = f"""
@@ -87,7 +87,7 @@ FROM lake_log GROUP BY ALL
 
 def top_items_by_playtime(spark: SparkSession, folder: str) -> DataFrame:
     """The ten items with the most reported play time."""
-    return summaries.top_items_by_playtime(Tables(spark, folder).log)
+    return summaries.top_items(summaries.item_totals(Tables(spark, folder).log), "total_playing")
 
 
 TOP_ITEMS_BY_PLAYTIME_SQL = """
@@ -98,7 +98,7 @@ GROUP BY ALL ORDER BY total_playing DESC, itemid LIMIT 10
 
 def top_items_by_playtime_with_null(spark: SparkSession, folder: str) -> DataFrame:
     """The play-time top ten in which time reported without an item competes as one entry."""
-    return summaries.top_items_by_playtime(Tables(spark, folder).log, with_null=True)
+    return summaries.top_items(summaries.item_totals(Tables(spark, folder).log), "total_playing", with_null=True)
 
 
 TOP_ITEMS_BY_PLAYTIME_WITH_NULL_SQL = """
@@ -109,7 +109,7 @@ GROUP BY ALL ORDER BY total_playing DESC, itemid NULLS LAST LIMIT 10
 
 def top_items_by_userid(spark: SparkSession, folder: str) -> DataFrame:
     """The ten items that reached the most users."""
-    return summaries.top_items_by_userid(Tables(spark, folder).log)
+    return summaries.top_items(summaries.item_totals(Tables(spark, folder).log), "total_user")
 
 
 TOP_ITEMS_BY_USERID_SQL = """

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from viewtrail.sources.files import join_path
 
 CONCURRENT_ACTIONS = 6
 
+Result = TypeVar("Result")
+
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -84,7 +87,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions together, so that small ones fill the gaps large ones leave.
 
     After a failure the waiting actions are cancelled, the running ones finish, and the error is raised.
@@ -94,4 +97,6 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]
         finished, _ = wait(futures, return_when=FIRST_EXCEPTION)
         pool.shutdown(cancel_futures=True)
     for future in finished:
-        future.result()
+        if error := future.exception():
+            raise error
+    return [future.result() for future in futures]

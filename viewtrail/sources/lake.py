@@ -35,7 +35,9 @@ class Lake:
         self, frame: DataFrame, name: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
     ) -> None:
         """Store ``frame`` under ``name``; ``mode`` is overwrite, append, ignore or error."""
-        frame.write.mode(mode).partitionBy(*partition_by).parquet(self.path(name))
+        # Whatever the session prefers, an overwrite must not leave old partitions behind.
+        writer = frame.write.mode(mode).option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(self.path(name))
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """Load exactly the declared columns of the dataset ``name``."""

@@ -103,6 +103,10 @@ class KeyedTable:
     keys: Sequence[str]
     compact_after: int | None = 50
 
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._commits())
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         return any(commit.label == label for commit in self._commits())
