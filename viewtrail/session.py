@@ -26,19 +26,26 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Logs compress so well that a few megabytes are worth splitting over all cores.
-    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job runs dozens of queries with common stages, more than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# On one machine inputs are small: a few megabytes are worth splitting over all cores, and the fixed costs
+# of clearing 64 MB memory pages and of rendering every plan in full would dominate.
+_LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. The library also works on any session the caller already has."""
-    builder = SparkSession.builder.appName("viewtrail").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("viewtrail").config(map=_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=_LOCAL_SETTINGS if _is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -54,7 +61,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not _is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="viewtrail-"))
     return context.getCheckpointDir()
@@ -100,3 +107,7 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]
         if error := future.exception():
             raise error
     return [future.result() for future in futures]
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
