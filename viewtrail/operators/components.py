@@ -7,6 +7,7 @@ with the logarithm of a chain's length, where passing labels to neighbours needs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtrail.operators.relational import join_back
 from viewtrail.session import checkpointed
 
 
@@ -25,14 +26,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
     smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    return join_back(edges, smallest, ["root"], "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     tied = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(smallest, "node").select(tied.alias("node"), F.col("smallest").alias("root")).distinct()
+    return join_back(edges, smallest, ["node"]).select(tied.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

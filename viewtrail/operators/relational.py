@@ -35,6 +35,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(theirs), same_keys, how).drop(*theirs.values())
 
 
+def join_back(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join of ``rows`` with an aggregate by ``keys``, in which Spark can split a hot key's rows.
+
+    On the plain keys the aggregate would end inside the join's stage, and such a stage is never split. Under a
+    struct key the totals are shuffled once more, which is cheap as there is one per key. Null equals null.
+    """
+    keyed = totals.withColumn("_group", F.struct(*keys)).drop(*keys).hint("shuffle_hash")
+    return rows.withColumn("_group", F.struct(*keys)).join(keyed, "_group", how).drop("_group")
+
+
 def share_within(value: str, *group: str) -> Column:
     """``value`` as a share of its group's total, for frames that are already aggregated."""
     return F.try_divide(value, F.sum(value).over(Window.partitionBy(*group)))
