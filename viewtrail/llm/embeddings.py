@@ -28,6 +28,7 @@ from viewtrail.llm.linking import unite, with_component_ids
 from viewtrail.llm.ragged import owners, ranges
 from viewtrail.llm.vectors import as_matrix, is_finite
 from viewtrail.operators.components import connected_components
+from viewtrail.operators.relational import join_back
 
 # Rotated coordinates are whole multiples of 1 / GRAIN, so every task computes exactly the same distances.
 GRAIN = float(1 << 24)
@@ -135,11 +136,12 @@ def _tiles(nodes: DataFrame, join: CosineJoin) -> DataFrame:
     shaped = nodes.withColumn("dims", F.array_size("embedding"))
     cuts = F.greatest(F.ceil(F.log(SHARE_PER_CUT, join.block_rows / F.count("*"))), F.lit(0))
     groups = shaped.groupBy("label", "dims").agg(F.min("node").alias("group"), cuts.alias("cuts"))
-    grouped = shaped.join(groups, ["label", "dims"]).select("node", "group", "dims", "cuts", "embedding")
+    grouped = join_back(shaped, groups, ["label", "dims"]).select("node", "group", "dims", "cuts", "embedding")
     schema = "node long, group long, subspace long, cell long, late long"
     placed = durable(grouped.mapInArrow(partial(_place_in_cells, join=join), schema))
     blocks = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / join.block_rows).alias("blocks"))
-    return in_tiles(placed.join(blocks, _CELL), F.pmod(F.xxhash64("node"), "blocks"), F.col("blocks")).drop("blocks")
+    sized = join_back(placed, blocks, _CELL)
+    return in_tiles(sized, F.pmod(F.xxhash64("node"), "blocks"), F.col("blocks")).drop("blocks")
 
 
 def _place_in_cells(batches: Iterable[pa.RecordBatch], join: CosineJoin) -> Iterator[pa.RecordBatch]:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.llm.frames import durable, in_tiles, map_groups, tile_sides
 from viewtrail.operators.components import connected_components
+from viewtrail.operators.relational import join_back
 
 SEAT_BYTES = 16 << 10
 
@@ -49,8 +50,8 @@ def linked_components(members: DataFrame, load_payloads: Callable[[DataFrame], D
     with another one, and returns each ``node`` once with its ``payload``.
     """
     shared = members.groupBy("bucket").agg(F.min("node").alias("cell"), F.max("node").alias("last"))
-    shared = shared.where(F.col("cell") < F.col("last")).hint("shuffle_hash")
-    cells = durable(members.join(shared, "bucket").select("cell", "node").distinct())
+    shared = shared.where(F.col("cell") < F.col("last"))
+    cells = durable(join_back(members, shared, ["bucket"]).select("cell", "node").distinct())
     payloads = durable(load_payloads(cells.select("node").distinct()))
     cells = _with_blocks(cells, payloads, rule.seats)
 
@@ -64,7 +65,7 @@ def _with_blocks(cells: DataFrame, payloads: DataFrame, block_seats: int) -> Dat
     seats = F.least(1 + F.floor(F.octet_length("payload") / SEAT_BYTES), F.lit(max(1, block_seats // 2)))
     seated = cells.join(payloads.select("node", seats.alias("seats")), "node")
     blocks = seated.groupBy("cell").agg(F.ceil(F.sum("seats") / block_seats).alias("blocks"))
-    return durable(seated.join(blocks, "cell"))
+    return durable(join_back(seated, blocks, ["cell"]))
 
 
 def _dealt(cells: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def _stray_tiles(crowded: DataFrame, roots: DataFrame, block_seats: int) -> Data
         F.ceil(F.max("seats") / block_seats).alias("core_blocks"),
         F.ceil((F.sum("seats") - F.max("seats")) / block_seats).alias("stray_blocks"),
     )
-    unsettled = durable(rooted.join(layout.where(F.col("stray_blocks") > 0), "cell"))
+    unsettled = durable(join_back(rooted, layout.where(F.col("stray_blocks") > 0), ["cell"]))
     if unsettled.isEmpty():
         return None
     is_stray, draw = F.col("root") != F.col("core"), F.xxhash64("cell", "node")
@@ -138,5 +139,5 @@ def with_component_ids(nodes: DataFrame, roots: DataFrame, row_id: str) -> DataF
     """Add ``component_id`` to ``nodes``: the smallest value of their column ``row_id`` under the same root."""
     linked = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
     smallest = linked.join(nodes, "node").groupBy("root").agg(F.min(row_id).alias("component_id"))
-    named = nodes.join(linked.join(smallest, "root").drop("root"), "node", "left")
+    named = nodes.join(join_back(linked, smallest, ["root"]).drop("root"), "node", "left")
     return named.withColumn("component_id", F.coalesce("component_id", row_id))

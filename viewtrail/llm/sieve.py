@@ -20,6 +20,7 @@ from viewtrail.llm.frames import durable, numbered, with_match
 from viewtrail.llm.hashing import PrefixHashes
 from viewtrail.llm.ragged import as_lists, run_bounds
 from viewtrail.llm.texts import Texts, Tokens, map_texts, text_key
+from viewtrail.operators.relational import join_back
 
 BLOCK_WINDOWS = 1 << 15
 _POSITION_BITS = 32
@@ -115,7 +116,7 @@ def suspect_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
     held = texts.select("text_id", F.inline(F.arrays_zip("anchors", "counts")).alias("anchor", "count"))
     totals = held.groupBy("anchor").agg(F.sum("count").alias("total")).where(F.col("total") > 1)
     repeated = (
-        held.join(totals.hint("shuffle_hash"), "anchor")
+        join_back(held, totals, ["anchor"])
         .groupBy("text_id")
         .agg(F.collect_list(F.struct("anchor", "total")).alias("repeated"))
         .join(texts.select("text_id", "doc_id", "key"), "text_id")

@@ -25,6 +25,7 @@ from viewtrail.llm.ragged import merge_spans, owners, ranges
 from viewtrail.llm.sieve import Sieve, distinct_texts, suspect_texts, with_spans
 from viewtrail.llm.spans import cut_words
 from viewtrail.llm.texts import Texts, map_texts, word_tokens
+from viewtrail.operators.relational import join_back
 
 _EDGE = ["source", "target"]
 
@@ -48,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     walks = _verified_walks(_compact(passages, window), passages, window)
 
     earliest = walks.groupBy("words").agg(F.min("doc_id").alias("earliest"))
-    repeats = walks.join(earliest, "words").where(F.col("doc_id") > F.col("earliest"))
+    repeats = join_back(walks, earliest, ["words"]).where(F.col("doc_id") > F.col("earliest"))
     matched, match = with_spans(docs, texts, repeats)
     found = F.col(match)
     cut = matched.withColumn(match, cut_words(found["spans"], F.col("doc_id") > found["doc_id"], window))

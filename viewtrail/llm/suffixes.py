@@ -27,6 +27,7 @@ from viewtrail.llm.sieve import Sieve, Sites, distinct_texts, suspect_texts, wit
 from viewtrail.llm.spans import cut_bytes
 from viewtrail.llm.suffix_sort import sort_suffixes
 from viewtrail.llm.texts import Texts, byte_tokens, map_texts
+from viewtrail.operators.relational import join_back
 
 SPLIT_FACTOR = 16
 SITES_PER_SORT = 2048
@@ -87,7 +88,7 @@ def _thin_out(sites: DataFrame, sieve: Sieve, bucket_sites: int) -> Iterator[tup
         twinned = distinct.where(F.col("twins") > 1).select(_identity())
         spans = sites.select("text_id", "start", (F.col("start") + F.length("context")).alias("end"), _identity())
         sizes = distinct.groupBy("bucket").count().where(F.col("count") > 1)
-        shared = durable(distinct.join(sizes.hint("shuffle_hash"), "bucket"))
+        shared = durable(join_back(distinct, sizes, ["bucket"]))
 
         is_small = (F.col("count") <= bucket_sites) | F.lit(width == 1)
         yield shared.where(is_small).select(_SITE), spans.join(twinned, "identity", "left_semi").drop("identity")
