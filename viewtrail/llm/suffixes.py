@@ -141,7 +141,8 @@ def _cut_sites(suspects: pa.RecordBatch, sieve: Sieve) -> dict:
 def _is_echo(data: bytes, sites: Sites, ends: np.ndarray) -> np.ndarray:
     """Which sites equal the one just before. Text like ``=====`` has such a site at every byte."""
     is_echo = np.zeros(len(ends), bool)
-    alike = np.flatnonzero((sites.anchor[1:] == sites.anchor[:-1]) & (sites.first[1:] == sites.end[:-1]))
+    touches = (sites.first[1:] == sites.end[:-1]) & (sites.row[1:] == sites.row[:-1])
+    alike = np.flatnonzero(touches & (sites.anchor[1:] == sites.anchor[:-1]))
     pairs = zip(sites.first[alike], ends[alike], sites.first[alike + 1], ends[alike + 1])
     is_echo[alike + 1] = [data[a:b] == data[c:d] for a, b, c, d in pairs]
     return is_echo
