@@ -11,6 +11,7 @@ from viewtrail.operators.events import attributable
 from viewtrail.operators.relational import present
 from viewtrail.operators.timelines import SLICE, Timelines
 from viewtrail.operators.visits import merge_fragments, period_fragments
+from viewtrail.session import checkpointed
 
 _USER_ITEM = ("userid", "itemid")
 
@@ -44,29 +45,32 @@ def vod_playbacks(log: DataFrame) -> DataFrame:
 
 
 def title_scorecard(playbacks: DataFrame, bounce_sec: int = 120) -> DataFrame:
-    """How well each title holds its viewers, from `vod_playbacks`; a bounce ends within ``bounce_sec``."""
-    seconds, occurrences = F.col("seconds"), F.col("occurrences")
-    titles = duration_stats(
-        _finished(playbacks).withColumn("seconds", F.col("played_sec").cast("long")),
-        ["itemid"],
-        F.sum(seconds * occurrences).cast("double").alias("played_sec"),
-        (F.sum(F.when(seconds < bounce_sec, occurrences).otherwise(0)) / F.sum(occurrences)).alias("bounce_rate"),
+    """How well each title holds its viewers, from all `vod_playbacks`.
+
+    An unfinished playback has no known length. It counts everywhere but in the median and in the bounce rate, the
+    share that ends within ``bounce_sec``; both are null for a title that nobody has finished.
+    """
+    playbacks = checkpointed(playbacks.select(*_USER_ITEM, "played_sec", F.col("end_ts").isNull().alias("unfinished")))
+    seconds = F.when(~F.col("unfinished"), F.col("played_sec").cast("long"))
+    totals = playbacks.groupBy("itemid").agg(
+        F.count("*").alias("playback_count"),
+        F.count_if("unfinished").alias("unfinished_count"),
+        F.sum("played_sec").alias("played_sec"),
+        F.avg((seconds < bounce_sec).cast("int")).alias("bounce_rate"),
     )
-    return titles.withColumnRenamed("row_count", "playback_count")
+    return totals.join(duration_stats(playbacks.withColumn("seconds", seconds), ["itemid"]).drop("row_count"), "itemid")
+
 
+def binge_runs(playbacks: DataFrame, at_least: int = 3, break_sec: int = 900) -> DataFrame:
+    """Runs of ``at_least`` so many `vod_playbacks` of a user, however short, with no longer break than ``break_sec``.
 
-def binge_runs(playbacks: DataFrame, at_least: int = 3, min_played_sec: int = 300, break_sec: int = 900) -> DataFrame:
-    """Runs of ``at_least`` so many real `vod_playbacks` of a user, with no longer break than ``break_sec``."""
-    watched = _finished(playbacks).where(F.col("played_sec") >= min_played_sec)
-    fragments = period_fragments(watched, break_sec, "start_ts", "end_ts", "played_sec")
+    A playback that was never stopped is taken to end after the seconds that it is known to have played.
+    """
+    known_end = F.coalesce("end_ts", clock.add_seconds("start_ts", F.col("played_sec").cast("long")))
+    fragments = period_fragments(playbacks.withColumn("end", known_end), break_sec, "start_ts", "end", "played_sec")
     return (
         merge_fragments(fragments, break_sec)
         .withColumnsRenamed({"event_count": "playback_count", "play_sec": "played_sec"})
         .where(F.col("playback_count") >= at_least)
         .drop("visit_no")
     )
-
-
-def _finished(playbacks: DataFrame) -> DataFrame:
-    """The playbacks that were stopped within a day; longer ones stem from lost events or wrong clocks."""
-    return playbacks.where(clock.seconds_between("start_ts", "end_ts") <= clock.DAY)

@@ -123,7 +123,8 @@ def playtime_reconciliation(log: DataFrame, users: DataFrame, tolerance_sec: int
     """Per device type and service, the measured length of sessions against what their stop events report.
 
     Usage tables trust reported time and behaviour tables measured time; this shows where the two part.
-    Sessions of over a day are clock faults and left out. An address counts under each of its device types.
+    Every session counts. Those of over a day point to lost events or wrong clocks, so their number and their part
+    of the measured time are also shown apart. An address counts under each of its device types.
     """
     paired = with_next(attributable(log), "event", "sessiontimestamp", "realtimeplaying")
     measured, reported = F.col("session_sec"), F.col("next.realtimeplaying")
@@ -133,10 +134,11 @@ def playtime_reconciliation(log: DataFrame, users: DataFrame, tolerance_sec: int
         "reported_sec": F.sum(reported),
         "unreported_sessions": F.count_if((reported == 0) & (measured > tolerance_sec)),
         "misreported_sessions": F.count_if((reported != 0) & (F.abs(reported - measured) > tolerance_sec)),
+        "overlong_sessions": F.count_if(measured > DAY),
+        "overlong_sec": F.sum(F.when(measured > DAY, measured).otherwise(0.0)),
     }
     return (
         present(paired.withColumns(session_columns()), "service")
-        .where(measured <= DAY)
         .groupBy("userid", "service")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .join(users.select("userid", "device_type").distinct(), "userid", "left")

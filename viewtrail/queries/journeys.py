@@ -110,8 +110,6 @@ SELECT userid, itemid, row_number() OVER (PARTITION BY userid, itemid ORDER BY p
 FROM steps GROUP BY userid, itemid, piece HAVING start_ts IS NOT NULL
 """
 
-_FINISHED_PLAYBACKS_SQL = f"SELECT * FROM ({VOD_PLAYBACKS_SQL}) WHERE end_ts <= start_ts + INTERVAL 1 DAY"
-
 
 def title_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Playbacks, viewers, typical and total time played, and bounce rate of every on-demand title."""
@@ -119,9 +117,10 @@ def title_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TITLE_SCORECARD_SQL = f"""
-SELECT itemid, count(*) AS playback_count, count(DISTINCT userid) AS user_count, median(played_sec) AS median_sec,
-       sum(played_sec) AS played_sec, avg((played_sec < 120)::INT) AS bounce_rate
-FROM ({_FINISHED_PLAYBACKS_SQL}) GROUP BY itemid
+SELECT itemid, count(*) AS playback_count, count(*) - count(end_ts) AS unfinished_count, sum(played_sec) AS played_sec,
+       avg((played_sec < 120)::INT) FILTER (end_ts IS NOT NULL) AS bounce_rate, count(DISTINCT userid) AS user_count,
+       median(played_sec) FILTER (end_ts IS NOT NULL) AS median_sec
+FROM ({VOD_PLAYBACKS_SQL}) GROUP BY itemid
 """
 
 
@@ -131,8 +130,9 @@ def binge_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BINGE_RUNS_SQL = f"""
-WITH watched AS (SELECT * FROM ({_FINISHED_PLAYBACKS_SQL}) WHERE played_sec >= 300),
-openers AS (
+WITH watched AS (
+    SELECT * REPLACE (coalesce(end_ts, start_ts + to_seconds(played_sec)) AS end_ts) FROM ({VOD_PLAYBACKS_SQL})
+), openers AS (
     SELECT DISTINCT userid, start_ts FROM watched w ANTI JOIN watched e
       ON e.userid = w.userid AND e.start_ts < w.start_ts AND w.start_ts <= e.end_ts + INTERVAL 900 SECOND
 )

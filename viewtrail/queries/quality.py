@@ -65,9 +65,11 @@ WITH steps AS (
 )
 SELECT device_type, service, count(*) AS session_count, sum(measured) AS measured_sec, sum(reported) AS reported_sec,
        count(*) FILTER (reported = 0 AND measured > 5) AS unreported_sessions,
-       count(*) FILTER (reported <> 0 AND abs(reported - measured) > 5) AS misreported_sessions
+       count(*) FILTER (reported <> 0 AND abs(reported - measured) > 5) AS misreported_sessions,
+       count(*) FILTER (measured > 86400) AS overlong_sessions,
+       coalesce(sum(measured) FILTER (measured > 86400), 0) AS overlong_sec
 FROM steps JOIN kinds USING (step) LEFT JOIN (SELECT DISTINCT userid, device_type FROM lake_users) USING (userid)
-WHERE measured <= 86400 GROUP BY ALL
+WHERE measured IS NOT NULL GROUP BY ALL
 """
 
 
