@@ -1,18 +1,21 @@
 """Iterative and blocked algorithms against brute force."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, audiences_by_hand, read_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, audiences_by_hand, final_plan, read_rows, rows_of
 from viewtrail.operators import coviewing, fixed_point
 from viewtrail.operators.components import connected_components
 from viewtrail.operators.relational import small_frame
 from viewtrail.queries.channels import channel_bundle_reach
 from viewtrail.queries.content import FREQUENT_TITLE_SETS_SQL, frequent_title_sets, item_rank
+from viewtrail.queries.estimates import approx_audience_overlap
 from viewtrail.queries.journeys import play_probability
 from viewtrail.sources.tables import Tables
 
@@ -58,30 +61,23 @@ def test_play_probability_is_the_limit_of_the_chain(spark, folder):
     assert_same_rows(play_probability(spark, folder), [(e, n, chance[e], length[e]) for e, n in totals.items()])
 
 
-@pytest.mark.parametrize(
-    ("limit", "shape"),
-    [
-        ("MAX_DIRECT_UNKNOWNS", "no terms"),
-        ("MAX_DIRECT_UNKNOWNS", "ring"),
-        ("MAX_DIRECT_UNKNOWNS", "slow to fade"),
-        ("MAX_BROADCAST_UNKNOWNS", "no terms"),
-        ("MAX_BROADCAST_UNKNOWNS", "ring"),
-    ],
-)
-def test_the_methods_for_larger_systems_agree_with_the_direct_one(spark, monkeypatch, limit, shape):
-    rng, nodes = random.Random(0), [str(n) for n in range(30)]
+@pytest.mark.parametrize("solve", [fixed_point.solve_by_squaring, fixed_point.solve_by_iteration])
+@pytest.mark.parametrize("shape", ["no terms", "ring", "slow to fade"])
+def test_the_solvers_agree_with_elimination(spark, solve, shape):
+    rng, nodes = random.Random(0), range(30)
     terms = {
         "no terms": [],
-        "ring": [(a, b, 0.6) for a, b in pairwise([*nodes, "0"])],
+        "ring": [(a, b, 0.6) for a, b in pairwise([*nodes, 0])],
         "slow to fade": [(a, b, 0.999 / 6) for a in nodes for b in rng.sample(nodes, 6)],
     }[shape]
-    terms = small_frame(spark, terms, "node string, source string, weight double")
-    constants = small_frame(spark, [(node, rng.random()) for node in nodes], "node string, constant double")
-    direct = dict(rows_of(fixed_point.solve_fixed_point(terms, constants)))
-
-    monkeypatch.setattr(fixed_point, limit, 0)
-    monkeypatch.setattr(fixed_point, "_BASIS_SIZE", 16)
-    assert dict(rows_of(fixed_point.solve_fixed_point(terms, constants))) == pytest.approx(direct, rel=1e-8)
+    constants, system = [rng.random() for _ in nodes], np.identity(len(nodes))
+    for node, source, weight in terms:
+        system[node, source] -= weight
+    solution = solve(
+        small_frame(spark, terms, "node long, source long, weight double"),
+        small_frame(spark, list(enumerate(constants)), "node long, constant double"),
+    )
+    assert dict(rows_of(solution)) == pytest.approx(dict(enumerate(np.linalg.solve(system, constants))), rel=1e-8)
 
 
 def test_components_of_a_long_chain_a_star_and_a_clique(spark):
@@ -112,6 +108,20 @@ def test_frequent_sets_need_no_broadcast(spark, odd_folder, monkeypatch):
     assert_matches_sql(frequent_title_sets(spark, odd_folder), FREQUENT_TITLE_SETS_SQL, odd_folder)
 
 
+def test_the_sets_of_one_large_basket_are_listed_by_several_tasks(spark, monkeypatch):
+    plans, checkpointed = [], coviewing.checkpointed
+    monkeypatch.setattr(coviewing, "checkpointed", lambda frame: plans.append(final_plan(frame)) or checkpointed(frame))
+    viewers = small_frame(spark, [(user, str(n)) for user in "abc" for n in range(12)], "userid string, itemid string")
+    assert coviewing.frequent_title_sets(viewers).count() == 66 + 220 + 495
+    assert re.search(r"hashpartitioning\(userid#\d+, itemids#\d+, 8\), REPARTITION_BY_NUM", plans[-1])
+
+
+def test_overlaps_are_estimated_by_several_tasks(spark, sample_folder):
+    tasks = approx_audience_overlap(spark, sample_folder).groupBy(F.spark_partition_id()).count()
+    pairs = [row["count"] for row in tasks.collect()]
+    assert max(pairs) < sum(pairs) / 3
+
+
 def test_the_channel_package_is_the_greedy_one(spark, folder):
     audiences, reached, expected = audiences_by_hand(folder, "StartChannel"), set(), []
     everyone = set().union(*audiences.values())

@@ -3,17 +3,19 @@
 Joining plays with themselves would emit every pair of titles for every user, and one shared address has
 played much of the catalogue. The counts are computed as a blocked sparse product instead: users are
 hashed into shards and titles into blocks, each task multiplies two blocks of one shard's user-by-title
-matrix, and Spark adds up the shards. A task's input and output are bounded, and every user counts.
+matrix, and the shards' packed counts are added up before any pair becomes a row. A task's input and output are
+bounded, and every user counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.operators.components import connected_components
@@ -25,6 +27,8 @@ from viewtrail.session import checkpointed, shuffle_partitions
 TITLES_PER_BLOCK = 1024
 PLAYS_PER_SHARD = 4_000_000
 _MIN_BLOCKS = 4
+_TITLES_PER_BATCH = 256
+_COUNT_ROW = ["block", "code", "partner"]
 
 
 def title_viewers(log: DataFrame) -> DataFrame:
@@ -42,31 +46,35 @@ def shared_viewers(
 ) -> DataFrame:
     """``item_a < item_b`` and ``shared_users`` for the titles that share ``at_least`` so many viewers."""
     # A title with fewer viewers cannot share that many, which rules out the long tail of the catalogue.
-    eligible = checkpointed(audience_sizes(viewers).where(F.col("audience") >= at_least))
+    eligible = audience_sizes(viewers).where(F.col("audience") >= at_least)
     plays, titles = eligible.agg(F.zeroifnull(F.sum("audience")), F.count("*")).first()
     blocks = max(_MIN_BLOCKS, ceil(titles / titles_per_block))
     shards = max(1, ceil(plays / plays_per_shard))
-    block_pairs = blocks * (blocks + 1) // 2
+    block_pairs, tasks = blocks * (blocks + 1) // 2, shuffle_partitions(viewers.sparkSession)
+    coded = eligible.select("itemid", F.pmod(F.hash("itemid"), F.lit(blocks)).alias("block"))
+    coded = checkpointed(coded.withColumn("code", F.row_number().over(Window.partitionBy("block").orderBy("itemid"))))
+    coded = broadcast_if_small(coded, titles)
 
     # A tile is one shard's share of two blocks; a play goes to each tile that its own block is part of.
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     tile = F.pmod(F.hash("userid"), F.lit(shards)) * block_pairs + (high * (high + 1) / 2).cast("int") + low
-    tiles = (
-        viewers.join(broadcast_if_small(eligible, titles), "itemid", "left_semi")
-        .withColumn("block", F.pmod(F.hash("itemid"), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    pairs = (
+        viewers.join(coded, "itemid")
+        .select("userid", "block", "code", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("partner"))
         .withColumn("tile", tile)
         # Tiles are small in bytes but heavy in work, so they are dealt out evenly and never merged.
-        .repartitionById(min(shuffle_partitions(viewers.sparkSession), shards * block_pairs), "tile")
+        .repartitionById(min(tasks, shards * block_pairs), "tile")
+        .groupBy("tile")
+        .applyInArrow(_tile_product(), "block int, code int, partner int, counts binary")
+        .repartition(tasks, *_COUNT_ROW)
+        .sortWithinPartitions(*_COUNT_ROW)
+        .mapInArrow(_sum_of_shards(at_least), "block int, code int, partner int, partner_code int, users long")
     )
-    # A shard's count is final, and can be held to the minimum, only if there is no other shard.
-    multiply = _tile_product(at_least if shards == 1 else 1)
     return (
-        tiles.groupBy("tile")
-        .applyInArrow(multiply, "one string, other string, users long")
-        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
-        .agg(F.sum("users").alias("shared_users"))
-        .where(F.col("shared_users") >= at_least)
+        pairs.join(coded, ["block", "code"])
+        .join(coded.toDF("other", "partner", "partner_code"), ["partner", "partner_code"])
+        .select(F.least("itemid", "other"), F.greatest("itemid", "other"), "users")
+        .toDF("item_a", "item_b", "shared_users")
     )
 
 
@@ -126,16 +134,18 @@ def frequent_title_sets(
         added = sets.withColumn("itemid", F.explode("options"))
         return added.withColumn("itemids", F.array_append("itemids", F.col("itemid")))
 
-    def narrowed(sets: DataFrame) -> DataFrame:
+    def narrowed(sets: DataFrame, *keep: str) -> DataFrame:
         options = F.array_intersect("options", "partners").alias("options")
-        return sets.join(broadcast_if_small(partners, pair_count), "itemid").select("itemids", options)
+        return sets.join(broadcast_if_small(partners, pair_count), "itemid").select(*keep, "itemids", options)
 
     baskets = (
         viewers.join(broadcast_if_small(paired_titles, 2 * pair_count), "itemid", "left_semi")
         .groupBy("userid")
         .agg(F.array().cast("array<string>").alias("itemids"), F.collect_list("itemid").alias("options"))
     )
-    occurrences = grown(narrowed(grown(baskets)))
+    # Each first title of a basket starts its sets in a task of its own, which spreads the basket of a shared address.
+    firsts = narrowed(grown(baskets), "userid").repartition(shuffle_partitions(pairs.sparkSession), "userid", "itemids")
+    occurrences = grown(firsts)
     levels = [pairs.select(F.array("item_a", "item_b").alias("itemids"), F.col("shared_users").alias("count"))]
     for _ in range(3, max_size + 1):
         occurrences = grown(narrowed(occurrences))
@@ -153,8 +163,11 @@ def frequent_title_sets(
     )
 
 
-def _tile_product(at_least: int) -> Callable[[pa.Table], pa.Table]:
-    """The task that counts one tile. As a closure it travels whole, so executors need not install this package."""
+def _tile_product() -> Callable[[pa.Table], pa.Table]:
+    """The task that counts one tile: for each title of the lower block, its packed counts by code of the other.
+
+    As a closure it travels whole, so executors need not install this package.
+    """
 
     def sparse_rows(rows: np.ndarray, columns: np.ndarray, height: int) -> pa.ListArray:
         order = np.argsort(rows)
@@ -162,18 +175,42 @@ def _tile_product(at_least: int) -> Callable[[pa.Table], pa.Table]:
 
     def multiply(tile: pa.Table) -> pa.Table:
         users = tile["userid"].combine_chunks().dictionary_encode().indices.to_numpy()
-        block, partner = tile["block"].to_numpy(), tile["partner"].to_numpy()
+        block, partner, code = (tile[name].to_numpy() for name in ("block", "partner", "code"))
         is_left, is_right = block <= partner, block >= partner
-        left, right = (tile["itemid"].combine_chunks().filter(side).dictionary_encode() for side in (is_left, is_right))
-        viewers_of_title = sparse_rows(left.indices.to_numpy(), users[is_left], len(left.dictionary))
-        titles_of_user = sparse_rows(users[is_right], right.indices.to_numpy(), users.max() + 1)
-
-        counts = np.zeros((len(left.dictionary), len(right.dictionary)), np.int64)
-        for row, viewers in zip(counts, viewers_of_title):
-            row += np.bincount(titles_of_user.take(viewers.values).flatten(), minlength=len(row))
-        if block[0] == partner[0]:
-            counts = np.triu(counts, 1)
-        a, b = np.nonzero(counts >= at_least)
-        return pa.table({"one": left.dictionary.take(a), "other": right.dictionary.take(b), "users": counts[a, b]})
+        viewers_of_title = sparse_rows(code[is_left], users[is_left], code.max() + 1)
+        titles_of_user = sparse_rows(users[is_right], code[is_right], users.max() + 1)
+
+        titles, first_plays = np.unique(code[is_left], return_index=True)
+        packed = []
+        for title in titles:
+            counts = np.bincount(titles_of_user.take(viewers_of_title[title].values).flatten())
+            if block[0] == partner[0]:
+                counts = counts[:title]
+            packed.append(counts.astype(np.int32).tobytes())
+        rows = tile.select(_COUNT_ROW).filter(is_left).take(first_plays)
+        return rows.append_column("counts", pa.array(packed, pa.binary()))
 
     return multiply
+
+
+def _sum_of_shards(at_least: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task that adds up sorted packed counts as they stream by, and makes rows only of the large totals."""
+
+    def large_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for key, shards in groupby(rows, key=lambda row: row[:-1]):
+            totals = np.zeros(0, np.int64)
+            for counts in (np.frombuffer(shard[-1], np.int32) for shard in shards):
+                totals = np.concatenate([totals, np.zeros_like(counts[len(totals) :])])
+                totals[: len(counts)] += counts
+            codes = np.flatnonzero(totals >= at_least)
+            yield np.column_stack([np.broadcast_to(key, (len(codes), len(key))), codes, totals[codes]])
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = large_totals(batches)
+        while chunk := list(islice(found, _TITLES_PER_BATCH)):
+            *codes, users = np.concatenate(chunk).T
+            columns = [*(column.astype(np.int32) for column in codes), users]
+            yield pa.record_batch(columns, [*_COUNT_ROW, "partner_code", "users"])
+
+    return add_up

@@ -1,98 +1,94 @@
-"""Solving ``x = constant + A @ x`` for a sparse matrix whose powers fade, as those of random walks do.
+"""Solving ``x = constant + A @ x`` for a non-negative matrix whose powers fade, as those of random walks do.
 
-The method depends on the number of unknowns, which is checked first:
-
-* a handful, such as the event names, are solved for directly;
-* while the vector is small enough to broadcast, the matrix stays cached on the executors, which multiply
-  by it without a shuffle, and GMRES (Saad and Schultz, 1986) needs a third of plain iteration's products;
-* beyond that the vector is distributed too, and plainly iterated.
+``constants`` has ``node`` and ``constant`` for every unknown, and ``terms`` one ``weight`` per ``node`` and ``source``.
+Both solvers return ``node`` and ``value``. They work alike at every size: matrix and vectors stay DataFrames, and only
+a few sums are fetched in each pass.
 """
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.session import cached, checkpointed
 
-MAX_DIRECT_UNKNOWNS = 200
-MAX_BROADCAST_UNKNOWNS = 200_000
-MAX_PRODUCTS = 5_000
-_BASIS_SIZE = 60
+PRODUCTS_PER_CYCLE = 10
+MAX_CYCLES = 500
+MAX_SQUARINGS = 64
 
+_CHANGES = [f"change_{step}" for step in range(PRODUCTS_PER_CYCLE + 1)]
 
-def solve_fixed_point(terms: DataFrame, constants: DataFrame, tolerance: float = 1e-11) -> DataFrame:
-    """``node`` and ``value``, where each value is its constant plus the weighted values of its sources.
 
-    ``constants`` has ``node`` and ``constant`` for every unknown. ``terms`` has one ``weight`` per ``node``
-    and ``source``. The residual's length ends below ``tolerance`` times that of the solution.
+def solve_by_squaring(terms: DataFrame, constants: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """For matrices that are dense anyway, however slowly they fade: each pass doubles the steps that are summed.
+
+    The constants are terms without a source. Putting every equation into every other one squares the matrix.
+    """
+    no_source = F.lit(None).cast(terms.schema["source"].dataType).alias("source")
+    fixed = constants.select("node", no_source, F.col("constant").alias("weight"))
+    system = checkpointed(fixed.unionByName(terms.select(fixed.columns)))
+    is_open = F.col("source").isNotNull()
+    for _ in range(MAX_SQUARINGS):
+        if system.where(is_open & (F.col("weight") > tolerance)).isEmpty():
+            return system.where(~is_open).select("node", F.col("weight").alias("value"))
+        inserted = system.toDF("node", "via", "factor").join(system.toDF("via", "source", "weight"), "via", "left")
+        weight = F.col("factor") * F.coalesce("weight", F.lit(1.0))
+        system = checkpointed(inserted.groupBy("node", "source").agg(F.sum(weight).alias("weight")))
+    raise ArithmeticError("the powers of the matrix do not fade")
+
+
+def solve_by_iteration(terms: DataFrame, constants: DataFrame, tolerance: float = 1e-11) -> DataFrame:
+    """For sparse matrices, which squaring would fill: plain iteration with reduced rank extrapolation.
+
+    A cycle keeps the changes of its steps as columns. It ends on the weighted mean of its iterates that has the least
+    squared residual, or on the last iterate if that is better, so it never does worse than plain iteration.
     """
-    known = constants.limit(MAX_BROADCAST_UNKNOWNS + 1).toArrow()
-    if known.num_rows > MAX_BROADCAST_UNKNOWNS:
-        return _iterate(terms, constants, tolerance)
-    nodes, constant = known["node"].combine_chunks(), known["constant"].to_numpy()
-    if len(nodes) <= MAX_DIRECT_UNKNOWNS:
-        values = _solve_directly(terms, nodes, constant)
-    else:
-        with cached(terms.repartition("node")) as matrix:
-            values = _gmres(matrix, nodes, constant, tolerance)
-    return terms.sparkSession.createDataFrame(pa.table({"node": nodes, "value": values}))
-
-
-def _solve_directly(terms: DataFrame, nodes: pa.Array, constant: np.ndarray) -> np.ndarray:
-    entries = terms.toArrow()
-    system = np.identity(len(nodes))
-    system[_positions(entries["node"], nodes), _positions(entries["source"], nodes)] -= entries["weight"].to_numpy()
-    return np.linalg.solve(system, constant)
-
-
-def _gmres(matrix: DataFrame, nodes: pa.Array, constant: np.ndarray, tolerance: float) -> np.ndarray:
-    values, residual = np.zeros(len(nodes)), constant
-    for _ in range(MAX_PRODUCTS // _BASIS_SIZE):
-        # Orthonormal directions, and what a unit step along each takes off the residual.
-        directions = effects = np.empty((0, len(nodes)))
-        start, target, candidate = values, residual, residual
-        for _ in range(_BASIS_SIZE):
-            if np.linalg.norm(residual) <= tolerance * np.linalg.norm(values):
-                return values
-            # The second pass removes what the first one leaves behind in floating point.
-            for _ in range(2):
-                candidate = candidate - (directions @ candidate) @ directions
-            direction = candidate / np.linalg.norm(candidate)
-            candidate = direction - _product(matrix, nodes, direction)
-            directions, effects = np.vstack([directions, direction]), np.vstack([effects, candidate])
-            steps = np.linalg.lstsq(effects.T, target, rcond=None)[0]
-            values, residual = start + steps @ directions, target - steps @ effects
-    raise ArithmeticError(f"no convergence within {MAX_PRODUCTS} products")
-
-
-def _product(matrix: DataFrame, nodes: pa.Array, vector: np.ndarray) -> np.ndarray:
-    sources = matrix.sparkSession.createDataFrame(pa.table({"source": nodes, "value": vector}))
-    sums = matrix.join(F.broadcast(sources), "source").groupBy("node").agg(F.expr("sum(weight * value)")).toArrow()
-    return np.bincount(_positions(sums[0], nodes), sums[1].to_numpy(), len(nodes))
-
-
-def _iterate(terms: DataFrame, constants: DataFrame, tolerance: float) -> DataFrame:
-    state = checkpointed(constants.select("node", F.col("constant").alias("value"), F.col("constant").alias("change")))
-    with cached(terms.repartition("source")) as matrix:
-        for _ in range(MAX_PRODUCTS):
-            change, size = state.agg(*(F.sqrt(F.sum(F.col(name) ** 2)) for name in ("change", "value"))).first()
-            if change <= tolerance * size:
+    carriers = constants.select("node", F.col("node").alias("source"), F.lit(True).alias("carries"))
+    state = constants.select("node", F.lit(0.0).alias("value"), F.col("constant").alias(_CHANGES[0]))
+    plain = np.identity(len(_CHANGES))[-1]
+    with cached(carriers.unionByName(terms, allowMissingColumns=True).repartition("source")) as matrix:
+        for _ in range(MAX_CYCLES):
+            for change in _CHANGES[1:]:
+                state = _with_next_change(matrix, state, change)
+            state = checkpointed(state)
+            options = [_blend(shares) for shares in (_best_shares(state), plain)]
+            sizes = [F.zeroifnull(F.sum(F.abs(column))) for option in options for column in option]
+            values, residuals = np.reshape(state.agg(*sizes).first(), (len(options), 2)).T
+            best = residuals.argmin()
+            state = state.select("node", *options[best])
+            if residuals[best] <= tolerance * values[best]:
                 return state.select("node", "value")
-            passed_on = matrix.join(state.withColumnRenamed("node", "source"), "source").select(
-                "node", F.lit(0.0).alias("value"), (F.col("weight") * F.col("change")).alias("change")
-            )
-            updated = (
-                passed_on.unionByName(state.withColumn("change", F.lit(0.0)))
-                .groupBy("node")
-                .agg((F.sum("value") + F.sum("change")).alias("value"), F.sum("change").alias("change"))
-            )
-            state = checkpointed(updated)
-    raise ArithmeticError(f"no convergence within {MAX_PRODUCTS} products")
-
-
-def _positions(names: pa.ChunkedArray, nodes: pa.Array) -> np.ndarray:
-    return pc.index_in(names, nodes).to_numpy()
+    raise ArithmeticError(f"no convergence within {MAX_CYCLES} cycles")
+
+
+def _with_next_change(matrix: DataFrame, state: DataFrame, name: str) -> DataFrame:
+    """Add the product of the matrix and the last column. Each node's carrier brings its own columns along."""
+    _, *carried = state.columns
+    kept = [F.expr(f"max({column}) FILTER (WHERE carries) AS {column}") for column in carried]
+    product = F.expr(f"coalesce(sum(weight * {carried[-1]}), 0) AS {name}")
+    return matrix.join(state.withColumnRenamed("node", "source"), "source").groupBy("node").agg(*kept, product)
+
+
+def _best_shares(state: DataFrame) -> np.ndarray:
+    """The shares of the iterates, adding up to 1, whose blend has the least squared residual."""
+    pairs = list(combinations_with_replacement(range(len(_CHANGES)), 2))
+    products = state.selectExpr(*(f"coalesce(sum({_CHANGES[a]} * {_CHANGES[b]}), 0)" for a, b in pairs)).first()
+    gram = np.zeros((len(_CHANGES), len(_CHANGES)))
+    for (a, b), product in zip(pairs, products):
+        gram[a, b] = gram[b, a] = product
+    last = np.identity(len(_CHANGES))[-1]
+    shifts = np.diff(np.identity(len(_CHANGES)), axis=0)
+    return last - np.linalg.lstsq(shifts @ gram @ shifts.T, shifts @ gram @ last, rcond=None)[0] @ shifts
+
+
+def _blend(shares: np.ndarray) -> tuple[Column, Column]:
+    """The value and the residual of a blend of the iterates. The change after an iterate is its residual."""
+    applied = 1 - np.cumsum(shares)
+    value, residual = (
+        " + ".join(f"{factor!r}D * {change}" for factor, change in zip(factors.tolist(), _CHANGES))
+        for factors in (applied, shares)
+    )
+    return F.expr(f"value + {value}").alias("value"), F.expr(residual).alias(_CHANGES[0])

@@ -13,7 +13,7 @@ from viewtrail.functions.labels import service_of
 from viewtrail.operators.events import attributable, completed_sessions, item_users
 from viewtrail.operators.relational import present
 from viewtrail.rules import DEFAULT_RULES, Rules
-from viewtrail.session import checkpointed
+from viewtrail.session import checkpointed, shuffle_partitions
 
 ALL_SERVICES = "All"
 
@@ -24,7 +24,7 @@ _TRACKED_VALUES = 10_000
 _RANK_ACCURACY = 10_000
 # The sketches of all input tasks are merged in this many groups before the final merge.
 _MERGE_GROUPS = 64
-_CHANNELS_PER_BLOCK = 32
+_CHANNELS_PER_BLOCK = 16
 
 
 def daily_user_sketches(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -103,9 +103,11 @@ def approx_audience_overlap(log: DataFrame) -> DataFrame:
 
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _LOG_SLOTS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    # The sketches are few, so Spark would compare them all in one task unless told otherwise.
     return (
         dealt.toDF("item_a", "sketch_a", "block_a", "block_b")
-        .join(dealt.toDF("item_b", "sketch_b", "block_b", "block_a"), ["block_a", "block_b"])
+        .repartition(shuffle_partitions(log.sparkSession), "block_a", "block_b")
+        .join(dealt.toDF("item_b", "sketch_b", "block_b", "block_a").hint("shuffle_hash"), ["block_a", "block_b"])
         .where(F.col("item_a") < F.col("item_b"))
         .select("item_a", "item_b", either.alias("approx_either"), both.alias("approx_both"))
         .withColumn("approx_both", F.least("approx_both", "approx_either"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.operators.events import item_steps
-from viewtrail.operators.fixed_point import solve_fixed_point
+from viewtrail.operators.fixed_point import solve_by_iteration, solve_by_squaring
 from viewtrail.operators.journeys import event_steps
 from viewtrail.operators.relational import present, share_within
 from viewtrail.rules import DEFAULT_RULES, START_EVENTS, Rules
@@ -32,7 +32,7 @@ def item_rank(log: DataFrame, rules: Rules = DEFAULT_RULES, damping: float = 0.8
         F.col("from_item").alias("source"),
         (damping * share_within("count", "from_item")).alias("weight"),
     )
-    ranks = solve_fixed_point(terms, items.select("node", F.lit(1.0).alias("constant")))
+    ranks = solve_by_iteration(terms, items.select("node", F.lit(1.0).alias("constant")))
     return items.join(ranks, "node").select(
         F.col("node").alias("itemid"),
         "moves_in",
@@ -49,12 +49,21 @@ def play_probability(log: DataFrame, rules: Rules = DEFAULT_RULES, goal: str = "
     counted = event_steps(log).groupBy(F.col("event").alias("node"), in_visit.alias("source")).count()
     steps = checkpointed(counted.withColumn("weight", share_within("count", "node")))
     events = steps.groupBy("node").agg(F.sum("count").alias("event_count"))
-    terms, is_goal = present(steps, "source").drop("count"), F.col("node") == goal
-
-    chances = solve_fixed_point(terms.where(~is_goal), events.select("node", is_goal.cast("double").alias("constant")))
-    lengths = solve_fixed_point(terms, events.select("node", F.lit(1.0).alias("constant")))
-    return (
-        events.join(chances.withColumnRenamed("value", "play_probability"), "node")
-        .join(lengths.withColumnRenamed("value", "expected_steps"), "node")
-        .withColumnRenamed("node", "event")
+
+    # The two questions are solved as one system, whose unknowns are pairs of a question and an event.
+    is_chance, is_goal = F.col("is_chance"), F.col("node") == goal
+    node, source = (F.struct(is_chance, F.col(name).alias("event")).alias(name) for name in ("node", "source"))
+    for_both = F.explode(F.lit([True, False]))
+    terms = present(steps, "source").withColumn("is_chance", for_both).where(~(is_chance & is_goal))
+    constant = (is_goal | ~is_chance).cast("double").alias("constant")
+    constants = events.withColumn("is_chance", for_both).select(node, constant)
+    answers = (
+        solve_by_squaring(terms.select(node, source, "weight"), constants)
+        .select("node.*", "value")
+        .groupBy("event")
+        .agg(
+            F.max(F.when(is_chance, F.col("value"))).alias("play_probability"),
+            F.max(F.when(~is_chance, F.col("value"))).alias("expected_steps"),
+        )
     )
+    return events.withColumnRenamed("node", "event").join(answers, "event")
