@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, decode_by_hand, delivered_rows, frame_of, read_rows
 from viewtrail import schemas
-from viewtrail.functions import literals
+from viewtrail.functions import literals, parsing
 from viewtrail.operators import cleaning
 from viewtrail.queries import cleaning as queries
 from viewtrail.sources.tables import Tables
@@ -97,3 +97,9 @@ def raw_lines(draw):
 def test_generated_lines_decode_as_in_python(spark, lines):
     records = cleaning.decode_log_records(frame_of(spark, numbered(lines), schemas.LOG_LINES))
     assert_same_rows(records.drop("line"), expected_records(numbered(lines)))
+
+
+def test_a_number_with_a_unit_or_in_hexadecimal_is_unreadable(spark):
+    numbers = {"30d": None, "5F ": None, "1.d": None, "0x1p3": None, "1e3": 1000.0, " 1,5": 1.5, "inf": float("inf")}
+    texts = spark.createDataFrame([(text,) for text in numbers], "text string")
+    assert dict(texts.select("text", parsing.decimal_number(F.col("text"))).collect()) == numbers

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 _SESSION_TIME = r"\A[^:]*:((?!0000)\d{4}(?::\d\d){2}:(?:[01]\d|2[0-3])(?::[0-5]\d){2})(?::|\z)"
 _MILLIS_FIELD = 8
 
+# Spark's cast also reads Java's "30d", "5f" and "0x1p3". From a box, "30d" is hardly 30 seconds.
+_JAVA_NOTATION = r"(?i)[\d.,][dfx]"
+
 # The export separates fields by a tab, or by a backslash and a "t" where the tab was escaped.
 _REGISTRY_SEPARATOR = r"\t|\\t"
 _WHOLE_NUMBER = r"\A *([+-]?\d+) *\z"
@@ -16,7 +19,7 @@ _ADDRESS_LENGTH = 12
 
 def decimal_number(text: Column) -> Column:
     """A number written with a decimal point or a decimal comma."""
-    return F.replace(F.trim(text), F.lit(","), F.lit(".")).try_cast("double")
+    return F.when(~text.rlike(_JAVA_NOTATION), F.replace(F.trim(text), F.lit(","), F.lit(".")).try_cast("double"))
 
 
 def play_seconds(text: Column) -> Column:

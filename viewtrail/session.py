@@ -18,10 +18,11 @@ CONCURRENT_ACTIONS = 6
 
 Result = TypeVar("Result")
 
-_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A cached frame gets as many partitions as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Keeps the state of per-user streams off the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -80,14 +81,8 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached for the length of a ``with`` block, in as many partitions as its size calls for."""
-    conf = frame.sparkSession.conf
-    before = conf.get(_COALESCE_CACHES)
-    conf.set(_COALESCE_CACHES, "true")
-    try:
-        frame.persist()
-    finally:
-        conf.set(_COALESCE_CACHES, before)
+    """Keep ``frame`` cached for the length of a ``with`` block."""
+    frame.persist()
     try:
         yield frame
     finally:
