@@ -73,6 +73,20 @@ def stored_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def unreadable(paths):
+    """Fill files with made-up bytes for the length of a ``with`` block, so that any job that reads them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def rows_of(result):
     """The rows of a DataFrame, an Arrow table or a list, as tuples."""
     if isinstance(result, list):

@@ -75,6 +75,17 @@ def test_flat_and_weekly_logs_read_alike_and_take_appends(spark, tmp_path, first
     assert ("PartitionFilters: []" in final_plan(lake.log_around(days))) == (first_write is Lake.write)
 
 
+def test_a_plain_append_follows_the_layout_that_it_finds(spark, tmp_path):
+    rows, lake = [event("u", "a", 0), event("v", "b", 40 * DAY), event("w", "c", None)], Lake(spark, str(tmp_path))
+    lake.write_events(frame_of(spark, rows[:1]), "log")
+    lake.write(frame_of(spark, rows[:1]), "other", partition_by=["event", "userid"])
+    for name in ("log", "other"):
+        lake.write(frame_of(spark, rows[1:]), name, "append")
+        with pytest.raises(ValueError, match="partitioned by"):
+            lake.write(frame_of(spark, rows), name, "append", partition_by=["appname"])
+        assert_same_rows(lake.read(name, schemas.LOG), rows)
+
+
 def test_overwriting_events_leaves_no_old_week(spark, tmp_path):
     lake, rows = Lake(spark, str(tmp_path)), [event("u", "e", 0), event("u", "e", 40 * DAY)]
     with spark_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
@@ -114,6 +125,34 @@ def test_a_load_with_doubled_rows_is_repeated_and_then_reported(spark, warehouse
         warehouse.write(spark.range(2), "t")
 
 
+@pytest.mark.parametrize("warehouse", ["database"], indirect=True)
+def test_an_append_never_becomes_an_overwrite(spark, warehouse, monkeypatch):
+    warehouse.write(spark.range(1000), "t")
+    monkeypatch.setattr(JdbcWarehouse, "exists", lambda self, name: False)
+    with pytest.raises(RuntimeError, match="should hold 5 rows"):
+        warehouse.write(spark.range(5), "t", "append")
+    assert warehouse.read("t").count() == 1005
+
+
+def test_an_unreachable_database_is_not_taken_for_an_empty_one(spark):
+    with pytest.raises(Exception, match="not found|FAILED_JDBC"):
+        JdbcWarehouse(spark, "jdbc:derby:memory:never_created").exists("t")
+
+
+@pytest.mark.parametrize("warehouse", ["database"], indirect=True)
+def test_a_skewed_table_is_read_in_even_parts(spark, warehouse):
+    warehouse.write(frame_of(spark, [("shared", 10**9)] + [("same", 1)] * 3000, PAIRS), "t")
+    parts = [row["count"] for row in warehouse.read("t").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 3001 and max(parts) < 1.5 * 3001 / warehouse.connections
+
+
+@pytest.mark.parametrize("warehouse", ["database"], indirect=True)
+def test_a_table_that_others_made_takes_appends_and_is_split_by_a_measure(spark, warehouse):
+    spark.range(40).write.jdbc(warehouse.url, "t")
+    warehouse.write(spark.range(40, 80), "t", "append")
+    assert_same_rows(warehouse.read("t", split_on="id"), spark.range(80))
+
+
 def test_a_password_is_never_printed(spark):
     # Made-up credentials.
     assert "hunter2" not in repr(JdbcWarehouse(spark, "jdbc:x://host?password=hunter2", password="hunter2"))
@@ -134,6 +173,14 @@ def test_an_upsert_replaces_all_rows_of_its_keys_once(spark, tmp_path):
     assert len(table.superseded()) == 4 and table.has("first")
 
 
+def test_a_growing_table_is_compacted_ever_more_rarely(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("viewtrail.sources.stored.COMPACT_AFTER", 1)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], compact_after=None)
+    for number in range(9):
+        table.upsert(frame_of(spark, [(str(number), number)], PAIRS), str(number))
+    assert len(list(tmp_path.glob("_commits/*.snapshot.snapshot"))) == 2 and table.read().count() == 9
+
+
 def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
     table.replace(frame_of(spark, [("a", 1)], PAIRS))

@@ -15,18 +15,14 @@ from viewtrail.sources.warehouse import Warehouse
 
 
 class Source(NamedTuple):
-    """A published table, and the column by which tasks share reading it from a database.
-
-    With ``condense`` it stands for an aggregate of that table, computed once for all summaries that use it.
-    """
+    """A published table, or with ``condense`` an aggregate of it, computed once for all summaries that use it."""
 
     table: str
-    split_on: str
     condense: Callable[[DataFrame], DataFrame] | None = None
 
-    def open(self, warehouse: Warehouse) -> DataFrame:
-        """The source's rows."""
-        rows = warehouse.read(self.table, self.split_on)
+    def open(self, warehouse: Warehouse, events: DataFrame) -> DataFrame:
+        """The source's rows. The largest table is not read again but given as ``events``."""
+        rows = events if self.table == _EVENTS.table else warehouse.read(self.table)
         return checkpointed(self.condense(rows)) if self.condense else rows
 
 
@@ -37,14 +33,15 @@ class Summary(NamedTuple):
     sources: list[Source]
 
 
-_EVENTS = Source("dw_base_svc", "hour")
+_EVENT_COLUMNS = ("userid", "itemid", "realtimeplaying", "sessiontimestamp", "service", "hour", "weekday")
+_EVENTS = Source("dw_base_svc")
 _HOURS = _EVENTS._replace(condense=partial(summaries.time_profile, period="hour"))
 _WEEKDAYS = _EVENTS._replace(condense=partial(summaries.time_profile, period="weekday"))
 _ITEMS = _EVENTS._replace(condense=summaries.item_totals)
-_SERVICE_COUNTS = Source("dw_user_service_cnt", "total_events")
+_SERVICE_COUNTS = Source("dw_user_service_cnt")
 
 SUMMARIES = {
-    "dw_active_days_summary": Summary(summaries.active_days_summary, [Source("dw_active_days", "active_days")]),
+    "dw_active_days_summary": Summary(summaries.active_days_summary, [Source("dw_active_days")]),
     "dw_events_by_hour": Summary(partial(summaries.events_by, period="hour"), [_HOURS]),
     "dw_usage_by_hour": Summary(partial(summaries.usage_by, period="hour"), [_HOURS]),
     "dw_events_by_weekday": Summary(partial(summaries.events_by, period="weekday"), [_WEEKDAYS]),
@@ -55,13 +52,13 @@ SUMMARIES = {
     "dw_total_events_by_service": Summary(summaries.total_events_by_service, [_SERVICE_COUNTS]),
     "dw_avg_ratio_by_service": Summary(summaries.avg_ratio_by_service, [_SERVICE_COUNTS]),
     "dw_vod_conv": Summary(
-        partial(summaries.funnel_conversion, funnel=VOD_FUNNEL), [Source("dw_vod_funnel_user", "enter_vod")]
+        partial(summaries.funnel_conversion, funnel=VOD_FUNNEL), [Source("dw_vod_funnel_user")]
     ),
     "dw_iptv_conv": Summary(
-        partial(summaries.funnel_conversion, funnel=IPTV_FUNNEL), [Source("dw_iptv_funnel_user", "enter_iptv")]
+        partial(summaries.funnel_conversion, funnel=IPTV_FUNNEL), [Source("dw_iptv_funnel_user")]
     ),
     "dw_user_segment_summary": Summary(
-        summaries.user_segment_summary, [Source("dw_features", "days"), Source("dw_inactive_hard", "days")]
+        summaries.user_segment_summary, [Source("dw_features"), Source("dw_inactive_hard")]
     ),
 }
 
@@ -78,7 +75,7 @@ _FIRST_SUMMARIES = {
 
 def refresh_summaries(warehouse: Warehouse) -> None:
     """Replace all summaries, whether or not they exist. The first failure stops the job and is raised."""
-    _build(warehouse, SUMMARIES, "overwrite")
+    _build(warehouse, warehouse.fetch(_EVENTS.table, *_EVENT_COLUMNS), SUMMARIES, "overwrite")
 
 
 def create_summaries(warehouse: Warehouse) -> DataFrame:
@@ -90,14 +87,15 @@ def create_summaries(warehouse: Warehouse) -> DataFrame:
     existing = [name for name in SUMMARIES if warehouse.exists(name)]
     if existing:
         raise FileExistsError(f"summaries exist already, refresh them instead: {', '.join(existing)}")
-    _build(warehouse, _FIRST_SUMMARIES, "error")
-    return summaries.hour_service_counts(_EVENTS.open(warehouse))
+    events = warehouse.fetch(_EVENTS.table, *_EVENT_COLUMNS)
+    _build(warehouse, events, _FIRST_SUMMARIES, "error")
+    return summaries.hour_service_counts(events)
 
 
-def _build(warehouse: Warehouse, wanted: Mapping[str, Summary], mode: str) -> None:
+def _build(warehouse: Warehouse, events: DataFrame, wanted: Mapping[str, Summary], mode: str) -> None:
     # Opening every source first means that a missing one fails the job before anything is written.
     needed = list({source for summary in wanted.values() for source in summary.sources})
-    opened = run_concurrently(warehouse.spark, [partial(source.open, warehouse) for source in needed])
+    opened = run_concurrently(warehouse.spark, [partial(source.open, warehouse, events) for source in needed])
     published = dict(zip(needed, opened))
 
     def build(name: str) -> None:

@@ -61,7 +61,7 @@ def dataset_rows(**datasets: DataFrame) -> DataFrame:
 
 def behavior_checksums(warehouse: Warehouse) -> DataFrame:
     """The rows, distinct users and control sum of each behaviour table."""
-    tables = run_concurrently(warehouse.spark, [partial(warehouse.read, *table) for table in CONTROL_COLUMNS.items()])
+    tables = run_concurrently(warehouse.spark, [partial(warehouse.read, name) for name in CONTROL_COLUMNS])
     return union_all(
         table.agg(
             F.lit(name).alias("table_name"),

@@ -30,6 +30,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def describe_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """The name, size and modification time of everything directly inside ``folder``, in order."""
+    file_system, location = resolve(spark, folder)
+    statuses = file_system.listStatus(location)
+    return sorted((status.getPath().getName(), status.getLen(), status.getModificationTime()) for status in statuses)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be seen half written."""
     file_system, location = resolve(spark, path)

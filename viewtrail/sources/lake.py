@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from viewtrail import schemas
+from viewtrail.functions.clock import week_start
 from viewtrail.sources.days import WEEK, Days, clustered_by_week
-from viewtrail.sources.files import exists, join_path, list_names
+from viewtrail.sources.files import exists, join_path, list_names, touch
+
+_GENERATION = "_generation"
 
 
 @dataclass(frozen=True)
@@ -31,21 +35,34 @@ class Lake:
         """Whether a stream writes the dataset. Spark then reads only the files that the stream committed."""
         return exists(self.spark, join_path(self.path(name), "_spark_metadata"))
 
+    def generation(self, name: str) -> str:
+        """A name that changes whenever the dataset is replaced, but not when it is appended to."""
+        markers = [entry for entry in list_names(self.spark, self.path(name)) if entry.startswith(_GENERATION)]
+        return max(markers, default=_GENERATION)
+
     def write(
         self, frame: DataFrame, name: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
     ) -> None:
-        """Store ``frame`` under ``name``; ``mode`` is overwrite, append, ignore or error."""
+        """Store ``frame`` under ``name``; ``mode`` is overwrite, append, ignore or error.
+
+        Readers would miss files that lie outside a dataset's layout, so an append follows the layout that it finds.
+        """
+        mode = mode.lower()
+        if mode == "append":
+            frame, partition_by = self._fitted(frame, name, list(partition_by))
         # Whatever the session prefers, an overwrite must not leave old partitions behind.
         writer = frame.write.mode(mode).option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self.path(name))
+        if mode == "overwrite":
+            touch(self.spark, join_path(self.path(name), f"{_GENERATION}-{uuid.uuid4().hex}"))
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """Load exactly the declared columns of the dataset ``name``."""
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def write_events(self, events: DataFrame, name: str, mode: str = "overwrite") -> None:
-        """Store events in one folder per week. What is appended to a flat dataset stays flat."""
-        if mode == "append" and exists(self.spark, self.path(name)) and not self._is_weekly(name):
+        """Store events in one folder per week. An append keeps any other layout that it finds."""
+        if mode == "append" and self._layout(name) is not None:
             self.write(events, name, mode)
         else:
             self.write(clustered_by_week(events, "sessiontimestamp"), name, mode, partition_by=[WEEK])
@@ -54,12 +71,16 @@ class Lake:
         """The cleaned events."""
         return self.read(self.log_name, schemas.LOG)
 
+    def log_in_weeks(self, days: Days) -> DataFrame:
+        """The cleaned events of the weeks that hold ``days``. Of a weekly log, no other folder is read."""
+        events = self.spark.read.schema(schemas.LOG).parquet(self.path(self.log_name))
+        if not self._is_weekly(self.log_name):
+            events = events.withColumn(WEEK, week_start("sessiontimestamp"))
+        return events.where(days.in_weeks()).select(*schemas.LOG.names)
+
     def log_around(self, days: Days) -> DataFrame:
         """The cleaned events of ``days``, and perhaps a few more."""
-        events = self.spark.read.schema(schemas.LOG).parquet(self.path(self.log_name))
-        if self._is_weekly(self.log_name):
-            events = events.where(days.in_weeks())
-        return events.where(days.may_touch("sessiontimestamp")).select(*schemas.LOG.names)
+        return self.log_in_weeks(days).where(days.may_touch("sessiontimestamp"))
 
     def users(self) -> DataFrame:
         """The subscriber registry."""
@@ -69,5 +90,24 @@ class Lake:
         """The events of registered subscribers, with device type and tenure."""
         return self.read(self.enriched_name, schemas.ENRICHED)
 
+    def _fitted(self, frame: DataFrame, name: str, wanted: list[str]) -> tuple[DataFrame, list[str]]:
+        """``frame`` and the partition columns with which it can be appended to the dataset."""
+        if self.is_streamed(name):
+            raise ValueError(f"{self.path(name)} is fed by a stream; its readers would miss appended rows")
+        layout = self._layout(name)
+        if layout is None or layout == wanted:
+            return frame, wanted
+        if wanted:
+            raise ValueError(f"{self.path(name)} is partitioned by {layout}, not by {wanted}")
+        needs_week = WEEK in layout and WEEK not in frame.columns
+        return clustered_by_week(frame, "sessiontimestamp") if needs_week else frame, layout
+
+    def _layout(self, name: str) -> list[str] | None:
+        """The dataset's partition columns, or None if it has no data files."""
+        entries = [entry for entry in list_names(self.spark, self.path(name)) if not entry.startswith(("_", "."))]
+        if folder := next((entry for entry in entries if "=" in entry), None):
+            return [folder.partition("=")[0], *(self._layout(join_path(name, folder)) or [])]
+        return [] if entries else None
+
     def _is_weekly(self, name: str) -> bool:
-        return any(entry.startswith(f"{WEEK}=") for entry in list_names(self.spark, self.path(name)))
+        return self._layout(name) == [WEEK]

@@ -19,6 +19,7 @@ from viewtrail.sources import files
 from viewtrail.sources.days import WEEK, Days, clustered_by_week
 
 REMOVED = "_removed"
+COMPACT_AFTER = 50
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -63,13 +64,16 @@ class Journal:
 
     def around(self, rows: DataFrame, label: str, margin_days: int = 0) -> DataFrame:
         """What batches other than ``label`` hold for the days of ``rows``, and perhaps a little more."""
-        weeks = self._weeks()
-        if not weeks:
+        if not self._weeks():
             return self.read()
         days = Days.of(rows, self.time, margin_days)
+        return self.in_weeks(days, label).where(days.may_touch(self.time))
+
+    def in_weeks(self, days: Days, label: str) -> DataFrame:
+        """What batches other than ``label`` hold for the weeks of ``days``."""
         wanted = {f"{WEEK}={week or _NULL_PARTITION}" for week in days.weeks}
-        stored = self._scan([week for week in weeks if week in wanted])
-        return stored.where((F.col("batch") != label) & days.may_touch(self.time)).select(*self.schema.names)
+        stored = self._scan([week for week in self._weeks() if week in wanted])
+        return stored.where(F.col("batch") != label).select(*self.schema.names)
 
     def _weeks(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.folder) if name.startswith(f"{WEEK}=")]
@@ -93,15 +97,16 @@ class KeyedTable:
 
     Each write goes to a new folder ``version=N`` and counts only once its marker is in ``_commits``, so
     readers see the table before or after it, never in between. Readers lay the changes over the latest
-    snapshot; after ``compact_after`` upserts a new snapshot is taken. Old versions are never removed
-    here, as someone may still be reading them; `superseded` lists them.
+    snapshot; after ``compact_after`` upserts a new snapshot is taken. A table that grows with every upsert sets
+    it to None, and is compacted whenever its number of writes has doubled, so that the cost per upsert stays level.
+    Old versions are never removed here, as someone may still be reading them; `superseded` lists them.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str]
-    compact_after: int | None = 50
+    compact_after: int | None = COMPACT_AFTER
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -120,7 +125,8 @@ class KeyedTable:
         if self.has(label):
             return
         self._commit(rows, "changes", label)
-        if self.compact_after is not None and len(self._current()) > self.compact_after:
+        current = self._current()
+        if len(current) > (self.compact_after or max(COMPACT_AFTER, current[0].version)):
             self.compact()
 
     def compact(self) -> None:
