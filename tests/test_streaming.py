@@ -1,6 +1,7 @@
 """Live tables end the same however events are split into batches, ordered, or interrupted."""
 
 import os
+from concurrent.futures import ALL_COMPLETED
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,14 +17,16 @@ from tests.support import (
     event,
     frame_of,
     stored_files,
+    unreadable,
     write_landing,
     write_tables,
 )
-from viewtrail import Lake, schemas
+from viewtrail import Lake, schemas, session
 from viewtrail.functions.clock import DAY
 from viewtrail.plans.loading import merge_resent_events
 from viewtrail.queries import streams
 from viewtrail.queries.cleaning import ENRICH_LOG_SQL
+from viewtrail.sources.stored import Journal, KeyedTable
 from viewtrail.streaming import ingest
 from viewtrail.streaming.base import watch_log
 from viewtrail.streaming.counters import HourlyUsage, TrendingItems, UserTotals
@@ -76,6 +79,76 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, feed, tmp_path, kind
     assert_matches_sql(result, LIVE_TABLES[kind], write_tables(tmp_path / "all", lake_log=rows))
 
 
+FIRST_BATCH = [
+    event("completed", "StartChannel", 0, "7"),
+    event("broken", "StartChannel", 0, "7"),
+    event("broken", "StopChannel", 50, "7"),
+    event("overnight", "PlayVOD", DAY - 10, "7"),
+]
+LATE_BATCH = [
+    event("completed", "StopChannel", 50, "7", played=50),
+    event("broken", "GetDRMKeyFailed", 20, "7"),
+    event("overnight", "StopVOD", DAY + 10, "7"),
+    FIRST_BATCH[1],
+]
+# The folders that each live table writes to in a batch.
+WRITES = {
+    HourlyUsage: ["partials", "hours"],
+    UserTotals: ["users"],
+    TrendingItems: ["slots", "charts"],
+    DistinctEvents: ["events"],
+    FailedStarts: ["signals", "alerts"],
+    PairedSessions: ["sessions", "edges", "events"],
+    Visits: ["visits", "fragments"],
+}
+
+
+@pytest.mark.parametrize("kind, failing", [(kind, name) for kind, names in WRITES.items() for name in names])
+def test_any_one_write_may_fail_while_the_others_finish(spark, feed, tmp_path, monkeypatch, kind, failing):
+    def sabotaged(write):
+        def attempt(store, *arguments):
+            if Path(store.folder).name == failing:
+                raise RuntimeError("made-up crash")
+            write(store, *arguments)
+
+        return attempt
+
+    folder = tmp_path / "table"
+    kind(spark, str(folder)).catch_up(feed.deliver(FIRST_BATCH))
+    assert {path.name for path in folder.iterdir()} == {"_progress", *WRITES[kind]}
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="made-up crash"):
+        broken.setattr(Journal, "record", sabotaged(Journal.record))
+        broken.setattr(KeyedTable, "upsert", sabotaged(KeyedTable.upsert))
+        broken.setattr(session, "FIRST_EXCEPTION", ALL_COMPLETED)
+        kind(spark, str(folder)).catch_up(feed.deliver(LATE_BATCH))
+    result = kind(spark, str(folder)).catch_up(feed.deliver())
+    assert_matches_sql(result, LIVE_TABLES[kind], write_tables(tmp_path / "all", lake_log=FIRST_BATCH + LATE_BATCH))
+
+
+@pytest.mark.parametrize("kind", [PairedSessions, Visits])
+def test_a_batch_neither_reads_nor_rewrites_the_history_of_other_weeks(spark, tmp_path, kind):
+    table, names = kind(spark, str(tmp_path / "table")), ["StopChannel", "StartChannel"]
+    history = [event("completed", names[step % 2], -1200 * step) for step in range(1, 2000)]
+    table.apply(table.prepare(frame_of(spark, history)), "batch-0")
+    before = stored_files(table.folder)
+    with unreadable(Path(table.folder).rglob("*.parquet")):
+        table.apply(table.prepare(frame_of(spark, LATE_BATCH)), "batch-1")
+    written = [path for path in stored_files(table.folder).keys() - before.keys() if path.suffix == ".parquet"]
+    assert sum(pq.read_metadata(path).num_rows for path in written) <= 3 * len(LATE_BATCH)
+    assert_matches_sql(table.read(), LIVE_TABLES[kind], write_tables(tmp_path / "all", lake_log=history + LATE_BATCH))
+
+
+def test_a_live_table_follows_appends_but_refuses_a_rebuilt_log(spark, tmp_path):
+    lake, table = Lake(spark, str(tmp_path / "lake")), Visits(spark, str(tmp_path / "table"))
+    for mode in ("overwrite", "append"):
+        lake.write_events(frame_of(spark, FIRST_BATCH[:1]), lake.log_name, mode)
+        table.follow(lake).awaitTermination()
+    lake.write_events(frame_of(spark, FIRST_BATCH[:1]), lake.log_name)
+    with pytest.raises(ValueError, match="rebuilt"):
+        table.follow(lake)
+    assert_same_rows(table.read().select("event_count"), [(2,)])
+
+
 def test_a_late_event_completes_and_then_breaks_a_session_across_days(spark, feed, tmp_path):
     table = PairedSessions(spark, str(tmp_path / "table"))
     events = feed.deliver([event("u", "StopChannel", 30 * DAY)], [event("u", "StartChannel", 0)])

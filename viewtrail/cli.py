@@ -19,7 +19,6 @@ from viewtrail.sources import landing
 from viewtrail.sources.lake import Lake
 from viewtrail.sources.warehouse import FolderWarehouse, JdbcWarehouse, Warehouse
 from viewtrail.streaming import counters, ingest, matching, sessions
-from viewtrail.streaming.base import watch_log
 
 PASSWORD_VARIABLE = "VIEWTRAIL_DB_PASSWORD"
 
@@ -159,9 +158,8 @@ def ingest_logs(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("live_table", "--lake", "--table", "--every", "--batch-bytes", "--rules")
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current from the lake's log."""
-    lake = Lake(spark, args.lake)
-    events = watch_log(spark, lake.path(lake.log_name), maxBytesPerTrigger=args.batch_bytes)
-    _LIVE_TABLES[args.live_table](spark, args.table, args.rules).start(events, args.every).awaitTermination()
+    table = _LIVE_TABLES[args.live_table](spark, args.table, args.rules)
+    table.follow(Lake(spark, args.lake), args.every, maxBytesPerTrigger=args.batch_bytes).awaitTermination()
 
 
 @_command("query", "--tables", "--output")

@@ -6,6 +6,8 @@ two visits, so only the slots need ordering: at most 48 a day per user, however
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,15 +39,15 @@ def visit_fragments(log: DataFrame, gap_sec: int, *more: Column) -> DataFrame:
     return period_fragments(attributable(log), gap_sec, time, time, "realtimeplaying", *more)
 
 
-def merge_fragments(fragments: DataFrame, gap_sec: int, *more: Column) -> DataFrame:
-    """Join fragments, which may overlap or be whole visits, into visits numbered by ``visit_no``."""
-    in_order = Window.partitionBy("userid").orderBy("start_ts", "end_ts")
+def merge_fragments(fragments: DataFrame, gap_sec: int, *more: Column, keys: Sequence[str] = ("userid",)) -> DataFrame:
+    """Join fragments, which may overlap or be whole visits, into visits numbered by ``visit_no`` within ``keys``."""
+    in_order = Window.partitionBy(*keys).orderBy("start_ts", "end_ts")
     reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_visit = reached.isNull() | (clock.seconds_between(reached, "start_ts") > gap_sec)
     return (
         fragments.withColumn("opens_visit", opens_visit)
         .withColumn("visit_no", F.count_if("opens_visit").over(in_order))
-        .groupBy("userid", "visit_no")
+        .groupBy(*keys, "visit_no")
         .agg(
             F.min("start_ts").alias("start_ts"),
             F.max("end_ts").alias("end_ts"),

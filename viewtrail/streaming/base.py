@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewtrail import schemas
-from viewtrail.sources.files import join_path
+from viewtrail.sources.files import join_path, list_names, touch
+from viewtrail.sources.lake import Lake
 from viewtrail.sources.landing import file_stream_options
 
 
@@ -32,7 +34,8 @@ class LiveTable(ABC):
 
     Boxes deliver events days late and wrong clocks date them years ahead, so any watermark would lose
     rows. State that would then grow for ever is kept in Parquet rather than in executors' state stores,
-    and each batch reads back only the part that it touches. A replayed batch writes the same thing again.
+    and each batch reads back only the part that it touches. It reads only journals, and there only what earlier
+    batches wrote, so a replayed batch writes the same thing again whichever of its writes had finished.
     """
 
     output_mode = "append"
@@ -40,10 +43,30 @@ class LiveTable(ABC):
     def __init__(self, folder: str) -> None:
         self.folder = folder
 
-    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the stream where it last stopped; see `stream_writer` for ``every``."""
+    def start(
+        self, events: DataFrame, every: str | None = None, check: Callable[[], None] = lambda: None
+    ) -> StreamingQuery:
+        """Start the stream where it last stopped; see `stream_writer` for ``every``. ``check`` precedes each batch."""
+
+        def take_in(batch: DataFrame, number: int) -> None:
+            check()
+            self.apply(batch, f"batch-{number}")
+
         writer = stream_writer(self.prepare(events), self.folder, every).outputMode(self.output_mode)
-        return writer.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}")).start()
+        return writer.foreachBatch(take_in).start()
+
+    def follow(self, lake: Lake, every: str | None = None, **options: str | int) -> StreamingQuery:
+        """`start` on the lake's log, and fail as soon as that is rebuilt: its new files would all count again."""
+        source = self._path("_source")
+        if not list_names(lake.spark, source):
+            touch(lake.spark, join_path(source, lake.generation(lake.log_name)))
+
+        def check() -> None:
+            if list_names(lake.spark, source) != [lake.generation(lake.log_name)]:
+                raise ValueError(f"the log was rebuilt since {self.folder} began to follow it; use a new folder")
+
+        check()
+        return self.start(watch_log(lake.spark, lake.path(lake.log_name), **options), every, check)
 
     def catch_up(self, events: DataFrame) -> DataFrame:
         """Take in all events that have arrived, and return the table."""

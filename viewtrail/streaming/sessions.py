@@ -1,119 +1,117 @@
-"""Live tables of visits and viewing sessions, which late events can extend, join, complete or break."""
+"""Live tables of visits and viewing sessions, which late events can extend, join, complete or break.
 
-from __future__ import annotations
+Both are stored by user and day, and a batch corrects only the days of its own users. What crosses midnight is put
+together when the table is read. So the work of a batch does not grow with the history before it.
+"""
 
-from math import ceil
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtrail import schemas
-from viewtrail.functions.clock import DAY, date_of
+from viewtrail.functions.clock import date_of
 from viewtrail.operators.events import attributable, session_columns
+from viewtrail.operators.relational import present
 from viewtrail.operators.skew import salted_join
 from viewtrail.operators.timelines import Timelines
 from viewtrail.operators.visits import merge_fragments, visit_fragments
 from viewtrail.rules import DEFAULT_RULES, SESSION_KINDS, Rules
 from viewtrail.session import cached, run_concurrently
-from viewtrail.sources.days import Days
 from viewtrail.sources.stored import REMOVED, Journal, KeyedTable
 from viewtrail.streaming.base import LiveTable
 
+_USER_DAY = ["userid", "day"]
+
 
 class Visits(LiveTable):
-    """Every visit so far, open ones included. Stored visits merge with new events, so no events are kept."""
+    """Every visit so far, open ones included. Only totals per half hour are kept of the events."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(folder)
         schema = StructType.fromDDL(
-            "userid string, start_ts timestamp_ntz, end_ts timestamp_ntz, event_count bigint, play_sec double"
+            "userid string, day date, start_ts timestamp_ntz, end_ts timestamp_ntz, event_count bigint, play_sec double"
         )
         self._gap_sec = rules.visit_gap_sec
-        self._table = KeyedTable(spark, self._path("visits"), schema, ["userid", "start_ts"])
+        self._fragments = Journal(spark, self._path("fragments"), schema, "start_ts")
+        self._visits = KeyedTable(spark, self._path("visits"), schema, _USER_DAY, compact_after=None)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return attributable(events).select("userid", "sessiontimestamp", "realtimeplaying")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(visit_fragments(batch, self._gap_sec)) as new:
-            # A fragment lasts at most one gap, and reaches visits up to one gap away.
-            days = Days.of(new, "start_ts", margin=ceil(2 * self._gap_sec / DAY))
-            nearby = (
-                self._table.read()
-                .where(days.may_touch("start_ts", "end_ts"))
-                .join(new.select("userid").distinct(), "userid", "left_semi")
-            )
-            merged = merge_fragments(new.unionByName(nearby), self._gap_sec).drop("visit_no")
-            superseded = nearby.withColumn(REMOVED, F.lit(True))
-            self._table.upsert(merged.unionByName(superseded, allowMissingColumns=True), label)
+        with cached(visit_fragments(batch, self._gap_sec).withColumn("day", date_of("start_ts"))) as new:
+            same_days = self._fragments.around(new, label).join(new, _USER_DAY, "left_semi")
+            visits = merge_fragments(new.unionByName(same_days), self._gap_sec, keys=_USER_DAY)
+            writes = [lambda: self._visits.upsert(visits, label), lambda: self._fragments.record(new, label)]
+            run_concurrently(batch.sparkSession, writes)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return merge_fragments(self._visits.read(), self._gap_sec).drop("visit_no")
 
 
 class PairedSessions(LiveTable):
-    """Every completed viewing session so far, keyed by its opening event.
+    """Every completed viewing session so far.
 
-    A new event matters only to itself and to the event just before it. Its neighbours are among the
-    stored events of the same user and day, or are the first or last event of another of the user's days.
-    So a batch is paired with just those, and only sessions beside a new event are written or withdrawn.
+    Sessions within a day are keyed by their opening event. A new event matters only to itself and to the event just
+    before it, so only sessions beside a new event are written or withdrawn. A session across days can only lead from
+    the last event of a day to the first of the user's next day, and these edges are stored too.
     """
 
-    _USER_DAY = ["userid", "day"]
+    _SESSION = ["userid", "service", "itemid", "start_ts", "end_ts", "session_sec"]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
         session = StructType.fromDDL("service string, start_ts timestamp_ntz, end_ts timestamp_ntz, session_sec double")
         self._events = Journal(spark, self._path("events"), schemas.LOG, "sessiontimestamp")
-        self._day_edges = KeyedTable(
-            spark, self._path("day_edges"), StructType([*schemas.LOG]).add("day", "date"), self._USER_DAY
-        )
-        # The stream never reads this table, so rewriting it is left to an explicit `compact`.
+        self._edges = Journal(spark, self._path("edges"), schemas.LOG, "sessiontimestamp")
         self._sessions = KeyedTable(
-            spark, self._path("sessions"), StructType([*schemas.LOG, *session]), schemas.LOG.names, None
+            spark, self._path("sessions"), StructType([*schemas.LOG, *session]), schemas.LOG.names, compact_after=None
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return attributable(events)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        day = date_of("sessiontimestamp")
-        new = batch.withColumn("day", day)
-        earlier = self._events.around(batch, label).withColumn("day", day)
-        same_days = salted_join(earlier, new.select(*self._USER_DAY).distinct(), self._USER_DAY, "left_semi")
-        other_days = self._day_edges.read().join(new.select("userid").distinct(), "userid", "left_semi")
-        with cached(same_days), cached(other_days):
-            changes = self._changed_sessions(new, same_days.unionByName(other_days))
-            edges = self._first_and_last(new.unionByName(same_days))
+        new, earlier = _with_day(batch), _with_day(self._events.around(batch, label))
+        with cached(salted_join(earlier, new.select(*_USER_DAY).distinct(), _USER_DAY, "left_semi")) as same_days:
+            edges = _first_and_last(new).select("userid", F.inline(F.array("first", "last")))
             writes = [
-                lambda: self._sessions.upsert(changes, label),
-                lambda: self._day_edges.upsert(edges, label),
+                lambda: self._sessions.upsert(_changed_sessions(new, same_days), label),
+                lambda: self._edges.record(edges, label),
                 lambda: self._events.record(batch, label),
             ]
             run_concurrently(batch.sparkSession, writes)
 
     def read(self) -> DataFrame:
-        return self._sessions.read().select("userid", "service", "itemid", "start_ts", "end_ts", "session_sec")
+        next_first = F.lead("first").over(Window.partitionBy("userid").orderBy("day")).alias("next")
+        nights = _first_and_last(_with_day(self._edges.read())).select("userid", "last.*", next_first)
+        across_days = present(nights.withColumns(session_columns()), "service")
+        return self._sessions.read().select(*self._SESSION).unionByName(across_days.select(*self._SESSION))
 
     def compact(self) -> None:
-        """Fold all corrections into one snapshot; call this while the stream is stopped."""
+        """Fold all corrections into one snapshot now; call this while the stream is stopped."""
         self._sessions.compact()
 
-    @staticmethod
-    def _changed_sessions(new: DataFrame, stored: DataFrame) -> DataFrame:
-        events = new.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-        timelines = Timelines.of(events, order=[*schemas.EVENT_ORDER, "is_new"])
-        may_open = F.col("event").isin([event for kind in SESSION_KINDS for event in kind.opening])
-        unpaired = F.col("service").isNull()
-        return (
-            timelines.following("event", "sessiontimestamp", "is_new")
-            .rows.withColumns(session_columns())
-            .where(may_open & F.when(F.col("is_new"), ~unpaired).otherwise(F.col("next.is_new")))
-            .withColumn(REMOVED, unpaired)
-        )
 
-    def _first_and_last(self, events: DataFrame) -> DataFrame:
-        position = F.struct(*schemas.EVENT_ORDER)
-        edges = events.groupBy(*self._USER_DAY).agg(F.array(F.min(position), F.max(position)).alias("edges"))
-        return edges.select(*self._USER_DAY, F.inline("edges"))
+def _with_day(events: DataFrame) -> DataFrame:
+    return events.withColumn("day", date_of("sessiontimestamp"))
+
+
+def _first_and_last(events: DataFrame) -> DataFrame:
+    position = F.struct(*schemas.EVENT_ORDER)
+    return events.groupBy(*_USER_DAY).agg(F.min(position).alias("first"), F.max(position).alias("last"))
+
+
+def _changed_sessions(new: DataFrame, stored: DataFrame) -> DataFrame:
+    events = new.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+    timelines = Timelines.of(events, _USER_DAY, [*schemas.EVENT_ORDER, "is_new"])
+    may_open = F.col("event").isin([event for kind in SESSION_KINDS for event in kind.opening])
+    unpaired = F.col("service").isNull()
+    return (
+        timelines.following("event", "sessiontimestamp", "is_new")
+        .rows.withColumns(session_columns())
+        .where(may_open & F.when(F.col("is_new"), ~unpaired).otherwise(F.col("next.is_new")))
+        .withColumn(REMOVED, unpaired)
+    )
