@@ -21,6 +21,7 @@ from tests.support import (
     rows_of,
     run_sql,
     stored_files,
+    unreadable,
     write_landing,
     write_tables,
 )
@@ -99,12 +100,31 @@ def test_a_stopped_nightly_run_resumes_where_it_stopped(spark, lake, odd_folder,
     assert_matches_sql(reconcile.summary_values(warehouse), jobs.REFRESH_SUMMARIES_SQL, cleaned_folder)
 
 
-def test_the_nightly_run_can_publish_to_a_database(spark, lake, odd_folder, cleaned_folder, tmp_path):
+def test_files_that_land_after_a_failed_run_start_a_new_one(spark, lake, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(nightly, "publish_behavior", stop)
+    for names in (["log_a.txt"], None):
+        landing = write_landing(tmp_path / "landing", odd_folder, names)
+        with pytest.raises(Stopped):
+            nightly.nightly_run(landing, lake, FolderWarehouse(spark, str(tmp_path / "warehouse")))
+    assert_same_rows(lake.log(), delivered_rows(odd_folder))
+
+
+def test_the_nightly_run_can_publish_to_a_database(spark, lake, odd_folder, cleaned_folder, tmp_path, monkeypatch):
+    def fetch_and_empty(warehouse, name, *columns, fetch=JdbcWarehouse.fetch):
+        fetched = fetch(warehouse, name, *columns)
+        warehouse.write(fetched.limit(0), name)
+        return fetched
+
     warehouse = JdbcWarehouse(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=2)
     nightly.nightly_run(write_landing(tmp_path / "landing", odd_folder), lake, warehouse)
     assert_matches_sql(reconcile.behavior_checksums(warehouse), jobs.PUBLISH_BEHAVIOR_SQL, cleaned_folder)
     assert_matches_sql(reconcile.summary_values(warehouse), jobs.REFRESH_SUMMARIES_SQL, cleaned_folder)
 
+    # A refresh that pulled the events more than once would now find none the second time.
+    monkeypatch.setattr(JdbcWarehouse, "fetch", fetch_and_empty)
+    dashboard.refresh_summaries(warehouse)
+    assert_matches_sql(reconcile.summary_values(warehouse), jobs.REFRESH_SUMMARIES_SQL, cleaned_folder)
+
 
 def test_summaries_are_not_created_over_an_existing_one(spark, tmp_path):
     warehouse = FolderWarehouse(spark, str(tmp_path))
@@ -230,13 +250,26 @@ def test_segments_survive_a_stop_and_several_deliveries(spark, odd_folder, tmp_p
         broken.setattr(KeyedTable, "upsert", stop)
         segments.upsert(tables.log_lines.where(is_first), "first")
     segments.upsert(tables.log_lines.where(is_first), "first")
-    monkeypatch.setattr(incremental, "MAX_BROADCAST_USERS", 0)
     segments.upsert(tables.log_lines.where(~is_first), "second")
     segments.upsert(tables.log_lines.where(is_first), "first")
     stored = segments.read().drop("previous_segment", "delivery")
     assert_matches_sql(stored, BEHAVIOR_SEGMENT_SQL, with_delivery(odd_folder, tmp_path / "all"))
 
 
+def test_a_delivery_reads_only_its_own_weeks_and_pairs_across_their_edges(spark, lake, tmp_path):
+    stored = [event("completed", "StartChannel", -20, played=7), event("opened", "StopChannel", 7 * DAY)]
+    stored += [event("broken", "PlayVOD", -9 * DAY), event("broken", "StopVOD", 20 * DAY), event("broken", "e", None)]
+    late = [event("completed", "StopChannel", 10), event("opened", "StartChannel", 20), event("broken", "Standby", 30)]
+    lake.write_events(frame_of(spark, stored), lake.log_name)
+    lake.write(frame_of(spark, [], schemas.USERS), lake.users_name)
+    segments = incremental.BehaviorSegments(lake, str(tmp_path / "segments"))
+    segments.initialize()
+    with unreadable(Path(lake.path(lake.log_name)).rglob("*.parquet")):
+        segments.upsert(frame_of(spark, [("log", 1, as_line(row)) for row in late], schemas.LOG_LINES), "monday")
+    rebuilt = write_tables(tmp_path / "all", lake_log=stored + late)
+    assert_matches_sql(segments.read().drop("previous_segment", "delivery"), BEHAVIOR_SEGMENT_SQL, rebuilt)
+
+
 def test_segments_refuse_a_delivery_that_the_lake_has_taken_in_too(spark, lake, tmp_path):
     lake.write(frame_of(spark, [event("u", "e", 0)]), lake.log_name)
     lake.write(frame_of(spark, [], schemas.USERS), lake.users_name)

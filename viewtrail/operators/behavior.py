@@ -7,15 +7,18 @@ measures that a narrower table does not show.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from viewtrail.functions.clock import week_start
 from viewtrail.functions.labels import SILENT_SEGMENT, in_services, segment_of
-from viewtrail.operators.events import classify_service, pair_events
+from viewtrail.operators.events import classify_service, pair_columns, pair_events
 from viewtrail.operators.skew import salted_join
 from viewtrail.rules import DEFAULT_RULES, IPTV_FUNNEL, SERVICES, VOD_FUNNEL, Funnel, Rules
+from viewtrail.schemas import EVENT_ORDER, LOG
 
 SERVICE_SHARES = {"vod_ratio": "vod", "iptv_ratio": "iptv", "ts_ratio": "timeshift"}
 SERVICE_COLUMNS = (*(service.lower() for service in SERVICES), "total_events", *SERVICE_SHARES)
@@ -31,6 +34,19 @@ FEATURES_DDL = """
 """
 FEATURE_COLUMNS = tuple(field.split()[0] for field in FEATURES_DDL.split(","))
 
+USER_WEEK = ("userid", "week_start")
+_COUNTS = (*map(str.lower, SERVICES), "total_events", *EXPLORE_COLUMNS)
+_ADDITIVE = dict.fromkeys([*_COUNTS, "num_sessions", "zapping_sessions", "iptv_sessions"], LongType())
+_ADDITIVE["total_watch_sec"] = DoubleType()
+_POSITION = StructType([LOG[name] for name in EVENT_ORDER])
+WEEKLY_ACTIVITY = (
+    StructType([StructField(*measure) for measure in _ADDITIVE.items()])
+    .add("userid", "string")
+    .add("week_start", "date")
+    .add("first", _POSITION)
+    .add("last", _POSITION)
+)
+
 
 def user_service_counts(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each user's events per service, and the shares of on-demand, live and timeshift events."""
@@ -77,6 +93,29 @@ def user_activity(
     )
 
 
+def weekly_activity(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per user and week, what `activity_from_weeks` needs; untimed events form the null week.
+
+    That is the measures that add up, and the week's ``first`` and ``last`` event. Whether the last one opens a session
+    depends on a later week, so its watch time is left out here.
+    """
+    paired = pair_events(log.withColumn("week_start", week_start("sessiontimestamp")), USER_WEEK)
+    is_last = F.col("sessiontimestamp").isNotNull() & F.col("next_ts").isNull()
+    position = F.struct(*EVENT_ORDER)
+    edges = [F.min(position).alias("first"), F.max(F.when(is_last, position)).alias("last")]
+    settled = paired.withColumn("session_sec", F.when(~is_last, F.col("session_sec")))
+    return user_activity(settled, rules, USER_WEEK, *edges).select(*WEEKLY_ACTIVITY.names)
+
+
+def activity_from_weeks(weeks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The measures that `features_from_activity` needs, from all rows of a user's `weekly_activity`."""
+    next_first = F.lead("first").over(Window.partitionBy("userid").orderBy("week_start")).alias("next")
+    bridged = weeks.select("userid", *_ADDITIVE, "last.*", next_first).withColumns(pair_columns())
+    across_weeks = _session_totals(rules)
+    totals = {name: F.zeroifnull(F.sum(name)) + F.zeroifnull(across_weeks.get(name, F.lit(0))) for name in _ADDITIVE}
+    return bridged.groupBy("userid").agg(*_named(totals | _service_shares(totals) | _session_ratios(totals)))
+
+
 def funnel_from_activity(activity: DataFrame, funnel: Funnel) -> DataFrame:
     """`funnel_by_user`, taken from `user_activity`."""
     used_service = F.col(funnel.service.lower()) > 0
@@ -113,14 +152,18 @@ def inactive_no_log(log: DataFrame, users: DataFrame) -> DataFrame:
     return silent.withColumn("segment", F.lit(SILENT_SEGMENT))
 
 
+def _named(measures: Mapping[str, Column]) -> list[Column]:
+    return [measure.alias(name) for name, measure in measures.items()]
+
+
 def _service_measures() -> list[Column]:
-    counts = {service.lower(): F.count_if(F.col("service") == service) for service in SERVICES}
-    total = F.count("*")
-    return [
-        *(count.alias(name) for name, count in counts.items()),
-        total.alias("total_events"),
-        *((counts[service] / total).alias(name) for name, service in SERVICE_SHARES.items()),
-    ]
+    totals = {service.lower(): F.count_if(F.col("service") == service) for service in SERVICES}
+    totals["total_events"] = F.count("*")
+    return _named(totals | _service_shares(totals))
+
+
+def _service_shares(totals: Mapping[str, Column]) -> dict[str, Column]:
+    return {name: totals[service] / totals["total_events"] for name, service in SERVICE_SHARES.items()}
 
 
 def _step_measures(funnel: Funnel) -> list[Column]:
@@ -135,13 +178,21 @@ def _explore_measures(rules: Rules) -> list[Column]:
 
 
 def _session_measures(rules: Rules) -> list[Column]:
-    zaps = F.count_if(F.col("iptv_session_sec") < rules.zap_sec)
-    channel_sessions = F.count("iptv_session_sec")
-    return [
-        F.sum("session_sec").alias("total_watch_sec"),
-        F.avg("session_sec").alias("avg_session_sec"),
-        F.count("session_sec").alias("num_sessions"),
-        zaps.alias("zapping_sessions"),
-        channel_sessions.alias("iptv_sessions"),
-        F.coalesce(F.try_divide(zaps, channel_sessions), F.lit(0.0)).alias("zapping_ratio"),
-    ]
+    totals = _session_totals(rules)
+    return _named(totals | _session_ratios(totals))
+
+
+def _session_totals(rules: Rules) -> dict[str, Column]:
+    return {
+        "total_watch_sec": F.sum("session_sec"),
+        "num_sessions": F.count("session_sec"),
+        "zapping_sessions": F.count_if(F.col("iptv_session_sec") < rules.zap_sec),
+        "iptv_sessions": F.count("iptv_session_sec"),
+    }
+
+
+def _session_ratios(totals: Mapping[str, Column]) -> dict[str, Column]:
+    return {
+        "avg_session_sec": F.try_divide(totals["total_watch_sec"], totals["num_sessions"]),
+        "zapping_ratio": F.coalesce(F.try_divide(totals["zapping_sessions"], totals["iptv_sessions"]), F.lit(0.0)),
+    }

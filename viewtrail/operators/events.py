@@ -40,17 +40,20 @@ def pair_events(log: DataFrame, keys: Sequence[str] = ("userid",)) -> DataFrame:
     A session's length stands on its opening row. The closing event must be the very next one, but items
     need not match and the gap has no limit. ``session_sec`` falls back on the reported play time.
     """
+    paired = with_next(log, "event", "sessiontimestamp", keys=keys).withColumns(pair_columns())
+    return paired.select(*dict.fromkeys([*schemas.LOG.names, *keys]), *PAIR_COLUMNS)
+
+
+def pair_columns() -> dict[str, Column]:
+    """The `PAIR_COLUMNS` of a row, given its ``next`` one."""
     length = clock.seconds_between("sessiontimestamp", "next.sessiontimestamp").cast("double")
-    return (
-        with_next(log, "event", "sessiontimestamp", keys=keys)
-        .select(
-            *dict.fromkeys([*schemas.LOG.names, *keys]),
-            F.col("next.event").alias("next_event"),
-            F.col("next.sessiontimestamp").alias("next_ts"),
-            *(F.when(_is_closed(kind), length).alias(kind.column) for kind in SESSION_KINDS),
-        )
-        .withColumn("session_sec", F.coalesce(*(kind.column for kind in SESSION_KINDS), "realtimeplaying"))
-    )
+    lengths = {kind.column: F.when(_is_closed(kind), length) for kind in SESSION_KINDS}
+    return {
+        "next_event": F.col("next.event"),
+        "next_ts": F.col("next.sessiontimestamp"),
+        **lengths,
+        "session_sec": F.coalesce(*lengths.values(), "realtimeplaying"),
+    }
 
 
 def paired_log(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -6,25 +6,26 @@ counts its rows once. ``initialize`` does nothing once it has succeeded, so ever
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtrail import schemas
-from viewtrail.functions.clock import date_of
+from viewtrail.functions.clock import date_of, week_start
 from viewtrail.functions.labels import first_label
 from viewtrail.operators import behavior, usage
 from viewtrail.operators.cleaning import clean_log, clean_users
-from viewtrail.operators.events import pair_events
 from viewtrail.operators.relational import null_safe_join
+from viewtrail.operators.skew import salted_join
 from viewtrail.rules import DEFAULT_RULES, Rules
 from viewtrail.session import cached, checkpointed, run_concurrently, shuffle_partitions
 from viewtrail.sources import files
+from viewtrail.sources.days import Days
 from viewtrail.sources.lake import Lake
 from viewtrail.sources.stored import Journal, KeyedTable, checked_label, read_partitions, replace_partitions
 
-MAX_BROADCAST_USERS = 5_000_000
-
 _INITIAL = "initial"
 
 
@@ -111,24 +112,27 @@ class DailyUsage:
 class BehaviorSegments:
     """The feature and segment table over the lake's log and all deliveries since.
 
-    A late event can complete or break a session among old ones, so each user of a delivery is computed
-    again from their whole history. Other users' rows are not written. Deliveries are kept beside the
-    table, so the lake's log must stay as it was; loading them there too would count them twice.
+    A late event can complete or break a session among old ones. So the measures are also stored per user and week,
+    and a delivery pairs again only the weeks of the users that it touches. Other weeks' events are not read, and other
+    users' rows are not written. Deliveries are kept beside the table, so the lake's log must stay as it was; loading
+    them there too would count them twice.
     """
 
     def __init__(self, lake: Lake, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         schema = StructType.fromDDL(
             f"{behavior.FEATURES_DDL}, segment string, previous_segment string, delivery string"
         )
+        spark, path = lake.spark, partial(files.join_path, folder)
         self._lake, self._rules = lake, rules
-        self._own = Lake(lake.spark, folder)
-        self._table = KeyedTable(lake.spark, self._own.path("segments"), schema, ["userid"])
+        self._deliveries = Journal(spark, path("deliveries"), schemas.LOG, "sessiontimestamp")
+        self._weeks = KeyedTable(spark, path("weeks"), behavior.WEEKLY_ACTIVITY, behavior.USER_WEEK)
+        self._table = KeyedTable(spark, path("segments"), schema, ["userid"])
 
     def initialize(self) -> None:
         """Build the table from the lake."""
         if not self._table.exists():
-            activity = behavior.user_activity(pair_events(self._lake.log()), self._rules)
-            self._table.replace(self._segmented(activity, delivery=None), self._log_label())
+            self._weeks.replace(behavior.weekly_activity(self._lake.log(), self._rules))
+            self._table.replace(self._segmented(self._weeks.read(), delivery=None), self._log_label())
 
     def upsert(self, lines: DataFrame, delivery: str) -> None:
         """Count in the raw lines of a delivery."""
@@ -137,12 +141,11 @@ class BehaviorSegments:
             return
         if not self._table.has(self._log_label()):
             raise ValueError("the table was not initialised from the lake's log as it is now")
-        arrived = f"deliveries/name={delivery}"
-        self._own.write(clean_log(lines), arrived)
-        touched = checkpointed(self._own.read(arrived, schemas.LOG).select("userid").distinct())
-        activity = behavior.user_activity(pair_events(self._history_covering(touched)), self._rules)
-        activity = null_safe_join(activity, touched, ["userid"], "left_semi")
-        self._table.upsert(self._segmented(activity, delivery), label)
+        new = checkpointed(clean_log(lines))
+        writes = [lambda: self._deliveries.record(new, label), lambda: self._restate_weeks(new, label)]
+        run_concurrently(self._lake.spark, writes)
+        weeks = null_safe_join(self._weeks.read(), new.select("userid").distinct(), ["userid"], "left_semi")
+        self._table.upsert(self._segmented(weeks, delivery), label)
 
     def read(self) -> DataFrame:
         """The table, with the ``delivery`` that last changed each user and their segment before it."""
@@ -155,19 +158,20 @@ class BehaviorSegments:
         return self.read().withColumns({"previous_segment": previous, "touched": touched})
 
     def _log_label(self) -> str:
-        return f"log-of-{self._lake.log().count()}-rows"
-
-    def _history_covering(self, users: DataFrame) -> DataFrame:
-        history = self._lake.log().unionByName(self._own.read("deliveries", schemas.LOG))
-        if users.count() > MAX_BROADCAST_USERS:
-            # Picking so many users out would take a shuffle as large as that of pairing everyone.
-            return history
-        hashes = F.broadcast(users.select(F.xxhash64("userid").alias("_hash")))
-        return history.join(hashes, F.xxhash64("userid") == F.col("_hash"), "left_semi")
-
-    def _segmented(self, activity: DataFrame, delivery: str | None) -> DataFrame:
+        return f"log-of-{files.size_of(self._lake.spark, self._lake.path(self._lake.log_name))}-bytes"
+
+    def _restate_weeks(self, new: DataFrame, label: str) -> None:
+        days = Days.of(new, "sessiontimestamp")
+        stored = self._lake.log_in_weeks(days).unionByName(self._deliveries.in_weeks(days, label))
+        user_week = F.struct("userid", week_start("sessiontimestamp").alias("week_start")).alias("user_week")
+        wanted = new.select(user_week).distinct()
+        touched = salted_join(stored.select("*", user_week), wanted, ["user_week"], "left_semi")
+        with cached(touched.drop("user_week").unionByName(new)) as events:
+            self._weeks.upsert(behavior.weekly_activity(events, self._rules), label)
+
+    def _segmented(self, weeks: DataFrame, delivery: str | None) -> DataFrame:
         before = self.read().select("userid", F.col("segment").alias("previous_segment")).distinct()
-        activity = null_safe_join(activity, before, ["userid"], "left")
+        activity = null_safe_join(behavior.activity_from_weeks(weeks, self._rules), before, ["userid"], "left")
         features = behavior.features_from_activity(activity, self._lake.users(), keep=["previous_segment"])
         return behavior.with_segment(features, self._rules).withColumn("delivery", F.lit(delivery).cast("string"))
 

@@ -12,6 +12,7 @@ from viewtrail.plans.publishing import publish_behavior, publish_usage
 from viewtrail.rules import DEFAULT_RULES, Rules
 from viewtrail.sources import files
 from viewtrail.sources.lake import Lake
+from viewtrail.sources.landing import LOG_FILE_PREFIX, REGISTRY_FILE
 from viewtrail.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -21,8 +22,8 @@ def nightly_run(landing_folder: str, lake: Lake, warehouse: Warehouse, rules: Ru
     """Run the stages in order and return the names of those that ran.
 
     Each finished stage leaves a marker under ``_runs`` in the lake. If the latest run with the same
-    arguments is unfinished, this one resumes it at its first unmarked stage; otherwise it starts anew.
-    A stage replaces all that it writes, so one that stopped halfway is simply done again.
+    arguments and the same landed files is unfinished, this one resumes it at its first unmarked stage; otherwise
+    it starts anew. A stage replaces all that it writes, so one that stopped halfway is simply done again.
     """
     stages = {
         "build_lake": partial(build_lake, landing_folder, lake),
@@ -30,7 +31,9 @@ def nightly_run(landing_folder: str, lake: Lake, warehouse: Warehouse, rules: Ru
         "publish_usage": partial(publish_usage, lake, warehouse, rules),
         "refresh_summaries": partial(refresh_summaries, warehouse),
     }
-    arguments = repr((files.join_path(landing_folder), warehouse.address, rules))
+    listing = files.describe_files(lake.spark, landing_folder)
+    landed = [file for file in listing if file[0] == REGISTRY_FILE or file[0].startswith(LOG_FILE_PREFIX)]
+    arguments = repr((files.join_path(landing_folder), landed, warehouse.address, rules))
     runs = files.join_path(lake.root, "_runs", hashlib.sha256(arguments.encode()).hexdigest()[:16])
 
     number = max(map(int, files.list_names(lake.spark, runs)), default=1)
