@@ -26,13 +26,13 @@ def labels_of(session, rows):
 def test_the_automaton_finds_what_the_edit_distance_finds(terms, words):
     expected = {}
     for word in words:
-        hits = [(weight, 0) for term, weight in terms.items() if term[-1] == "-" and word.startswith(term[:-1])]
+        hits = [weight for term, weight in terms.items() if term[-1] == "-" and word[:-1].startswith(term[:-1])]
         for term, weight in terms.items():
             edits = edit_distance(word, term)
             if term[-1] != "-" and edits <= (len(term) >= 5) + (len(term) >= 9):
-                hits.append((weight * EDIT_DISCOUNT**edits, edits))
+                hits.append(weight * EDIT_DISCOUNT**edits)
         if hits:
-            expected[word] = (max(weight for weight, _ in hits), min(edits for _, edits in hits))
+            expected[word] = max(hits)
     assert Lexicon(terms).match(words) == expected
 
 
@@ -61,7 +61,7 @@ def test_context_separates_quotation_from_abuse(session):
 def test_the_end_of_a_long_text_counts_and_a_burst_more_than_scattered_hits():
     filler = prose("filler", 50_000)
     evidence = EvidenceReader(LEXICON).read(pa.array([f"{filler} nitwit nitwit", f"nitwit {filler} nitwit", None]))
-    assert evidence.tolist() == [[2, 2], [2, 1], [0, 0]]
+    assert evidence[:, :2].tolist() == [[2, 2], [2, 1], [0, 0]]
 
 
 def test_terms_and_their_innocent_neighbours_are_learned(session):

@@ -11,6 +11,8 @@ import pyarrow as pa
 
 from viewtrail.llm.lexicon import Lexicon
 
+# The weight of all hits in a text, the most of it within `BURST_WORDS` words, and the weight per hundred words.
+EVIDENCE = ("total", "peak", "density")
 CONTEXT_WORDS = 5
 BURST_WORDS = 25
 REMEMBERED_WORDS = 400_000
@@ -48,11 +50,11 @@ class EvidenceReader:
         self._weights: dict[str, float] = {}
 
     def read(self, column: pa.Array) -> np.ndarray:
-        """Two numbers per text: the weight of all its hits, and the most within any `BURST_WORDS` words."""
+        """The `EVIDENCE` in each text."""
         texts = lowered(column)
         words = [words_of(text) for text in texts]
         self._judge(set().union(*words))
-        evidence = np.zeros((len(texts), 2))
+        evidence = np.zeros((len(texts), len(EVIDENCE)))
         for row, (text, own) in enumerate(zip(texts, words)):
             if not self._weights.keys().isdisjoint(own):
                 evidence[row] = _weigh_hits(text, own, self._weights)
@@ -62,15 +64,16 @@ class EvidenceReader:
         if len(self._judged) > REMEMBERED_WORDS:
             self._judged, self._weights = set(), {}
         new = vocabulary - self._judged
-        self._weights.update((word, weight) for word, (weight, _) in self._lexicon.match(new).items())
+        self._weights |= self._lexicon.match(new)
         self._judged |= new
 
 
-def _weigh_hits(text: str, words: list[str], weights: Mapping[str, float]) -> tuple[float, float]:
+def _weigh_hits(text: str, words: list[str], weights: Mapping[str, float]) -> tuple[float, float, float]:
     places = [place for place, word in enumerate(words) if word in weights]
     factors = (_context_factor(words, place, quoted) for place, quoted in zip(places, _are_quoted(text, places)))
     sums = np.cumsum([0.0, *(weights[words[place]] * factor for place, factor in zip(places, factors))])
-    return sums[-1], (sums[np.searchsorted(places, np.add(places, BURST_WORDS))] - sums[:-1]).max()
+    bursts = sums[np.searchsorted(places, np.add(places, BURST_WORDS))] - sums[:-1]
+    return sums[-1], bursts.max(), 100 * sums[-1] / len(words)
 
 
 def _are_quoted(text: str, places: list[int]) -> list[bool]:

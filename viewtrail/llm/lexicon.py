@@ -27,9 +27,9 @@ _WALKERS = 1 << 21
 
 
 class Lexicon:
-    """Weighted ``terms`` in lower case. A term that ends in a hyphen is a stem, which any ending may follow.
+    """Weighted ``terms`` in lower case. A term that ends in a hyphen is a stem, which matches with any ending.
 
-    ``innocent`` words are real words that happen to lie near a term; they are never taken for misspellings.
+    ``innocent`` words happen to lie near a term or to begin with a stem, and match nothing.
     """
 
     def __init__(self, terms: Mapping[str, float], innocent: Iterable[str] = ()):
@@ -52,25 +52,24 @@ class Lexicon:
         for term in sorted((term for term in terms if not term.endswith(STEM_MARK)), key=len):
             self._edits_below[[node_of[term[:length]] for length in range(len(term) + 1)]] = _allowed_edits(term)
 
-    def match(self, words: Iterable[str]) -> dict[str, tuple[float, int]]:
-        """For the words that match a term: the best weight, discounted for each edit, and the fewest edits."""
+    def match(self, words: Iterable[str]) -> dict[str, float]:
+        """For the words that match a term: the best weight, discounted for each edit."""
         words, found = list(words), {}
         step = max(1, _WALKERS // len(self._letter))
         for start in range(0, len(words) if self.terms else 0, step):
-            weights, edits = self._walk(words[start : start + step])
-            found.update((words[start + i], (float(weights[i]), int(edits[i]))) for i in np.flatnonzero(weights))
-        return {word: hit for word, hit in found.items() if hit[1] == 0 or word not in self.innocent}
+            weights = self._walk(words[start : start + step])
+            found.update((words[start + i], float(weights[i])) for i in np.flatnonzero(weights))
+        return {word: weight for word, weight in found.items() if word not in self.innocent}
 
-    def _walk(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _walk(self, words: list[str]) -> np.ndarray:
         positions, final = self._automata(words)
-        weights, edits = np.zeros(len(words)), np.full(len(words), _MAX_EDITS)
+        weights = np.zeros(len(words))
         word, node = np.arange(len(words)), np.zeros(len(words), np.int64)
         states = np.stack([((2 << errors) - 1) & (2 * final - 1) for errors in range(_MAX_EDITS + 1)])
 
         def accept(matches: np.ndarray, term_weights: np.ndarray, errors: int) -> None:
             hits = np.flatnonzero(matches & (term_weights[node] > 0))
             np.maximum.at(weights, word[hits], term_weights[node[hits]] * EDIT_DISCOUNT**errors)
-            np.minimum.at(edits, word[hits], errors)
 
         while len(word):
             walker = owners(self._children[node])
@@ -78,10 +77,10 @@ class Lexicon:
             states = _read_letter(states[:, walker], positions[word, self._letter[node]]) & (2 * final[word] - 1)
             alive = np.flatnonzero(states[self._edits_below[node], np.arange(len(node))])
             word, node, states = word[alive], node[alive], states[:, alive]
-            accept(states[0] > 0, self._stem_weight, 0)
+            accept(states[0] & ~final[word] > 0, self._stem_weight, 0)
             for errors, state in enumerate(states):
                 accept((state & final[word] > 0) & (errors <= self._edits_here[node]), self._word_weight, errors)
-        return weights, edits
+        return weights
 
     def _automata(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Per word: for each letter of the alphabet the states that reading it can enter, and the final state."""

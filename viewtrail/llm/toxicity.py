@@ -17,17 +17,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.abuse import EvidenceReader, lowered, words_of
+from viewtrail.llm.abuse import EVIDENCE, EvidenceReader, lowered, words_of
 from viewtrail.llm.frames import durable
 from viewtrail.llm.lexicon import LONGEST_TERM, STEM_MARK, Lexicon
 from viewtrail.llm.texts import map_texts, text_slices
 
 THRESHOLD = 0.5
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = range(4, 9)
 VOTES_PER_DOCUMENT = 3
 COUNTING_SLICE_BYTES = 4 << 20
-# The intercept and the weights of total and peak evidence that hold until labels say otherwise, and how firmly.
-PRIOR_COEFFICIENTS = (-3.0, 2.5, 2.5)
+# The intercept and the weights of the kinds of evidence that hold until labels say otherwise, and how firmly.
+PRIOR_COEFFICIENTS = (-3.0, 2.5, 2.5, 0.0)
 PRIOR_STRENGTH = 0.5
 NEWTON_STEPS = 100
 
@@ -88,10 +88,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     both labels occur there are no terms, and all texts get the same score.
     """
     examples = _examples(docs, labels, training.max_examples)
-    counts = map_texts(examples, _count_forms, "form string, toxic long, clean long", COUNTING_SLICE_BYTES)
-    counts = durable(counts.groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    terms = _elect_terms(examples, _candidates(examples, counts, training), training.max_terms)
-    lexicon = Lexicon(terms, _innocent_words(counts, Lexicon(terms), training.max_innocent))
+    words = map_texts(examples, _count_words, "form string, toxic long, clean long", COUNTING_SLICE_BYTES)
+    words = durable(_added_up(words))
+    terms = _elect_terms(examples, _candidates(examples, _with_stems(words), training), training.max_terms)
+    lexicon = Lexicon(terms, _innocent_words(words, Lexicon(terms), training.max_innocent))
     return ToxicityModel(lexicon, _calibrate(examples, lexicon))
 
 
@@ -101,6 +101,17 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return durable(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("doc_id").distinct())
 
 
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _with_stems(words: DataFrame) -> DataFrame:
+    """The counts of all forms that could be terms. A stem has the sums of the words that it begins."""
+    stems = words.withColumn("letters", F.explode(F.lit(list(STEM_LETTERS)))).where(F.col("letters") < F.length("form"))
+    stems = stems.withColumn("form", F.concat(F.left("form", "letters"), F.lit(STEM_MARK)))
+    return words.where(F.length("form") <= LONGEST_TERM).union(_added_up(stems))
+
+
 def _candidates(examples: DataFrame, counts: DataFrame, training: Training) -> list:
     """The forms that are too typical of toxic documents for chance, strongest first, with their counts."""
     base_rate = examples.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0]
@@ -128,14 +139,14 @@ def _elect_terms(examples: DataFrame, candidates: list, limit: int) -> dict[str,
 
 
 def _innocent_words(counts: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
-    """The words that look like misspelled terms but are found in clean documents no less than in toxic ones."""
+    """The words that resemble a term or begin with a stem, but are in clean documents no less than in toxic ones."""
 
     def look_alikes(batch: pa.RecordBatch) -> dict:
         words = batch["text"].to_pylist()
-        misspelled = {word for word, (_, edits) in lexicon.match(words).items() if edits}
-        return {name: batch[name].filter([word in misspelled for word in words]) for name in ("text", "clean")}
+        matches = lexicon.match(words)
+        return {name: batch[name].filter([word in matches for word in words]) for name in ("text", "clean")}
 
-    words = counts.where((F.col("clean") >= F.col("toxic")) & ~F.col("form").endswith(STEM_MARK))
+    words = counts.where(F.col("clean") >= F.col("toxic"))
     found = map_texts(words.select(F.col("form").alias("text"), "clean"), look_alikes, "text string, clean long")
     return [row.text for row in found.orderBy(F.desc("clean"), "text").limit(limit).collect()]
 
@@ -145,12 +156,12 @@ def _calibrate(examples: DataFrame, lexicon: Lexicon) -> tuple[float, ...]:
     reader = EvidenceReader(lexicon)
 
     def measure(batch: pa.RecordBatch) -> dict:
-        total, peak = reader.read(batch["text"]).T
-        return {"total": total, "peak": peak, "is_toxic": batch["is_toxic"]}
+        return {**dict(zip(EVIDENCE, reader.read(batch["text"]).T)), "is_toxic": batch["is_toxic"]}
 
-    measured = map_texts(examples, measure, "total double, peak double, is_toxic boolean")
-    table = np.array(sorted(measured.groupBy(measured.columns).count().collect()), float).reshape(-1, 4)
-    features, is_toxic, count = _features(table[:, :2]), table[:, 2], table[:, 3]
+    measured = map_texts(examples, measure, "".join(f"{name} double, " for name in EVIDENCE) + "is_toxic boolean")
+    rows = sorted(measured.groupBy(measured.columns).count().collect())
+    table = np.array(rows, float).reshape(len(rows), len(EVIDENCE) + 2)
+    features, is_toxic, count = _features(table[:, :-2]), table[:, -2], table[:, -1]
     coefficients = np.array(PRIOR_COEFFICIENTS)
     for _ in range(NEWTON_STEPS):
         chance = _logistic(features @ coefficients)
@@ -163,22 +174,20 @@ def _calibrate(examples: DataFrame, lexicon: Lexicon) -> tuple[float, ...]:
 
 def _forms(word: str) -> list[str]:
     """The terms that would match a word as it stands."""
-    stems = [word[:letters] + STEM_MARK for letters in STEM_LETTERS if letters <= len(word)]
+    stems = [word[:letters] + STEM_MARK for letters in STEM_LETTERS if letters < len(word)]
     return [word, *stems] if len(word) <= LONGEST_TERM else stems
 
 
-def _count_forms(examples: pa.RecordBatch) -> dict:
-    """In how many toxic and clean documents each word and stem occurs."""
-    counts, forms_of = {True: Counter(), False: Counter()}, {}
+def _count_words(examples: pa.RecordBatch) -> dict:
+    """In how many toxic and clean documents each word occurs."""
+    toxic, clean = Counter(), Counter()
     for text, is_toxic in zip(lowered(examples["text"]), examples["is_toxic"].to_pylist()):
-        words = set(words_of(text))
-        forms_of.update((word, _forms(word)) for word in words.difference(forms_of))
-        counts[is_toxic].update(set().union(*map(forms_of.get, words)))
-    forms = list(counts[True].keys() | counts[False].keys())
+        (toxic if is_toxic else clean).update(set(words_of(text)))
+    words = list(toxic.keys() | clean.keys())
     return {
-        "form": pa.array(forms, pa.string()),
-        "toxic": pa.array([counts[True].get(form, 0) for form in forms], pa.int64()),
-        "clean": pa.array([counts[False].get(form, 0) for form in forms], pa.int64()),
+        "form": pa.array(words, pa.string()),
+        "toxic": pa.array([toxic.get(word, 0) for word in words], pa.int64()),
+        "clean": pa.array([clean.get(word, 0) for word in words], pa.int64()),
     }
 
 
