@@ -1,7 +1,7 @@
 """Small input tables in which every kind of fault is common. All content is made up for the tests."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from tests.support import write_tables
 
@@ -116,6 +116,18 @@ def odd_users(seed=0):
     return rows + rows[:4] + [(USERS[9], "BOX1", 5)] * 20 + [("silent", "BOX9", None)] * 12
 
 
+def odd_exports(seed=0):
+    """Uneven exports around a month without any, in which boxes pause, return and repeat, and tenures jump."""
+    rng, rows = random.Random(seed), []
+    for user, device, days in odd_users()[:45]:
+        leaves_after = rng.choice([5, 40, 70, 400])
+        for elapsed in (0, 9, 16, 40, 47, 66, 75, 76, 140, 170):
+            days = days if rng.random() < 0.8 else rng.choice([None, -20, -elapsed, 25, 2**31 - 200])
+            row = (date(2023, 11, 21) + timedelta(elapsed), user, device, None if days is None else days + elapsed)
+            rows += [row] * rng.choice([0, 1, 1, 1, 1, 2]) * (elapsed <= leaves_after)
+    return rows
+
+
 def as_line(row):
     """The raw line that a box would send for a log row."""
     user, app, logid, name, item, played, time, millis = row
@@ -136,6 +148,7 @@ def write_odd_tables(folder):
         folder,
         lake_log=log,
         lake_users=odd_users(),
+        registry_exports=odd_exports(),
         log_lines=log_lines,
         registry_lines=[(3 * number, line) for number, line in enumerate(ODD_REGISTRY_LINES)],
     )

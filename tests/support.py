@@ -29,6 +29,7 @@ TABLE_SCHEMAS = {
     "lake_users": schemas.USERS,
     "log_lines": schemas.LOG_LINES,
     "registry_lines": schemas.REGISTRY_LINES,
+    "registry_exports": schemas.REGISTRY_EXPORTS,
     "event_services": schemas.EVENT_SERVICES,
 }
 
@@ -106,8 +107,8 @@ def read_rows(folder, name):
 def run_sql(sql, folder):
     """Run ``sql`` in DuckDB over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 
@@ -146,7 +147,7 @@ def spark_settings(spark, settings):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def decode_by_hand(line):
+def decode_by_hand(line, keys=RECORD_KEYS):
     """The records of a raw line as tuples of text, or None; plain Python to check the decoder against."""
     try:
         with warnings.catch_warnings():
@@ -158,7 +159,7 @@ def decode_by_hand(line):
     if not all(isinstance(item, dict) for item in dicts):
         return None
     folded = [{str(key).lower(): value for key, value in item.items()} for item in dicts]
-    return [tuple(_as_text(item.get(key)) for key in RECORD_KEYS) for item in folded]
+    return [tuple(_as_text(item.get(key)) for key in keys) for item in folded]
 
 
 def clean_by_hand(lines):

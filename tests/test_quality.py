@@ -1,5 +1,6 @@
-"""The delivery report agrees with plain Python."""
+"""The reports on raw deliveries agree with plain Python."""
 
+import math
 import re
 from collections import defaultdict
 from datetime import date, datetime
@@ -7,7 +8,7 @@ from datetime import date, datetime
 from tests.odd_tables import as_line
 from tests.support import assert_same_rows, clean_by_hand, decode_by_hand, event, read_rows, write_tables
 from viewtrail.functions.clock import DAY
-from viewtrail.queries.quality import delivery_lateness
+from viewtrail.queries.quality import delivery_lateness, firmware_fault_rates
 
 
 def test_lateness_at_each_limit(spark, tmp_path):
@@ -33,3 +34,40 @@ def test_lateness_of_whole_deliveries(spark, folder):
         untimed = times[name].count(None) - unreadable[name]
         expected.append((name, day, len(times[name]), unreadable[name], untimed, *by_age, len(set(dates))))
     assert_same_rows(delivery_lateness(spark, folder), expected)
+
+
+def test_a_failure_on_any_firmware_counts_against_each_copy_of_a_start(spark, tmp_path):
+    sent = [("1.0", "StartVOD", 0)] * 2 + [("1.0", "StartChannel", -1), ("", "GetDRMKeyFailed", 30)]
+    lines = [as_line(event("u", name, at, "7"))[:-1] + f", 'Firmware': {version!r}}}" for version, name, at in sent]
+    lines += ["cut off", "[{'firmware': '', 'RealTimePlaying': '-1'}]"]
+    folder = write_tables(tmp_path, log_lines=[("log", number, line) for number, line in enumerate(lines)])
+    assert_same_rows(
+        firmware_fault_rates(spark, folder),
+        [("1.0", 3, 0, 0, 0, 0.0, 3, 2, 2 / 3), ("", 2, 0, 1, 1, 0.5, 0, 0, None), (None, 1, 1, 0, 0, 1.0, 0, 0, None)],
+    )
+
+
+def is_bad_play_time(text):
+    try:
+        return not 0 <= float((text or "").strip(" ").replace(",", ".") or 0) < math.inf
+    except ValueError:
+        return True
+
+
+def test_faults_per_firmware_of_whole_deliveries(spark, folder):
+    faults, starts, failures = defaultdict(list), defaultdict(list), defaultdict(list)
+    for line in (line for name, _, line in read_rows(folder, "log_lines") if name.startswith("log")):
+        records = decode_by_hand(line, ["firmware", "realtimeplaying"])
+        for (version, played), row in zip(records or [(None, None)], clean_by_hand([line])):
+            user, _, _, name, item, _, time, _ = row
+            faults[version].append((records is None, records is not None and time is None, is_bad_play_time(played)))
+            if None not in (user, item, time):
+                starts[version] += [(user, item, time)] * (name in ("StartVOD", "StartChannel"))
+                failures[user, item] += [time] * (name == "GetDRMKeyFailed")
+    expected = []
+    for version, own in faults.items():
+        failed = [any(0 <= (f - time).total_seconds() <= 30 for f in failures[u, i]) for u, i, time in starts[version]]
+        readability = (len(own), *map(sum, zip(*own)), sum(map(any, own)) / len(own))
+        rate = sum(failed) / len(failed) if failed else None
+        expected.append((version, *readability, len(failed), sum(failed), rate))
+    assert_same_rows(firmware_fault_rates(spark, folder), expected)

@@ -11,7 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from viewtrail.plans import dashboard, incremental, loading, nightly, publishing
+from viewtrail import schemas
+from viewtrail.plans import dashboard, history, incremental, loading, nightly, publishing
 from viewtrail.queries import catalogue
 from viewtrail.rules import DEFAULT_RULES, Rules
 from viewtrail.session import build_session
@@ -45,6 +46,7 @@ _ARGUMENTS = {
     "--jdbc-option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "for Spark's JDBC source"},
     "--db-user": {"help": f"database user; the password is read from {PASSWORD_VARIABLE}"},
     "--table": {"required": True, "help": "folder of the table that the job maintains"},
+    "--exports": {"required": True, "help": "Parquet archive of dated subscriber exports"},
     "--delivery": {"required": True, "help": "name of this delivery, such as its date"},
     "--rules": {"type": _read_rules, "default": DEFAULT_RULES, "help": "JSON file that overrides business rules"},
     "--every": {"help": 'keep running at this interval, such as "1 minute"; by default catch up and stop'},
@@ -125,6 +127,14 @@ def upsert_registry(spark: SparkSession, args: argparse.Namespace) -> None:
     registry.upsert(landing.scan_registry_lines(spark, args.landing))
 
 
+@_command("--exports", "--lake", "--table")
+def update_registry_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take new exports into the registry's history, and enrich the log with what was true at each event's time."""
+    registry = history.RegistryHistory(spark, args.table)
+    registry.update(spark.read.schema(schemas.REGISTRY_EXPORTS).parquet(args.exports))
+    registry.enrich(Lake(spark, args.lake).log())
+
+
 @_command("--landing", "--lake", "--table", "--delivery", "--rules")
 def restate_daily_usage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count a delivery into the daily usage table."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import ast
 import warnings
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,32 +26,26 @@ _ANY_STRING = f"""'{_IN_SINGLE}(?:{_ESCAPE}{_IN_SINGLE})*+'|"{_IN_DOUBLE}(?:{_ES
 _BARE_VALUE = r"None|True|False|-?(?!0\.000)(?:0|[1-9]\d{0,7})\.(?:\d{0,5}[1-9]|0)|0|-?[1-9]\d{0,17}"
 _PREFIX = """(?:u(?=['"]))?"""
 
-# Groups 1 to 7 capture the values of the wanted keys; a repeated key overwrites its group.
-_WANTED = "|".join(
-    f"""(?i:'{key}'|"{key}") *: *{_PREFIX}({_PLAIN_STRING}|{_BARE_VALUE})""" for key in RECORD_KEYS
-)
-_UNWANTED = (
-    f"""(?!.(?i:{"|".join(RECORD_KEYS)})['"])(?:{_PLAIN_STRING}) *: *"""
-    f"{_PREFIX}(?:{_ANY_STRING}|{_BARE_VALUE})"
-)
-# Group 8 captures the closing brace, and so says that the whole line was understood.
-_FLAT_DICT = rf"\A(?: *\{{(?: *{_PREFIX}(?:{_WANTED}|{_UNWANTED}) *(?:,|(?=\}})))*+ *(\}}) *\z|(?s:.*))"
-_CAPTURES = "\n".join(f"${group}" for group in range(1, len(RECORD_KEYS) + 2))
 
-
-def flat_tokens(line: Column) -> Column:
-    """The source text of each wanted value, to be read with `is_flat` and `flat_value`."""
-    return F.split(F.regexp_replace(line, _FLAT_DICT, _CAPTURES), "\n")
+def flat_tokens(line: Column, keys: Sequence[str] = RECORD_KEYS) -> Column:
+    """The source text of the value of each of the ``keys``, to be read with `is_flat` and `flat_value`."""
+    # One group captures the value of each wanted key; a repeated key overwrites its group.
+    wanted = "|".join(f"""(?i:'{key}'|"{key}") *: *{_PREFIX}({_PLAIN_STRING}|{_BARE_VALUE})""" for key in keys)
+    unwanted = f"""(?!.(?i:{"|".join(keys)})['"])(?:{_PLAIN_STRING}) *: *{_PREFIX}(?:{_ANY_STRING}|{_BARE_VALUE})"""
+    # The last group captures the closing brace, and so says that the whole line was understood.
+    flat_dict = rf"\A(?: *\{{(?: *{_PREFIX}(?:{wanted}|{unwanted}) *(?:,|(?=\}})))*+ *(\}}) *\z|(?s:.*))"
+    captures = "\n".join(f"${group}" for group in range(1, len(keys) + 2))
+    return F.split(F.regexp_replace(line, flat_dict, captures), "\n")
 
 
 def is_flat(tokens: Column) -> Column:
     """Whether the line behind ``tokens`` was simple enough for them to be trusted."""
-    return F.get(tokens, len(RECORD_KEYS)).eqNullSafe("}")
+    return F.try_element_at(tokens, F.lit(-1)).eqNullSafe("}")
 
 
-def flat_value(tokens: Column, key: str) -> Column:
-    """The value of one of the `RECORD_KEYS` as text."""
-    token = F.get(tokens, RECORD_KEYS.index(key))
+def flat_value(tokens: Column, index: int) -> Column:
+    """The value of the key with this index as text."""
+    token = F.get(tokens, index)
     return (
         F.when(token.startswith("'"), F.btrim(token, F.lit("'")))
         .when(token.startswith('"'), F.btrim(token, F.lit('"')))
@@ -60,15 +55,14 @@ def flat_value(tokens: Column, key: str) -> Column:
     )
 
 
-def literal_records(line: Column) -> Column:
-    """The records of any line, each an array of the values of the `RECORD_KEYS`.
+def literal_records(line: Column, keys: Sequence[str] = RECORD_KEYS) -> Column:
+    """The records of any line, each an array of the values of the ``keys``.
 
     A dict gives one record and a list of dicts one for each; any other line gives null. Nothing in the
     line is ever executed.
     """
-    # The helpers are local so that they travel with the task and executors need not install this package.
-    keys = RECORD_KEYS
 
+    # The helpers are local so that they travel with the task and executors need not install this package.
     def as_text(value: object) -> str | None:
         if value is None:
             return None

@@ -27,6 +27,13 @@ def play_seconds(text: Column) -> Column:
     return F.coalesce(F.nanvl(decimal_number(text), F.lit(0.0)), F.lit(0.0))
 
 
+def is_bad_play_time(text: Column) -> Column:
+    """Whether a play time is given but is no finite, non-negative number."""
+    seconds = decimal_number(text)
+    plausible = F.coalesce((seconds >= 0) & (seconds < float("inf")), F.lit(False))
+    return F.coalesce(F.trim(text) != "", F.lit(False)) & ~plausible
+
+
 def session_time(session: Column) -> Column:
     """The time in a ``SessionMainMenu`` value; null unless it is fully padded and really exists."""
     digits = F.regexp_extract(session, _SESSION_TIME, 1)

@@ -91,12 +91,16 @@ def usage_cube(log: DataFrame, users: DataFrame, rules: Rules = DEFAULT_RULES) -
     )
 
 
-def segment_migration(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Users per move from last month's segment to this month's; `NO_SEGMENT` is a month without events."""
+def monthly_segments(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``userid``, ``month_start`` and the ``segment`` that the user's events of that month alone put them in."""
     keys = ["userid", "month_start"]
     monthly = attributable(log).withColumn("month_start", month_start("sessiontimestamp"))
-    segments = behavior.with_segment(behavior.user_activity(pair_events(monthly, keys), rules, keys), rules)
+    activity = behavior.user_activity(pair_events(monthly, keys), rules, keys)
+    return behavior.with_segment(activity, rules).select(*keys, "segment")
+
 
+def segment_migration(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Users per move from last month's segment to this month's; `NO_SEGMENT` is a month without events."""
     # A month's segment is where the user arrives in that month, and what they leave in the next.
     nothing = F.lit(None).cast("string")
     arrives = F.struct("month_start", nothing.alias("left"), F.col("segment").alias("reached"))
@@ -104,8 +108,9 @@ def segment_migration(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         F.add_months("month_start", 1).alias("month_start"), F.col("segment").alias("left"), nothing.alias("reached")
     )
     return (
-        segments.select("userid", F.inline(F.array(arrives, leaves)))
-        .groupBy(*keys)
+        monthly_segments(log, rules)
+        .select("userid", F.inline(F.array(arrives, leaves)))
+        .groupBy("userid", "month_start")
         .agg(F.max("left").alias("from_segment"), F.max("reached").alias("to_segment"))
         .groupBy("month_start", "from_segment", "to_segment")
         .agg(F.count("*").alias("user_count"))

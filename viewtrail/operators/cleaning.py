@@ -12,19 +12,19 @@ from viewtrail.functions import literals, parsing
 from viewtrail.operators.skew import salted_join
 
 
-def decode_log_records(lines: DataFrame) -> DataFrame:
-    """One row per record in the column ``line``, with ``record_no``, ``corrupt`` and seven text fields.
+def decode_log_records(lines: DataFrame, keys: Sequence[str] = literals.RECORD_KEYS) -> DataFrame:
+    """One row per record in the column ``line``, with ``record_no``, ``corrupt`` and the text of each of the ``keys``.
 
     An unreadable line leaves one ``corrupt`` row of nulls, so that losses can be counted and traced.
     The input is read once, and Python sees only the text of the lines that the JVM declined.
     """
     tokens = F.col("_tokens")
     flat = literals.is_flat(tokens)
-    flat_record = F.array(*(literals.flat_value(tokens, key) for key in literals.RECORD_KEYS))
-    others = literals.literal_records(F.when(~flat, F.col("line")))
+    flat_record = F.array(*(literals.flat_value(tokens, index) for index in range(len(keys))))
+    others = literals.literal_records(F.when(~flat, F.col("line")), keys)
     no_record = F.array(F.lit(None).cast("array<string>"))
     return (
-        lines.withColumn("_tokens", literals.flat_tokens(F.col("line")))
+        lines.withColumn("_tokens", literals.flat_tokens(F.col("line"), keys))
         .withColumn("_records", F.when(flat, F.array(flat_record)).otherwise(others))
         .withColumn("corrupt", F.col("_records").isNull())
         .select("*", F.posexplode(F.coalesce("_records", no_record)).alias("_index", "_record"))
@@ -32,7 +32,7 @@ def decode_log_records(lines: DataFrame) -> DataFrame:
             *lines.columns,
             (F.col("_index") + 1).alias("record_no"),
             "corrupt",
-            *(F.get("_record", index).alias(key) for index, key in enumerate(literals.RECORD_KEYS)),
+            *(F.get("_record", index).alias(key) for index, key in enumerate(keys)),
         )
     )
 

@@ -1,14 +1,17 @@
-"""Content-key failures: when they jump for a device type, and which playback starts they hit."""
+"""Content-key failures: when they jump for a device type, which playback starts they hit, and on which firmware."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtrail.functions import clock
+from viewtrail.functions import clock, parsing
+from viewtrail.functions.literals import RECORD_KEYS
+from viewtrail.operators.cleaning import clean_records, decode_log_records
 from viewtrail.operators.events import attributable
-from viewtrail.operators.relational import present
+from viewtrail.operators.relational import null_safe_join, present
 from viewtrail.rules import START_EVENTS
+from viewtrail.session import checkpointed
 
 KEY_GRANTED = "GetDRMKeySuccessful"
 KEY_FAILED = "GetDRMKeyFailed"
@@ -68,3 +71,43 @@ def failed_starts(starts_in: DataFrame, failures_in: DataFrame, within_sec: int
     )
     matches = starts.join(failures, ["userid", "itemid", "start_ts"])
     return matches.select(*starts.columns, "failure_ts", "delay_sec")
+
+
+def firmware_fault_rates(lines: DataFrame, within_sec: int = 30) -> DataFrame:
+    """Per firmware version in raw lines: the records with unreadable values, and the starts that a failure followed.
+
+    Records without a version, corrupt ones included, form the null row. A failure may come from any firmware.
+    The lines are decoded once into counts, in which only starts and failures keep their user, item and time.
+    """
+    signal = ["userid", "itemid", "event", "sessiontimestamp"]
+    records = decode_log_records(lines, (*RECORD_KEYS, "firmware"))
+    records = records.withColumn("bad_play", parsing.is_bad_play_time(F.col("realtimeplaying")))
+    is_signal = F.col("event").isin(*START_EVENTS, KEY_FAILED)
+    counts = checkpointed(
+        clean_records(records, keep=["firmware", "corrupt", "bad_play"])
+        .withColumn("bad_time", ~F.col("corrupt") & F.col("sessiontimestamp").isNull())
+        .withColumns({name: F.when(is_signal, F.col(name)) for name in signal})
+        .groupBy("firmware", "corrupt", "bad_time", "bad_play", *signal)
+        .count()
+    )
+
+    def records_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    faults = {name: F.col(name) for name in ("corrupt", "bad_time", "bad_play")}
+    readability = counts.groupBy("firmware").agg(
+        F.sum("count").alias("record_count"),
+        *(records_where(fault).alias(f"{name}_count") for name, fault in faults.items()),
+        (records_where(F.greatest(*faults.values())) / F.sum("count")).alias("unreadable_rate"),
+    )
+    signals = start_signals(counts).distinct()
+    failed = failed_starts(signals, signals, within_sec).drop("failure_ts", "delay_sec").toDF(*signal).distinct()
+    starts = (
+        present(counts, *signal)
+        .where(F.col("event") != KEY_FAILED)
+        .join(failed.withColumn("failed", F.lit(True)), signal, "left")
+        .groupBy("firmware")
+        .agg(F.sum("count").alias("start_count"), records_where(F.col("failed")).alias("failed_starts"))
+    )
+    rates = null_safe_join(readability, starts, ["firmware"], "left").fillna(0)
+    return rates.withColumn("failed_start_rate", F.try_divide("failed_starts", "start_count"))

@@ -22,15 +22,12 @@ def with_rejection_reason(records: DataFrame) -> DataFrame:
 
     Unknown event names and implausible dates are no reason: they are readable, and may be true.
     """
-    played = F.col("realtimeplaying")
-    seconds = parsing.decimal_number(played)
-    plausible = F.coalesce((seconds >= 0) & (seconds < float("inf")), F.lit(False))
     reasons = {
         "unreadable": F.col("corrupt"),
         "no_user": _is_blank("mac"),
         "no_event": _is_blank("event"),
         "bad_time": parsing.session_time(F.col("sessionmainmenu")).isNull(),
-        "bad_play_time": (F.trim(played) != "") & ~plausible,
+        "bad_play_time": parsing.is_bad_play_time(F.col("realtimeplaying")),
     }
     return records.withColumn("reason", first_label(reasons))
 

@@ -58,7 +58,7 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     return audience.segment_migration(tables.log, tables.rules)
 
 
-SEGMENT_MIGRATION_SQL = f"""
+MONTHLY_SEGMENTS_SQL = f"""
 WITH paired AS (
     SELECT *, date_trunc('month', sessiontimestamp)::DATE AS month_start,
            CASE WHEN event = 'StartChannel' AND lead(event) OVER w = 'StopChannel'
@@ -74,7 +74,12 @@ WITH paired AS (
            count(*) FILTER (event IN ('EnterSearchVOD', 'EnterFolderVOD', 'SearchVOD', 'EnterDetailVOD'))
                AS explore_events
     FROM paired GROUP BY ALL
-), segments AS (SELECT userid, month_start, {SEGMENT_CASE_SQL} AS segment FROM features)
+)
+SELECT userid, month_start, {SEGMENT_CASE_SQL} AS segment FROM features
+"""
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH segments AS ({MONTHLY_SEGMENTS_SQL})
 SELECT month_start, coalesce(earlier, 'none') AS from_segment, coalesce(segment, 'none') AS to_segment,
        count(*) AS user_count
 FROM segments FULL JOIN (

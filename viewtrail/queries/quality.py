@@ -96,3 +96,8 @@ FROM daily d LEFT JOIN daily b
   ON b.device_type IS NOT DISTINCT FROM d.device_type AND d.event_date - b.event_date BETWEEN 1 AND 7
 GROUP BY 1, 2, 3, 4
 """
+
+
+def firmware_fault_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed starts and unreadable values per firmware version."""
+    return faults.firmware_fault_rates(Tables(spark, folder).log_lines)

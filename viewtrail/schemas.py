@@ -4,7 +4,16 @@ Boxes report wall-clock times without a zone, so times are ``timestamp_ntz`` thr
 depends on the session's time zone.
 """
 
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 LOG_LINES = StructType().add("file_name", StringType()).add("line_no", LongType()).add("line", StringType())
 
@@ -26,6 +35,8 @@ LOG = (
 
 USERS = StructType().add("userid", StringType()).add("device_type", StringType()).add("days", IntegerType())
 
+REGISTRY_EXPORTS = StructType([StructField("export_date", DateType()), *USERS])
+
 ENRICHED = StructType([*USERS, *LOG[1:]])
 
 QUARANTINE = (

@@ -36,6 +36,11 @@ class Tables:
         """The stored subscriber registry."""
         return self.lake.users()
 
+    @cached_property
+    def exports(self) -> DataFrame:
+        """The archive of dated subscriber exports."""
+        return self.lake.read("registry_exports.parquet", schemas.REGISTRY_EXPORTS)
+
     @cached_property
     def landed_lines(self) -> DataFrame:
         """The lines of all files in the raw delivery, log files or not."""
