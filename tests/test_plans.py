@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from tests.support import final_plan, spark_settings
+from tests.support import event, final_plan, frame_of, spark_settings
+from viewtrail.operators.events import paired_log
+from viewtrail.operators.journeys import ordered_vod_funnel
 from viewtrail.operators.quality import unseen_rows
 from viewtrail.queries import catalogue
 from viewtrail.sources.days import Days
@@ -21,6 +23,20 @@ def test_features_sort_the_log_once_and_by_slice(spark, odd_folder):
     assert len(re.findall(r"Exchange hashpartitioning\(userid#\d+, _slice#\d+", plan)) == 1
 
 
+@pytest.mark.parametrize("operator, passes", [(paired_log, 2), (ordered_vod_funnel, 3)])
+def test_a_log_with_a_hot_address_is_read_few_times(spark, operator, passes):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    log = frame_of(spark, [event("hot", "EnterVOD", second) for second in range(1000)])
+    assert "BroadcastHashJoin" in final_plan(operator(log.mapInArrow(counted, log.schema)))
+    assert rows_read.value == passes * 1000
+
+
 def test_raw_lines_are_scanned_and_matched_once(spark, odd_folder):
     plan = final_plan(QUERIES["clean_log"](spark, odd_folder))
     assert (plan.count("FileScan"), plan.count("regexp_replace(line"), plan.count("ArrowEvalPython")) == (1, 1, 1)

@@ -23,8 +23,7 @@ def ordered_vod_funnel(log: DataFrame) -> DataFrame:
     enter, start, play, stop = (F.col("event") == f"{step}VOD" for step in ("Enter", "Start", "Play", "Stop"))
     rows = (
         Timelines.of(attributable(log).where(enter | start | play | stop))
-        .latest(attempt=enter, last_start=start)
-        .upcoming(next_attempt=enter, next_stop=stop)
+        .nearest(latest={"attempt": enter, "last_start": start}, upcoming={"next_attempt": enter, "next_stop": stop})
         .rows
     )
     played = play & (F.col("last_start") > F.col("attempt"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.operators.relational import null_safe_join
-from viewtrail.session import shuffle_partitions
+from viewtrail.session import checkpointed, shuffle_partitions
 
 # One sampled row stands for one slice of a table. Slices are much smaller than a shuffle partition, so
 # that they spread evenly, but never smaller than the setting below, where splitting stops paying.
@@ -30,19 +30,20 @@ SLICE_COUNT = "_slice_count"
 
 
 def sample_hot_keys(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame | None:
-    """The hot keys of ``rows``, or None if there are none. This runs two small Spark jobs.
+    """The hot keys of ``rows``, or None if there are none. This reads ``rows`` once.
 
+    That pass samples as finely as any table can need. Its size tells that of the table, and so how far to thin it.
     Each key comes with the number of slices it fills and the aggregates ``details`` of its sampled rows.
-    The sample never exceeds twice `MAX_SLICES` rows, so the result is safe to fetch and broadcast.
+    The thinned sample never exceeds twice `MAX_SLICES` rows, so the result is safe to fetch and broadcast.
     """
     spark = rows.sparkSession
-    total = rows.count()
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), total / slices)
-    if total < HOT_SLICES * slice_rows:
+    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    finest = checkpointed(rows.sample(1 / min_slice_rows, seed=1))
+    sampled, slices = finest.count(), min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+    if sampled < HOT_SLICES:
         return None
     hot = (
-        rows.sample(1 / slice_rows, seed=1)
+        finest.sample(min(1.0, slices / sampled), seed=2)
         .limit(2 * MAX_SLICES)
         .groupBy(*keys)
         .agg(F.count("*").alias(SLICE_COUNT), *details)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,15 @@ _NEXT_CUT = "_next_cut"
 _COPIES_PER_CHUNK = 10_000
 
 
+class _Running(NamedTuple):
+    """A running ``aggregate`` of ``value`` in a ``direction``, and how to ``combine`` it with that of other slices."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+    direction: Callable[[str], Column]
+
+
 @dataclass(frozen=True)
 class Timelines:
     """Sliced ``rows``, to which each method adds columns. A position is a struct of the order columns.
@@ -81,53 +91,49 @@ class Timelines:
 
     def latest(self, **conditions: Column) -> Timelines:
         """Add, per condition, the position of the last row up to this one that meets it."""
-        positions = {name: F.when(condition, self.position) for name, condition in conditions.items()}
-        return self._running(positions, F.max, F.greatest, F.asc)
+        return self.nearest(latest=conditions, upcoming={})
 
     def upcoming(self, **conditions: Column) -> Timelines:
         """Add, per condition, the position of the first row from this one on that meets it."""
-        positions = {name: F.when(condition, self.position) for name, condition in conditions.items()}
-        return self._running(positions, F.min, F.least, F.desc)
+        return self.nearest(latest={}, upcoming=conditions)
+
+    def nearest(self, latest: Mapping[str, Column], upcoming: Mapping[str, Column]) -> Timelines:
+        """`latest` and `upcoming` at once, which takes one pass over the hot keys for both."""
+        back = {name: _Running(F.when(met, self.position), F.max, F.greatest, F.asc) for name, met in latest.items()}
+        ahead = {name: _Running(F.when(met, self.position), F.min, F.least, F.desc) for name, met in upcoming.items()}
+        return self._running(back | ahead)
 
     def numbered(self, name: str) -> Timelines:
         """Add each row's number on its timeline, from 1."""
-        return self._running({name: F.lit(1)}, F.sum, lambda own, carried: own + F.zeroifnull(carried), F.asc)
+        return self._running({name: _Running(F.lit(1), F.sum, lambda own, carried: own + F.zeroifnull(carried), F.asc)})
 
     def condensed(self, rows: DataFrame, order: Sequence[str]) -> Timelines:
         """The same slices over aggregated ``rows``, whose `SLICE` column must not fall along ``order``."""
         return Timelines(rows, self.keys, tuple(order), self.hot_keys)
 
-    def _running(
-        self,
-        values: Mapping[str, Column],
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-        direction: Callable[[str], Column],
-    ) -> Timelines:
+    def _running(self, columns: Mapping[str, _Running]) -> Timelines:
         slice_keys = [*self.keys, SLICE]
-        so_far = (
-            Window.partitionBy(*slice_keys)
-            .orderBy(*map(direction, self.order))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        rows = self.rows.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
+        so_far = Window.partitionBy(*slice_keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        in_slice = {
+            name: aggregate(value).over(so_far.orderBy(*map(direction, self.order)))
+            for name, (value, aggregate, _, direction) in columns.items()
+        }
+        rows = self.rows.withColumns(in_slice)
         if self.hot_keys is None:
             return replace(self, rows=rows)
 
-        earlier_slices = (
-            Window.partitionBy(*self.keys).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-        )
+        earlier_slices = Window.partitionBy(*self.keys).rowsBetween(Window.unboundedPreceding, -1)
         totals = [
-            aggregate(aggregate(value)).over(earlier_slices).alias(f"_carried_{name}")
-            for name, value in values.items()
+            aggregate(aggregate(value)).over(earlier_slices.orderBy(direction(SLICE))).alias(f"_carried_{name}")
+            for name, (value, aggregate, _, direction) in columns.items()
         ]
         # One row per slice of a hot key, so this is bounded like the sample that made the cuts.
         hot_rows = null_safe_join(self.rows, F.broadcast(self.hot_keys), self.keys, "left_semi")
         carried = F.broadcast(hot_rows.groupBy(*slice_keys).agg(*totals))
         rows = (
             null_safe_join(rows, carried, slice_keys, "left")
-            .withColumns({name: combine(F.col(name), F.col(f"_carried_{name}")) for name in values})
-            .drop(*(f"_carried_{name}" for name in values))
+            .withColumns({name: how.combine(F.col(name), F.col(f"_carried_{name}")) for name, how in columns.items()})
+            .drop(*(f"_carried_{name}" for name in columns))
         )
         return replace(self, rows=rows)
 
