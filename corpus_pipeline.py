@@ -7,12 +7,14 @@ with each stage's operator, and an empty table passes through all of them.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.llm import lines, minhash, mixing, packing, toxicity
 from viewtrail.llm.queries import default_tokenizer, read_table, training_labels
-from viewtrail.session import new_scratch_folder
+from viewtrail.session import build_session, new_scratch_folder
 from viewtrail.sources.files import join_path
 
 
@@ -63,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
