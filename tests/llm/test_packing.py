@@ -3,7 +3,6 @@
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -65,10 +64,9 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_encoding_equals_the_tokenizer(monkeypatch, name):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 20_000)
-    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "false")
     path, draw = Path(default_tokenizer()).with_name(name), random.Random(0)
-    parts = [*" \n\t\r\x0b\x1c\x85  　\0.!'é世😀7", "  ", " ", "'s", "'ll", "the", "<|endoftext|>"]
-    tokenizer, encoder = Tokenizer.from_file(str(path)), tokens.Encoder(SimpleNamespace(value=path.read_text()))
+    parts = [*" \n\t\r\x0b\x1c\x85  　\0.,!'×é世😀7", "  ", " ", "'s", "'ll", "the", "<|endoftext|>"]
+    tokenizer, encoder = Tokenizer.from_file(str(path)), tokens.Encoder(path.read_text())
     for _ in range(10):
         texts = [None, "", *("".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(200))]
         ids, bounds = encoder.encode(pa.array(texts))

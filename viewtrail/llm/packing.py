@@ -13,20 +13,20 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Mapping
 from functools import partial
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.llm.frames import numbered, uniform, with_total_before
 from viewtrail.llm.ragged import as_binaries, bounds_of, owners, ranges
 from viewtrail.llm.texts import map_texts
-from viewtrail.llm.tokens import Encoder
+from viewtrail.llm.tokens import encoder_of, share_tokenizer
 
-ENCODING_SLICE_BYTES = 2 << 20
+ENCODING_SLICE_BYTES = 4 << 20
 
 _PIECE = ["doc_id", "piece", "start", "length", "ids"]
 
@@ -54,12 +54,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    kernel = partial(_cut_pieces, encoder=Encoder(definition), capacity=capacity, end_id=end_id)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
+    kernel = partial(_cut_pieces, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
     pieces = numbered(map_texts(texts, kernel, schema, ENCODING_SLICE_BYTES), "number")
-    definition.destroy()
+    tokenizer.destroy()
 
     short = pieces.where(F.col("length") < capacity)
     plan = PackingPlan(dict(short.groupBy("length").count().collect()), capacity)
@@ -160,8 +160,8 @@ def _follow_plan(pieces: DataFrame, plan: PackingPlan) -> DataFrame:
     )
 
 
-def _cut_pieces(docs: pa.RecordBatch, encoder: Encoder, capacity: int, end_id: int) -> dict:
-    ids, bounds = encoder.encode(docs["text"])
+def _cut_pieces(docs: pa.RecordBatch, tokenizer: Broadcast, capacity: int, end_id: int) -> dict:
+    ids, bounds = encoder_of(tokenizer).encode(docs["text"])
     sizes = np.diff(bounds) + 1
     counts = -(-sizes // capacity)
     row, piece = owners(counts), ranges(0, counts)

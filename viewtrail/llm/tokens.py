@@ -1,34 +1,54 @@
 """Token ids of whole texts, from a `tokenizers` file, at a fraction of the cost of encoding every word anew.
 
-A byte-level BPE never lets a token run from a word into the white space after it. So texts can be cut there, and
-the tokenizer needs to see each distinct *chunk* only once per task. Other tokenizers get the whole texts.
+A byte-level BPE never lets a token run from a word into the white space or punctuation after it. So texts can be cut
+there, and the tokenizer needs to see each distinct *chunk* only once per process. Other tokenizers get whole texts.
 """
 
 from __future__ import annotations
 
+import os
+import re
 from functools import cached_property
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from viewtrail.llm.ragged import as_binaries, bounds_of, ranges
 from viewtrail.llm.texts import Texts, Tokens
 
-CACHE_BYTES = 32 << 20
-CHUNKS_PER_CALL = 2048
+CACHE_BYTES = 64 << 20
+CHUNKS_PER_CALL = 64
 
 ID_TYPE = np.dtype("<u4")
 
 
-class Encoder:
-    """Encodes columns of texts without adding special tokens. ``definition`` holds the tokenizer's JSON."""
+def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """Broadcast a tokenizer file, which its vocabulary bounds to a few megabytes, for `encoder_of`."""
+    return spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+
+def encoder_of(shared: Broadcast) -> Encoder:
+    """This process's encoder. It is kept in the process's copy of the broadcast, and so serves task after task."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
+
 
-    def __init__(self, definition: Broadcast):
-        self._definition = definition
+class Encoder:
+    """Encodes columns of texts without adding special tokens. ``definition`` is the tokenizer's JSON."""
+
+    def __init__(self, definition: str):
+        # Spark gives a task one core, on which the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._forget()
 
     def encode(self, column: pa.Array) -> Tokens:
@@ -61,27 +81,20 @@ class Encoder:
 
     def _learn(self, chunks: pa.Array) -> None:
         """Encode chunks together, and tell their ids apart again by the bytes that each token stands for."""
-        calls = (chunks[start : start + CHUNKS_PER_CALL] for start in range(0, len(chunks), CHUNKS_PER_CALL))
+        words = chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        calls = (words[start : start + CHUNKS_PER_CALL] for start in range(0, len(words), CHUNKS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(map(self._encode_apart, calls)), ID_TYPE)
         ends = np.searchsorted(bounds_of(self._token_bytes[ids]), Texts(chunks).bounds[1:])
         self._chunks = pa.concat_arrays([self._chunks, chunks])
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
 
-    def _encode_apart(self, chunks: pa.Array) -> list[int]:
-        words = chunks.cast(pa.string()).to_pylist()
+    def _encode_apart(self, words: list[str]) -> list[int]:
         return self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     @cached_property
     def _is_byte_level(self) -> bool:
-        """Whether the tokens spell out exactly the bytes of a text, and no rule looks across white space."""
+        """Whether the tokens spell out exactly the bytes of a text, and no rule looks across a cut."""
         splitter, model = self._tokenizer.pre_tokenizer, self._tokenizer.model
         added = self._tokenizer.get_added_tokens_decoder().values()
         return (
@@ -92,7 +105,7 @@ class Encoder:
             and isinstance(model, models.BPE)
             and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
             and all(model.token_to_id(letter) is not None for letter in splitter.alphabet())
-            and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
+            and not any(token.lstrip or token.rstrip or re.search(r"[\s.,]", token.content) for token in added)
         )
 
     @cached_property
@@ -106,14 +119,16 @@ class Encoder:
 
 
 def _chunk_bounds(texts: Texts) -> np.ndarray:
-    """Cut between texts, and before white space that follows a character which is certainly not white space.
+    """Cut between texts, between an ASCII letter and a full stop or comma, and where white space begins.
 
-    Those are the visible ASCII characters and all from U+00C0 to U+07FF, whose first byte is 0xC3 to 0xDF.
+    That is certain after visible ASCII characters and all from U+00C0 to U+07FF, whose first byte is 0xC3 to 0xDF.
     """
     data = texts.data
     ends_visible = (data > 0x20) & (data < 0x7F)
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ends_visible[:-1] & texts.is_space[1:]
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[texts.bounds] = True
     return np.flatnonzero(is_cut)
