@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from viewtrail.llm.ragged import run_bounds
 from viewtrail.session import checkpointed, shuffle_partitions
 
-STRIPES_PER_TASK = 8
+STRIPES_PER_TASK = 3
 
 GroupKernel = Callable[[pa.RecordBatch, np.ndarray], Iterable[dict]]
 
