@@ -24,6 +24,7 @@ from viewtrail.llm.hashing import GOLDEN, PrefixHashes, mix
 from viewtrail.llm.linking import LinkRule, linked_components
 from viewtrail.llm.ragged import as_lists, bounds_of
 from viewtrail.llm.texts import Texts, map_texts
+from viewtrail.operators.relational import join_back
 
 _DIGEST = ["high", "low"]
 
@@ -159,7 +160,7 @@ def _with_repeats(docs: DataFrame, matching: LineMatching) -> tuple[DataFrame, s
     place = F.struct(F.col("doc_id").isNull().alias("is_last"), "doc_id", "text_hash", "line_no")
     members = line_classes(docs, matching)
     originals = members.groupBy("class_id").agg(F.min(place).alias("original"))
-    later = members.join(originals, "class_id").where(place > F.col("original"))
+    later = join_back(members, originals, ["class_id"]).where(place > F.col("original"))
     repeats = later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line_no")).alias("repeats"))
     return with_match(docs, repeats, {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")})
 
