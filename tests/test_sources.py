@@ -222,3 +222,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_size_estimates_stay_small_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = session.checkpointed(rows.join(rows, "id"))
+    assert rows.count() == 3 and rows._jdf.logicalPlan().stats().sizeInBytes() < 2**64

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -74,9 +75,18 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
-    scratch_root(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` once into the shared folder, where it outlives any executor.
+
+    A checkpoint keeps its plan's size estimate, and a join multiplies estimates. In a loop their digits would
+    multiply until planning stalls, so an estimate beyond any real size is dropped.
+    """
+    spark = frame.sparkSession
+    scratch_root(spark)
+    stored = frame.checkpoint()
+    plan = stored._jdf.logicalPlan()
+    if plan.stats().sizeInBytes() <= sys.maxsize:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
 
 
 @contextmanager
