@@ -75,6 +75,12 @@ def test_against_all_pairs(session, matching):
     assert results(cut) == Counter(lines_by_hand(noisy_corpus(), matching))
 
 
+def test_lines_from_one_template_are_divided_by_their_rarest_grams(session, monkeypatch):
+    monkeypatch.setattr("viewtrail.llm.linking.MAX_STRAY_BLOCKS", 0)
+    rows, matching = noisy_corpus() + [(100, "abc\nabd\nxbe\naxy\nabcd\nab\nabe\nabf")], LineMatching(2, 3, 4)
+    assert results(remove_repeated_lines(documents(session, rows), matching)) == Counter(lines_by_hand(rows, matching))
+
+
 FOOTER, LONG = "All rights are reserved, 2023.", prose("long", 30_000)
 ODD_ROWS = [
     (None, f"mine alone\n{FOOTER}"),

@@ -39,13 +39,16 @@ def groups_by_hand(rows, size):
     return [(i, len(own), group, i == group) for i, own, group in zip(ids, sets, component_ids(ids, links))]
 
 
+def results(grouped):
+    return Counter(rows_of(grouped.select("doc_id", "n_shingles", "component_id", "kept")))
+
+
 @pytest.mark.parametrize(
     "settings", [MinHash(), MinHash(shingle_words=2), MinHash(shingle_words=2, block_docs=4)], ids=str
 )
 def test_against_all_pairs(session, settings):
     grouped = group_near_duplicates(documents(session, planted_corpus()), settings)
-    actual = rows_of(grouped.select("doc_id", "n_shingles", "component_id", "kept"))
-    assert Counter(actual) == Counter(groups_by_hand(planted_corpus(), settings.shingle_words))
+    assert results(grouped) == Counter(groups_by_hand(planted_corpus(), settings.shingle_words))
     assert_other_columns_survive(grouped, "component_id", "kept")
 
 
@@ -55,18 +58,44 @@ def test_one_row_of_each_group_stays(session):
     assert_other_columns_survive(kept)
 
 
-def test_the_work_on_a_dense_group_is_linear(session, monkeypatch):
-    compared = []
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of members of every tile that is compared."""
+    sizes = []
 
     def watched(members, keys, *rest, map_groups=linking.map_groups):
-        compared.extend(row["count"] for row in members.groupBy(*keys).count().collect())
+        sizes.extend(row["count"] for row in members.groupBy(*keys).count().collect())
         return map_groups(members, keys, *rest)
 
     monkeypatch.setattr(linking, "map_groups", watched)
+    return sizes
+
+
+def test_the_work_on_a_dense_group_is_linear(session, tile_sizes):
     rows = [(n, f"{prose('dense', 200)} {n}") for n in range(1200)]
     grouped = group_near_duplicates(documents(session, rows), MinHash(block_docs=16))
     assert grouped.select("component_id").distinct().collect() == [(0,)]
-    assert max(compared) < 48 and sum(compared) < 10 * len(rows)
+    assert max(tile_sizes) < 48 and sum(tile_sizes) < 10 * len(rows)
+
+
+def pages_from_one_template(count, own_words):
+    """Pages with so many words of their own, and some more that share a part of those with one of them."""
+    template = prose("template", 100)
+    rows = [(n, f"{template} {prose(n, own_words)}") for n in range(count)]
+    return rows + [(1000 + n, f"{template} {prose(n, n)} {prose(1000 + n, own_words - n)}") for n in range(own_words)]
+
+
+def test_pages_from_one_template_are_not_all_compared(session, tile_sizes):
+    rows = pages_from_one_template(600, own_words=28)
+    grouped = group_near_duplicates(documents(session, rows), MinHash(block_docs=4))
+    assert results(grouped) == Counter(groups_by_hand(rows, 5))
+    assert sum(tile_sizes) < 30 * len(rows)
+
+
+def test_pages_with_too_few_rare_shingles_to_be_told_apart_lose_no_link(session):
+    rows = pages_from_one_template(150, own_words=16)
+    grouped = group_near_duplicates(documents(session, rows), MinHash(block_docs=4))
+    assert results(grouped) == Counter(groups_by_hand(rows, 5))
 
 
 def test_signatures_estimate_the_similarity():

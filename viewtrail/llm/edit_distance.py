@@ -6,9 +6,11 @@ from os.path import commonprefix
 
 import numpy as np
 
+from viewtrail.llm.hashing import PrefixHashes
 from viewtrail.llm.ragged import owners
 
 CHARACTER_CLASSES = 128
+GRAM_CHARACTERS = 5
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -52,6 +54,15 @@ def may_be_within_edits(strings: list[str], left: np.ndarray, right: np.ndarray,
     return possible & (abs(lengths[left, None] - lengths[right]) <= edits)
 
 
+def gram_features(string: str, edits: int) -> tuple[np.ndarray, int]:
+    """The distinct hashes of a string's grams, and how many of them so many ``edits`` can destroy.
+
+    A zero is added, so that strings which are too short to keep a gram still have something in common.
+    """
+    grams = PrefixHashes(np.frombuffer(string.encode("utf-32-le"), np.uint32)).sliding(GRAM_CHARACTERS)
+    return np.unique(np.append(grams.view(np.int64), 0)), edits * GRAM_CHARACTERS
+
+
 def _without_common_ends(a: str, b: str) -> tuple[str, str]:
     """The differing middles, both reversed. Neither step changes the distance."""
     prefix = len(commonprefix([a, b]))

@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.edit_distance import may_be_within_edits, within_edits
+from viewtrail.llm.edit_distance import gram_features, may_be_within_edits, within_edits
 from viewtrail.llm.frames import durable, numbered, with_match
 from viewtrail.llm.hashing import GOLDEN, PrefixHashes, mix
-from viewtrail.llm.linking import LinkRule, linked_components
+from viewtrail.llm.linking import LinkRule, linked_components, with_own_roots
 from viewtrail.llm.ragged import as_lists, bounds_of
 from viewtrail.llm.texts import Texts, map_texts
 from viewtrail.operators.relational import join_back
@@ -98,10 +98,9 @@ def line_classes(docs: DataFrame, matching: LineMatching = LineMatching()) -> Da
         found = lines.join(wanted.hint("shuffle_hash"), _DIGEST)
         return found.select("node", F.make_valid_utf8("text").alias("payload")).distinct()
 
-    screen, confirm = (partial(test, edits=matching.max_edits) for test in (may_be_within_edits, within_edits))
-    rule = LinkRule(screen, confirm, matching.block_lines)
-    roots = linked_components(_candidates(distinct, matching), load_texts, rule)
-    linked = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
+    tests = (partial(test, edits=matching.max_edits) for test in (may_be_within_edits, within_edits, gram_features))
+    rule = LinkRule(*tests, seats=matching.block_lines)
+    linked = with_own_roots(linked_components(_candidates(distinct, matching), load_texts, rule))
     classes = (
         distinct.join(linked.hint("shuffle_hash"), "node", "left")
         .where(F.col("root").isNotNull() | (F.col("count") > 1))

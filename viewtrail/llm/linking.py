@@ -5,26 +5,34 @@ A small cell is compared within one task, which reports only a spanning forest o
 
 A crowded cell is dealt into blocks twice at random. That takes linear work and connects any dense group in it. What
 remains to be compared are the pairs with a *stray*, a member outside the cell's largest group. These are covered by
-tiles of two blocks each. So no link is lost, no task grows with a cell, and work is quadratic only in strays.
+tiles of two blocks each. So no link is lost, and no task grows with a cell.
+
+Tiles are quadratic in the strays, and a template can bring any number of those into a cell. Such a cell is divided
+again by its members' rarest features, of which linked members must share one: the prefix filter of Chaudhuri et al.,
+"A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.llm.frames import durable, in_tiles, map_groups, tile_sides
+from viewtrail.llm.ragged import owners
+from viewtrail.llm.texts import text_slices
 from viewtrail.operators.components import connected_components
 from viewtrail.operators.relational import join_back
 
 SEAT_BYTES = 16 << 10
+# Beyond so many blocks of strays, counting features costs less than tiles do.
+MAX_STRAY_BLOCKS = 16
 
 Screen = Callable[[list, np.ndarray, np.ndarray], np.ndarray]
 
@@ -34,12 +42,14 @@ class LinkRule:
     """How to decide links between nodes, given their payloads.
 
     ``screen(payloads, left, right)`` returns a matrix that is true for at least the linked pairs of two arrays of
-    indexes. ``confirm(a, b)`` then decides one pair; it is not asked about nodes that are already connected. A block
-    has about ``seats`` members, or fewer if their payloads are large.
+    indexes. ``confirm(a, b)`` then decides one pair; it is not asked about nodes that are already connected.
+    ``features(payload)`` returns distinct hashes, and how many of them a linked payload can lack; it never lacks all.
+    A block has about ``seats`` members, or fewer if their payloads are large.
     """
 
     screen: Screen
     confirm: Callable[[object, object], bool] | None = None
+    features: Callable[[object], tuple[np.ndarray, int]] | None = None
     seats: int = 256
 
 
@@ -56,8 +66,16 @@ def linked_components(members: DataFrame, load_payloads: Callable[[DataFrame], D
     cells = _with_blocks(cells, payloads, rule.seats)
 
     roots = connected_components(_links(_dealt(cells), payloads, rule))
-    tiles = _stray_tiles(cells.where(F.col("blocks") > 1), roots, rule.seats)
-    return roots if tiles is None else connected_components(roots.union(_links(tiles, payloads, rule)))
+    crowded = cells.where(F.col("blocks") > 1)
+    if crowded.isEmpty() or (unsettled := _with_strays(crowded, roots, rule.seats)).isEmpty():
+        return roots
+
+    is_swamped = (F.col("stray_blocks") > MAX_STRAY_BLOCKS) & F.lit(rule.features is not None)
+    links = roots.union(_links(_stray_tiles(unsettled.where(~is_swamped)), payloads, rule))
+    if not (swamped := unsettled.where(is_swamped)).isEmpty():
+        finer = _rare_feature_buckets(swamped, payloads, rule)
+        links = links.union(linked_components(finer, partial(payloads.join, on="node"), replace(rule, features=None)))
+    return connected_components(links)
 
 
 def _with_blocks(cells: DataFrame, payloads: DataFrame, block_seats: int) -> DataFrame:
@@ -75,10 +93,8 @@ def _dealt(cells: DataFrame) -> DataFrame:
     return dealt.withColumns({"root": F.col("node"), "low": block, "high": block, "is_high": F.lit(False)})
 
 
-def _stray_tiles(crowded: DataFrame, roots: DataFrame, block_seats: int) -> DataFrame | None:
-    """Tiles in which every stray meets every member of its cell, if there are strays."""
-    if crowded.isEmpty():
-        return None
+def _with_strays(crowded: DataFrame, roots: DataFrame, block_seats: int) -> DataFrame:
+    """The members of cells that have strays, with the root of the cell's ``core`` and the blocks of either kind."""
     rooted = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = rooted.groupBy("cell", "root").agg(F.sum("seats").alias("seats"))
     layout = groups.groupBy("cell").agg(
@@ -86,15 +102,35 @@ def _stray_tiles(crowded: DataFrame, roots: DataFrame, block_seats: int) -> Data
         F.ceil(F.max("seats") / block_seats).alias("core_blocks"),
         F.ceil((F.sum("seats") - F.max("seats")) / block_seats).alias("stray_blocks"),
     )
-    unsettled = durable(join_back(rooted, layout.where(F.col("stray_blocks") > 0), ["cell"]))
-    if unsettled.isEmpty():
-        return None
+    return durable(join_back(rooted, layout.where(F.col("stray_blocks") > 0), ["cell"]))
+
+
+def _stray_tiles(unsettled: DataFrame) -> DataFrame:
+    """Tiles in which every stray meets every member of its cell."""
     is_stray, draw = F.col("root") != F.col("core"), F.xxhash64("cell", "node")
     strays, core = F.col("stray_blocks"), F.col("core_blocks")
     block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, core))
     return in_tiles(unsettled, block, F.when(is_stray, strays + core).otherwise(strays))
 
 
+def _rare_feature_buckets(cells: DataFrame, payloads: DataFrame, rule: LinkRule) -> DataFrame:
+    """A bucket within its cell for each of a member's rarest features: one more than a linked member can lack."""
+    loaded = payloads.join(cells, "node", "left_semi")
+    held = loaded.mapInArrow(partial(_list_features, rule=rule), "node long, feature long, spare long")
+    by_rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "feature"))
+    ranked = join_back(held, held.groupBy("feature").count(), ["feature"]).withColumn("place", by_rarity)
+    rarest = ranked.where((F.col("place") <= F.col("spare") + 1) & (F.col("count") > 1))
+    return durable(rarest.join(cells, "node").select(F.xxhash64("cell", "feature").alias("bucket"), "node"))
+
+
+def _list_features(batches: Iterable[pa.RecordBatch], rule: LinkRule) -> Iterator[pa.RecordBatch]:
+    for nodes in (batch[part] for batch in batches for part in text_slices(batch["payload"])):
+        features, spare = zip(*map(rule.features, nodes["payload"].to_pylist()))
+        row = owners([len(own) for own in features])
+        columns = {"node": nodes["node"].take(row), "feature": np.concatenate(features), "spare": np.array(spare)[row]}
+        yield pa.record_batch(columns)
+
+
 def _links(tiles: DataFrame, payloads: DataFrame, rule: LinkRule) -> DataFrame:
     """Links between the members' roots that span what the tiles connect."""
     loaded = tiles.join(payloads, "node").select("cell", "low", "high", "is_high", "root", "payload")
@@ -135,9 +171,14 @@ def unite(
                 roots[roots == high] = low
 
 
+def with_own_roots(roots: DataFrame) -> DataFrame:
+    """``roots`` with a row for each root itself, so that all linked nodes have one."""
+    return roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
+
+
 def with_component_ids(nodes: DataFrame, roots: DataFrame, row_id: str) -> DataFrame:
     """Add ``component_id`` to ``nodes``: the smallest value of their column ``row_id`` under the same root."""
-    linked = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
+    linked = with_own_roots(roots)
     smallest = linked.join(nodes, "node").groupBy("root").agg(F.min(row_id).alias("component_id"))
     named = nodes.join(join_back(linked, smallest, ["root"]).drop("root"), "node", "left")
     return named.withColumn("component_id", F.coalesce("component_id", row_id))

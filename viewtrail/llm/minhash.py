@@ -89,7 +89,8 @@ def _with_group(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, str]:
         found = matched.where(F.col(match).isNotNull()).select(F.col(match)["node"].alias("node"), "text").distinct()
         return map_texts(found, partial(_pack_sets, words=settings.shingle_words), "node long, payload binary")
 
-    rule = LinkRule(partial(similar_sets, threshold=settings.threshold), seats=settings.block_docs)
+    screen, features = (partial(test, threshold=settings.threshold) for test in (similar_sets, _set_features))
+    rule = LinkRule(screen, features=features, seats=settings.block_docs)
     roots = linked_components(texts.select(F.explode("buckets").alias("bucket"), "node"), load_sets, rule)
     facts = durable(with_component_ids(texts, roots, "doc_id").select("key", "n_shingles", "component_id"))
 
@@ -152,6 +153,12 @@ def similar_sets(payloads: list[bytes], left: np.ndarray, right: np.ndarray, thr
     return common * ratio.denominator >= (sizes[left, None] + sizes[right] - common) * ratio.numerator
 
 
+def _set_features(payload: bytes, threshold: float) -> tuple[np.ndarray, int]:
+    """A packed set's shingles, and how many of them a similar set can lack."""
+    shingles = np.frombuffer(payload, np.int64)
+    return shingles, len(shingles) - int(threshold * len(shingles))
+
+
 def _sketch(docs: pa.RecordBatch, settings: MinHash, permutations: Broadcast) -> dict:
     sets = shingle_sets(docs["text"], settings.shingle_words)
     signatures = signatures_of(sets, *permutations.value).astype(np.uint64)
