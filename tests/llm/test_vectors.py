@@ -96,5 +96,11 @@ def test_similar_vectors(session, dims, join):
     assert_other_columns_survive(grouped, "component_id", "kept")
 
 
+def test_a_cosine_of_exactly_the_threshold_is_a_link(session):
+    rows = [(1, [7.0, 1.0, 0.0]), (2, [7.0, 0.0, 1.0]), (3, [7.0, -1.01, 0.0])]
+    grouped = group_similar_vectors(vectors(session, rows))
+    assert sorted(rows_of(grouped.select("vec_id", "n_links", "component_id"))) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
+
+
 def test_no_vectors(session):
     assert group_similar_vectors(vectors(session, [])).collect() == []

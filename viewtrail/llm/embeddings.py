@@ -102,7 +102,8 @@ class Subspaces:
 
     def rotate(self, vectors: np.ndarray) -> np.ndarray:
         """Normalise, flip signs at random and apply the orthogonal Hartley transform, all in whole numbers."""
-        return np.rint(np.rint(GRAIN * self._signs * vectors / _norms(vectors)[:, None]) @ self._hartley / GRAIN)
+        units = vectors / np.sqrt(_squares(vectors))[:, None]
+        return np.rint(np.rint(GRAIN * self._signs * units) @ self._hartley / GRAIN)
 
     def in_range(self, left: np.ndarray, right: np.ndarray, subspace: int) -> np.ndarray:
         """Which pairs of rotated vectors keep within the budget of one subspace."""
@@ -185,7 +186,7 @@ def _links(tile: pa.RecordBatch, subspaces: Subspaces, threshold: float) -> tupl
     candidates &= (late[left, None] & late[right]) == 0
     for earlier in range(subspace):
         candidates &= ~subspaces.in_range(rotated[left], rotated[right], earlier)
-    cosines = vectors[left] @ vectors[right].T / np.outer(_norms(vectors[left]), _norms(vectors[right]))
+    cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(_squares(vectors[left]), _squares(vectors[right])))
     return left, right, candidates & (cosines >= threshold)
 
 
@@ -195,5 +196,5 @@ def _scaled(column: pa.Array) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt((vectors * vectors).sum(axis=1))
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return (vectors * vectors).sum(axis=1)

@@ -149,8 +149,7 @@ class PackingPlan:
 def _follow_plan(pieces: DataFrame, plan: PackingPlan) -> DataFrame:
     columns = np.array(plan.placements, np.int64).reshape(-1, len(Placement._fields)).T
     placements = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
-    draw = uniform(F.coalesce("doc_id", "number"))
-    ranked = with_total_before(pieces, "rank", F.lit(1), draw, groups=["length"], ties=["number"])
+    ranked = with_total_before(pieces, "rank", F.lit(1), uniform("number"), groups=["length"], ties=["number"])
     nth = F.col("rank") - F.col("first_rank")
     placed = ranked.join(F.broadcast(placements), "length").where((nth >= 0) & (nth < F.col("count")))
     return placed.select(
