@@ -60,7 +60,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 400, bucket_sites:
         sortable.append(small_buckets)
         spans.append(twins)
     kernel, schema = partial(_repeated_spans, window=min_length), "text_id long, start long, end long"
-    spans.append(map_groups(reduce(DataFrame.union, sortable), ["bucket"], kernel, schema))
+    spans.append(durable(map_groups(reduce(DataFrame.union, sortable), ["bucket"], kernel, schema)))
 
     matched, match = with_spans(docs, texts, reduce(DataFrame.union, spans))
     found = F.col(match)
@@ -85,7 +85,7 @@ def _thin_out(sites: DataFrame, sieve: Sieve, bucket_sites: int) -> Iterator[tup
             F.count("*").alias("twins"), F.min(F.struct("text_id", "start")).alias("place")
         )
         distinct = durable(distinct.select("bucket", "place.*", "lead", "context", "twins"))
-        twinned = distinct.where(F.col("twins") > 1).select(_identity())
+        twinned = distinct.where(F.col("twins") > 1).select(_identity()).hint("shuffle_hash")
         spans = sites.select("text_id", "start", (F.col("start") + F.length("context")).alias("end"), _identity())
         sizes = distinct.groupBy("bucket").count().where(F.col("count") > 1)
         shared = durable(join_back(distinct, sizes, ["bucket"]))
