@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.llm.frames import durable, uniform, unused_name, with_match, with_total_before
-from viewtrail.llm.texts import word_count
+from viewtrail.llm.texts import limit_batches, word_count
 
 BROADCAST_BYTES = 8 << 20
 PLAN_ROW_BYTES = 64
@@ -67,6 +67,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
 def _decide(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[DataFrame, str]:
     """``docs`` with a struct of the results, and the name of that column."""
+    limit_batches(docs.sparkSession)
     draw = uniform(F.lit(recipe.seed), "doc_id", "text")
     sizes = durable(docs.select("source", word_count().alias("size"), draw.alias("draw")))
     sources = _with_cutoffs(_with_targets(sizes, weights, recipe), sizes, recipe)

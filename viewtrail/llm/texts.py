@@ -10,13 +10,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.llm.hashing import span_hashes
 from viewtrail.llm.ragged import bounds_of, run_bounds
 
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 4 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -85,6 +88,15 @@ def word_count(text: str = "text") -> Column:
     return F.arrow_udf(count, "long")(F.col(text).cast("string"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Both sides hold several copies of a batch outside the heap, which at Spark's default takes hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def map_texts(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -97,7 +109,9 @@ def map_texts(
         for batch in batches:
             for part in text_slices(batch["text"], slice_bytes):
                 yield pa.record_batch(kernel(batch[part]))
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(rows.sparkSession)
     return rows.withColumn("text", F.col("text").cast("string")).mapInArrow(run, schema)
 
 

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from viewtrail.llm.ragged import as_binaries, bounds_of, ranges
 from viewtrail.llm.texts import Texts, Tokens
 
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 48 << 20
 CHUNKS_PER_CALL = 64
 
 ID_TYPE = np.dtype("<u4")

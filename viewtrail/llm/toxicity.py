@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from viewtrail.llm.abuse import EVIDENCE, EvidenceReader, lowered, words_of
 from viewtrail.llm.frames import durable
 from viewtrail.llm.lexicon import LONGEST_TERM, STEM_MARK, Lexicon
-from viewtrail.llm.texts import map_texts, text_slices
+from viewtrail.llm.texts import limit_batches, map_texts, text_slices
 
 THRESHOLD = 0.5
 STEM_LETTERS = range(4, 9)
@@ -73,11 +73,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The whole text is read, and no other column. Null and empty texts score like any text without a hit, repeated
     rows score alike, and no rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     return docs.withColumn("score", model.score()).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that `score_toxicity` does not predict to be toxic."""
+    limit_batches(docs.sparkSession)
     return docs.where(model.score() < THRESHOLD)
 
 
