@@ -38,7 +38,7 @@ class LineMatching:
 
     max_edits: int = 2
     min_chars: int = 20
-    block_lines: int = 512
+    block_lines: int = 128
 
     def __post_init__(self):
         if not 0 <= self.max_edits < self.min_chars:
