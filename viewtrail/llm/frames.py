@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from viewtrail.llm.ragged import run_bounds
 from viewtrail.session import checkpointed, shuffle_partitions
 
-STRIPES_PER_TASK = 3
+# Stripes fall on tasks by chance, so it takes many to even them out; with several groups, fewer of each.
+STRIPES_PER_TASK = 64
+STRIPES_PER_TASK_AND_GROUP = 3
 
 GroupKernel = Callable[[pa.RecordBatch, np.ndarray], Iterable[dict]]
 
@@ -70,7 +72,7 @@ def with_total_before(
     depend on the number of stripes.
     """
     stripe, earlier = unused_name(rows, "stripe"), unused_name(rows, "earlier")
-    stripes = STRIPES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    stripes = (STRIPES_PER_TASK_AND_GROUP if groups else STRIPES_PER_TASK) * shuffle_partitions(rows.sparkSession)
     striped = rows.withColumn(stripe, F.struct(*groups, F.floor(position * stripes).alias("number")))
 
     across = Window.partitionBy(*(F.col(stripe)[group] for group in groups)).orderBy(F.col(stripe)["number"])
