@@ -75,7 +75,7 @@ def test_the_work_on_a_dense_group_is_linear(session, tile_sizes):
     rows = [(n, f"{prose('dense', 200)} {n}") for n in range(1200)]
     grouped = group_near_duplicates(documents(session, rows), MinHash(block_docs=16))
     assert grouped.select("component_id").distinct().collect() == [(0,)]
-    assert max(tile_sizes) < 48 and sum(tile_sizes) < 10 * len(rows)
+    assert max(tile_sizes) < 48 and sum(tile_sizes) < 3 * len(rows)
 
 
 def pages_from_one_template(count, own_words):

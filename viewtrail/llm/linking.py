@@ -63,7 +63,7 @@ def linked_components(members: DataFrame, load_payloads: Callable[[DataFrame], D
     shared = shared.where(F.col("cell") < F.col("last"))
     cells = durable(join_back(members, shared, ["bucket"]).select("cell", "node").distinct())
     payloads = durable(load_payloads(cells.select("node").distinct()))
-    cells = _with_blocks(cells, payloads, rule.seats)
+    cells = _with_blocks(_merge_overlapping(cells, rule.seats), payloads, rule.seats)
 
     roots = connected_components(_links(_dealt(cells), payloads, rule))
     crowded = cells.where(F.col("blocks") > 1)
@@ -78,6 +78,18 @@ def linked_components(members: DataFrame, load_payloads: Callable[[DataFrame], D
     return connected_components(links)
 
 
+def _merge_overlapping(cells: DataFrame, block_seats: int) -> DataFrame:
+    """Merge each crowded cell into the first one that most of its members are in.
+
+    No member of a large group is in all of the group's buckets, so it would otherwise be compared several times over.
+    """
+    sizes = cells.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > block_seats)
+    homes = join_back(cells, sizes, ["cell"]).withColumn("home", F.min("cell").over(Window.partitionBy("node")))
+    moves = homes.groupBy("cell", "size", "home").count().where(2 * F.col("count") > F.col("size"))
+    moved = cells.join(moves, "cell", "left")
+    return durable(moved.select(F.coalesce("home", "cell").alias("cell"), "node").distinct())
+
+
 def _with_blocks(cells: DataFrame, payloads: DataFrame, block_seats: int) -> DataFrame:
     """Add the ``seats`` that each member takes, and the ``blocks`` that its cell needs."""
     seats = F.least(1 + F.floor(F.octet_length("payload") / SEAT_BYTES), F.lit(max(1, block_seats // 2)))
