@@ -31,7 +31,7 @@ from viewtrail.plans import dashboard, incremental, loading, nightly, publishing
 from viewtrail.queries import jobs
 from viewtrail.queries.behavior import BEHAVIOR_SEGMENT_SQL, CLASSIFY_SERVICE_SQL
 from viewtrail.queries.cleaning import CLEAN_USERS_SQL, ENRICH_LOG_SQL
-from viewtrail.sources.stored import KeyedTable
+from viewtrail.sources.stored import Journal, KeyedTable
 from viewtrail.sources.tables import Tables
 
 DAILY_USAGE_SQL = f"""
@@ -270,6 +270,20 @@ def test_a_delivery_reads_only_its_own_weeks_and_pairs_across_their_edges(spark,
     assert_matches_sql(segments.read().drop("previous_segment", "delivery"), BEHAVIOR_SEGMENT_SQL, rebuilt)
 
 
+def test_a_stopped_delivery_may_be_repeated_after_the_next_one(spark, lake, tmp_path, monkeypatch):
+    lake.write(frame_of(spark, [event("u", "e", 0)]), lake.log_name)
+    lake.write(frame_of(spark, [], schemas.USERS), lake.users_name)
+    segments = incremental.BehaviorSegments(lake, str(tmp_path / "segments"))
+    segments.initialize()
+    lines = frame_of(spark, [("log", 1, as_line(event("u", "e", 1)))], schemas.LOG_LINES)
+    with monkeypatch.context() as broken, pytest.raises(Stopped):
+        broken.setattr(Journal, "record", stop)
+        segments.upsert(lines, "monday")
+    for delivery in ("tuesday", "monday"):
+        segments.upsert(lines, delivery)
+    assert_same_rows(segments.read().select("total_events"), [(3,)])
+
+
 def test_segments_refuse_a_delivery_that_the_lake_has_taken_in_too(spark, lake, tmp_path):
     lake.write(frame_of(spark, [event("u", "e", 0)]), lake.log_name)
     lake.write(frame_of(spark, [], schemas.USERS), lake.users_name)

@@ -142,8 +142,9 @@ class BehaviorSegments:
         if not self._table.has(self._log_label()):
             raise ValueError("the table was not initialised from the lake's log as it is now")
         new = checkpointed(clean_log(lines))
-        writes = [lambda: self._deliveries.record(new, label), lambda: self._restate_weeks(new, label)]
-        run_concurrently(self._lake.spark, writes)
+        # The events are stored first: a later delivery would otherwise restate their weeks without them.
+        self._deliveries.record(new, label)
+        self._restate_weeks(new, label)
         weeks = null_safe_join(self._weeks.read(), new.select("userid").distinct(), ["userid"], "left_semi")
         self._table.upsert(self._segmented(weeks, delivery), label)
 
