@@ -107,5 +107,10 @@ def test_only_documents_that_lose_all_their_words_are_dropped(session):
     assert_other_columns_survive(kept)
 
 
+def test_a_text_of_very_many_lines(session):
+    cut = remove_repeated_lines(documents(session, [(1, f"{FOOTER}\n" * 300_000)]))
+    assert results(cut) == Counter([(1, f"{FOOTER}\n", 300_001, 299_999)])
+
+
 def test_no_rows(session):
     assert remove_repeated_lines(documents(session, [])).collect() == []

@@ -111,8 +111,9 @@ def line_classes(docs: DataFrame, matching: LineMatching = LineMatching()) -> Da
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line, with a digest of 128 bits in ``high`` and ``low``."""
-    split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), split).withColumnRenamed("line", "text")
+    # Beside the generator, the hash of the whole text would be computed again for each of its lines.
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").alias("whole"))
+    lines = hashed.select("doc_id", "text_hash", F.posexplode(F.split("whole", "\n")).alias("line_no", "text"))
     return lines.withColumns({half: F.xxhash64(F.lit(half), "text") for half in _DIGEST})
 
 
