@@ -23,6 +23,13 @@ def test_weights_rotate_in_code_point_order(session):
     assert weights == {"Z": 1, "a": 2, "b": 3, "blank": 1, "tiny": 2, "é": 3, None: 1}
 
 
+def test_weights_keep_their_turn_from_one_range_of_names_to_the_next(session):
+    names = [*sorted(f"site {n}" for n in range(1000)), "\uffff", "\U00010000", None]
+    docs = documents(session, [(n, "w", name) for n, name in enumerate(names[::-1] * 2)])
+    weights = rotating_weights(docs, cycle=range(7))
+    assert dict(weights.collect()) == {name: turn % 7 for turn, name in enumerate(names)}
+
+
 def test_the_excess_of_exhausted_sources_is_shared_again_and_again(session):
     sizes = {"small": 10, "middle": 130, "large": 860, "unlisted": 200}
     docs = documents(session, [(n, "w " * size, source) for n, (source, size) in enumerate(sizes.items())])

@@ -63,7 +63,12 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def with_total_before(
-    rows: DataFrame, name: str, amount: Column, position: Column, groups: Sequence[str] = (), ties: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    amount: Column,
+    position: Column,
+    groups: Sequence[str] = (),
+    ties: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Add the column ``name``: the sum of ``amount`` over the rows of the group that come earlier.
 

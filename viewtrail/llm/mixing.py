@@ -12,11 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.llm.frames import durable, uniform, unused_name, with_match, with_total_before
 from viewtrail.llm.texts import limit_batches, word_count
+from viewtrail.session import shuffle_partitions
 
 BROADCAST_BYTES = 8 << 20
 PLAN_ROW_BYTES = 64
@@ -38,10 +39,16 @@ class Recipe:
 
 
 def rotating_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
-    """``source`` and ``weight``: the values of ``cycle`` in turn, for the sources in code point order, null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(value) for value in cycle]), turn % len(cycle))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    """``source`` and ``weight``: the values of ``cycle`` in turn, for the sources in code point order, null last.
+
+    There can be as many sources as web sites, so their names are numbered in ranges, each in a task of its own.
+    """
+    in_order, ranges = F.asc_nulls_last("source"), shuffle_partitions(docs.sparkSession)
+    names = docs.select("source").distinct().repartitionByRange(ranges, in_order)
+    placed = durable(names.withColumn("position", F.spark_partition_id() / ranges))
+    turns = with_total_before(placed, "turn", F.lit(1), F.col("position"), ties=[in_order])
+    weight = F.get(F.lit([float(value) for value in cycle]), (F.col("turn") % len(cycle)).cast("int"))
+    return turns.select("source", weight.alias("weight"))
 
 
 def count_copies(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
