@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import assert_other_columns_survive, component_ids, vectors
 from tests.support import rows_of
+from viewtrail.llm import embeddings
 from viewtrail.llm.embeddings import CosineJoin, group_similar_vectors
 from viewtrail.llm.search import ImpactIndex, top_k
 
@@ -102,5 +103,23 @@ def test_a_cosine_of_exactly_the_threshold_is_a_link(session):
     assert sorted(rows_of(grouped.select("vec_id", "n_links", "component_id"))) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
 
 
+@pytest.mark.parametrize("dims", [2, 9, 64, 300])
+@pytest.mark.parametrize("threshold", [0.5, 0.98, 0.9999])
+def test_rounding_to_bytes_keeps_pairs_at_the_threshold_within_the_budget(dims, threshold):
+    bases, _ = np.linalg.qr(np.random.default_rng(dims).normal(size=(2000, dims, 2)))
+    first, second = bases[..., 0], bases @ [threshold, math.sqrt(1 - threshold**2)]
+    subspaces = embeddings.Subspaces(dims, CosineJoin(threshold))
+    differences = subspaces.rotate(first).astype(int) - subspaces.rotate(second)
+    assert (differences**2).sum(axis=1).max() <= sum(subspaces.budgets)
+
+
+def test_whole_vectors_go_only_to_the_tile_that_counts_their_link(session):
+    singles = np.random.default_rng(2).normal(size=(600, 64))
+    rows = list(enumerate(as_floats(np.vstack([singles, singles[:10] + 0.01]))))
+    nodes = embeddings._distinct_vectors(vectors(session, rows))
+    fetched = embeddings._range_join(nodes, CosineJoin(block_rows=64)).join(nodes, "node")
+    assert sorted(row.vec_id for row in fetched.collect()) == [*range(10), *range(600, 610)]
+
+
 def test_no_vectors(session):
     assert group_similar_vectors(vectors(session, [])).collect() == []

@@ -7,6 +7,9 @@ proportional share of the distance. So each subspace is range-joined alone, and
 The range join cuts a subspace into grid cells, the more the larger a label is. A vector goes to each cell that a box
 of half the range around it touches. Crowded cells are compared in tiles. A pair counts only in the first subspace
 and the first cell where it meets, so tasks report numbers of links and spanning forests, never pairs.
+
+The cells get only a *sketch* of each vector, whose size does not depend on the vector's: one byte per coordinate of
+their own subspace and of two others. Whole vectors are then fetched into just the tiles where they have a candidate.
 """
 
 from __future__ import annotations
@@ -25,18 +28,26 @@ from pyspark.sql import functions as F
 
 from viewtrail.llm.frames import durable, in_tiles, map_groups, numbered, tile_sides, with_match
 from viewtrail.llm.linking import unite, with_component_ids
-from viewtrail.llm.ragged import owners, ranges
+from viewtrail.llm.ragged import as_binaries, owners, ranges
+from viewtrail.llm.texts import Texts
 from viewtrail.llm.vectors import as_matrix, is_finite
 from viewtrail.operators.components import connected_components
 from viewtrail.operators.relational import join_back
+from viewtrail.operators.skew import broadcast_if_small
 
-# Rotated coordinates are whole multiples of 1 / GRAIN, so every task computes exactly the same distances.
+# The rotation works on whole multiples of 1 / GRAIN, so every task computes exactly the same coordinates.
 GRAIN = float(1 << 24)
+# Rotated coordinates are rounded to steps and clipped to a byte. Clipping never makes a distance longer.
+STEPS_PER_DEVIATION = 64
+LARGEST_STEP = 127
+SKETCHED_OTHERS = 2
 # Halving an axis leaves about this share of a cell's vectors on each side, since those near the cut go to both.
 SHARE_PER_CUT = 0.62
 CUTS_PER_AXIS = 2
 
 _CELL = ["group", "subspace", "cell"]
+_TILE = [*_CELL, "low", "high"]
+_PLACE_DDL = "node long, group long, dims int, subspace long, cell long, late long"
 
 
 @dataclass(frozen=True)
@@ -45,7 +56,7 @@ class CosineJoin:
 
     threshold: float = 0.98
     subspace_dims: int = 8
-    block_rows: int = 1024
+    block_rows: int = 2048
     seed: int = 0
 
     def __post_init__(self):
@@ -66,8 +77,8 @@ def group_similar_vectors(vectors: DataFrame, join: CosineJoin = CosineJoin()) -
     """
     nodes = _distinct_vectors(vectors)
     kernel, schema = partial(_link_tiles, join=join), "node long, root long, links long"
-    tiles = _tiles(nodes, join).join(nodes.select("node", "copies", "embedding"), "node")
-    found = durable(map_groups(tiles, [*_CELL, "low", "high"], kernel, schema))
+    tiles = _range_join(nodes, join).join(nodes.select("node", "copies", "embedding"), "node")
+    found = durable(map_groups(tiles, _TILE, kernel, schema))
 
     roots = connected_components(found.select("node", "root").distinct())
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -95,24 +106,30 @@ class Subspaces:
         wave = np.rint([GRAIN * (math.cos(angle) + math.sin(angle)) / math.sqrt(dims) for angle in angles])
         self._hartley = wave[np.outer(random.permutation(dims), np.arange(dims)) % dims]
         self.axes = np.array_split(np.arange(dims), -(-dims // join.subspace_dims))
-        rounding_error = 4 * dims
-        radius = GRAIN * math.sqrt(2 - 2 * join.threshold) + rounding_error
-        self.budgets = [math.ceil(radius**2 * len(axes) / dims) for axes in self.axes]
-        self._spread = NormalDist(0, GRAIN / math.sqrt(dims))
+        rotation_error, rounding_steps = 4 * dims / GRAIN, 1
+        steps_per_axis = STEPS_PER_DEVIATION * (math.sqrt(2 - 2 * join.threshold) + rotation_error) + rounding_steps
+        self.budgets = [math.ceil(steps_per_axis**2 * len(axes)) for axes in self.axes]
+        self._step = GRAIN**2 / math.sqrt(dims) / STEPS_PER_DEVIATION
+        self._spread = NormalDist(0, STEPS_PER_DEVIATION)
 
     def rotate(self, vectors: np.ndarray) -> np.ndarray:
-        """Normalise, flip signs at random and apply the orthogonal Hartley transform, all in whole numbers."""
+        """Normalise, flip signs at random, apply the orthogonal Hartley transform and round to a byte per axis."""
         units = vectors / np.sqrt(_squares(vectors))[:, None]
-        return np.rint(np.rint(GRAIN * self._signs * units) @ self._hartley / GRAIN)
+        steps = np.rint(np.rint(GRAIN * self._signs * units) @ self._hartley / self._step)
+        return steps.clip(-LARGEST_STEP, LARGEST_STEP).astype(np.int8)
+
+    def sketched_axes(self, subspace: int) -> np.ndarray:
+        """The axes of a subspace and of the first `SKETCHED_OTHERS` other ones."""
+        others = self.axes[:subspace] + self.axes[subspace + 1 :]
+        return np.concatenate([self.axes[subspace], *others[:SKETCHED_OTHERS]])
 
     def in_range(self, left: np.ndarray, right: np.ndarray, subspace: int) -> np.ndarray:
         """Which pairs of rotated vectors keep within the budget of one subspace."""
-        a, b = left[:, self.axes[subspace]], right[:, self.axes[subspace]]
-        return 2 * a @ b.T - (b * b).sum(axis=1) >= ((a * a).sum(axis=1) - self.budgets[subspace])[:, None]
+        return _within(left[:, self.axes[subspace]], right[:, self.axes[subspace]], self.budgets[subspace])
 
     def cells(self, rotated: np.ndarray, subspace: int, cuts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, the cells that they go to, and a bit for each axis along which that is not the row's first cell."""
-        axes, half_range = self.axes[subspace], math.sqrt(self.budgets[subspace]) / 2 + 1
+        axes, half_range = self.axes[subspace], math.isqrt(self.budgets[subspace]) / 2
         rows = np.arange(len(rotated))
         cells, late = np.zeros_like(rows), np.zeros_like(rows)
         for number, axis in enumerate(axes[:cuts]):
@@ -132,16 +149,23 @@ def _distinct_vectors(vectors: DataFrame) -> DataFrame:
     return numbered(distinct, "node")
 
 
+def _range_join(nodes: DataFrame, join: CosineJoin) -> DataFrame:
+    """Each node's places in the tiles where its sketch finds a candidate."""
+    schema = f"{_PLACE_DDL}, low long, high long, is_high boolean"
+    return durable(map_groups(_tiles(nodes, join), _TILE, partial(_screen_tiles, join=join), schema))
+
+
 def _tiles(nodes: DataFrame, join: CosineJoin) -> DataFrame:
     """Every tile of every cell that each node has to be in. A ``group`` is one label and length of vector."""
     shaped = nodes.withColumn("dims", F.array_size("embedding"))
     cuts = F.greatest(F.ceil(F.log(SHARE_PER_CUT, join.block_rows / F.count("*"))), F.lit(0))
     groups = shaped.groupBy("label", "dims").agg(F.min("node").alias("group"), cuts.alias("cuts"))
     grouped = join_back(shaped, groups, ["label", "dims"]).select("node", "group", "dims", "cuts", "embedding")
-    schema = "node long, group long, subspace long, cell long, late long"
-    placed = durable(grouped.mapInArrow(partial(_place_in_cells, join=join), schema))
+    placed = grouped.mapInArrow(partial(_place_in_cells, join=join), f"{_PLACE_DDL}, sketch binary")
     blocks = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / join.block_rows).alias("blocks"))
-    sized = join_back(placed, blocks, _CELL)
+    crowded = durable(blocks.where(F.col("blocks") > 1))
+    sized = placed.join(broadcast_if_small(crowded, crowded.count()), _CELL, "left")
+    sized = sized.select(*placed.columns, F.coalesce("blocks", F.lit(1)).alias("blocks"))
     return in_tiles(sized, F.pmod(F.xxhash64("node"), "blocks"), F.col("blocks")).drop("blocks")
 
 
@@ -154,8 +178,26 @@ def _place_in_cells(batches: Iterable[pa.RecordBatch], join: CosineJoin) -> Iter
             rotated = subspaces.rotate(_scaled(alike["embedding"]))
             for subspace in range(len(subspaces.axes)):
                 rows, cells, late = subspaces.cells(rotated, subspace, cuts)
-                owner = {name: alike[name].take(rows) for name in ("node", "group")}
-                yield pa.record_batch({**owner, "subspace": np.full_like(rows, subspace), "cell": cells, "late": late})
+                owner = {name: alike[name].take(rows) for name in ("node", "group", "dims")}
+                place = {"subspace": np.full_like(rows, subspace), "cell": cells, "late": late}
+                sketches = rotated[:, subspaces.sketched_axes(subspace)][rows]
+                packed = as_binaries(sketches.ravel().view(np.uint8), np.arange(len(rows) + 1) * sketches.shape[1])
+                yield pa.record_batch({**owner, **place, "sketch": packed})
+
+
+def _screen_tiles(members: pa.RecordBatch, tiles: np.ndarray, join: CosineJoin) -> Iterator[dict]:
+    """The members of each tile that, for all their sketches tell, have a link that counts there."""
+    subspaces_for = cache(partial(Subspaces, join=join))
+    for start, end in pairwise(tiles.tolist()):
+        tile = members[start:end]
+        dims, subspace = tile["dims"][0].as_py(), tile["subspace"][0].as_py()
+        subspaces, sketches = subspaces_for(dims), Texts(tile["sketch"]).data.view(np.int8).reshape(len(tile), -1)
+        rotated = np.zeros((len(tile), dims), np.int8)
+        rotated[:, subspaces.sketched_axes(subspace)] = sketches
+        left, right, candidates = _candidates(tile, rotated, subspaces, SKETCHED_OTHERS)
+        candidates &= _within(sketches[left], sketches[right], sum(subspaces.budgets))
+        wanted = tile.drop_columns("sketch").take(np.union1d(left[candidates.any(1)], right[candidates.any(0)]))
+        yield dict(zip(wanted.column_names, wanted.columns))
 
 
 def _link_tiles(members: pa.RecordBatch, tiles: np.ndarray, join: CosineJoin) -> Iterator[dict]:
@@ -163,7 +205,7 @@ def _link_tiles(members: pa.RecordBatch, tiles: np.ndarray, join: CosineJoin) ->
     subspaces_for = cache(partial(Subspaces, join=join))
     for start, end in pairwise(tiles.tolist()):
         tile = members[start:end]
-        left, right, linked = _links(tile, subspaces_for(len(tile["embedding"][0])), join.threshold)
+        left, right, linked = _links(tile, subspaces_for(tile["dims"][0].as_py()), join.threshold)
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         roots, links = nodes.copy(), np.zeros_like(copies)
         links[left] += linked @ copies[right]
@@ -174,8 +216,20 @@ def _link_tiles(members: pa.RecordBatch, tiles: np.ndarray, join: CosineJoin) ->
 
 def _links(tile: pa.RecordBatch, subspaces: Subspaces, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows of a tile's two sides that have candidates, and the matrix of the links that this tile counts."""
-    vectors, late, subspace = _scaled(tile["embedding"]), tile["late"].to_numpy(), tile["subspace"][0].as_py()
-    rotated = subspaces.rotate(vectors)
+    vectors = _scaled(tile["embedding"])
+    left, right, candidates = _candidates(tile, subspaces.rotate(vectors), subspaces, len(subspaces.axes))
+    cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(_squares(vectors[left]), _squares(vectors[right])))
+    return left, right, candidates & (cosines >= threshold)
+
+
+def _candidates(
+    tile: pa.RecordBatch, rotated: np.ndarray, subspaces: Subspaces, known: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of a tile's two sides, and which of their pairs meet there first.
+
+    Besides the tile's own subspace, only the first ``known`` ones of ``rotated`` are looked at.
+    """
+    late, subspace = tile["late"].to_numpy(), tile["subspace"][0].as_py()
     left, right = tile_sides(tile["is_high"].to_numpy(zero_copy_only=False), tile["low"][0] == tile["high"][0])
     candidates = subspaces.in_range(rotated[left], rotated[right], subspace)
     if left is right:
@@ -184,10 +238,15 @@ def _links(tile: pa.RecordBatch, subspaces: Subspaces, threshold: float) -> tupl
     left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
 
     candidates &= (late[left, None] & late[right]) == 0
-    for earlier in range(subspace):
+    for earlier in range(min(subspace, known)):
         candidates &= ~subspaces.in_range(rotated[left], rotated[right], earlier)
-    cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(_squares(vectors[left]), _squares(vectors[right])))
-    return left, right, candidates & (cosines >= threshold)
+    return left, right, candidates
+
+
+def _within(left: np.ndarray, right: np.ndarray, budget: int) -> np.ndarray:
+    """Which pairs of rows have a squared distance of at most ``budget``. Floats are exact on a hundred bytes."""
+    a, b = left.astype(np.float32), right.astype(np.float32)
+    return 2 * a @ b.T - _squares(b) >= (_squares(a) - budget)[:, None]
 
 
 def _scaled(column: pa.Array) -> np.ndarray:
