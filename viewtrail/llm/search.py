@@ -6,11 +6,13 @@ and on the quantisation prove that few rows can still be among the best. Those a
 Moffat, "Pruned Query Evaluation Using Pre-Computed Impacts" (2006).
 
 Rows are split into shards and queries into blocks, and every block visits every shard. Nothing is broadcast, and
-each visit returns k rows per query.
+each visit returns k rows per query. Each side is shuffled once per part of the other, so the parts are as large as
+memory allows while every task still has work.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -23,11 +25,16 @@ from pyspark.sql import functions as F
 from viewtrail.llm.frames import map_groups
 from viewtrail.llm.ragged import run_bounds
 from viewtrail.llm.vectors import as_matrix, is_finite
+from viewtrail.session import shuffle_partitions
 
 IMPACT_LEVELS = 24
 # The shares of a query's postings after which it tries to prove that it may stop.
 PROOF_POINTS = (0.7, 0.85, 1.0)
 RESCORED_PER_RESULT = 16
+# Building the index takes about 60 bytes for each component in a shard.
+MAX_PART_COMPONENTS = 1 << 21
+MIN_SHARD_ROWS = 4096
+VISITS_PER_TASK = 4
 
 _LONG = np.iinfo(np.int64)
 _LARGEST_COMPONENT = 1e100
@@ -35,7 +42,7 @@ _ROUNDING_MARGIN = 1e-9
 
 
 def top_k(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, block_rows: int = 4096
+    vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, block_rows: int = 32_768
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best vectors, or all if fewer.
 
@@ -49,7 +56,10 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    shards, blocks = (max(1, -(-frame.count() // block_rows)) for frame in (vectors, queries))
+    size = [F.count("*"), F.zeroifnull(F.max(F.array_size("embedding")))]
+    counts, dims = zip(*(frame.agg(*size).first() for frame in (vectors, queries)))
+    part_rows = min(block_rows, max(1, MAX_PART_COMPONENTS // max(1, *dims)))
+    shards, blocks = count_parts(*counts, part_rows, shuffle_partitions(vectors.sparkSession))
     indexed = _visits(_usable(vectors), "shard", shards, "block", blocks).withColumn("is_query", F.lit(False))
     asked = _visits(_usable(queries).distinct(), "block", blocks, "shard", shards).withColumn("is_query", F.lit(True))
     kernel, schema = partial(_search, k=k, scale=scale), "query_id long, vec_id long, score long"
@@ -58,6 +68,13 @@ def top_k(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def count_parts(vectors: int, queries: int, part_rows: int, tasks: int) -> tuple[int, int]:
+    """The fewest shards and query blocks of about ``part_rows`` rows at most that still keep ``tasks`` busy."""
+    blocks = max(1, math.ceil(queries / part_rows))
+    for_all_tasks = min(VISITS_PER_TASK * tasks / blocks, vectors / MIN_SHARD_ROWS)
+    return math.ceil(max(1, vectors / part_rows, for_all_tasks)), blocks
+
+
 class ImpactIndex:
     """The index of one shard. Vectors are whole numbers held as doubles."""
 
