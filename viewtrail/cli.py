@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from viewtrail import schemas
-from viewtrail.plans import dashboard, history, incremental, loading, nightly, publishing
+from viewtrail.plans import dashboard, erasure, history, incremental, loading, nightly, publishing
 from viewtrail.queries import catalogue
 from viewtrail.rules import DEFAULT_RULES, Rules
 from viewtrail.session import build_session
@@ -47,6 +47,8 @@ _ARGUMENTS = {
     "--db-user": {"help": f"database user; the password is read from {PASSWORD_VARIABLE}"},
     "--table": {"required": True, "help": "folder of the table that the job maintains"},
     "--exports": {"required": True, "help": "Parquet archive of dated subscriber exports"},
+    "--days": {"type": int, "default": erasure.RETENTION_DAYS, "help": "days for which an unlisted address is kept"},
+    "--staging": {"help": "lasting folder outside the lake for working copies; by default <lake>-erasure"},
     "--delivery": {"required": True, "help": "name of this delivery, such as its date"},
     "--rules": {"type": _read_rules, "default": DEFAULT_RULES, "help": "JSON file that overrides business rules"},
     "--every": {"help": 'keep running at this interval, such as "1 minute"; by default catch up and stop'},
@@ -135,6 +137,14 @@ def update_registry_history(spark: SparkSession, args: argparse.Namespace) -> No
     registry.enrich(Lake(spark, args.lake).log())
 
 
+@_command("--exports", "--lake", "--days", "--staging")
+def erase_former_subscribers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the lake's three datasets without the subscribers whom the exports have long stopped listing."""
+    exports = spark.read.schema(schemas.REGISTRY_EXPORTS).parquet(args.exports)
+    for path in erasure.erase_former_subscribers(Lake(spark, args.lake), exports, args.days, args.staging):
+        print(f"A stopped run left this copy, which is no longer needed and should be removed: {path}")
+
+
 @_command("--landing", "--lake", "--table", "--delivery", "--rules")
 def restate_daily_usage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count a delivery into the daily usage table."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,3 +120,15 @@ def _next_export(listed: str, dates: Sequence[date]) -> Column:
     """The date that follows the column ``listed`` in ``dates``; null after the last."""
     calendar = F.lit(list(dates)).cast("array<date>")
     return F.get(calendar, F.array_position(calendar, F.col(listed)).cast("int"))
+
+
+def with_address(rows: DataFrame) -> DataFrame:
+    """Add ``address``: the ``userid`` with a to z in upper case, since one box can appear in either case."""
+    return rows.withColumn("address", F.translate("userid", ascii_lowercase, ascii_uppercase))
+
+
+def former_subscribers(exports: DataFrame, days: int) -> DataFrame:
+    """Each ``address`` that was last listed more than ``days`` before the latest export."""
+    listed = with_address(exports).groupBy("address").agg(F.max("export_date").alias("last_listed"))
+    latest = exports.agg(F.max("export_date")).scalar()
+    return listed.where(F.datediff(latest, "last_listed") > days).select("address")

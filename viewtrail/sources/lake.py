@@ -15,6 +15,7 @@ from viewtrail.sources.days import WEEK, Days, clustered_by_week
 from viewtrail.sources.files import exists, join_path, list_names, touch
 
 _GENERATION = "_generation"
+_JOURNAL = "_erasure"
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,25 @@ class Lake:
         markers = [entry for entry in list_names(self.spark, self.path(name)) if entry.startswith(_GENERATION)]
         return max(markers, default=_GENERATION)
 
+    def note(self, name: str, step: str, entry: str) -> None:
+        """Record in the dataset's erasure journal that ``entry`` is ``begun``, ``copied`` or ``finished``."""
+        touch(self.spark, join_path(self.root, _JOURNAL, name, step, entry))
+
+    def noted(self, name: str, step: str) -> set[str]:
+        """The entries of the dataset's erasure journal that have reached ``step``."""
+        return set(list_names(self.spark, join_path(self.root, _JOURNAL, name, step)))
+
+    def open_erasures(self, name: str) -> set[str]:
+        """The copies from which the dataset is yet to be overwritten."""
+        return self.noted(name, "copied") - self.noted(name, "finished")
+
+    def layout(self, name: str) -> list[str] | None:
+        """The dataset's partition columns, or None if it has no data files."""
+        entries = [entry for entry in list_names(self.spark, self.path(name)) if not entry.startswith(("_", "."))]
+        if folder := next((entry for entry in entries if "=" in entry), None):
+            return [folder.partition("=")[0], *(self.layout(join_path(name, folder)) or [])]
+        return [] if entries else None
+
     def write(
         self, frame: DataFrame, name: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
     ) -> None:
@@ -62,7 +82,7 @@ class Lake:
 
     def write_events(self, events: DataFrame, name: str, mode: str = "overwrite") -> None:
         """Store events in one folder per week. An append keeps any other layout that it finds."""
-        if mode == "append" and self._layout(name) is not None:
+        if mode == "append" and self.layout(name) is not None:
             self.write(events, name, mode)
         else:
             self.write(clustered_by_week(events, "sessiontimestamp"), name, mode, partition_by=[WEEK])
@@ -94,7 +114,9 @@ class Lake:
         """``frame`` and the partition columns with which it can be appended to the dataset."""
         if self.is_streamed(name):
             raise ValueError(f"{self.path(name)} is fed by a stream; its readers would miss appended rows")
-        layout = self._layout(name)
+        if self.open_erasures(name):
+            raise ValueError(f"{self.path(name)} has an unfinished erasure, which would drop appended rows")
+        layout = self.layout(name)
         if layout is None or layout == wanted:
             return frame, wanted
         if wanted:
@@ -102,12 +124,5 @@ class Lake:
         needs_week = WEEK in layout and WEEK not in frame.columns
         return clustered_by_week(frame, "sessiontimestamp") if needs_week else frame, layout
 
-    def _layout(self, name: str) -> list[str] | None:
-        """The dataset's partition columns, or None if it has no data files."""
-        entries = [entry for entry in list_names(self.spark, self.path(name)) if not entry.startswith(("_", "."))]
-        if folder := next((entry for entry in entries if "=" in entry), None):
-            return [folder.partition("=")[0], *(self._layout(join_path(name, folder)) or [])]
-        return [] if entries else None
-
     def _is_weekly(self, name: str) -> bool:
-        return self._layout(name) == [WEEK]
+        return self.layout(name) == [WEEK]
