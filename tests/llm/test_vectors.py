@@ -84,11 +84,7 @@ def links_by_hand(rows):
     return [(i, j) for i, kind, a in usable for j, other, b in usable if i < j and kind == other and a @ b >= 0.98]
 
 
-@pytest.mark.parametrize(
-    "dims, join", [(64, CosineJoin()), (64, CosineJoin(block_rows=24)), (5, CosineJoin(subspace_dims=2, block_rows=30))]
-)
-def test_similar_vectors(session, dims, join):
-    rows = clustered_rows(dims)
+def assert_grouped_as_by_hand(session, rows, join):
     ids, links = [row[0] for row in rows], links_by_hand(rows)
     degrees = Counter(end for link in links for end in link)
     expected = [(i, degrees[n], group, i == group) for n, (i, group) in enumerate(zip(ids, component_ids(ids, links)))]
@@ -97,6 +93,32 @@ def test_similar_vectors(session, dims, join):
     assert_other_columns_survive(grouped, "component_id", "kept")
 
 
+@pytest.mark.parametrize(
+    "dims, join", [(64, CosineJoin()), (64, CosineJoin(block_rows=24)), (5, CosineJoin(subspace_dims=2, block_rows=30))]
+)
+def test_similar_vectors(session, dims, join):
+    assert_grouped_as_by_hand(session, clustered_rows(dims), join)
+
+
+@pytest.mark.parametrize("join", [CosineJoin(), CosineJoin(block_rows=40)])
+def test_crowds_with_a_fringe_in_several_labels_and_lengths(session, join):
+    random = np.random.default_rng(3)
+    centres = random.normal(size=16) + random.normal(0, 0.17, (3, 16))
+    crowds = centres[np.arange(600) % 3] + random.normal(size=(600, 16)) * random.exponential(0.05, (600, 1))
+    rows = [(n, vector + [0.0] * (n % 11 == 0), n % 5 // 4) for n, vector in enumerate(as_floats(crowds))]
+    assert_grouped_as_by_hand(session, rows + [(1000 + n, *rows[n % 7][1:]) for n in range(30)], join)
+
+
+def test_a_crowd_of_nearly_equal_vectors_is_not_compared_with_itself(session):
+    random = np.random.default_rng(4)
+    matrix = np.vstack([random.normal(size=32) + random.normal(0, 0.01, (4000, 32)), random.normal(size=(50, 32))])
+    table, join = vectors(session, list(enumerate(as_floats(matrix)))), CosineJoin(block_rows=400)
+    tiles = embeddings._tiles(embeddings._distinct_vectors(table, join.threshold), join)
+    assert tiles.where("ball >= 0").groupBy("node", "subspace", "cell").count().where("count > 1").isEmpty()
+    grouped = group_similar_vectors(table, join).groupBy("n_links", "kept").count()
+    assert sorted(rows_of(grouped)) == [(0, True, 50), (3999, False, 3999), (3999, True, 1)]
+
+
 def test_a_cosine_of_exactly_the_threshold_is_a_link(session):
     rows = [(1, [7.0, 1.0, 0.0]), (2, [7.0, 0.0, 1.0]), (3, [7.0, -1.01, 0.0])]
     grouped = group_similar_vectors(vectors(session, rows))
@@ -116,7 +138,7 @@ def test_rounding_to_bytes_keeps_pairs_at_the_threshold_within_the_budget(dims,
 def test_whole_vectors_go_only_to_the_tile_that_counts_their_link(session):
     singles = np.random.default_rng(2).normal(size=(600, 64))
     rows = list(enumerate(as_floats(np.vstack([singles, singles[:10] + 0.01]))))
-    nodes = embeddings._distinct_vectors(vectors(session, rows))
+    nodes = embeddings._distinct_vectors(vectors(session, rows), 0.98)
     fetched = embeddings._range_join(nodes, CosineJoin(block_rows=64)).join(nodes, "node")
     assert sorted(row.vec_id for row in fetched.collect()) == [*range(10), *range(600, 610)]
 

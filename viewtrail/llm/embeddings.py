@@ -10,6 +10,7 @@ and the first cell where it meets, so tasks report numbers of links and spanning
 
 The cells get only a *sketch* of each vector, whose size does not depend on the vector's: one byte per coordinate of
 their own subspace and of two others. Whole vectors are then fetched into just the tiles where they have a candidate.
+The links within a crowd of nearly equal vectors are counted without comparing them; see `viewtrail.llm.balls`.
 """
 
 from __future__ import annotations
@@ -26,11 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtrail.llm.balls import NO_BALL, ball_number
 from viewtrail.llm.frames import durable, in_tiles, map_groups, numbered, tile_sides, with_match
 from viewtrail.llm.linking import unite, with_component_ids
 from viewtrail.llm.ragged import as_binaries, owners, ranges
 from viewtrail.llm.texts import Texts
-from viewtrail.llm.vectors import as_matrix, is_finite
+from viewtrail.llm.vectors import as_scaled_matrix, is_finite
 from viewtrail.operators.components import connected_components
 from viewtrail.operators.relational import join_back
 from viewtrail.operators.skew import broadcast_if_small
@@ -47,7 +49,7 @@ CUTS_PER_AXIS = 2
 
 _CELL = ["group", "subspace", "cell"]
 _TILE = [*_CELL, "low", "high"]
-_PLACE_DDL = "node long, group long, dims int, subspace long, cell long, late long"
+_PLACE_DDL = "node long, group long, dims int, ball int, subspace long, cell long, late long"
 
 
 @dataclass(frozen=True)
@@ -75,10 +77,10 @@ def group_similar_vectors(vectors: DataFrame, join: CosineJoin = CosineJoin()) -
     component. Vectors of different lengths are not linked. A null id never names a group in which there is another
     id. No rows give no rows.
     """
-    nodes = _distinct_vectors(vectors)
+    nodes = _distinct_vectors(vectors, join.threshold)
     kernel, schema = partial(_link_tiles, join=join), "node long, root long, links long"
     tiles = _range_join(nodes, join).join(nodes.select("node", "copies", "embedding"), "node")
-    found = durable(map_groups(tiles, _TILE, kernel, schema))
+    found = durable(map_groups(tiles, _TILE, kernel, schema).unionByName(_links_within_balls(nodes)))
 
     roots = connected_components(found.select("node", "root").distinct())
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -142,11 +144,19 @@ class Subspaces:
         return rows, cells, late
 
 
-def _distinct_vectors(vectors: DataFrame) -> DataFrame:
-    """One ``node`` per label and usable vector, with its ``copies`` and their smallest ``vec_id``."""
+def _distinct_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
+    """One ``node`` per label and usable vector, with its ``copies``, their smallest ``vec_id`` and its ``ball``."""
     usable = vectors.where(F.col("label").isNotNull() & is_finite() & F.exists("embedding", lambda x: x != 0))
     distinct = usable.groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("vec_id"))
-    return numbered(distinct, "node")
+    shape = {"dims": F.array_size("embedding"), "ball": ball_number(usable, threshold)}
+    return numbered(distinct.withColumns(shape), "node")
+
+
+def _links_within_balls(nodes: DataFrame) -> DataFrame:
+    """For each node in a ball: the rows of the other nodes of its group there, and the smallest of all these nodes."""
+    members, clique = nodes.where(F.col("ball") != NO_BALL), ["label", "dims", "ball"]
+    totals = members.groupBy(*clique).agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return join_back(members, totals, clique).select("node", "root", (F.col("rows") - F.col("copies")).alias("links"))
 
 
 def _range_join(nodes: DataFrame, join: CosineJoin) -> DataFrame:
@@ -157,16 +167,32 @@ def _range_join(nodes: DataFrame, join: CosineJoin) -> DataFrame:
 
 def _tiles(nodes: DataFrame, join: CosineJoin) -> DataFrame:
     """Every tile of every cell that each node has to be in. A ``group`` is one label and length of vector."""
-    shaped = nodes.withColumn("dims", F.array_size("embedding"))
     cuts = F.greatest(F.ceil(F.log(SHARE_PER_CUT, join.block_rows / F.count("*"))), F.lit(0))
-    groups = shaped.groupBy("label", "dims").agg(F.min("node").alias("group"), cuts.alias("cuts"))
-    grouped = join_back(shaped, groups, ["label", "dims"]).select("node", "group", "dims", "cuts", "embedding")
+    groups = nodes.groupBy("label", "dims").agg(F.min("node").alias("group"), cuts.alias("cuts"))
+    grouped = join_back(nodes, groups, ["label", "dims"]).select("node", "group", "dims", "ball", "cuts", "embedding")
     placed = grouped.mapInArrow(partial(_place_in_cells, join=join), f"{_PLACE_DDL}, sketch binary")
-    blocks = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / join.block_rows).alias("blocks"))
-    crowded = durable(blocks.where(F.col("blocks") > 1))
+    crowded = _crowded_cells(placed, join.block_rows)
     sized = placed.join(broadcast_if_small(crowded, crowded.count()), _CELL, "left")
-    sized = sized.select(*placed.columns, F.coalesce("blocks", F.lit(1)).alias("blocks"))
-    return in_tiles(sized, F.pmod(F.xxhash64("node"), "blocks"), F.col("blocks")).drop("blocks")
+
+    strays, core = F.coalesce("stray_blocks", F.lit(1)), F.zeroifnull("core_blocks")
+    in_core, draw = F.col("ball").eqNullSafe(F.col("core")), F.xxhash64("node")
+    block = F.when(in_core, strays + F.pmod(draw, core)).otherwise(F.pmod(draw, strays))
+    tiles = in_tiles(sized.where(strays > 0), block, F.when(in_core, strays).otherwise(strays + core))
+    return tiles.select(*placed.columns, "low", "high", "is_high")
+
+
+def _crowded_cells(placed: DataFrame, block_rows: int) -> DataFrame:
+    """The cells that need several blocks. Their largest ball is the ``core``, whose blocks meet only the others'."""
+    balls = placed.groupBy(*_CELL, "ball").count()
+    largest = F.max(F.when(F.col("ball") != NO_BALL, F.struct("count", "ball")))
+    cells = balls.groupBy(*_CELL).agg(F.sum("count").alias("rows"), largest.alias("largest"))
+    core_rows = F.zeroifnull("largest.count")
+    layout = {
+        "core": F.col("largest.ball"),
+        "core_blocks": F.ceil(core_rows / block_rows),
+        "stray_blocks": F.ceil((F.col("rows") - core_rows) / block_rows),
+    }
+    return durable(cells.where(F.col("rows") > block_rows).withColumns(layout).select(*_CELL, *layout))
 
 
 def _place_in_cells(batches: Iterable[pa.RecordBatch], join: CosineJoin) -> Iterator[pa.RecordBatch]:
@@ -175,10 +201,10 @@ def _place_in_cells(batches: Iterable[pa.RecordBatch], join: CosineJoin) -> Iter
         shapes = np.stack([batch["dims"].to_numpy(), batch["cuts"].to_numpy()], axis=1)
         for dims, cuts in np.unique(shapes, axis=0).tolist():
             alike, subspaces = batch.filter((shapes == (dims, cuts)).all(axis=1)), subspaces_for(dims)
-            rotated = subspaces.rotate(_scaled(alike["embedding"]))
+            rotated = subspaces.rotate(as_scaled_matrix(alike["embedding"]))
             for subspace in range(len(subspaces.axes)):
                 rows, cells, late = subspaces.cells(rotated, subspace, cuts)
-                owner = {name: alike[name].take(rows) for name in ("node", "group", "dims")}
+                owner = {name: alike[name].take(rows) for name in ("node", "group", "dims", "ball")}
                 place = {"subspace": np.full_like(rows, subspace), "cell": cells, "late": late}
                 sketches = rotated[:, subspaces.sketched_axes(subspace)][rows]
                 packed = as_binaries(sketches.ravel().view(np.uint8), np.arange(len(rows) + 1) * sketches.shape[1])
@@ -216,7 +242,7 @@ def _link_tiles(members: pa.RecordBatch, tiles: np.ndarray, join: CosineJoin) ->
 
 def _links(tile: pa.RecordBatch, subspaces: Subspaces, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows of a tile's two sides that have candidates, and the matrix of the links that this tile counts."""
-    vectors = _scaled(tile["embedding"])
+    vectors = as_scaled_matrix(tile["embedding"])
     left, right, candidates = _candidates(tile, subspaces.rotate(vectors), subspaces, len(subspaces.axes))
     cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(_squares(vectors[left]), _squares(vectors[right])))
     return left, right, candidates & (cosines >= threshold)
@@ -225,11 +251,11 @@ def _links(tile: pa.RecordBatch, subspaces: Subspaces, threshold: float) -> tupl
 def _candidates(
     tile: pa.RecordBatch, rotated: np.ndarray, subspaces: Subspaces, known: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of a tile's two sides, and which of their pairs meet there first.
+    """Rows of a tile's two sides, and which of their pairs meet there first and do not share a ball.
 
     Besides the tile's own subspace, only the first ``known`` ones of ``rotated`` are looked at.
     """
-    late, subspace = tile["late"].to_numpy(), tile["subspace"][0].as_py()
+    late, ball, subspace = tile["late"].to_numpy(), tile["ball"].to_numpy(), tile["subspace"][0].as_py()
     left, right = tile_sides(tile["is_high"].to_numpy(zero_copy_only=False), tile["low"][0] == tile["high"][0])
     candidates = subspaces.in_range(rotated[left], rotated[right], subspace)
     if left is right:
@@ -238,6 +264,7 @@ def _candidates(
     left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
 
     candidates &= (late[left, None] & late[right]) == 0
+    candidates &= (ball[left, None] != ball[right]) | (ball[right] == NO_BALL)
     for earlier in range(min(subspace, known)):
         candidates &= ~subspaces.in_range(rotated[left], rotated[right], earlier)
     return left, right, candidates
@@ -249,11 +276,5 @@ def _within(left: np.ndarray, right: np.ndarray, budget: int) -> np.ndarray:
     return 2 * a @ b.T - _squares(b) >= (_squares(a) - budget)[:, None]
 
 
-def _scaled(column: pa.Array) -> np.ndarray:
-    """The vectors times powers of two, which changes no cosine but keeps squares from overflowing or vanishing."""
-    vectors = as_matrix(column)
-    return np.ldexp(vectors, -np.frexp(abs(vectors).max(axis=1, keepdims=True))[1])
-
-
 def _squares(vectors: np.ndarray) -> np.ndarray:
     return (vectors * vectors).sum(axis=1)

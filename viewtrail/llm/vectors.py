@@ -19,3 +19,15 @@ def as_matrix(column: pa.Array) -> np.ndarray:
     matrix = np.zeros((len(column), lengths.max(initial=1)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = column.flatten().to_numpy()
     return matrix
+
+
+def as_scaled_matrix(column: pa.Array) -> np.ndarray:
+    """The vectors times powers of two, which changes no cosine but keeps squares from overflowing or vanishing."""
+    vectors = as_matrix(column)
+    return np.ldexp(vectors, -np.frexp(abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def as_directions(column: pa.Array) -> np.ndarray:
+    """The vectors, none of which may be zero, at length 1."""
+    vectors = as_scaled_matrix(column)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
