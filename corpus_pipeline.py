@@ -24,7 +24,7 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one up to two edits, and documents that consist of nothing else."""
+    """Remove lines that repeat an earlier one up to two edits or 5% of their length, and documents of nothing else."""
     cleaned = lines.drop_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 

@@ -81,6 +81,47 @@ def test_lines_from_one_template_are_divided_by_their_rarest_grams(session, monk
     assert results(remove_repeated_lines(documents(session, rows), matching)) == Counter(lines_by_hand(rows, matching))
 
 
+def test_a_long_line_with_one_word_replaced_is_a_repeat(session):
+    lines = [prose(n, 40 * n) for n in range(1, 9)]
+    copies = [line.replace(line.split()[17], "otherwise", 1) for line in lines]
+    cut = remove_repeated_lines(documents(session, [(1, "\n".join(lines)), (2, "\n".join([*copies, "Mine."]))]))
+    assert results(cut) == Counter([(1, "\n".join(lines), 8, 0), (2, "Mine.", 9, 8)])
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_the_edits_allowed_grow_with_the_longer_line(session, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr("viewtrail.llm.segments.INDEX_SEGMENTS", 200)
+        monkeypatch.setattr("viewtrail.llm.linking.MAX_STRAY_BLOCKS", 0)
+    # The damage is made up for the test. Only one line of a pair has "#", so each of those costs exactly one edit.
+    draw, rows, expected = random.Random(5), [], []
+    for n, chars in enumerate([*range(36, 260), *range(260, 2000, 37)] * 4):
+        too_many = draw.random() < 0.3
+        edits = max(2, chars // 20) + too_many
+        even = [chars * cut // (edits + 1) + 5 for cut in draw.sample(range(edits + 1), edits)]
+        places = draw.choice([even, even, range(edits), range(chars - edits, chars), draw.sample(range(chars), edits)])
+        text = ("The same few words open each line. " * (crowded and chars > 80) + prose(n, chars))[:chars]
+        others = draw.choice([[""], ["😀"], ["", "x"]])
+        pair = [
+            "".join(draw.choice(marks) if place in places else letter for place, letter in enumerate(text))
+            for marks in draw.sample([["#"], others], 2)
+        ]
+        rows.append((n, "\n".join(pair)))
+        expected.append((n, "\n".join(pair[: 1 + too_many]), 2, 1 - too_many))
+    matching = LineMatching(block_lines=6) if crowded else LineMatching()
+    assert results(remove_repeated_lines(documents(session, rows), matching)) == Counter(expected)
+
+
+def test_wide_bands_and_the_screen_of_grams(monkeypatch):
+    monkeypatch.setattr("viewtrail.llm.edit_distance.FIRST_BAND_EDITS", 2)
+    draw, everyone = random.Random(7), np.arange(12)
+    lines = [misspelled(prose("wide", 20), draw, 3 * n) for n in everyone]
+    distances = np.array([[edit_distance(a, b) for b in lines] for a in lines])
+    assert may_be_within_edits(lines, everyone, everyone, distances).all()
+    for i, j in combinations(everyone, 2):
+        assert [within_edits(lines[i], lines[j], int(distances[i, j]) - less) for less in (0, 1)] == [True, False]
+
+
 FOOTER, LONG = "All rights are reserved, 2023.", prose("long", 30_000)
 ODD_ROWS = [
     (None, f"mine alone\n{FOOTER}"),

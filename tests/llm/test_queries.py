@@ -60,12 +60,14 @@ def test_each_stage_of_the_pipeline_takes_effect(session, tmp_path):
     rows = [(n, f"{prose(n, 40)} nitwit blockhead", "a") for n in range(20)]
     rows += [(n, f"{prose(n, 200)}\n{footer}{n % 10}", "ab"[n % 2]) for n in range(20, 120)]
     rows += [(200, rows[30][1], "a"), (201, edited(prose(31, 200), 0, 2), "b"), *odd_documents()[:-1]]
+    # Broken into other lines, a near copy is found only as a whole document.
+    rows += [(202, edited(prose(32, 200), 0, 2).replace(" ", " \n", 40).replace(" \n", " ", 39), "b")]
     *stages, packed = run_pipeline(session, tmp_path, rows, [(n, int(n < 20)) for n in range(120)])
 
     assert all(stage.dtypes == session.read.parquet(f"{tmp_path}/documents.parquet").dtypes for stage in stages)
     ids = [Counter(row[0] for row in table) for table in [rows, *(stage.collect() for stage in stages)]]
     toxic, emptied, near_copies, _ = (before - after for before, after in pairwise(ids))
-    assert (toxic, emptied, near_copies) == (Counter(range(20)), Counter([200, None]), Counter([201, 906]))
+    assert (toxic, emptied, near_copies) == (Counter(range(20)), Counter([200, 201, None]), Counter([202, 906]))
     assert stages[1].where(F.col("text").contains(footer)).count() == 1
     assert stages[1].where("n_chars <> length(text)").isEmpty()
     sizes = dict(stages[3].groupBy("source").count().collect())

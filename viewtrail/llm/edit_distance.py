@@ -2,24 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from os.path import commonprefix
 
 import numpy as np
 
 from viewtrail.llm.hashing import PrefixHashes
-from viewtrail.llm.ragged import owners
+from viewtrail.llm.ragged import bounds_of, owners, ranges
 
 CHARACTER_CLASSES = 128
 GRAM_CHARACTERS = 5
+# Long strings share most short grams by chance, so the screen takes longer ones, in a table of bounded size.
+SCREEN_CHARACTERS = 8
+SCREEN_TABLE_BITS = 23
+FIRST_BAND_EDITS = 128
+
+
+def code_points(strings: list[str]) -> np.ndarray:
+    """The characters of all strings, end to end."""
+    return np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
-    """Whether the Levenshtein distance is at most ``edits``, by a bit-parallel pass along the diagonal band.
+    """Whether the Levenshtein distance is at most ``edits``. Narrow bands cost less, and are tried first."""
+    shorter, longer = sorted(_without_common_ends(a, b), key=len)
+    if len(longer) <= edits:
+        return True
+    tried = FIRST_BAND_EDITS
+    while tried < edits:
+        if _within_band(shorter, longer, tried):
+            return True
+        tried *= 4
+    return _within_band(shorter, longer, edits)
+
+
+def _within_band(shorter: str, longer: str, edits: int) -> bool:
+    """Whether the distance is at most ``edits``, by a bit-parallel pass along the diagonal band.
 
     Bit k of each vector stands for the row ``column - edits + k``; ``rises`` and ``falls`` mark where the distance
     changes down a column. See Hyyrö, "A Bit-Vector Algorithm for Computing Levenshtein and Damerau Edit Distances".
     """
-    shorter, longer = sorted(_without_common_ends(a, b), key=len)
     distance = len(longer) - len(shorter)
     if distance > edits:
         return False
@@ -27,9 +49,7 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     last_diagonal = 1 << edits + distance
     falls = (1 << edits) - 1
     rises = band ^ falls
-    rows = [None] * edits + list(longer)
-    for column, character in enumerate(shorter):
-        equal = sum(1 << bit for bit, other in enumerate(rows[column : column + 2 * edits + 1]) if other == character)
+    for equal in _equal_rows(shorter, longer, edits):
         level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
         distance += not level & last_diagonal
         if distance > edits:
@@ -39,19 +59,45 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return True
 
 
-def may_be_within_edits(strings: list[str], left: np.ndarray, right: np.ndarray, edits: int) -> np.ndarray:
-    """Which pairs of strings have character counts that ``edits`` edits can explain.
+def _equal_rows(shorter: str, longer: str, edits: int) -> Iterator[int]:
+    """For each column, the rows of the band that have its character. A character's bits are shifted only on use."""
+    newest, rows = 1 << 2 * edits, {}
+    for column in range(-edits, len(shorter)):
+        if column + edits < len(longer):
+            bits, since = rows.get(longer[column + edits], (0, column))
+            rows[longer[column + edits]] = bits >> column - since | newest, column
+        if column >= 0:
+            bits, since = rows.get(shorter[column], (0, column))
+            yield bits >> column - since
+
+
+def may_be_within_edits(strings: list[str], left: np.ndarray, right: np.ndarray, edits: np.ndarray | int) -> np.ndarray:
+    """Which pairs of strings have character counts that ``edits`` edits, given for all or per pair, can explain.
 
     An edit raises at most one count by one and lowers at most one. That bounds the squared distance of the counts,
-    which a matrix product gives for all pairs.
+    which a matrix product gives for all pairs. If that leaves many, as it does with many edits, grams are compared too.
     """
-    lengths = np.array([len(string) for string in strings])
-    classes = np.frombuffer("".join(strings).encode("utf-32-le"), np.int32) % CHARACTER_CLASSES
+    lengths, characters = np.array([len(string) for string in strings]), code_points(strings)
+    classes = characters % CHARACTER_CLASSES
     counts = np.bincount(owners(lengths) * CHARACTER_CLASSES + classes, minlength=len(strings) * CHARACTER_CLASSES)
     counts = counts.reshape(len(strings), CHARACTER_CLASSES).astype(np.float64)
     squares = (counts * counts).sum(axis=1)
     possible = squares[left, None] + squares[right] - 2 * counts[left] @ counts[right].T <= 2 * edits * edits
-    return possible & (abs(lengths[left, None] - lengths[right]) <= edits)
+    possible &= abs(lengths[left, None] - lengths[right]) <= edits
+    if possible.sum() > 2 * len(strings):
+        possible &= _missing_grams(characters, lengths, left, right) <= edits * SCREEN_CHARACTERS
+    return possible
+
+
+def _missing_grams(characters: np.ndarray, lengths: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each pair, the most classes of grams that one string has and the other lacks."""
+    bits = min(int(lengths.max()).bit_length() + 2, SCREEN_TABLE_BITS - (len(lengths) - 1).bit_length())
+    grams = np.maximum(lengths - SCREEN_CHARACTERS + 1, 0)
+    hashes = PrefixHashes(characters).of(ranges(bounds_of(lengths)[:-1], grams), SCREEN_CHARACTERS)
+    has = np.zeros((len(lengths), 1 << bits), np.float32)
+    has[owners(grams), hashes >> 64 - bits] = 1
+    sizes = has.sum(axis=1)
+    return np.maximum(sizes[left, None], sizes[right]) - has[left] @ has[right].T
 
 
 def gram_features(string: str, edits: int) -> tuple[np.ndarray, int]:

@@ -5,7 +5,8 @@ near the same place. Segments are indexed under their line's length and their nu
 of its own and the next shorter lengths with the few substrings that can match. Candidates are verified by banded
 bit-parallel edit distance. See Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (2011).
 
-The join sees each distinct line once, and only as hashes. Texts are fetched for the lines that find a candidate.
+That join sees each distinct line once, and only as hashes. Lines that are long enough for more than ``max_edits`` find
+their candidates through `viewtrail.llm.segments`. Texts are fetched for the lines that find a candidate.
 """
 
 from __future__ import annotations
@@ -23,26 +24,34 @@ from viewtrail.llm.frames import durable, numbered, with_match
 from viewtrail.llm.hashing import GOLDEN, PrefixHashes, mix
 from viewtrail.llm.linking import LinkRule, linked_components, with_own_roots
 from viewtrail.llm.ragged import as_lists, bounds_of
+from viewtrail.llm.segments import DIGEST, Bands, shared_segments
 from viewtrail.llm.texts import Texts, map_texts
 from viewtrail.operators.relational import join_back
 
-_DIGEST = ["high", "low"]
-
 
 @dataclass(frozen=True)
 class LineMatching:
-    """Lines match if they are equal, or if both have ``min_chars`` characters and are ``max_edits`` apart at most.
+    """Lines match if they are equal, or if both have ``min_chars`` characters and are few enough edits apart.
 
-    Shorter lines differ in meaning too easily. ``block_lines`` bounds what one task compares.
+    That is ``max_edits``, or one for every ``chars_per_edit`` characters of the longer line if those are more. With
+    ``max_edits`` of 0 only equal lines match. Lines under ``min_chars`` differ in meaning too easily. ``block_lines``
+    bounds what one task compares.
     """
 
     max_edits: int = 2
     min_chars: int = 20
     block_lines: int = 128
+    chars_per_edit: int = 20
 
     def __post_init__(self):
         if not 0 <= self.max_edits < self.min_chars:
             raise ValueError("max_edits must be at least 0 and less than min_chars")
+        if self.chars_per_edit < 2:
+            raise ValueError("chars_per_edit must be at least 2")
+
+    def edits(self, chars: np.ndarray | int) -> np.ndarray:
+        """How many edits apart two lines may be if the longer one has so many characters."""
+        return np.maximum(self.max_edits, chars // self.chars_per_edit * (self.max_edits > 0))
 
     def probes(self) -> list[tuple[int, int, int]]:
         """By how much the indexed line is shorter, which of its segments to look for, and how far it has moved.
@@ -90,23 +99,26 @@ def line_classes(docs: DataFrame, matching: LineMatching = LineMatching()) -> Da
     """``doc_id``, ``text_hash``, ``line_no`` and a ``class_id`` for every line that matches another one."""
     lines = _lines(docs)
     kernel = partial(_segment_keys, matching=matching)
-    keyed = map_texts(lines.select(*_DIGEST, "text"), kernel, "high long, low long, keys array<long>")
-    distinct = numbered(keyed.groupBy(*_DIGEST, "keys").count(), "node")
+    keyed = map_texts(lines.select(*DIGEST, "text"), kernel, "high long, low long, chars long, keys array<long>")
+    distinct = numbered(keyed.groupBy(*DIGEST, "chars", "keys").count(), "node")
 
     def load_texts(nodes: DataFrame) -> DataFrame:
-        wanted = distinct.join(nodes.hint("shuffle_hash"), "node").select("node", *_DIGEST)
-        found = lines.join(wanted.hint("shuffle_hash"), _DIGEST)
+        wanted = distinct.join(nodes.hint("shuffle_hash"), "node").select("node", *DIGEST)
+        found = lines.join(wanted.hint("shuffle_hash"), DIGEST)
         return found.select("node", F.make_valid_utf8("text").alias("payload")).distinct()
 
-    tests = (partial(test, edits=matching.max_edits) for test in (may_be_within_edits, within_edits, gram_features))
+    candidates = _candidates(distinct, matching)
+    if matching.max_edits:
+        candidates = candidates.union(_long_candidates(lines, distinct, matching))
+    tests = (partial(test, matching=matching) for test in (_may_match, _match, _features))
     rule = LinkRule(*tests, seats=matching.block_lines)
-    linked = with_own_roots(linked_components(_candidates(distinct, matching), load_texts, rule))
+    linked = with_own_roots(linked_components(candidates, load_texts, rule))
     classes = (
         distinct.join(linked.hint("shuffle_hash"), "node", "left")
         .where(F.col("root").isNotNull() | (F.col("count") > 1))
-        .select(*_DIGEST, F.coalesce("root", "node").alias("class_id"))
+        .select(*DIGEST, F.coalesce("root", "node").alias("class_id"))
     )
-    return durable(lines.join(classes.hint("shuffle_hash"), _DIGEST).drop(*_DIGEST, "text"))
+    return durable(lines.join(classes.hint("shuffle_hash"), DIGEST).drop(*DIGEST, "text"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -114,7 +126,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     # Beside the generator, the hash of the whole text would be computed again for each of its lines.
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").alias("whole"))
     lines = hashed.select("doc_id", "text_hash", F.posexplode(F.split("whole", "\n")).alias("line_no", "text"))
-    return lines.withColumns({half: F.xxhash64(F.lit(half), "text") for half in _DIGEST})
+    return lines.withColumns({half: F.xxhash64(F.lit(half), "text") for half in DIGEST})
 
 
 def _candidates(distinct: DataFrame, matching: LineMatching) -> DataFrame:
@@ -131,18 +143,44 @@ def _candidates(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     return durable(others.select("bucket", F.explode(F.array("node", "first")).alias("node")).distinct())
 
 
+def _long_candidates(lines: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    """``bucket`` and ``node`` for the pairs that may be more than ``max_edits`` apart."""
+    texts = lines.select(*DIGEST, F.make_valid_utf8("text").alias("text"))
+    nodes = distinct.where(F.col("chars") >= matching.min_chars).select(*DIGEST, "chars", "node")
+    members = durable(shared_segments(texts, nodes, Bands(matching.chars_per_edit, matching.max_edits + 1)))
+    return durable(members.join(nodes.hint("shuffle_hash"), DIGEST).select("bucket", "node").distinct())
+
+
+def _may_match(lines: list[str], left: np.ndarray, right: np.ndarray, matching: LineMatching) -> np.ndarray:
+    edits = matching.edits(np.array([len(line) for line in lines]))
+    return may_be_within_edits(lines, left, right, np.maximum(edits[left, None], edits[right]))
+
+
+def _match(a: str, b: str, matching: LineMatching) -> bool:
+    return within_edits(a, b, int(matching.edits(max(len(a), len(b)))))
+
+
+def _features(line: str, matching: LineMatching) -> tuple[np.ndarray, int]:
+    longest_match = len(line) + len(line) // (matching.chars_per_edit - 1)
+    return gram_features(line, int(matching.edits(longest_match)))
+
+
 def _segment_keys(lines: pa.RecordBatch, matching: LineMatching) -> dict:
-    """For each line that is not blank, a hash of (length, segment number, substring) for each of its probes."""
+    """For each line that is not blank, a hash of (length, segment number, substring) for each of its probes.
+
+    Only lines that may have exactly ``max_edits`` have probes.
+    """
     texts = Texts(lines["text"])
     char_starts = np.flatnonzero(np.append(texts.data & 0xC0 != 0x80, True))
     char_bounds = np.searchsorted(char_starts, texts.bounds)
     has_words = np.logical_or.reduceat(np.append(~texts.is_space, False), texts.bounds[:-1])
     has_words &= np.diff(texts.bounds) > 0
-    is_long = has_words & (np.diff(char_bounds) >= matching.min_chars)
+    lengths = np.diff(char_bounds)
+    is_keyed = has_words & (lengths >= matching.min_chars) & (matching.edits(lengths) == matching.max_edits)
 
     shorter, segment, shift = np.array(matching.probes()).T
     segments = matching.max_edits + 1
-    first_char, chars = char_bounds[:-1][is_long, None], np.diff(char_bounds)[is_long, None]
+    first_char, chars = char_bounds[:-1][is_keyed, None], lengths[is_keyed, None]
     length = chars - shorter
     starts, ends = (
         char_starts[first_char + np.clip(length * cut // segments + shift, 0, chars)] for cut in (segment, segment + 1)
@@ -150,8 +188,9 @@ def _segment_keys(lines: pa.RecordBatch, matching: LineMatching) -> dict:
     entry = (length * segments + segment).view(np.uint64) * GOLDEN
     keys = mix(PrefixHashes(texts.data).of(starts, ends - starts)) + entry
     return {
-        **{half: lines[half].filter(has_words) for half in _DIGEST},
-        "keys": as_lists(keys.ravel().view(np.int64), bounds_of(is_long[has_words] * len(shift))),
+        **{half: lines[half].filter(has_words) for half in DIGEST},
+        "chars": lengths[has_words],
+        "keys": as_lists(keys.ravel().view(np.int64), bounds_of(is_keyed[has_words] * len(shift))),
     }
 
 

@@ -68,7 +68,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the lines that repeat an earlier one up to two edits."""
+    """Each document's text without the lines that repeat an earlier one up to two edits or 5% of their length."""
     cut = lines.remove_repeated_lines(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_lines", "n_removed", F.col("kept_text").alias("text"))
 
