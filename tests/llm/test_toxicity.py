@@ -26,10 +26,12 @@ def labels_of(session, rows):
 def test_the_automaton_finds_what_the_edit_distance_finds(terms, words):
     expected = {}
     for word in words:
-        hits = [weight for term, weight in terms.items() if term[-1] == "-" and word[:-1].startswith(term[:-1])]
+        hits = []
         for term, weight in terms.items():
-            edits = edit_distance(word, term)
-            if term[-1] != "-" and edits <= (len(term) >= 5) + (len(term) >= 9):
+            letters = term.removesuffix("-")
+            parts = [word] if term == letters else [word[:end] for end in range(len(word))]
+            edits = min(edit_distance(part, letters) for part in parts)
+            if edits <= (len(letters) >= 5) + (len(letters) >= 9):
                 hits.append(weight * EDIT_DISCOUNT**edits)
         if hits:
             expected[word] = max(hits)
@@ -42,6 +44,13 @@ def test_misspellings_match_but_innocent_and_endless_words_do_not():
     assert set(lexicon.match(words)) == {"n1twit", "itwit", "bl0ckh3ad", "x" * 26}
 
 
+def test_a_misspelled_stem_matches_with_any_ending():
+    lexicon = Lexicon({"nitwit-": 1.0, "blockhead-": 1.0, "dolt-": 1.0}, innocent=["nitpits"])
+    words = ["nitwitted", "n1twitted", "n1tw1tted", "nitpits", "bl0ckh3aded", "doltish", "d0ltish"]
+    expected = {"nitwitted": 1.0, "n1twitted": EDIT_DISCOUNT, "bl0ckh3aded": EDIT_DISCOUNT**2, "doltish": 1.0}
+    assert lexicon.match(words) == expected
+
+
 def test_context_separates_quotation_from_abuse(session):
     texts = [
         "You NITWIT, you utter bl*ckhead!",

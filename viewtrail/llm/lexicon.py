@@ -29,6 +29,7 @@ _WALKERS = 1 << 21
 class Lexicon:
     """Weighted ``terms`` in lower case. A term that ends in a hyphen is a stem, which matches with any ending.
 
+    A stem may be misspelled by as many edits as a whole word of its length.
     ``innocent`` words happen to lie near a term or to begin with a stem, and match nothing.
     """
 
@@ -49,7 +50,7 @@ class Lexicon:
         )
         self._edits_here = np.array([_allowed_edits(path) for path in paths])
         self._edits_below = np.zeros(len(paths), np.int64)
-        for term in sorted((term for term in terms if not term.endswith(STEM_MARK)), key=len):
+        for term in sorted((term.removesuffix(STEM_MARK) for term in terms), key=len):
             self._edits_below[[node_of[term[:length]] for length in range(len(term) + 1)]] = _allowed_edits(term)
 
     def match(self, words: Iterable[str]) -> dict[str, float]:
@@ -77,9 +78,10 @@ class Lexicon:
             states = _read_letter(states[:, walker], positions[word, self._letter[node]]) & (2 * final[word] - 1)
             alive = np.flatnonzero(states[self._edits_below[node], np.arange(len(node))])
             word, node, states = word[alive], node[alive], states[:, alive]
-            accept(states[0] & ~final[word] > 0, self._stem_weight, 0)
             for errors, state in enumerate(states):
-                accept((state & final[word] > 0) & (errors <= self._edits_here[node]), self._word_weight, errors)
+                is_allowed = errors <= self._edits_here[node]
+                accept((state & ~final[word] > 0) & is_allowed, self._stem_weight, errors)
+                accept((state & final[word] > 0) & is_allowed, self._word_weight, errors)
         return weights
 
     def _automata(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
