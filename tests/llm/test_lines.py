@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_other_columns_survive, documents, edit_distance, prose, smallest_reachable, words
 from tests.support import rows_of
-from viewtrail.llm.edit_distance import may_be_within_edits, within_edits
+from viewtrail.llm.edit_distance import may_be_within_edits, settle_pairs, within_edits
 from viewtrail.llm.lines import LineMatching, drop_repeated_lines, remove_repeated_lines
 
 
@@ -122,6 +122,19 @@ def test_wide_bands_and_the_screen_of_grams(monkeypatch):
         assert [within_edits(lines[i], lines[j], int(distances[i, j]) - less) for less in (0, 1)] == [True, False]
 
 
+def test_pairs_settled_side_by_side_have_their_exact_distance():
+    draw = random.Random(9)
+    lines = [misspelled(prose("lanes", 18), draw, 8 * n) for n in range(12)]
+    lines += ["".join(draw.choices("abé", k=n % 12)) for n in range(30)]
+    left, right = np.triu_indices(len(lines))
+    distances = np.array([edit_distance(lines[i], lines[j]) for i, j in zip(left, right)])
+    for more in -1, 0, 1, 7:
+        edits = np.maximum(distances + more, 0)
+        is_within, is_open = settle_pairs(lines, left, right, edits)
+        assert not is_open[edits <= 56].any()
+        assert (is_within == ((distances <= edits) & ~is_open)).all()
+
+
 FOOTER, LONG = "All rights are reserved, 2023.", prose("long", 30_000)
 ODD_ROWS = [
     (None, f"mine alone\n{FOOTER}"),
