@@ -1,5 +1,6 @@
 """Erasure takes all rows of former subscribers and no others, wherever a run stops."""
 
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -72,6 +73,28 @@ def test_the_command_erases_and_a_second_run_changes_nothing(lake, exports, tmp_
     assert stored_files(tmp_path) == before and not stored_files(tmp_path / "lake-erasure")
 
 
+def test_rows_that_stay_are_not_shuffled(spark, exports, tmp_path, monkeypatch, capsys, large_scale_plans):
+    lake, staying = Lake(spark, str(tmp_path / "lake")), [event("BB", "PlayVOD", second) for second in range(5000)]
+    lake.write(frame_of(spark, [*staying, event("AA", "PlayVOD", 0)]), "log")
+    write, written = Lake.write, []
+    monkeypatch.setattr(Lake, "write", lambda self, frame, *rest: written.append(frame) or write(self, frame, *rest))
+    monkeypatch.setattr("viewtrail.plans.erasure._replace", lambda *arguments: None)
+    erase_former_subscribers(lake, exports)
+    assert len(written[0].collect()) == len(staying)
+    written[0].explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 500
+
+
+def test_addresses_that_share_a_bit_with_a_due_one_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("viewtrail.plans.erasure.MAX_BROADCAST_ROWS", 1)
+    listed = [(date(2024, 1 + 2 * (n % 2), 1), f"box{n}", "BOX1", 1) for n in range(200)]
+    lake, log = Lake(spark, str(tmp_path / "lake")), [event(f"box{n}", "PlayVOD", n) for n in range(200)]
+    lake.write(frame_of(spark, log), "log")
+    erase_former_subscribers(lake, frame_of(spark, listed, schemas.REGISTRY_EXPORTS))
+    assert_same_rows(lake.log(), log[1::2])
+
+
 def test_without_due_addresses_no_file_is_touched(lake, exports, tmp_path):
     before = stored_files(tmp_path)
     erase_former_subscribers(lake, exports.limit(0))

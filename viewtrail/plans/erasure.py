@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.functions.clock import week_start
-from viewtrail.operators.skew import salted_join
+from viewtrail.operators.skew import MAX_BROADCAST_ROWS, salted_join
 from viewtrail.operators.subscriptions import former_subscribers, with_address
 from viewtrail.session import cached, run_concurrently
 from viewtrail.sources import files
@@ -40,7 +40,7 @@ def erase_former_subscribers(
     if days < 0:
         raise ValueError("days must not be negative")
     root = lake.root.rstrip("/")
-    copies = Lake(lake.spark, staging or f"{root}-erasure")
+    copies = Lake(lake.spark, staging or f"{root}-erasure", compression="zstd")
     if copies.path("").startswith(f"{root}/"):
         raise ValueError("the staging folder must lie outside the lake")
     names = [lake.log_name, lake.users_name, lake.enriched_name]
@@ -72,7 +72,7 @@ def _erase_from(lake: Lake, name: str, due: DataFrame, copies: Lake) -> None:
         stored = stored.withColumn(WEEK, week_start("sessiontimestamp"))
     copy = uuid.uuid4().hex + lake.generation(name)
     lake.note(name, "begun", copy)
-    copies.write(salted_join(with_address(stored), due, ["address"], "left_anti").select(stored.columns), copy, "error")
+    copies.write(_without_addresses(stored, due), copy, "error")
     lake.note(name, "copied", copy)
     _replace(lake, name, copies, copy)
     lake.note(name, "finished", copy)
@@ -80,6 +80,17 @@ def _erase_from(lake: Lake, name: str, due: DataFrame, copies: Lake) -> None:
     file_system.delete(own_copy, True)
 
 
+def _without_addresses(rows: DataFrame, due: DataFrame) -> DataFrame:
+    """The rows whose address is not ``due``. A bitmap of bounded size clears most; only the others are shuffled."""
+    word, bit = F.pmod(F.xxhash64("address"), F.lit(MAX_BROADCAST_ROWS)), F.pmod(F.hash("address"), F.lit(64))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = due.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits"))
+    screened = with_address(rows).join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    may_be_due = F.getbit(F.zeroifnull("_bits"), bit) == 1
+    cleared = salted_join(screened.where(may_be_due), due, ["address"], "left_anti")
+    return screened.where(~may_be_due).select(rows.columns).union(cleared.select(rows.columns))
+
+
 def _replace(lake: Lake, name: str, copies: Lake, copy: str) -> None:
     """Overwrite a dataset from its copy. If the copy is missing, this fails before anything is written."""
     remaining = lake.spark.read.parquet(copies.path(copy))

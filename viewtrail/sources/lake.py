@@ -20,13 +20,17 @@ _JOURNAL = "_erasure"
 
 @dataclass(frozen=True)
 class Lake:
-    """The datasets under ``root``. The three standard ones can be given other folder names."""
+    """The datasets under ``root``. The three standard ones can be given other folder names.
+
+    Files are written with the Parquet codec ``compression``, by default the session's.
+    """
 
     spark: SparkSession
     root: str
     log_name: str = "log"
     users_name: str = "users"
     enriched_name: str = "enriched"
+    compression: str | None = None
 
     def path(self, name: str) -> str:
         """Where the dataset ``name`` lies."""
@@ -72,7 +76,7 @@ class Lake:
             frame, partition_by = self._fitted(frame, name, list(partition_by))
         # Whatever the session prefers, an overwrite must not leave old partitions behind.
         writer = frame.write.mode(mode).option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        writer.partitionBy(*partition_by).parquet(self.path(name), compression=self.compression)
         if mode == "overwrite":
             touch(self.spark, join_path(self.path(name), f"{_GENERATION}-{uuid.uuid4().hex}"))
 
