@@ -11,7 +11,7 @@ from viewtrail import schemas
 from viewtrail.functions.clock import DAY
 from viewtrail.operators.faults import failed_starts, start_signals
 from viewtrail.operators.quality import unseen_rows
-from viewtrail.session import cached, run_concurrently
+from viewtrail.session import cached, run_concurrently, tasks_for
 from viewtrail.sources.stored import Journal
 from viewtrail.streaming.base import LiveTable
 
@@ -24,7 +24,7 @@ class DistinctEvents(LiveTable):
         self._events = Journal(spark, self._path("events"), schemas.LOG, "sessiontimestamp")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self._events.record(unseen_rows(batch.distinct(), self._events.around(batch, label)), label)
+        self._events.record(unseen_rows(_without_copies(batch), self._events.around(batch, label)), label)
 
     def read(self) -> DataFrame:
         return self._events.read()
@@ -49,7 +49,7 @@ class FailedStarts(LiveTable):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         earlier = self._signals.around(batch, label, margin_days=ceil(self._within_sec / DAY))
-        with cached(unseen_rows(batch.distinct(), earlier)) as new:
+        with cached(unseen_rows(_without_copies(batch), earlier)) as new:
             new_failures = failed_starts(new.union(earlier), new, self._within_sec)
             late_starts = failed_starts(new, earlier, self._within_sec)
             writes = [
@@ -60,3 +60,11 @@ class FailedStarts(LiveTable):
 
     def read(self) -> DataFrame:
         return self._alerts.read()
+
+
+def _without_copies(batch: DataFrame) -> DataFrame:
+    """The distinct rows of a batch, found in tasks whose size does not depend on that of the batch."""
+    tasks = tasks_for(batch.sparkSession, batch.count())
+    # Grouping normalises floating-point keys, and would shuffle once more if the rows were spread by those too.
+    keys = [name for name, kind in batch.dtypes if kind != "double"]
+    return batch.repartition(tasks, *keys).distinct()
