@@ -16,12 +16,20 @@ from viewtrail.functions.labels import first_label
 from viewtrail.operators.events import attributable, classify_service
 from viewtrail.rules import DEFAULT_RULES, SERVICES, Rules
 from viewtrail.schemas import EVENT_ORDER
+from viewtrail.session import tasks_for
 
 
-def period_fragments(rows: DataFrame, gap_sec: int, start: str, end: str, played: str, *more: Column) -> DataFrame:
-    """``userid, start_ts, end_ts, event_count, play_sec`` and ``more`` of the rows that start in each slot."""
+def period_fragments(
+    rows: DataFrame, gap_sec: int, start: str, end: str, played: str, *more: Column, tasks: int | None = None
+) -> DataFrame:
+    """``userid, start_ts, end_ts, event_count, play_sec`` and ``more`` of the rows that start in each slot.
+
+    With ``tasks``, the slots are spread over so many tasks before any row is aggregated.
+    """
+    slotted = rows.withColumn("slot", clock.slot_of(start, gap_sec))
     return (
-        rows.groupBy("userid", clock.slot_of(start, gap_sec).alias("slot"))
+        (slotted.repartition(tasks, "userid", "slot") if tasks else slotted)
+        .groupBy("userid", "slot")
         .agg(
             F.min(start).alias("start_ts"),
             F.max(end).alias("end_ts"),
@@ -34,9 +42,13 @@ def period_fragments(rows: DataFrame, gap_sec: int, start: str, end: str, played
 
 
 def visit_fragments(log: DataFrame, gap_sec: int, *more: Column) -> DataFrame:
-    """The `period_fragments` of the events that have a user and a time."""
-    time = "sessiontimestamp"
-    return period_fragments(attributable(log), gap_sec, time, time, "realtimeplaying", *more)
+    """The `period_fragments` of the events that have a user and a time, spread by user for `merge_fragments`.
+
+    This counts the log, so that neither step sorts more rows in a task as the log grows.
+    """
+    time, tasks = "sessiontimestamp", tasks_for(log.sparkSession, log.count())
+    fragments = period_fragments(attributable(log), gap_sec, time, time, "realtimeplaying", *more, tasks=tasks)
+    return fragments.repartition(tasks, "userid")
 
 
 def merge_fragments(fragments: DataFrame, gap_sec: int, *more: Column, keys: Sequence[str] = ("userid",)) -> DataFrame:
