@@ -17,7 +17,7 @@ from viewtrail.operators.events import item_users
 from viewtrail.operators.relational import top_places, union_all
 from viewtrail.operators.skew import salted_join
 from viewtrail.operators.timelines import with_place
-from viewtrail.session import checkpointed
+from viewtrail.session import checkpointed, tasks_for
 
 # Imagined extra viewers of every title, who keep a tiny audience from looking like strong evidence.
 _PRIOR_VIEWERS = 10
@@ -37,8 +37,11 @@ def title_recommendations(log: DataFrame, cutoff: date, size: int = 10, neighbou
 
     seen = viewers.withColumn("seen", F.lit(True))
     candidates = union_all([_by_taste(viewers, titles, neighbours), _by_popularity(users, titles, size), seen])
+    # Each play becomes many candidates, so they are spread by their own number before any are added up.
+    most = users.agg(F.zeroifnull(F.sum(F.col("played") * (neighbours + 2) + size))).first()[0]
     scored = (
-        candidates.groupBy("userid", "itemid")
+        candidates.repartition(tasks_for(log.sparkSession, most), "userid")
+        .groupBy("userid", "itemid")
         .agg(F.sum("confidence").alias("votes"), F.max("popularity").alias("popularity"), F.max("seen").alias("seen"))
         .where(F.col("seen").isNull())
         .join(users, "userid")
