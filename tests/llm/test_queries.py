@@ -11,6 +11,7 @@ import corpus_pipeline
 from tests.llm.corpus import documents, edited, odd_documents, prose
 from tests.support import assert_matches_sql, assert_same_rows
 from viewtrail.llm import queries
+from viewtrail.llm.linking import linked_components
 
 
 @pytest.mark.parametrize(
@@ -75,5 +76,27 @@ def test_each_stage_of_the_pipeline_takes_effect(session, tmp_path):
     assert Counter(row.doc_id for row in packed.where("piece = 0").collect()) == ids[-1]
 
 
+def test_the_line_stage_finds_all_repeats_when_it_needs_several_passes(session, monkeypatch):
+    monkeypatch.setattr("viewtrail.llm.segments.INDEX_SEGMENTS", 300)
+    monkeypatch.setattr("viewtrail.llm.segments.PASS_BYTES", 1)
+    # The copies are made up for the test: each lacks as many leading characters as it may.
+    lines = [prose(chars, chars)[:chars] for chars in range(60, 400)]
+    docs = documents(session, list(enumerate([*lines, *(line[len(line) // 20 :] for line in lines)])))
+    assert_same_rows(corpus_pipeline.deduplicate_lines(session, docs, "").select("doc_id", "text"), [*enumerate(lines)])
+
+
+def test_the_line_stage_fetches_no_text_of_lines_that_only_share_a_sentence(session, monkeypatch):
+    fetched = []
+
+    def counted(members, *arguments):
+        fetched.append(members.select("node").distinct().count())
+        return linked_components(members, *arguments)
+
+    monkeypatch.setattr("viewtrail.llm.lines.linked_components", counted)
+    lines = [f"One and the same sentence opens every one of these lines. {prose(n, 200)}"[:400] for n in range(30)]
+    docs = documents(session, list(enumerate([*lines, lines[0][:-20]])))
+    assert (corpus_pipeline.deduplicate_lines(session, docs, "").count(), fetched) == (30, [2])
+
+
 def test_the_pipeline_on_empty_tables(session, tmp_path):
     assert all(stage.isEmpty() for stage in run_pipeline(session, tmp_path, [], []))
