@@ -58,3 +58,35 @@ def test_no_spread_of_the_edits_hides_a_pair(monkeypatch):
         monkeypatch.setattr(segments, "INDEX_SEGMENTS", size)
         buckets = buckets_by_line(lines)
         assert all(a & b for a, b in zip(buckets[::2], buckets[1::2]))
+
+
+def test_candidates_do_not_grow_with_the_lines_that_share_a_sentence():
+    # The lines are made up for the test: each has one of 40 sentences in its middle, and ten have a near copy.
+    lines = [f"{prose(n, 60)[:120]} {prose(f'stock {n % 40}', 40)[:70]} {prose(-n, 60)[:110]}" for n in range(1, 1001)]
+    for count in 200, 1000:
+        buckets = buckets_by_line([*lines[:count], *(line[15:] for line in lines[:10])])
+        assert all(a & b for a, b in zip(buckets[:10], buckets[count:]))
+        assert sum(map(len, buckets)) == 20
+
+
+def test_no_pair_is_lost_under_seeds_of_too_many_lines_to_screen(monkeypatch):
+    # The lines are made up for the test: a pair agrees only where all lines do, or is one word over and over.
+    opening, lines = "The same few words open each of these many lines. ", []
+    for n in range(60):
+        line = (opening + prose(n, 150))[:300]
+        lines += [line, "".join("#" if place > 50 and place % 18 == 0 else letter for place, letter in enumerate(line))]
+    for word, times in ("né ", 40), ("again ", 300), ("z", 200_000):
+        lines += [word * times, "#" + word * (times - times // 25)]
+    for limit, held in (segments.SCREENED_SEEDS, segments.HELD_MEMBERS), (10, 50), (0, 0):
+        monkeypatch.setattr(segments, "SCREENED_SEEDS", limit)
+        monkeypatch.setattr(segments, "HELD_MEMBERS", held)
+        buckets = buckets_by_line(lines)
+        assert all(a & b for a, b in zip(buckets[::2], buckets[1::2]))
+
+
+def test_a_large_group_of_near_copies_fills_one_bucket():
+    # The damage is made up for the test: each copy has six letters replaced.
+    draw, line = random.Random(3), prose("group", 150)[:400]
+    damaged = [draw.sample(range(400), 6) for _ in range(300)]
+    copies = ["".join("#" if place in own else letter for place, letter in enumerate(line)) for own in damaged]
+    assert buckets_by_line(copies) == [{0}] * 300
