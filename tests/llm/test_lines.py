@@ -5,14 +5,17 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_other_columns_survive, documents, edit_distance, prose, smallest_reachable, words
 from tests.support import rows_of
 from viewtrail.llm.edit_distance import may_be_within_edits, settle_pairs, within_edits
 from viewtrail.llm.lines import LineMatching, drop_repeated_lines, remove_repeated_lines
+from viewtrail.llm.linking import LinkRule, _link_tiles
 
 
 def misspelled(line, draw, edits):
@@ -135,6 +138,28 @@ def test_pairs_settled_side_by_side_have_their_exact_distance():
         assert (is_within == ((distances <= edits) & ~is_open)).all()
 
 
+def test_a_tile_of_near_copies_takes_one_verdict_for_each():
+    lines, asked = [f"{prose('tile', 20)} {n:02d}" for n in range(100)], []
+
+    def settle(payloads, left, right):
+        asked.append(len(left))
+        return settle_pairs(payloads, left, right, np.full(len(left), 2))
+
+    rule = LinkRule(lambda payloads, left, right: may_be_within_edits(payloads, left, right, 2), settle=settle)
+    tile = {"root": range(100), "payload": lines, "low": [0] * 100, "high": [0] * 100, "is_high": [False] * 100}
+    [links] = _link_tiles(pa.record_batch(tile), np.array([0, 100]), rule)
+    assert (links["node"].tolist(), set(links["root"]), sum(asked)) == ([*range(1, 100)], {0}, 99)
+
+
+def test_invalid_bytes_count_as_one_character_and_only_white_space_is_blank(session):
+    # The corruption is made up for the test: each "#" becomes a byte that is no UTF-8.
+    short, long, blank = prose("short", 20)[:40], prose("broken", 80)[:200], " \t\v\f\r" * 30
+    rows = [(1, f"{short}\n{long}\n\xa0\n{blank}"), (2, f"#{short}#\n#{long[:99]}#{long[99:]}\n\xa0\n{blank}")]
+    broken = F.replace("text", F.lit("#"), F.unhex(F.lit("80")).cast("string"))
+    cut = remove_repeated_lines(documents(session, rows).withColumn("text", broken))
+    assert results(cut) == Counter([(1, rows[0][1], 4, 0), (2, blank, 4, 3)])
+
+
 FOOTER, LONG = "All rights are reserved, 2023.", prose("long", 30_000)
 ODD_ROWS = [
     (None, f"mine alone\n{FOOTER}"),
