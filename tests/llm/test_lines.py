@@ -151,6 +151,47 @@ def test_a_tile_of_near_copies_takes_one_verdict_for_each():
     assert (links["node"].tolist(), set(links["root"]), sum(asked)) == ([*range(1, 100)], {0}, 99)
 
 
+def test_long_pairs_are_settled_side_by_side_too():
+    # The damage is made up for the test. Only the copies have "#", so each of those costs exactly one edit.
+    draw, lines, distances = random.Random(4), [], np.array([0, 1, 14, 15, 30, 31, 57, 62, 63, 126, 127, 300, 510] * 3)
+    for n, edits in enumerate(distances.tolist()):
+        letters = list(prose(n, 10 * edits + 9))
+        lines.append("".join(letters))
+        for place in draw.choice([range(edits), draw.sample(range(len(letters)), edits)]):
+            letters[place] = "#" + letters[place] * (draw.random() < n // 13 / 2)
+        lines.append("".join(letters))
+    originals = np.arange(0, len(lines), 2)
+    for edits in distances, distances - 1:
+        is_within, is_open = settle_pairs(lines, originals, originals + 1, edits)
+        assert (is_within == (edits == distances)).all() and not is_open.any()
+
+
+def test_near_copies_among_other_lines_are_not_all_compared_with_each_other():
+    lines = [line for n in range(60) for line in (f"{prose('tile', 20)} {n:02d}", prose(n, 20))]
+    linked = []
+
+    def settle(payloads, left, right):
+        is_within, is_open = settle_pairs(payloads, left, right, np.full(len(left), 2))
+        linked.append(is_within.sum())
+        return is_within, is_open
+
+    rule = LinkRule(lambda payloads, left, right: left[:, None] != right, settle=settle)
+    tile = {"root": range(120), "payload": lines, "low": [0] * 120, "high": [0] * 120, "is_high": [False] * 120}
+    [links] = _link_tiles(pa.record_batch(tile), np.array([0, 120]), rule)
+    assert (links["node"].tolist(), set(links["root"])) == ([*range(2, 120, 2)], {0})
+    assert sum(linked) < 2 * 60
+
+
+def test_lines_of_wide_characters_are_found_in_whichever_pass_their_length_falls(session, monkeypatch):
+    monkeypatch.setattr("viewtrail.llm.segments.PASS_BYTES", 1)
+    # The lines are made up for the test: random characters of two, three or four bytes, and a copy of each.
+    draw, alphabets = random.Random(6), [[chr(first + n) for n in range(30)] for first in (0x430, 0x4E00, 0x1F600)]
+    lines = ["".join(draw.choices(letters, k=chars)) for letters in alphabets for chars in range(22, 400, 2)]
+    docs = documents(session, [(1, "\n".join(lines)), (2, "\n".join(line[len(line) // 20 :] for line in lines))])
+    expected = [(1, "\n".join(lines), len(lines), 0), (2, "", len(lines), len(lines))]
+    assert results(remove_repeated_lines(docs)) == Counter(expected)
+
+
 def test_invalid_bytes_count_as_one_character_and_only_white_space_is_blank(session):
     # The corruption is made up for the test: each "#" becomes a byte that is no UTF-8.
     short, long, blank = prose("short", 20)[:40], prose("broken", 80)[:200], " \t\v\f\r" * 30

@@ -90,3 +90,41 @@ def test_a_large_group_of_near_copies_fills_one_bucket():
     damaged = [draw.sample(range(400), 6) for _ in range(300)]
     copies = ["".join("#" if place in own else letter for place, letter in enumerate(line)) for own in damaged]
     assert buckets_by_line(copies) == [{0}] * 300
+
+
+def first_argument_sizes(monkeypatch, name):
+    """A list that gets the length of the first argument of each call to a part of the join."""
+    sizes, called = [], getattr(segments, name)
+
+    def watched(first, *rest):
+        sizes.append(len(first))
+        return called(first, *rest)
+
+    monkeypatch.setattr(segments, name, watched)
+    return sizes
+
+
+def test_seeds_that_no_other_line_has_are_not_indexed(monkeypatch):
+    indexed, lines = first_argument_sizes(monkeypatch, "_Prefixes"), [prose(n, 150)[:400] for n in range(500)]
+    buckets = buckets_by_line([*lines, lines[0][5:]])
+    assert buckets[0] & buckets[-1]
+    assert max(indexed) < 21 * len(lines) / 4
+
+
+def test_profiles_are_not_compared_again_for_each_shared_segment(monkeypatch):
+    compared, line = first_argument_sizes(monkeypatch, "_changes"), prose("shared", 800)[:2000]
+    assert buckets_by_line([line, line[5:]]) == [{0}, {0}]
+    assert sum(compared) <= 4
+
+
+def test_no_pair_is_lost_however_few_probes_are_held(monkeypatch):
+    monkeypatch.setattr(segments, "HELD_PROBE_BYTES", 0)
+    lines = [text[cut:] for text in (prose(n, 150)[: 200 + n] for n in range(100)) for cut in (0, 10)]
+    blocks, _ = routed(lines)
+    batch, everywhere = pa.record_batch({"line": np.arange(200), "text": lines}), range(blocks.passes[-1].stop)
+    rows = pa.concat_batches([segments._route(batch[n : n + 1], blocks, everywhere) for n in range(200)])
+    rows, buckets = rows.sort_by([("block", "ascending"), ("is_probe", "ascending")]), [set() for _ in lines]
+    for members in segments._join([rows[n : n + 1] for n in range(len(rows))], blocks):
+        for member in members.to_pylist():
+            buckets[member["line"]].add(member["bucket"])
+    assert all(a & b for a, b in zip(buckets[::2], buckets[1::2]))
