@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import assert_other_columns_survive, documents, edit_distance, prose, smallest_reachable, words
 from tests.support import rows_of
 from viewtrail.llm.edit_distance import may_be_within_edits, settle_pairs, within_edits
+from viewtrail.llm.frames import possibly_among
 from viewtrail.llm.lines import LineMatching, drop_repeated_lines, remove_repeated_lines
 from viewtrail.llm.linking import LinkRule, _link_tiles
 
@@ -138,6 +139,15 @@ def test_pairs_settled_side_by_side_have_their_exact_distance():
         assert (is_within == ((distances <= edits) & ~is_open)).all()
 
 
+def test_a_bloom_filter_thins_rows_out_and_loses_none_however_full(session, monkeypatch):
+    rows, keys = session.range(-10_000, 10_000), session.range(-10_000, 10_000, 20)
+    wanted, passed = set(range(-10_000, 10_000, 20)), [row.id for row in possibly_among(rows, keys, "id").collect()]
+    assert wanted <= set(passed) and len(set(passed)) == len(passed) < 2 * len(wanted)
+    assert possibly_among(rows, keys.limit(0), "id").collect() == []
+    monkeypatch.setattr("viewtrail.llm.frames.MAX_FILTER_WORDS", 2)
+    assert wanted <= {row.id for row in possibly_among(rows, keys, "id").collect()}
+
+
 def test_a_tile_of_near_copies_takes_one_verdict_for_each():
     lines, asked = [f"{prose('tile', 20)} {n:02d}" for n in range(100)], []
 

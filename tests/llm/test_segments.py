@@ -117,6 +117,21 @@ def test_profiles_are_not_compared_again_for_each_shared_segment(monkeypatch):
     assert sum(compared) <= 4
 
 
+def test_a_pair_is_screened_from_one_side_and_by_one_half(monkeypatch):
+    compared, line = first_argument_sizes(monkeypatch, "_changes"), prose("shared", 800)[:2000]
+    assert buckets_by_line([line, line[:-5]]) == [{0}, {0}]
+    assert sum(compared) == 1
+
+
+def test_later_copies_of_a_line_do_not_ask_again(monkeypatch):
+    monkeypatch.setattr(segments, "_SLICE_BYTES", 1)
+    compared, line = first_argument_sizes(monkeypatch, "_changes"), prose("shared", 800)[:2000]
+    blocks, passes = routed([line, line[:-5]])
+    rows = pa.concat_batches(passes * 10).sort_by([("block", "ascending"), ("is_probe", "ascending")])
+    members = {(row["bucket"], row["line"]) for batch in segments._join([rows], blocks) for row in batch.to_pylist()}
+    assert (members, sum(compared)) == ({(0, 0), (0, 1)}, 1)
+
+
 def test_no_pair_is_lost_however_few_probes_are_held(monkeypatch):
     monkeypatch.setattr(segments, "HELD_PROBE_BYTES", 0)
     lines = [text[cut:] for text in (prose(n, 150)[: 200 + n] for n in range(100)) for cut in (0, 10)]
